@@ -1,6 +1,6 @@
-"""Plain SQL statements of what the jobs return, for checking them with DuckDB.
+"""Plain SQL statements of what the queries return, for checking them with DuckDB.
 
-Each statement is a `.sql` file beside the job's code. A line `-- uses: a, b` names other
+Each statement is a `.sql` file beside the query's code. A line `-- uses: a, b` names other
 statements that it reads like tables.
 """
 
@@ -11,16 +11,26 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def sql_definition(name: str) -> str:
-    """Return the statement called `name` as one query over the source tables."""
-    (path,) = Path(__file__).parent.rglob(f"{name}.sql")
-    return read_definition(path)
+    """The statement called `name`, as one query over the source tables."""
+    return expand(_statement(name))
+
+
+def expand(statement: str) -> str:
+    """A statement, preceded by all statements that it uses."""
+    used = ",\n".join(f"{name} AS (\n{text})" for name, text in _used_by(statement).items())
+    return f"WITH {used}\nSELECT * FROM (\n{statement})\n" if used else statement
 
 
-def read_definition(path: Path) -> str:
-    """Return the statement in a file, preceded by the statements that it uses."""
-    text = path.read_text(encoding="utf-8")
-    uses = _USES.search(text)
-    if not uses:
-        return text
-    used = ",\n".join(f"{name} AS (\n{sql_definition(name)})" for name in uses[1].split(", "))
-    return f"WITH {used}\nSELECT * FROM (\n{text})\n"
+def _used_by(statement: str) -> dict[str, str]:
+    """The statements used directly or indirectly, each after those that it uses itself."""
+    used = {}
+    for names in _USES.findall(statement):
+        for name in names.split(", "):
+            text = _statement(name)
+            used |= _used_by(text) | {name: text}
+    return used
+
+
+def _statement(name: str) -> str:
+    (path,) = Path(__file__).parent.rglob(f"{name}.sql")
+    return path.read_text(encoding="utf-8")

@@ -27,6 +27,11 @@ def receivable(quantity: Column | str, price: Column | str) -> Column:
     return (magnitude(quantity) * magnitude(price)).cast(PRODUCT)
 
 
+def ratio(part: Column, whole: Column) -> Column:
+    """One amount over another, without the rounding of decimal division; null over 0."""
+    return F.try_divide(part.cast("double"), whole.cast("double"))
+
+
 def total(amount: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the sum over all rows, or over those that pass `where`; 0 over nothing."""
     if where is not None:

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stockwire.functions.amounts import magnitude, or_zero, text_magnitude, total
-from stockwire.functions.predicates import first_match, is_inward, is_sale, is_sale_return, is_true
+from stockwire.functions.predicates import is_inward, is_sale, is_sale_return, is_true, translate
 from stockwire.vocabulary import Family, Kind
 
 # The family of the bill line that `source_id` names, by kind. Transfers depend on the direction.
@@ -38,10 +38,8 @@ SETTLEMENT_TEXTS = ("yb_sb_money", "yb_db_money")
 
 def source_family() -> Column:
     """The family in which a movement's `source_id` is looked up; null if there is none."""
-    kind = F.col("come_from")
     transfer = F.when(is_inward(), Family.TRANSFER).when(~is_inward(), Family.DEPOT_RETURN)
-    families = {**_SOURCE_FAMILIES, Kind.TRANSFER: transfer}
-    return first_match((kind == name, family) for name, family in families.items())
+    return translate("come_from", {**_SOURCE_FAMILIES, Kind.TRANSFER: transfer})
 
 
 def price_columns(family: str) -> dict[str, str]:
@@ -51,8 +49,8 @@ def price_columns(family: str) -> dict[str, str]:
 
 def line_price(name: str) -> Column:
     """`unit_price` or `money` of a bill line of any family."""
-    own = ((F.col("family") == family, F.col(own[name])) for family, own in _OWN_PRICES.items())
-    return first_match(own).otherwise(F.col(_USUAL_PRICES[name]))
+    own = {family: F.col(columns[name]) for family, columns in _OWN_PRICES.items()}
+    return translate("family", own).otherwise(F.col(_USUAL_PRICES[name]))
 
 
 def clean_settlement() -> dict[str, Column]:

@@ -1,8 +1,8 @@
 """Row tests. The sources use null freely, so each test says what null means."""
 
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ def non_blank(text: str) -> Column:
     return F.col(text).isNotNull() & (F.col(text) != "")
 
 
+def known(*columns: str) -> Column:
+    """True where none of the columns is null."""
+    return all_of(F.col(name).isNotNull() for name in columns)
+
+
 def all_of(tests: Iterable[Column]) -> Column:
     """True where every test is."""
     return reduce(and_, tests)
@@ -31,6 +36,11 @@ def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
     return reduce(lambda chain, case: chain.when(*case), rest, F.when(*first))
 
 
+def translate(column: str, values: Mapping[object, object]) -> Column:
+    """The entry of `values` for the column's value, or null."""
+    return first_match((F.col(column) == key, value) for key, value in values.items())
+
+
 def is_posted() -> Column:
     """A movement that has taken effect."""
     return F.col("status") == POSTED
@@ -81,5 +91,15 @@ def is_insured_bill() -> Column:
     return (F.col("family") == Family.SALE) & is_true("yb_pay_flag")
 
 
+def is_claim() -> Column:
+    """A sale that was settled through insurance."""
+    return is_insured_bill() & is_sale()
+
+
+def is_claim_or_refund() -> Column:
+    """A sale or a return that was settled through insurance."""
+    return is_insured_bill() & (is_sale() | is_sale_return())
+
+
 def _has_subtype(family: str, column: str, subtype: int) -> Column:
     return (F.col("family") == family) & (F.col(column) == subtype)

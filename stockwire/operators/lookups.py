@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 from stockwire.operators.staging import stage
 
 BROADCAST_LIMIT = "spark.stockwire.broadcastBytes"
-_DEFAULT_LIMIT = 16 * 1024 * 1024
+_DEFAULT_LIMIT = 8 * 1024 * 1024
 
 
-def lookup(rows: DataFrame) -> DataFrame:
-    """Mark rows for broadcast if the tables they are derived from are small.
+def lookup(rows: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
+    """Mark rows for broadcast if the stored tables that bound their number are small.
 
-    The rows must not outnumber those tables' rows, as holds for filters, aggregates and joins on
-    a key.
+    By default these are the tables that the rows are derived from, which holds for filters,
+    aggregates and joins on a key. Name another bound for rows that have one key of a small table
+    each, such as a total per product code.
     """
-    return F.broadcast(rows) if _has_small_sources(rows) else rows
+    return F.broadcast(rows) if _has_small_sources(bounded_by or rows) else rows
 
 
 def summary_lookup(summary: DataFrame) -> DataFrame:

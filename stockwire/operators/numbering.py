@@ -42,3 +42,8 @@ def number_ranges(
         .withColumn(name, F.col(position) + F.col("_shift"))
         .drop(range_id, position, "_shift")
     )
+
+
+def block_of(place: str, size: int) -> Column:
+    """Which block of `size` consecutive places a place is in. Both count from 1."""
+    return F.expr(f"({place} - 1) div {size:d} + 1")

@@ -1,4 +1,4 @@
-"""Running sums, minima and maxima over ordered groups of any size."""
+"""Running sums, minima and maxima, and ordered reductions, over groups of any size."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -6,13 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockwire.operators.numbering import block_of
 from stockwire.operators.staging import stage
 
 HOT_GROUP_ROWS = "spark.stockwire.hotGroupRows"
 _DEFAULT_HOT_GROUP_ROWS = 50_000
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
+_BLOCK_ROWS = 4096
 
-Fold = tuple[Callable[[str], Column], Column]
+Aggregate = Callable[[str], Column]
+Fold = tuple[Aggregate, Column]
 
 
 @dataclass(frozen=True)
@@ -57,6 +60,34 @@ class SlicedWindow:
             .drop("_is_row")
         )
 
+    def reduce(
+        self,
+        sliced: DataFrame,
+        column: str,
+        combine: Callable[[Column, Column], Column],
+        **totals: Aggregate,
+    ) -> DataFrame:
+        """One row per group, with the values of `column` combined in order.
+
+        `combine` must be associative. It is applied to blocks of rows, then to a range's blocks,
+        then to a group's ranges, so no list holds a whole group. `totals` names other columns to
+        keep and how to aggregate them, as in `quantity=F.sum`.
+        """
+        values = F.sort_array(F.collect_list(F.struct("_place", column)))[column]
+        rest = F.slice("_values", 2, F.size("_values"))
+        combined = F.aggregate(rest, F.get("_values", 0), combine)
+        aggregates = [values.alias("_values"), *(how(name).alias(name) for name, how in totals.items())]
+
+        def merge(rows: DataFrame, *within: str) -> DataFrame:
+            merged = rows.groupBy(*self.keys, *within).agg(*aggregates)
+            return merged.withColumn(column, combined).drop("_values")
+
+        in_range = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
+        rows = sliced.withColumn("_place", F.row_number().over(in_range))
+        blocks = merge(rows.withColumn("_block", block_of("_place", _BLOCK_ROWS)), "_slice", "_block")
+        ranges = merge(blocks.withColumnRenamed("_block", "_place"), "_slice")
+        return merge(ranges.withColumnRenamed("_slice", "_place"))
+
     def _carried(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         """One row per range of a hot group, with the folds over all earlier ranges."""
         ranges = (

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,11 +12,27 @@ from stockwire.sources import files
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    name = f"stockwire-{purpose}-{uuid.uuid4().hex}"
-    return files.make_session_folder(spark, _shared_folder(spark), name)
+    """A new, empty folder under `spark.checkpoint.dir`.
+
+    It lasts until the enclosing `scratch_scope` ends, or else until the application does.
+    """
+    folder = f"{_shared_folder(spark).rstrip('/')}/stockwire-{purpose}-{uuid.uuid4().hex}"
+    remove = files.make_temporary_folder(spark, folder)
+    if scope := _scope.get():
+        scope.callback(remove)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made in a block at its end, as a long-lived application must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def stage(rows: DataFrame) -> DataFrame:

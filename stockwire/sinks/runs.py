@@ -1,16 +1,20 @@
 """Target folders whose Parquet tables grow run by run.
 
-A run writes `<table>/run_no=<n>` for each of its tables and then leaves a marker in `_runs`.
-Readers take only runs with that marker, so a run appears in all tables at once or not at all, and
-nothing that a finished run wrote is ever changed. A folder has one writer at a time.
+A run writes each of its tables to a new folder, `<table>/run_no=<n>/attempt=<id>`, and notes its
+progress as empty files in `_runs`. Readers take only the noted attempts of finished runs. So a run
+appears in all tables at once or not at all, and nothing is ever overwritten, moved or deleted,
+which also holds on object stores. A target has one writer at a time.
 """
 
 import hashlib
-from collections.abc import Collection
+import uuid
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwire.operators.staging import scratch_folder, scratch_scope
 from stockwire.sources import files
 from stockwire.sources.schemas import Columns, conform, ddl, no_rows
 
@@ -27,92 +31,92 @@ class Table:
     partition_by: tuple[str, ...] = ()
 
 
-@dataclass(frozen=True)
 class Target:
-    """A folder of tables and the record of the runs that wrote them."""
+    """A folder of tables and the record of the runs that wrote them.
+
+    Without a folder it is a new scratch folder, which makes any job a dry run.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        self.spark = spark
+        self.folder = folder or scratch_folder(spark, "target")
 
-    spark: SparkSession
-    folder: str
+    @contextmanager
+    def run(self, task: str | None = None) -> Iterator["Run"]:
+        """Begin a run, and finish it unless the block raises. Without a task it never resumes."""
+        task = task or uuid.uuid4().hex
+        run = self.begin(task)
+        with scratch_scope():
+            yield run
+        run.note(_FINISHED, _task_id(task))
 
     def begin(self, task: str) -> "Run":
         """Resume the latest run if it was stopped during the same task, or else start a new one."""
-        task_id = _task_id(task)
-        started = self._runs(_STARTED)
+        started = self.notes(_STARTED)
         latest = max(started, default=0)
-        if started.get(latest) == task_id and latest not in self.finished_runs():
-            return Run(self, latest, task_id)
-        run = Run(self, latest + 1, task_id)
-        run.record(_STARTED)
+        if started.get(latest) == _task_id(task) and not self.notes(_FINISHED, latest):
+            return Run(self, latest)
+        run = Run(self, latest + 1)
+        run.note(_STARTED, _task_id(task))
         return run
 
-    def finished_runs(self) -> list[int]:
-        """The numbers of the finished runs, ascending."""
-        return sorted(self._runs(_FINISHED))
-
     def has_finished(self, task: str) -> bool:
         """Whether any run has completed this task."""
-        return _task_id(task) in self._runs(_FINISHED).values()
+        return bool(self.notes(_FINISHED, value=_task_id(task)))
 
     def runs_of(self, table: Table) -> list[int]:
         """The finished runs that wrote to a table, ascending."""
-        parts = set(files.list_names(self.spark, f"{self.folder}/{table.name}"))
-        return [number for number in self.finished_runs() if f"run_no={number}" in parts]
+        return sorted(self.notes(table.name).keys() & self.notes(_FINISHED).keys())
 
     def read(self, table: Table, runs: Collection[int] | None = None) -> DataFrame:
         """A table's rows with their `run_no`, from the given runs or from all finished ones."""
-        runs = self.runs_of(table) if runs is None else runs
+        runs = self.notes(_FINISHED) if runs is None else runs
+        attempts = self.notes(table.name)
+        paths = [self.path(table, run, attempts[run]) for run in runs if run in attempts]
         columns = {**table.columns, "run_no": "int"}
-        if not runs:
+        if not paths:
             return no_rows(self.spark, columns)
-        reader = self.spark.read.schema(ddl(columns))
-        reader = reader.option("basePath", f"{self.folder}/{table.name}")
-        return reader.parquet(*(self.path(table, number) for number in runs)).select(*columns)
+        reader = self.spark.read.schema(ddl({**columns, "attempt": "string"}))
+        rows = reader.option("basePath", f"{self.folder}/{table.name}").parquet(*paths)
+        return rows.selectExpr(*columns)
 
-    def path(self, table: Table, run_no: int) -> str:
-        """The folder of one run's rows in a table."""
-        return f"{self.folder}/{table.name}/run_no={run_no}"
+    def path(self, table: Table, run_no: int, attempt: str) -> str:
+        """The folder of one attempt to write a run's rows of a table."""
+        return f"{self.folder}/{table.name}/run_no={run_no}/attempt={attempt}"
 
-    def _runs(self, state: str) -> dict[int, str]:
-        markers = (name.split(".") for name in files.list_names(self.spark, f"{self.folder}/_runs"))
-        return {int(number): task_id for number, task_id, found in markers if found == state}
+    def notes(self, subject: str, run_no: int | str = "*", value: str = "*") -> dict[int, str]:
+        """What each run, or one of them, has noted about a table or about its own state."""
+        names = files.list_names(self.spark, f"{self.folder}/_runs", f"{run_no}.{subject}.{value}")
+        return {int(name.partition(".")[0]): name.rpartition(".")[2] for name in names}
 
 
 @dataclass(frozen=True)
 class Run:
-    """One run's part of a target. Others see it only after `finish`."""
+    """One run's part of a target. Others see it only once the run has finished."""
 
     target: Target
     number: int
-    task_id: str
 
     def has(self, table: Table) -> bool:
         """Whether this run has written the table completely, perhaps before a restart."""
-        return files.exists(self.target.spark, self._done_marker(table))
+        return bool(self.target.notes(table.name, self.number))
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Write this run's rows of a table; a complete earlier write stands, a broken one not."""
         if self.has(table):
             return
-        conform(rows, table.columns).write.option("partitionOverwriteMode", "static").parquet(
-            self.target.path(table, self.number), "overwrite", list(table.partition_by)
-        )
-        files.touch(self.target.spark, self._done_marker(table))
+        attempt = uuid.uuid4().hex
+        path = self.target.path(table, self.number, attempt)
+        conform(rows, table.columns).write.partitionBy(list(table.partition_by)).parquet(path)
+        self.note(table.name, attempt)
 
     def read(self, table: Table) -> DataFrame:
         """What this run has written to a table, if anything."""
-        return self.target.read(table, [self.number] if self.has(table) else [])
-
-    def finish(self) -> None:
-        """Publish all that the run has written."""
-        self.record(_FINISHED)
-
-    def record(self, state: str) -> None:
-        """Leave the marker of a state that the run has reached."""
-        marker = f"{self.target.folder}/_runs/{self.number}.{self.task_id}.{state}"
-        files.touch(self.target.spark, marker)
+        return self.target.read(table, [self.number])
 
-    def _done_marker(self, table: Table) -> str:
-        return f"{self.target.path(table, self.number)}/_SUCCESS"
+    def note(self, subject: str, value: str) -> None:
+        """Record a step of this run, atomically."""
+        files.touch(self.target.spark, f"{self.target.folder}/_runs/{self.number}.{subject}.{value}")
 
 
 def _task_id(task: str) -> str:

@@ -1,5 +1,8 @@
 """Small file operations on any file system that the Spark session can reach."""
 
+from collections.abc import Callable
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -9,12 +12,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if the folder is missing."""
+def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names directly inside a folder that fit a glob pattern; none if the folder is missing."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    fits = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return [entry.getPath().getName() for entry in system.listStatus(location, fits)]
+
+
+def path_of_uri(uri: str) -> str:
+    """The path, as readers take it, of a file that Spark has named by its URI."""
+    return unquote(uri)
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -23,17 +32,19 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
-def make_session_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create a folder that must be new, and have it removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{name}"
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Create a folder that must be new, to be removed when the application ends.
+
+    Returns a function that removes it sooner.
+    """
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
-    return path
+    return lambda: system.delete(location, True) and system.cancelDeleteOnExit(location)
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

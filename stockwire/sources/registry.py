@@ -56,3 +56,17 @@ def parse_registry(registry: DataFrame) -> DataFrame:
         .otherwise(REPEATED)
     )
     return parsed.select("line_no", outcome.alias("outcome"), *fields, "line")
+
+
+def listed_tenants(registry: DataFrame) -> DataFrame:
+    """One row per tenant with a valid line: `tenant`, `customerid`, `cluster`, `customerurl`."""
+    listed = parse_registry(registry).where(F.col("outcome") == LISTED)
+    return listed.select("tenant", "customerid", "cluster", "customerurl")
+
+
+def tenants_by_cluster(registry: DataFrame) -> dict[str, list[str]]:
+    """The listed tenants' names per cluster, for jobs that open each tenant's own source."""
+    clusters = {}
+    for tenant, cluster in sorted(listed_tenants(registry).select("tenant", "cluster").collect()):
+        clusters.setdefault(cluster, []).append(tenant)
+    return clusters

@@ -5,6 +5,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwire.sources.registry import read_registry_file
 from stockwire.sources.schemas import SOURCE_TABLES, ddl
 
 
@@ -26,6 +27,9 @@ class Tables:
         setattr(self, name, table)
         return table
 
+    def __getitem__(self, name: str) -> DataFrame:
+        return getattr(self, name)
+
     def replace(self, **tables: DataFrame) -> "Tables":
         """The same tables, but for the given ones."""
         return Tables(self.spark, lambda name: tables[name] if name in tables else self[name])
@@ -38,19 +42,20 @@ class Tables:
             lambda name: self[name].where(chosen) if name != "tenant_registry" else self[name],
         )
 
-    def __getitem__(self, name: str) -> DataFrame:
-        return getattr(self, name)
-
 
 Source = str | Tables
 
 
-def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """The tables in a folder that holds each as `<name>.parquet`; `Tables` pass through."""
-    if isinstance(source, Tables):
-        return source
+def open_tables(spark: SparkSession, source: Source, registry_file: str | None = None) -> Tables:
+    """The tables in a folder that holds each as `<name>.parquet`; `Tables` pass through.
+
+    With `registry_file`, the tenant list comes from that text file instead of its table.
+    """
 
     def read(name: str) -> DataFrame:
         return spark.read.schema(ddl(SOURCE_TABLES[name])).parquet(f"{source}/{name}.parquet")
 
-    return Tables(spark, read)
+    tables = source if isinstance(source, Tables) else Tables(spark, read)
+    if registry_file is None:
+        return tables
+    return tables.replace(tenant_registry=read_registry_file(spark, registry_file))

@@ -14,6 +14,8 @@ class BillType:
     PURCHASE = 9
     PURCHASE_RETURN = 10
 
+    RECEIPTS = (OPENING, SALE_RETURN, DELIVERY, OVERAGE, PURCHASE)
+
 
 class Kind:
     """Values of `movements.come_from`: what caused a movement."""
@@ -27,6 +29,9 @@ class Kind:
     PURCHASE = "SuPur"
     PURCHASE_RETURN = "SuBack"
 
+    # These find their insurance codes through a goods row, which must exist; others use the line.
+    CODED_BY_GOODS_ROW = (TRANSFER, DEPOT_RETURN, PURCHASE_RETURN)
+
 
 class Family:
     """Values of `family`: the source table of a bill or bill line."""
@@ -49,6 +54,25 @@ class Subtype:
     RETURN = 2
 
 
+class Outcome:
+    """What becomes of an eligible movement in an upload, or of a source row in a rebuild."""
+
+    REPORTED = "reported"
+    NO_FLOW = "no_flow"
+    BAD_AMOUNT = "bad_amount"
+    NO_CODE = "no_code"
+    POSTED = "posted"
+    NO_QUANTITY = "no_quantity"
+
+
+class TenantOutcome:
+    """How a tenant's part of an upload ended. Third-party tenants are skipped."""
+
+    DONE = "done"
+    SKIPPED = "skipped"
+    FAILED = "failed"
+
+
 # Ledger values: `source_entity` of opening stock, `status` once posted, `inout_flag` of receipts.
 OPENING_MARKER = "InitStqtyLst"
 POSTED = 1
