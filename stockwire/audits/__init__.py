@@ -1,8 +1,14 @@
 """Checks on the sources and on what an upload makes of them."""
 
 from stockwire.audits.cleaning import lot_date_cleaning, settlement_cleaning
+from stockwire.audits.corrections import outdated_marks, withheld_movements
 from stockwire.audits.integrity import reference_integrity_audit
-from stockwire.audits.ledger import ledger_bill_reconciliation, posting_delays, rebuild_ledger_diff
+from stockwire.audits.ledger import (
+    ledger_bill_reconciliation,
+    posting_delays,
+    rebuild_ledger_diff,
+    single_store_impact,
+)
 from stockwire.audits.reporting import (
     backlog_aging,
     cluster_summary,
@@ -18,9 +24,12 @@ __all__ = [
     "fan_out_audit",
     "ledger_bill_reconciliation",
     "lot_date_cleaning",
+    "outdated_marks",
     "posting_delays",
     "rebuild_ledger_diff",
     "reference_integrity_audit",
     "report_totals_rollup",
     "settlement_cleaning",
+    "single_store_impact",
+    "withheld_movements",
 ]

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwire.functions.amounts import is_number_or_blank
 from stockwire.functions.bills import SETTLEMENT_TEXTS, clean_settlement, has_valid_settlement
 from stockwire.functions.dates import expiry_date, is_plausible, production_date
+from stockwire.functions.predicates import of_family
 from stockwire.plans.bills import bills, lots
 from stockwire.settings import DEFAULTS, Settings
 from stockwire.sinks.runs import Table, Target
@@ -25,11 +27,13 @@ def settlement_cleaning(
     A bill with an amount text that is no number is not `valid`, and its raw texts go to the
     quarantine in `target`.
     """
-    till_bills = bills(open_tables(spark, source)).where(F.col("family") == Family.SALE)
+    till_bills = bills(open_tables(spark, source)).where(of_family(Family.SALE))
     with Target(spark, target).run() as run:
         run.write(BILL_QUARANTINE, till_bills.where(~has_valid_settlement()))
-    cleaned = (value.alias(name) for name, value in clean_settlement().items())
-    return till_bills.select("tenant", "doc_id", has_valid_settlement().alias("valid"), *cleaned)
+    cleaned = {"valid": has_valid_settlement(), **clean_settlement()}
+    for name in SETTLEMENT_TEXTS:
+        cleaned[name] = F.when(is_number_or_blank(name), cleaned[name])
+    return till_bills.withColumns(cleaned).select("tenant", "doc_id", *cleaned)
 
 
 def lot_date_cleaning(

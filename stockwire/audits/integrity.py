@@ -44,7 +44,7 @@ def reference_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
             F.sum(rows).alias("checked_rows"),
             or_zero(F.sum(F.when(~known("id"), rows))).alias("null_rows"),
             or_zero(F.sum(F.when(dangles, rows))).alias("dangling_rows"),
-            F.count_if(dangles).alias("missing_ids"),
+            F.count_distinct(F.when(dangles, F.col("id"))).alias("missing_ids"),
         )
     )
 

@@ -1,5 +1,7 @@
 """Whether the ledger can be trusted: is it timely, and does it agree with the bills?"""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from stockwire.functions.predicates import is_posted, known
 from stockwire.operators.quantiles import histogram_quantile
 from stockwire.operators.unions import union_all
 from stockwire.plans.ledger import with_quantity
-from stockwire.plans.postings import all_postings
+from stockwire.plans.master import STORE
+from stockwire.plans.postings import BACK_OFFICE, all_postings, bill_postings
 from stockwire.plans.tenants import native_tenants, third_party_tenants
 from stockwire.settings import DEFAULTS, Settings
 from stockwire.sources.tables import Source, Tables, open_tables
@@ -91,9 +94,11 @@ def ledger_bill_reconciliation(spark: SparkSession, source: Source) -> DataFrame
         .when(~F.col("same_goods"), "goods_differ")
         .when(F.col("ledger_qty") != F.col("bill_qty"), "quantity_differs")
     )
-    return compared.select(
-        "tenant", "family", "line_id", finding.alias("finding"), "postings", "bill_qty", "ledger_qty"
-    ).where(known("finding"))
+    return (
+        compared.withColumn("finding", finding)
+        .where(known("finding"))
+        .select("tenant", "family", "line_id", "finding", "postings", "bill_qty", "ledger_qty")
+    )
 
 
 def rebuild_ledger_diff(
@@ -122,8 +127,35 @@ def rebuild_ledger_diff(
         .when(new == 0, "removed")
         .when((old != new) | (F.col("old_qty") != F.col("new_qty")), "changed")
     )
-    return compared.select(*key, change.alias("change"), old, new, "old_qty", "new_qty").where(
-        known("change")
+    changed = compared.withColumn("change", change).where(known("change"))
+    return changed.select(*key, "change", old, new, "old_qty", "new_qty")
+
+
+def single_store_impact(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How a rebuild's purchases and stock counts would move if chains counted as single stores.
+
+    One row per tenant, store and bill type whose figures `force_single_store` would change.
+    """
+    tables = open_tables(spark, source)
+    postings = [
+        bill_postings(tables, replace(settings, force_single_store=forced), BACK_OFFICE)
+        .where(F.col("outcome") == Outcome.POSTED)
+        .withColumn("forced", F.lit(forced))
+        for forced in (False, True)
+    ]
+    forced = F.col("forced")
+    return (
+        union_all(postings)
+        .groupBy(*STORE, "bill_type")
+        .agg(
+            F.count_if(~forced).alias("movements"),
+            F.count_if(forced).alias("forced_movements"),
+            total("goods_qty", where=~forced).alias("goods_qty"),
+            total("goods_qty", where=forced).alias("forced_qty"),
+        )
+        .where("movements != forced_movements OR goods_qty != forced_qty")
     )
 
 

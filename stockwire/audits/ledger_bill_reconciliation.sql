@@ -6,7 +6,8 @@ WITH posted AS (
                 WHEN 'SuBack' THEN 'purchase' WHEN 'GpcsBack' THEN 'dist_back'
                 WHEN 'StOf' THEN 'overage' WHEN 'StLs' THEN 'loss'
                 WHEN 'StTransfer' THEN
-                    CASE WHEN inout_flag = 1 THEN 'transfer' WHEN inout_flag <> 1 THEN 'dist_back' END
+                    CASE WHEN inout_flag = 1 THEN 'transfer'
+                         WHEN inout_flag <> 1 THEN 'dist_back' END
            END AS family,
            count(*) AS times, min(goods_id) AS goods_id, sum(goods_qty) AS goods_qty
     FROM movement_quantities

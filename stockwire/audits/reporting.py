@@ -5,16 +5,10 @@ from pyspark.sql import functions as F
 
 from stockwire.functions.amounts import TOTAL, or_zero, total
 from stockwire.functions.dates import day_literal, month_of
-from stockwire.functions.predicates import (
-    first_match,
-    has_opening_marker,
-    is_posted,
-    is_unreported,
-    known,
-)
+from stockwire.functions.predicates import has_opening_marker, is_posted, is_unreported, known
 from stockwire.operators.lookups import lookup
 from stockwire.operators.unions import union_all
-from stockwire.plans.eligibility import eligible, requirements, screened
+from stockwire.plans.eligibility import eligible, first_failure, screened
 from stockwire.plans.master import STORE, store_descriptions
 from stockwire.plans.routing import outcomes, reportable_movements
 from stockwire.plans.tenants import tenant_settings
@@ -45,8 +39,7 @@ def exclusion_funnel(
 ) -> DataFrame:
     """Account for every movement of every tenant: reported, or the first reason why not."""
     tables = open_tables(spark, source)
-    failure = first_match((~test.eqNullSafe(True), name) for name, test in requirements().items())
-    excluded = screened(tables, settings).select("tenant", failure.alias("outcome"))
+    excluded = screened(tables, settings).select("tenant", first_failure().alias("outcome"))
     return (
         excluded.where(known("outcome"))
         .unionByName(outcomes(tables, settings).select("tenant", "outcome"))

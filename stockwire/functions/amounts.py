@@ -3,12 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stockwire.functions.predicates import unless_blank
+
 AMOUNT = "decimal(18,4)"
 TOTAL = "decimal(28,4)"
 PRODUCT = "decimal(38,8)"
 
 _NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
-_MINUS_OF_NON_ZERO = r"\A-(?=[0.]*[1-9])"
 _NUMBER_THAT_FITS_AMOUNT = r"\A[+-]?[0-9]{1,14}(\.[0-9]{1,4})?\z"
 
 
@@ -39,13 +40,19 @@ def total(amount: Column | str, where: Column | None = None) -> Column:
     return or_zero(F.sum(amount)).cast(TOTAL)
 
 
+def is_number_or_blank(text: str) -> Column:
+    """False for text that is anything but digits with an optional sign and decimal point."""
+    return F.coalesce(F.rlike(unless_blank(text), F.lit(_NUMBER)), F.lit(True))
+
+
 def text_magnitude(text: str) -> Column:
-    """The magnitude of a number held as text, still as text; null if it is no number.
+    """The magnitude of text that `is_number_or_blank`, still as text.
 
     Blank becomes '0'. The digits are never parsed, so they keep their length and zeros.
     """
-    value = F.coalesce(F.nullif(text, F.lit("")), F.lit("0"))
-    return F.when(value.rlike(_NUMBER), F.regexp_replace(value, _MINUS_OF_NON_ZERO, ""))
+    is_negative = F.startswith(text, F.lit("-")) & F.rlike(text, F.lit("[1-9]"))
+    unsigned = F.when(is_negative, F.substr(text, F.lit(2)))
+    return F.coalesce(unsigned, unless_blank(text), F.lit("0"))
 
 
 def text_to_amount(text: str) -> Column:

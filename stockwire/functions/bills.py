@@ -3,8 +3,23 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockwire.functions.amounts import magnitude, or_zero, text_magnitude, total
-from stockwire.functions.predicates import is_inward, is_sale, is_sale_return, is_true, translate
+from stockwire.functions.amounts import (
+    is_number_or_blank,
+    magnitude,
+    or_zero,
+    text_magnitude,
+    total,
+)
+from stockwire.functions.predicates import (
+    first_match,
+    is_inward,
+    is_sale,
+    is_sale_return,
+    is_true,
+    of_family,
+    of_kind,
+    translate,
+)
 from stockwire.vocabulary import Family, Kind
 
 # The family of the bill line that `source_id` names, by kind. Transfers depend on the direction.
@@ -39,7 +54,9 @@ SETTLEMENT_TEXTS = ("yb_sb_money", "yb_db_money")
 def source_family() -> Column:
     """The family in which a movement's `source_id` is looked up; null if there is none."""
     transfer = F.when(is_inward(), Family.TRANSFER).when(~is_inward(), Family.DEPOT_RETURN)
-    return translate("come_from", {**_SOURCE_FAMILIES, Kind.TRANSFER: transfer})
+    return F.coalesce(
+        translate("come_from", _SOURCE_FAMILIES), F.when(of_kind(Kind.TRANSFER), transfer)
+    )
 
 
 def price_columns(family: str) -> dict[str, str]:
@@ -47,14 +64,22 @@ def price_columns(family: str) -> dict[str, str]:
     return _OWN_PRICES.get(family, _USUAL_PRICES)
 
 
+def price_layouts() -> list[tuple[Column, dict[str, str]]]:
+    """Each distinct value of `price_columns`, after a test for the families that have it."""
+    own = [(of_family(family), columns) for family, columns in _OWN_PRICES.items()]
+    return [*own, (~of_family(*_OWN_PRICES), _USUAL_PRICES)]
+
+
 def line_price(name: str) -> Column:
     """`unit_price` or `money` of a bill line of any family."""
-    own = {family: F.col(columns[name]) for family, columns in _OWN_PRICES.items()}
-    return translate("family", own).otherwise(F.col(_USUAL_PRICES[name]))
+    return first_match((test, F.col(columns[name])) for test, columns in price_layouts())
 
 
 def clean_settlement() -> dict[str, Column]:
-    """A till bill's insurance flags and amounts as the receiver takes them: no signs, no nulls."""
+    """A till bill's insurance flags and amounts as the receiver takes them: no signs, no nulls.
+
+    An amount text only means something if it is a number; see `has_valid_settlement`.
+    """
     return {
         "yb_pay_flag": is_true("yb_pay_flag").cast("int"),
         "yb_resa_sex": or_zero("yb_resa_sex"),
@@ -65,7 +90,7 @@ def clean_settlement() -> dict[str, Column]:
 
 def has_valid_settlement() -> Column:
     """False for a till bill with an amount text that is neither blank nor a number."""
-    first, second = (text_magnitude(name).isNotNull() for name in SETTLEMENT_TEXTS)
+    first, second = (is_number_or_blank(name) for name in SETTLEMENT_TEXTS)
     return first & second
 
 

@@ -23,7 +23,7 @@ def day_literal(moment: date) -> Column:
 
 def day_of(moment: str) -> Column:
     """The calendar day of a local time."""
-    return F.col(moment).cast("date")
+    return F.expr(f"CAST({moment} AS DATE)")
 
 
 def month_of(moment: str) -> Column:
@@ -39,7 +39,7 @@ def hour_of(moment: str) -> Column:
 
 def is_plausible(day: str) -> Column:
     """False for null and for dates with a mistyped year."""
-    return F.col(day).isNotNull() & F.year(day).between(FIRST_YEAR, LAST_YEAR)
+    return F.expr(f"{day} IS NOT NULL AND year({day}) BETWEEN {FIRST_YEAR} AND {LAST_YEAR}")
 
 
 def production_date(day: str, run_time: datetime) -> Column:

@@ -12,17 +12,22 @@ from stockwire.vocabulary import INWARD, OPENING_MARKER, POSTED, Family, Subtype
 
 def is_true(flag: str) -> Column:
     """True for true, false for false and null; unlike the flag itself it can be negated."""
-    return F.col(flag).eqNullSafe(True)
+    return F.expr(f"{flag} IS TRUE")
 
 
 def non_blank(text: str) -> Column:
     """True unless the text is null or empty. White space is not blank."""
-    return F.col(text).isNotNull() & (F.col(text) != "")
+    return F.expr(f"{text} IS NOT NULL AND {text} != ''")
+
+
+def unless_blank(text: str) -> Column:
+    """The text, with empty as null."""
+    return F.nullif(text, F.lit(""))
 
 
 def known(*columns: str) -> Column:
     """True where none of the columns is null."""
-    return all_of(F.col(name).isNotNull() for name in columns)
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
 def all_of(tests: Iterable[Column]) -> Column:
@@ -36,34 +41,45 @@ def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
     return reduce(lambda chain, case: chain.when(*case), rest, F.when(*first))
 
 
-def translate(column: str, values: Mapping[object, object]) -> Column:
-    """The entry of `values` for the column's value, or null."""
-    return first_match((F.col(column) == key, value) for key, value in values.items())
+def translate(code: Column | str, values: Mapping[str | int, str | int]) -> Column:
+    """A code's entry in a table of `vocabulary` constants, or null."""
+    entries = ", ".join(f"{key!r}, {value!r}" for key, value in values.items())
+    return F.try_element_at(F.expr(f"map({entries})"), code)
 
 
 def is_posted() -> Column:
     """A movement that has taken effect."""
-    return F.col("status") == POSTED
+    return F.expr(f"status = {POSTED}")
 
 
 def is_unreported() -> Column:
     """A row that no upload has flagged; a null flag counts as unreported."""
-    return ~is_true("yb_complete_flag")
+    return F.expr("yb_complete_flag IS NOT TRUE")
 
 
 def is_inward() -> Column:
     """True for receipts, false for issues, null for movements without a direction."""
-    return F.col("inout_flag") == INWARD
+    return F.expr(f"inout_flag = {INWARD}")
 
 
 def has_opening_marker() -> Column:
     """A movement that is entered as opening stock, whatever its kind."""
-    return F.col("source_entity").eqNullSafe(OPENING_MARKER)
+    return F.expr(f"source_entity <=> '{OPENING_MARKER}'")
+
+
+def of_kind(*kinds: str) -> Column:
+    """A movement of one of these `Kind` values."""
+    return F.expr(f"come_from IN ({_listed(kinds)})")
+
+
+def of_family(*families: str) -> Column:
+    """A bill or line of one of these `Family` values."""
+    return F.expr(f"family IN ({_listed(families)})")
 
 
 def is_programme_code(programme: str) -> Column:
     """A `code_map` row that gives its goods a code in the programme."""
-    return F.col("yb_type_code").like(programme) & non_blank("yb_goods_code")
+    return F.like("yb_type_code", F.lit(programme)) & non_blank("yb_goods_code")
 
 
 def is_sale() -> Column:
@@ -76,6 +92,11 @@ def is_sale_return() -> Column:
     return _has_subtype(Family.SALE, "resa_type", Subtype.RETURN)
 
 
+def is_sale_or_return() -> Column:
+    """A till bill of either known type."""
+    return _has_subtype(Family.SALE, "resa_type", Subtype.REGULAR, Subtype.RETURN)
+
+
 def is_purchase() -> Column:
     """A purchase bill that receives goods."""
     return _has_subtype(Family.PURCHASE, "pur_type", Subtype.REGULAR)
@@ -88,18 +109,22 @@ def is_purchase_return() -> Column:
 
 def is_insured_bill() -> Column:
     """A till bill of any type that was settled through insurance."""
-    return (F.col("family") == Family.SALE) & is_true("yb_pay_flag")
+    return of_family(Family.SALE) & is_true("yb_pay_flag")
 
 
 def is_claim() -> Column:
     """A sale that was settled through insurance."""
-    return is_insured_bill() & is_sale()
+    return is_sale() & is_true("yb_pay_flag")
 
 
 def is_claim_or_refund() -> Column:
     """A sale or a return that was settled through insurance."""
-    return is_insured_bill() & (is_sale() | is_sale_return())
+    return is_sale_or_return() & is_true("yb_pay_flag")
+
+
+def _has_subtype(family: str, column: str, *subtypes: int) -> Column:
+    return F.expr(f"family = '{family}' AND {column} IN ({_listed(subtypes)})")
 
 
-def _has_subtype(family: str, column: str, subtype: int) -> Column:
-    return (F.col("family") == family) & (F.col(column) == subtype)
+def _listed(constants: Iterable[str | int]) -> str:
+    return ", ".join(map(repr, sorted(set(constants))))

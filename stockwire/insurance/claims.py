@@ -7,7 +7,7 @@ from stockwire.functions.amounts import magnitude, total
 from stockwire.functions.predicates import (
     is_claim,
     is_insured_bill,
-    is_sale,
+    is_sale_or_return,
     is_sale_return,
     known,
     non_blank,
@@ -95,7 +95,7 @@ def return_to_sale_matching(spark: SparkSession, source: Source) -> DataFrame:
     )
     card_lines = (
         billed_lines(open_tables(spark, source), Family.SALE)
-        .where(is_sale() | is_sale_return())
+        .where(is_sale_or_return())
         .where(known("goods_id", "busi_date") & non_blank("medical_insurance_no"))
         .withColumns({"is_return": is_sale_return(), "goods_qty": magnitude("goods_qty")})
         .select(*in_time.keys, *in_time.order, "goods_qty")

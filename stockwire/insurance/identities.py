@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwire.functions.amounts import or_zero
-from stockwire.functions.predicates import known, non_blank
+from stockwire.functions.predicates import known, non_blank, of_family, unless_blank
 from stockwire.operators.components import connected_components
 from stockwire.operators.lookups import summary_lookup
 from stockwire.operators.staging import stage
@@ -20,10 +20,10 @@ def insured_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     that one. So a card with many users gives as many links, not all pairs, and the many persons
     who share no card never enter the graph.
     """
-    card = F.when(non_blank("medical_insurance_no"), F.col("medical_insurance_no"))
+    card = unless_blank("medical_insurance_no")
     uses = stage(
         open_tables(spark, source)
-        .bill_docs.where((F.col("family") == Family.SALE) & non_blank("yb_id_card"))
+        .bill_docs.where(of_family(Family.SALE) & non_blank("yb_id_card"))
         .groupBy(F.col("yb_id_card").alias("node"), card.alias("card"))
         .agg(F.count("*").alias("bills"))
     )

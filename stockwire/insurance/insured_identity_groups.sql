@@ -17,4 +17,5 @@ WITH RECURSIVE uses AS (
     FROM members JOIN uses USING (person)
     GROUP BY group_id
 )
-SELECT person AS yb_id_card, group_id, persons, cards, bills FROM members JOIN totals USING (group_id)
+SELECT person AS yb_id_card, group_id, persons, cards, bills
+FROM members JOIN totals USING (group_id)

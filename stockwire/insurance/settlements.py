@@ -1,6 +1,8 @@
 """What the insurance funds paid, for how many people, and whether the payments add up."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwire.functions.amounts import TOTAL, magnitude, or_zero, text_to_amount
@@ -14,10 +16,10 @@ from stockwire.functions.predicates import (
     is_sale_return,
     known,
     non_blank,
+    unless_blank,
 )
-from stockwire.plans.bills import BILL, bills
+from stockwire.plans.bills import BILL, bills, with_line_totals
 from stockwire.sources.tables import Source, open_tables
-from stockwire.vocabulary import Family
 
 # Who pays an insured bill, and the column that holds each share as a number.
 PAYERS = {
@@ -36,7 +38,7 @@ def insurance_settlement_summary(spark: SparkSession, source: Source) -> DataFra
 
     It is taken from the bills, since the movement report repeats a bill's amounts on every row.
     """
-    person = F.when(non_blank("yb_id_card"), F.col("yb_id_card"))
+    person = unless_blank("yb_id_card")
     return (
         open_tables(spark, source)
         .bill_docs.where(is_claim_or_refund())
@@ -50,23 +52,20 @@ def insurance_settlement_summary(spark: SparkSession, source: Source) -> DataFra
     )
 
 
-def settlement_mismatches(spark: SparkSession, source: Source, tolerance: str = "0.01") -> DataFrame:
+def settlement_mismatches(
+    spark: SparkSession, source: Source, tolerance: Decimal = Decimal("0.01")
+) -> DataFrame:
     """The insured bills whose payments miss the total of their lines by more than `tolerance`."""
     tables = open_tables(spark, source)
     payments = [*PAYERS.values(), *(text_to_amount(name) for name in SETTLEMENT_TEXTS)]
-    line_totals = (
-        tables.bill_lines.where(F.col("family") == Family.SALE)
-        .groupBy(*BILL)
-        .agg(F.sum(F.abs("real_money")).alias("billed"))
-    )
     return (
         bills(tables)
         .where(is_insured_bill())
         .select(*BILL, sum(magnitude(payment) for payment in payments).cast(TOTAL).alias("paid"))
-        .join(line_totals, BILL, "left")
+        .transform(with_line_totals, tables, billed=F.sum(F.abs("real_money")))
         .select("tenant", "doc_id", "paid", or_zero("billed").alias("billed"))
         .withColumn("difference", (F.col("paid") - F.col("billed")).cast(TOTAL))
-        .where(F.abs("difference") > F.lit(tolerance).cast(TOTAL))
+        .where(F.abs("difference") > tolerance)
     )
 
 

@@ -5,6 +5,7 @@ Most take a `target` folder. Without one they write to scratch space, which make
 
 from stockwire.jobs.clusters import ClusterUpload, tenant_outcomes
 from stockwire.jobs.delivery import (
+    deliver_run,
     mark_at_source,
     ordered_report_export,
     paged_sale_upload,
@@ -51,6 +52,7 @@ from stockwire.jobs.upload import mark_reported, registry_load, upload_run
 __all__ = [
     "ClusterUpload",
     "database_report_sink",
+    "deliver_run",
     "distribution_return_upload",
     "enroll_stores",
     "extract_open_movements",

@@ -1,6 +1,7 @@
-"""Other ways in which reports leave the house: pages, ordered files, id lists and flag updates."""
+"""How results leave the house: as pages, ordered files, database rows, id lists and flags."""
 
 from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,15 +10,15 @@ from stockwire.operators.numbering import block_of, number_rows
 from stockwire.operators.repeating import repeat_rows
 from stockwire.operators.staging import scratch_folder
 from stockwire.plans.flows import flows_named
-from stockwire.plans.layouts import MOVEMENT_COLUMNS, SALE_COLUMNS
+from stockwire.plans.layouts import MOVEMENT_COLUMNS, OPENING_COLUMNS, SALE_COLUMNS
 from stockwire.plans.ledger import flag_changes, latest_flags, without_reported
 from stockwire.plans.report import movement_rows, reported_only
 from stockwire.plans.routing import reportable_movements
 from stockwire.settings import DEFAULTS, Settings
-from stockwire.sinks.database import update_flags
+from stockwire.sinks.database import STANDARD_SQL, ReceiverTable, SqlTypes, update_flags
 from stockwire.sinks.export import read_ordered, write_ordered
-from stockwire.sinks.reports import FLAG_CHANGES, append_rows
-from stockwire.sinks.runs import Table, Target
+from stockwire.sinks.reports import FLAG_CHANGES, OPENING_ROWS, append_rows, reported_rows
+from stockwire.sinks.runs import Run, Table, Target
 from stockwire.sources.database import Database
 from stockwire.sources.registry import tenants_by_cluster
 from stockwire.sources.tables import Source, open_tables
@@ -28,6 +29,8 @@ SALE_PAGES = Table(
     ("tenant", "page_no"),
 )
 
+_REPORT_ORDER = ("busi_date", "busi_doc_id", "goods_code")
+
 
 def paged_sale_upload(
     spark: SparkSession,
@@ -55,9 +58,7 @@ def paged_sale_upload(
         append_rows(run, SALE_PAGES, placed.withColumn("page_no", block_of("row_no", page_rows)))
         pages = run.read(SALE_PAGES)
         run.write(FLAG_CHANGES, flag_changes(pages.withColumnRenamed("busi_doc_id", "movement_id")))
-    return pages.select(
-        "tenant", "row_no", "page_no", "busi_date", "busi_doc_id", "goods_code", "goods_qty", "money"
-    )
+    return pages.select("tenant", "row_no", "page_no", *_REPORT_ORDER, "goods_qty", "money")
 
 
 def read_sale_page(reports: Target, run_no: int, tenant: str, page_no: int) -> DataFrame:
@@ -79,7 +80,7 @@ def ordered_report_export(
     keys = ["tenant", "bill_type"]
     write_ordered(report, folder, keys, _report_order())
     return read_ordered(spark, folder, MOVEMENT_COLUMNS, keys).select(
-        *keys, "row_no", "busi_date", "busi_doc_id", "goods_code", "goods_name", "goods_qty", "money"
+        *keys, "row_no", *_REPORT_ORDER, "goods_name", "goods_qty", "money"
     )
 
 
@@ -110,6 +111,21 @@ def unpack_id_batches(batches: DataFrame) -> DataFrame:
     return batches.select("tenant", "flow", "batch_no", ids)
 
 
+def deliver_run(
+    reports: Target, run_no: int, receiver: Database, schema: str, types: SqlTypes = STANDARD_SQL
+) -> None:
+    """Append a finished upload's rows to the receiver's two tables, creating them if need be.
+
+    Delivering a run again adds only what has not arrived. The tables serve one target folder.
+    """
+    if run_no not in reports.runs_of(FLAG_CHANGES):
+        raise ValueError(f"{reports.folder} has no finished upload {run_no}")
+    run, delivery = Run(reports, run_no), f"run {run_no}"
+    table = partial(ReceiverTable, receiver, schema, types=types)
+    table("opening_stock", OPENING_COLUMNS, "movement_id").deliver(run.read(OPENING_ROWS), delivery)
+    table("movement_report", SALE_COLUMNS, "busi_doc_id").deliver(reported_rows(run), delivery)
+
+
 def mark_at_source(
     registry: DataFrame,
     databases: Mapping[str, Database],
@@ -122,5 +138,5 @@ def mark_at_source(
         update_flags(databases[cluster], tenants, changes)
 
 
-def _report_order() -> list[Column | str]:
-    return [F.asc_nulls_last("busi_date"), "busi_doc_id", "goods_code"]
+def _report_order() -> list[Column]:
+    return [F.asc_nulls_last(name) for name in _REPORT_ORDER]

@@ -2,7 +2,8 @@
 -- uses: report_entries
 WITH reported AS (
     SELECT r.*, unnest(CASE
-        WHEN m.source_entity = 'InitStqtyLst' THEN if(m.created_at < '2023-07-01', [1, 2, 3], [2, 3])
+        WHEN m.source_entity = 'InitStqtyLst'
+            THEN if(m.created_at < '2023-07-01', [1, 2, 3], [2, 3])
         ELSE if(m.created_at < '2023-07-01', [1], [2]) END) AS run_no
     FROM report_entries r JOIN movements m ON m.tenant = r.tenant AND m.id = r.movement_id
 )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stockwire.functions.amounts import or_zero
 from stockwire.functions.dates import day_of, time_literal
 from stockwire.jobs.upload import upload
+from stockwire.operators.concurrency import side_by_side
 from stockwire.plans.postings import (
     all_postings,
     assign_ids,
@@ -101,9 +102,12 @@ def ledger_key_assignment(
 def rebuild(tables: Tables, ledger: Target, settings: Settings = DEFAULTS) -> Run:
     """Do or resume one rebuild, and return the finished run."""
     with ledger.run(rebuild_task(settings)) as run:
-        write_all_postings(run, tables, settings)
+        side_by_side(
+            tables.spark,
+            lambda: write_all_postings(run, tables, settings),
+            lambda: write_enrollments(run, enrollments_after_rebuild(tables, settings)),
+        )
         write_ledger(run, settings, replaced=third_party_tenants(tables))
-        write_enrollments(run, enrollments_after_rebuild(tables, settings))
     return run
 
 
@@ -117,10 +121,14 @@ def copy_stored_ledger(tables: Tables, ledger: Target) -> None:
     if ledger.runs_of(LEDGER_LOG):
         return
     nothing = F.lit(None)
+    movements = tables.movements.withColumns({"retail_id": nothing, "bill_type": nothing})
     with ledger.run("copy the stored ledger") as run:
-        run.write(MOVEMENTS, tables.movements.withColumns({"retail_id": nothing, "bill_type": nothing}))
-        run.write(MOVEMENT_LINES, tables.movement_lines)
-        write_enrollments(run, stored_enrollments(tables))
+        side_by_side(
+            tables.spark,
+            lambda: run.write(MOVEMENTS, movements),
+            lambda: run.write(MOVEMENT_LINES, tables.movement_lines),
+            lambda: write_enrollments(run, stored_enrollments(tables)),
+        )
         tenants = highest_ids(run.read(MOVEMENTS), run.read(MOVEMENT_LINES))
         uncounted = dict.fromkeys(("bill_type", "rows_written", "rows_withheld"), nothing)
         run.write(LEDGER_LOG, tenants.withColumns({"replaced": F.lit(True), **uncounted}))
@@ -145,12 +153,15 @@ def write_postings(
 
 def write_ledger(run: Run, settings: Settings, replaced: DataFrame | None = None) -> None:
     """Turn the run's postings into ledger rows: the only ones of any `replaced` tenants."""
-    write_posted_movements(run, settings)
     lines = _posted(run).withColumnsRenamed(
         {"line_id": "id", "movement_id": "doc_id", "store_id": "create_dept_id"}
     )
-    run.write(MOVEMENT_LINES, lines)
-    run.write(LEDGER_LOG, _log_entries(run, replaced))
+    side_by_side(
+        run.target.spark,
+        lambda: write_posted_movements(run, settings),
+        lambda: run.write(MOVEMENT_LINES, lines),
+        lambda: run.write(LEDGER_LOG, _log_entries(run, replaced)),
+    )
 
 
 def write_posted_movements(run: Run, settings: Settings) -> None:

@@ -1,17 +1,5 @@
 -- The movements that single-store third-party tenants' purchases and stock counts imply.
--- uses: third_party_stores
-SELECT l.tenant,
-       CASE WHEN l.family = 'overage' THEN 7 WHEN l.family = 'loss' THEN 8
-            WHEN d.pur_type = 1 THEN 9 ELSE 10 END AS bill_type,
-       ['StOf', 'StLs', 'SuPur', 'SuBack'][bill_type - 6] AS come_from, l.id AS source_id,
-       s.id AS store_id, coalesce(l.goods_id, 0) AS goods_id, d.busi_date::DATE AS busi_date,
-       abs(l.goods_qty) AS goods_qty
-FROM bill_lines l
-JOIN third_party_stores s ON s.tenant = l.tenant AND NOT s.in_chain
-LEFT JOIN bill_docs d ON d.tenant = l.tenant AND d.family = l.family AND d.id = l.doc_id
-LEFT JOIN goods g ON g.tenant = l.tenant AND g.id = l.goods_id
-LEFT JOIN supply_firms f ON f.tenant = l.tenant AND f.id = g.def_supply_id
-WHERE l.goods_qty IS NOT NULL AND (
-    l.family IN ('overage', 'loss')
-    OR l.family = 'purchase' AND d.pur_type IN (1, 2) AND f.self_flag IS NOT TRUE
-)
+-- uses: back_office_lines, third_party_stores
+SELECT tenant, bill_type, come_from, source_id, id AS store_id, goods_id, busi_date, goods_qty
+FROM back_office_lines JOIN third_party_stores USING (tenant)
+WHERE NOT in_chain

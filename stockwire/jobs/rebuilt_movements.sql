@@ -7,15 +7,18 @@ WITH postings AS (
     UNION ALL FROM rebuild_single_store
 ), bill_types (turn, bill_type, family) AS (
     VALUES (1, 0, NULL), (2, 3, 'dist_delivery'), (3, 10, 'purchase'), (4, 2, 'sale'),
-           (5, 1, 'sale'), (6, 9, 'purchase'), (7, 4, 'dist_back'), (8, 7, 'overage'), (9, 8, 'loss')
+           (5, 1, 'sale'), (6, 9, 'purchase'), (7, 4, 'dist_back'), (8, 7, 'overage'),
+           (9, 8, 'loss')
 ), placed AS (
     SELECT p.*, row_number() OVER (
         PARTITION BY p.tenant
-        ORDER BY turn, coalesce(l.busi_date, p.busi_date) NULLS LAST, source_id, store_id, p.goods_id
+        ORDER BY turn, coalesce(l.busi_date, p.busi_date) NULLS LAST, source_id, store_id,
+                 p.goods_id
     ) AS place
     FROM postings p
     JOIN bill_types t USING (bill_type)
-    LEFT JOIN billed_lines l ON l.tenant = p.tenant AND l.family = t.family AND l.line_id = source_id
+    LEFT JOIN billed_lines l
+      ON l.tenant = p.tenant AND l.family = t.family AND l.line_id = source_id
 )
 SELECT *,
        place + (SELECT coalesce(max(id), 0) FROM movements WHERE tenant = p.tenant) AS movement_id,

@@ -13,9 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwire.functions.amounts import or_zero
+from stockwire.operators.concurrency import side_by_side
 from stockwire.operators.lookups import lookup
 from stockwire.plans.flows import FLOWS, Flow
-from stockwire.plans.ledger import apply_flags, flag_changes, opening_resets, without_reported
+from stockwire.plans.ledger import (
+    MOVEMENT,
+    apply_flags,
+    flag_changes,
+    opening_resets,
+    without_reported,
+)
 from stockwire.plans.report import movement_rows, opening_rows
 from stockwire.plans.routing import outcomes
 from stockwire.plans.tenants import tenant_settings
@@ -32,7 +39,7 @@ from stockwire.sinks.reports import (
     report_totals,
 )
 from stockwire.sinks.runs import Run, Target
-from stockwire.sources.registry import MALFORMED, parse_registry
+from stockwire.sources.registry import line_outcomes, parse_lines
 from stockwire.sources.tables import Source, Tables, open_tables
 from stockwire.vocabulary import Outcome, TenantOutcome
 
@@ -76,7 +83,7 @@ def registry_load(
     tables = open_tables(spark, source, registry_file)
     with Target(spark, target).run("load registry") as run:
         quarantine_registry(run, tables)
-    return parse_registry(tables.tenant_registry).drop("line")
+    return line_outcomes(tables.tenant_registry)
 
 
 def mark_reported(
@@ -94,7 +101,7 @@ def mark_reported(
     key = ("tenant", "id AS movement_id")
     before = tables.movements.selectExpr(*key, "yb_complete_flag AS flag_before")
     after = run.read(MARKED_LEDGER).selectExpr(*key, "yb_complete_flag AS flag_after")
-    return before.join(after, ["tenant", "movement_id"])
+    return before.join(after, MOVEMENT).select(*before.columns, "flag_after")
 
 
 def upload(
@@ -107,9 +114,7 @@ def upload(
     """Do or resume one upload, of all tenants or of some, and return the finished run."""
     started = time.monotonic()
     with reports.run(upload_task(settings, tenants)) as run:
-        quarantine_registry(run, tables)
-        write_opening_stock(run, tables, settings)
-        write_movements(run, tables, settings)
+        write_reports(run, tables, settings)
         mark_written(run, resets=opening_resets(tables))
         if copy_ledger:
             write_marked_ledger(run, tables)
@@ -124,10 +129,19 @@ def upload_task(settings: Settings, tenants: Collection[str] | None = None) -> s
     return f"upload {'all' if tenants is None else sorted(tenants)} with {settings}"
 
 
+def write_reports(run: Run, tables: Tables, settings: Settings) -> None:
+    """Write all that an upload takes from the sources: both report tables and the quarantines."""
+    side_by_side(
+        tables.spark,
+        lambda: write_movements(run, tables, settings),
+        lambda: write_opening_stock(run, tables, settings),
+        lambda: quarantine_registry(run, tables),
+    )
+
+
 def quarantine_registry(run: Run, tables: Tables) -> None:
     """Keep the raw text of the registry lines that list no tenant."""
-    lines = parse_registry(tables.tenant_registry)
-    run.write(REGISTRY_QUARANTINE, lines.where(F.col("outcome") == MALFORMED))
+    run.write(REGISTRY_QUARANTINE, parse_lines(tables.tenant_registry).where("tenant IS NULL"))
 
 
 def write_opening_stock(run: Run, tables: Tables, settings: Settings) -> None:

@@ -5,14 +5,13 @@ scores -ln of the share of claims that are at least as extreme, so a score of 7
 a thousand. The method follows Goldstein and Dengel, "Histogram-based outlier score" (2012).
 """
 
-import json
-
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwire.functions.amounts import magnitude, or_zero
 from stockwire.functions.dates import day_of
-from stockwire.functions.predicates import is_claim, known, non_blank
+from stockwire.functions.predicates import is_claim, known, of_family, unless_blank
 from stockwire.operators.lookups import lookup, summary_lookup
 from stockwire.operators.staging import stage
 from stockwire.plans.bills import BILL, bills
@@ -42,7 +41,7 @@ def claim_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     model = _surprises(bins).collect()
     scores = {trait: _score(trait, model) for trait in _TRAITS}
     parts = {name: F.array_max(F.array(*traits)) for name, traits in ASPECTS.items()}
-    rarest = F.greatest(*(F.struct(F.col(t).alias("score"), F.lit(t).alias("trait")) for t in _TRAITS))
+    rarest = F.greatest(*(F.expr(f"({name} AS score, '{name}' AS trait)") for name in _TRAITS))
     return bins.withColumns(scores).select(
         "tenant",
         "doc_id",
@@ -53,8 +52,8 @@ def claim_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _claim_traits(tables: Tables) -> DataFrame:
-    card = F.when(non_blank("medical_insurance_no"), F.col("medical_insurance_no"))
-    person = F.when(non_blank("yb_id_card"), F.col("yb_id_card"))
+    card = unless_blank("medical_insurance_no")
+    person = unless_blank("yb_id_card")
     claims = bills(tables).where(is_claim()).withColumns({"card": card, "day": day_of("busi_date")})
     on_cards = claims.where(known("card"))
     card_days = on_cards.groupBy("card", "day").agg(
@@ -72,7 +71,7 @@ def _claim_traits(tables: Tables) -> DataFrame:
 
 def _basket_traits(tables: Tables) -> DataFrame:
     """Per bill, its size and how far its lines are from their goods' usual quantity and price."""
-    lines = tables.bill_lines.where(F.col("family") == Family.SALE).withColumns(
+    lines = tables.bill_lines.where(of_family(Family.SALE)).withColumns(
         {
             "log_quantity": F.log(F.abs("goods_qty")).cast(_EXACT_LOG),
             "log_price": F.log(F.abs("unit_price")).cast(_EXACT_LOG),
@@ -89,8 +88,8 @@ def _basket_traits(tables: Tables) -> DataFrame:
             F.count("*").alias("lines"),
             F.count_if(F.col("goods_rx_flag") == "1").alias("prescription_lines"),
             F.sum(F.abs("real_money")).alias("billed_money"),
-            F.exp(F.max(F.col("log_quantity") - F.col("usual_quantity"))).alias("relative_quantity"),
-            F.exp(F.max(F.abs(F.col("log_price") - F.col("usual_price")))).alias("price_deviation"),
+            F.expr("exp(max(log_quantity - usual_quantity)) AS relative_quantity"),
+            F.expr("exp(max(abs(log_price - usual_price))) AS price_deviation"),
         )
     )
 
@@ -118,5 +117,6 @@ def _surprises(bins: DataFrame) -> DataFrame:
 
 def _score(trait: str, model: list[Row]) -> Column:
     """The learned surprise of a claim's bin; 0 where the trait is unknown."""
-    by_bin = json.dumps({entry.bin: entry.surprise for entry in model if entry.trait == trait})
-    return or_zero(F.from_json(F.lit(by_bin), "map<string,double>")[F.col(trait).cast("string")])
+    learned = {entry.bin: entry.surprise for entry in model if entry.trait == trait}
+    by_bin = np.array([learned.get(at, 0.0) for at in range(max(learned, default=0) + 1)])
+    return or_zero(F.get(F.lit(by_bin), trait))

@@ -8,6 +8,7 @@ counted; goods are never compared in pairs.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockwire.functions.amounts import or_zero
 from stockwire.functions.predicates import known
 from stockwire.operators.lookups import lookup, summary_lookup
 from stockwire.plans.master import GOODS, programme_codes
@@ -35,8 +36,8 @@ def code_suggestion(
     """
     tables = open_tables(spark, source)
     known_codes = programme_codes(tables, settings).withColumnRenamed("goods_code", "known_code")
-    goods = tables.goods.withColumnRenamed("id", "goods_id").join(lookup(known_codes), GOODS, "left")
-    signed = _with_signatures(goods)
+    goods = tables.goods.withColumnRenamed("id", "goods_id")
+    signed = _with_signatures(goods.join(lookup(known_codes), GOODS, "left"))
 
     own_vote = F.col("code").eqNullSafe(F.col("known_code")).cast("int")
     votes = F.col("votes") - own_vote
@@ -54,16 +55,22 @@ def code_suggestion(
 
 def _with_signatures(goods: DataFrame) -> DataFrame:
     """One row per goods and signature; one with a null signature for goods without any text."""
-    exact = [_signature(weight, **{part: F.col(part) for part in parts}) for parts, weight in _SIGNATURES.items()]
-    # Two words that are one slip apart become equal when at most one letter is cut from each.
-    mistyped = F.transform(
-        F.sequence(F.lit(1), F.coalesce(F.length("stem"), F.lit(0)) + 1),
-        lambda at: _signature(
-            _MISTYPED_STEM_WEIGHT, cut=F.overlay("stem", F.lit(""), at, F.lit(1)), spec=F.col("spec")
-        ),
+    exact = F.array(
+        *(
+            _signature(weight, **{part: F.col(part) for part in parts})
+            for parts, weight in _SIGNATURES.items()
+        )
     )
-    signatures = F.array_distinct(F.array_compact(F.concat(F.array(*exact), mistyped)))
-    return goods.withColumns(_normal_texts()).select(*GOODS, "known_code", F.inline_outer(signatures))
+    # Two words that are one slip apart become equal when at most one letter is cut from each.
+    cuts = F.sequence(F.lit(1), or_zero(F.length("stem")) + 1)
+    mistyped = F.transform(cuts, _signature_without_letter)
+    signatures = F.inline_outer(F.array_distinct(F.array_compact(F.concat(exact, mistyped))))
+    return goods.withColumns(_normal_texts()).select(*GOODS, "known_code", signatures)
+
+
+def _signature_without_letter(at: Column) -> Column:
+    shortened = F.overlay("stem", F.lit(""), at, F.lit(1))
+    return _signature(_MISTYPED_STEM_WEIGHT, shortened=shortened, spec=F.col("spec"))
 
 
 def _normal_texts() -> dict[str, Column]:

@@ -5,11 +5,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwire.functions.predicates import first_match, is_sale, is_sale_return, known
+from stockwire.functions.predicates import first_match, is_sale_or_return, is_sale_return, known
 from stockwire.operators.staging import stage
-from stockwire.plans.bills import BILL, bills
+from stockwire.plans.bills import bills, with_line_totals
 from stockwire.sources.tables import Source, Tables, open_tables
-from stockwire.vocabulary import Family
 
 FEATURES = ("insured_share", "return_share", "multi_line_share")
 
@@ -17,7 +16,9 @@ _MOST_ITERATIONS = 500
 _MOST_STARTS = 10
 
 
-def store_segments(spark: SparkSession, source: Source, segments: int = 4, seed: int = 1) -> DataFrame:
+def store_segments(
+    spark: SparkSession, source: Source, segments: int = 4, seed: int = 1
+) -> DataFrame:
     """Cluster all stores by their shares of insured bills, returns and bills with several lines.
 
     The clustering is k-means, run until no store changes its segment. With no more distinct
@@ -34,13 +35,12 @@ def store_segments(spark: SparkSession, source: Source, segments: int = 4, seed:
 
 
 def _selling_patterns(tables: Tables) -> DataFrame:
-    line_counts = tables.bill_lines.where(F.col("family") == Family.SALE).groupBy(*BILL).count()
-    tests = (F.col("yb_pay_flag"), is_sale_return(), F.col("count") > 1)
+    tests = (F.col("yb_pay_flag"), is_sale_return(), F.col("lines") > 1)
     shares = ((F.count_if(test) / F.count("*")).alias(name) for name, test in zip(FEATURES, tests))
     return (
         bills(tables)
-        .where((is_sale() | is_sale_return()) & known("retail_id"))
-        .join(line_counts, BILL, "left")
+        .where(is_sale_or_return() & known("retail_id"))
+        .transform(with_line_totals, tables, lines=F.count("*"))
         .groupBy("tenant", F.col("retail_id").alias("store_id"))
         .agg(F.count("*").alias("bills"), *shares)
     )
@@ -48,7 +48,7 @@ def _selling_patterns(tables: Tables) -> DataFrame:
 
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
     """A start that leaves a segment empty is repeated with the next seed."""
-    kmeans = KMeans(k=segments, tol=0.0, maxIter=_MOST_ITERATIONS, predictionCol="segment")
+    kmeans = KMeans(k=segments, tol=1e-9, maxIter=_MOST_ITERATIONS, predictionCol="segment")
     for start in range(_MOST_STARTS):
         model = kmeans.setParams(seed=seed + start, initSteps=2 + start).fit(points)
         if all(model.summary.clusterSizes):

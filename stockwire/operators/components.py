@@ -12,15 +12,16 @@ from stockwire.operators.staging import stage
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges (`node`, `other`) with their `component`.
 
-    Each pass merges every node into the neighbour with the lowest hash. That shrinks the graph by
-    a constant share whatever its shape, so even a long chain takes a logarithmic number of passes,
-    each smaller than the last. A hub's neighbours are only ever aggregated, never listed. The
-    label is one of the component's nodes.
+    Each pass merges every node into the neighbour with the lowest hash. A fresh hash shrinks the
+    graph by a constant share whatever its shape, so even a long chain takes a logarithmic number
+    of passes, each smaller than the last. Each hash serves two passes, which collapses a hub with
+    all its neighbours; these are only ever aggregated, never listed. The label is one of the
+    component's nodes.
     """
     merges = []
     edges = stage(edges.select("node", "other"))
     while True:
-        merges.append(stage(_merge_targets(edges, seed=len(merges))))
+        merges.append(stage(_merge_targets(edges, seed=len(merges) // 2)))
         edges = stage(_contract(edges, merges[-1]))
         if edges.isEmpty():
             break

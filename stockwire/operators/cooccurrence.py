@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwire.operators.lookups import summary_lookup
+from stockwire.operators.staging import stage
 
 TILE_ITEMS = 32
 
@@ -31,7 +32,7 @@ def frequent_pairs(entries: DataFrame, scope: Sequence[str], n: int) -> DataFram
     proposing = sized.join(set_aside, [*scope, "item"], "left").where(
         ~F.array_contains("set_aside", F.col("basket")).eqNullSafe(True)
     )
-    proposed = _pairs_by_tile(proposing, scope).groupBy(*pair).count()
+    proposed = stage(_pairs_by_tile(proposing, scope).groupBy(*pair).count())
     confirmed = _meetings_set_aside(proposed, set_aside, in_large, scope)
     return (
         proposed.unionByName(confirmed.select(*pair, F.lit(1).alias("count")))
@@ -70,9 +71,9 @@ def _pairs_by_tile(entries: DataFrame, scope: Sequence[str]) -> DataFrame:
         tile.alias("high"),
     )
     return (
-        ones.join(twos, [*scope, "basket", "low", "high"])
+        ones.join(twos, ["basket", *scope, "low", "high"])
         .where((F.col("low") < F.col("high")) | (F.col("one") < F.col("two")))
-        .select(*scope, F.least("one", "two").alias("item"), F.greatest("one", "two").alias("other"))
+        .selectExpr(*scope, "least(one, two) AS item", "greatest(one, two) AS other")
     )
 
 

@@ -16,7 +16,7 @@ from stockwire.operators.staging import stage
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
-    """Add the column `name`: a row's place in `order`, from 1, among rows with its non-null keys."""
+    """Add `name`: a row's place in `order`, from 1, among the rows with its non-null keys."""
     ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     placed = ranges.withColumns(
         {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}

@@ -3,28 +3,35 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockwire.operators.numbering import block_of
 from stockwire.operators.staging import stage
 
 HOT_GROUP_ROWS = "spark.stockwire.hotGroupRows"
-_DEFAULT_HOT_GROUP_ROWS = 50_000
+_FEWEST_HOT_GROUP_ROWS = 20_000
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
 _BLOCK_ROWS = 4096
 
-Aggregate = Callable[[str], Column]
+Aggregate = Callable[[Column | str], Column]
 Fold = tuple[Aggregate, Column]
 
+# How each aggregate's results over two ranges of rows make its result over both.
+_MERGES = {
+    F.sum: lambda one, two: F.coalesce(one + two, one, two),
+    F.min: F.least,
+    F.max: F.greatest,
+}
+
 
 @dataclass(frozen=True)
 class SlicedWindow:
-    """A window over `keys` in `order` that spreads its hot groups over many tasks.
+    """A window over non-null `keys` in `order` that spreads its hot groups over many tasks.
 
-    `slice` cuts each hot group into consecutive ranges. `running` evaluates every range alone,
-    behind one extra row that sums up the ranges before it. Other groups take a plain window, and
-    the result does not depend on which groups were cut.
+    `slice` cuts each hot group into consecutive ranges. `running` evaluates every range alone and
+    then merges in the total of the ranges before it. Other groups take a plain window, and the
+    result does not depend on which groups were cut.
     """
 
     keys: Sequence[str]
@@ -32,11 +39,11 @@ class SlicedWindow:
 
     def slice(self, rows: DataFrame) -> DataFrame:
         """Stage the rows and add `_slice`, the range of a hot group's row; null elsewhere."""
-        rows = stage(rows)
-        hot_groups = self._hot_groups(rows)
+        rows = stage(rows).withColumn("_key_hash", F.xxhash64(*self.keys))
+        hot_groups = _hot_groups(rows)
         if not hot_groups:
             return rows.withColumn("_slice", F.lit(None).cast("int"))
-        is_hot = F.xxhash64(*self.keys).isin(hot_groups)
+        is_hot = F.col("_key_hash").isin(hot_groups)
         ranges = rows.where(is_hot).repartitionByRange(*self.keys, *self.order)
         sliced = stage(ranges.withColumn("_slice", F.spark_partition_id()))
         return rows.where(~is_hot).unionByName(sliced, allowMissingColumns=True)
@@ -46,18 +53,19 @@ class SlicedWindow:
 
         A fold is `F.sum`, `F.min` or `F.max` with its input, as in `stock=(F.sum, change)`.
         """
-        rows = sliced.withColumns({name: value for name, (_, value) in folds.items()})
-        so_far = (
-            Window.partitionBy(*self.keys, "_slice")
-            .orderBy("_is_row", *self.order)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
+        so_far = self._in_range().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        within = {name: how(value).over(so_far) for name, (how, value) in folds.items()}
+        merged = {
+            name: _MERGES[how](F.col(f"_before.{name}"), F.col(name))
+            for name, (how, _) in folds.items()
+        }
+        # Neither the hot groups nor their ranges outnumber the shuffle partitions.
+        before = F.broadcast(self._before_each_range(sliced, folds))
         return (
-            rows.withColumn("_is_row", F.lit(True))
-            .unionByName(self._carried(rows, folds), allowMissingColumns=True)
-            .withColumns({name: fold(name).over(so_far) for name, (fold, _) in folds.items()})
-            .where("_is_row")
-            .drop("_is_row")
+            sliced.withColumns(within)
+            .join(before, ["_slice", *self.keys], "left")
+            .withColumns(merged)
+            .drop("_before")
         )
 
     def reduce(
@@ -73,51 +81,57 @@ class SlicedWindow:
         then to a group's ranges, so no list holds a whole group. `totals` names other columns to
         keep and how to aggregate them, as in `quantity=F.sum`.
         """
-        values = F.sort_array(F.collect_list(F.struct("_place", column)))[column]
+        values = F.sort_array(F.collect_list(F.struct("_place", column)))[column].alias("_values")
+        others = [how(name).alias(name) for name, how in totals.items()]
         rest = F.slice("_values", 2, F.size("_values"))
         combined = F.aggregate(rest, F.get("_values", 0), combine)
-        aggregates = [values.alias("_values"), *(how(name).alias(name) for name, how in totals.items())]
 
         def merge(rows: DataFrame, *within: str) -> DataFrame:
-            merged = rows.groupBy(*self.keys, *within).agg(*aggregates)
+            merged = rows.groupBy("_key_hash", *self.keys, *within).agg(values, *others)
             return merged.withColumn(column, combined).drop("_values")
 
-        in_range = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
-        rows = sliced.withColumn("_place", F.row_number().over(in_range))
-        blocks = merge(rows.withColumn("_block", block_of("_place", _BLOCK_ROWS)), "_slice", "_block")
-        ranges = merge(blocks.withColumnRenamed("_block", "_place"), "_slice")
-        return merge(ranges.withColumnRenamed("_slice", "_place"))
+        rows = sliced.withColumn("_place", F.row_number().over(self._in_range()))
+        rows = rows.withColumn("_block", block_of("_place", _BLOCK_ROWS))
+        blocks = merge(rows, "_slice", "_block").withColumnRenamed("_block", "_place")
+        ranges = merge(blocks, "_slice").withColumnRenamed("_slice", "_place")
+        return merge(ranges).drop("_key_hash")
+
+    def _in_range(self) -> WindowSpec:
+        """The hash comes first because Spark sorts fastest by a first key with many values."""
+        return Window.partitionBy("_key_hash", "_slice", *self.keys).orderBy(*self.order)
 
-    def _carried(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
+    def _before_each_range(self, sliced: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         """One row per range of a hot group, with the folds over all earlier ranges."""
-        ranges = (
-            rows.where(F.col("_slice").isNotNull())
-            .groupBy(*self.keys, "_slice")
-            .agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
-        )
-        earlier = (
-            Window.partitionBy(*self.keys)
-            .orderBy("_slice")
-            .rowsBetween(Window.unboundedPreceding, -1)
+        by_range = Window.partitionBy(*self.keys).orderBy("_slice")
+        earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
+        before = (how(name).over(earlier).alias(name) for name, (how, _) in folds.items())
+        return (
+            sliced.where(F.isnotnull("_slice"))
+            .groupBy("_slice", *self.keys)
+            .agg(*(how(value).alias(name) for name, (how, value) in folds.items()))
+            .select("_slice", *self.keys, F.struct(*before).alias("_before"))
         )
-        carried = {name: fold(name).over(earlier) for name, (fold, _) in folds.items()}
-        return ranges.withColumns({**carried, "_is_row": F.lit(False)})
 
-    def _hot_groups(self, rows: DataFrame) -> list[int]:
-        """Key hashes of the largest groups, at most one per shuffle partition.
 
-        Any further group is no larger than an average partition and needs no cutting.
-        """
-        conf = rows.sparkSession.conf
-        hot_rows = int(conf.get(HOT_GROUP_ROWS, str(_DEFAULT_HOT_GROUP_ROWS)))
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / hot_rows)
-        largest = (
-            rows.select(F.xxhash64(*self.keys).alias("key_hash"))
-            .sample(fraction, seed=0)
-            .groupBy("key_hash")
-            .count()
-            .where(F.col("count") > hot_rows * fraction)
-            .orderBy(F.desc("count"))
-            .limit(int(conf.get("spark.sql.shuffle.partitions")))
-        )
-        return [group.key_hash for group in largest.collect()]
+def _hot_groups(rows: DataFrame) -> list[int]:
+    """Key hashes of the groups that would fill half an average partition, judged by a sample.
+
+    There is at most one per partition; any further group fits into one and needs no cutting.
+    """
+    conf = rows.sparkSession.conf
+    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    all_rows = rows.count()
+    usual_limit = max(_FEWEST_HOT_GROUP_ROWS, all_rows // (2 * partitions))
+    limit = int(conf.get(HOT_GROUP_ROWS, str(usual_limit)))
+    if all_rows <= limit:
+        return []
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / limit)
+    largest = (
+        rows.select("_key_hash")
+        .sample(fraction, seed=0)
+        .groupBy("_key_hash")
+        .count()
+        .where(F.col("count") > limit * fraction)
+        .orderBy(F.desc("count"))
+    )
+    return [key_hash for key_hash, _ in largest.take(partitions)]

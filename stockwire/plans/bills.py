@@ -1,15 +1,17 @@
 """Bill lines with their bills, the starting point of most analyses."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
+from stockwire.functions.predicates import of_family
 from stockwire.operators.lookups import lookup
 from stockwire.plans.master import GOODS, programme_codes
 from stockwire.settings import Settings
 from stockwire.sources.tables import Tables
+from stockwire.vocabulary import Family
 
-BILL = ["tenant", "family", "doc_id"]
-LOT = ["tenant", "lot_id"]
+# Spark sorts fastest by a join's first key, so the one that tells most rows apart comes first.
+BILL = ["doc_id", "tenant", "family"]
+LOT = ["lot_id", "tenant"]
 
 
 def bills(tables: Tables) -> DataFrame:
@@ -29,7 +31,17 @@ def lots(tables: Tables) -> DataFrame:
 
 def billed_lines(tables: Tables, *families: str) -> DataFrame:
     """The lines of some families that have their bill, with the columns of both."""
-    return lines(tables).where(F.col("family").isin(*families)).join(bills(tables), BILL)
+    return lines(tables).where(of_family(*families)).join(bills(tables), BILL)
+
+
+def with_line_totals(till_bills: DataFrame, tables: Tables, **totals: Column) -> DataFrame:
+    """Add aggregates over each till bill's lines, null without lines.
+
+    Lines are aggregated before the join, so a bill with very many of them skews nothing.
+    """
+    per_bill = tables.bill_lines.where(of_family(Family.SALE)).groupBy(*BILL)
+    named = (aggregate.alias(name) for name, aggregate in totals.items())
+    return till_bills.join(per_bill.agg(*named), BILL, "left")
 
 
 def with_programme_code(rows: DataFrame, tables: Tables, settings: Settings) -> DataFrame:

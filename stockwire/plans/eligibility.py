@@ -1,10 +1,13 @@
 """Which movements an upload may report: posted, open ones of insured goods in enrolled stores."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwire.functions.predicates import (
     all_of,
+    first_match,
     has_opening_marker,
     is_posted,
     is_true,
@@ -38,12 +41,16 @@ def eligible(tables: Tables, settings: Settings) -> DataFrame:
 def screened(tables: Tables, settings: Settings) -> DataFrame:
     """Every movement, once, with the facts about its tenant, goods and store that decide on it."""
     tenants = tenant_settings(tables.spark, tables).select("tenant", "third_party")
-    insured = programme_codes(tables, settings).select(*GOODS, F.lit(True).alias("is_insured"))
+    insured_goods = (
+        programme_codes(tables, settings)
+        .selectExpr(*GOODS, "true AS is_insured")
+        .join(lookup(goods_facts(tables)), GOODS, "left")
+    )
     return (
         tables.movements.withColumnsRenamed({"id": "movement_id", "create_dept_id": "store_id"})
         .join(lookup(tenants), "tenant", "left")
         .join(lookup(enrolled_stores(tables, settings)), STORE, "left")
-        .join(lookup(insured.join(goods_facts(tables), GOODS, "left")), GOODS, "left")
+        .join(lookup(insured_goods), GOODS, "left")
     )
 
 
@@ -60,6 +67,12 @@ def requirements() -> dict[str, Column]:
     }
 
 
+def first_failure(ignoring: Collection[str] = ()) -> Column:
+    """The name of the first of the `requirements` that a row fails; null if it meets them all."""
+    tests = {name: test for name, test in requirements().items() if name not in ignoring}
+    return first_match((~test.eqNullSafe(True), name) for name, test in tests.items())
+
+
 def is_opening_stock() -> Column:
     """An eligible movement that is reported as opening stock, and so in no other flow."""
     return has_opening_marker() & is_true("has_dept")

@@ -1,63 +1,39 @@
 """The business flows that the receiver tells apart, besides opening stock."""
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockwire.functions.predicates import all_of
+from stockwire.functions.predicates import is_true, of_family, translate
 from stockwire.vocabulary import BillType, Family, Kind, Subtype
 
 
-@dataclass(frozen=True)
-class Flow:
-    """A flow's name and bill type, and the values that a movement must have to belong to it."""
+class Flow(NamedTuple):
+    """A flow's name and bill type, and the kind, bill family and variant of its movements."""
 
     name: str
     bill_type: int
     come_from: str
     family: str
-    own_depot: bool | None = None
-    resa_type: int | None = None
-
-    def matches(self) -> Column:
-        """Whether a movement, joined to its bill and supplier, belongs to this flow."""
-        wanted = {
-            "come_from": self.come_from,
-            "family": self.family,
-            "own_depot": self.own_depot,
-            "resa_type": self.resa_type,
-        }
-        return all_of(F.col(name) == value for name, value in wanted.items() if value is not None)
+    variant: str = ""
 
 
 OPENING_FLOW = "opening"
 
 # Trade with the tenant's own depot is booked on purchase bills but reported as a delivery.
 FLOWS = (
-    Flow("sale", BillType.SALE, Kind.SALE, Family.SALE, resa_type=Subtype.REGULAR),
-    Flow("sale_return", BillType.SALE_RETURN, Kind.SALE, Family.SALE, resa_type=Subtype.RETURN),
+    Flow("sale", BillType.SALE, Kind.SALE, Family.SALE, "regular"),
+    Flow("sale_return", BillType.SALE_RETURN, Kind.SALE, Family.SALE, "return"),
     Flow("transfer_in", BillType.DELIVERY, Kind.TRANSFER, Family.TRANSFER),
-    Flow("own_purchase", BillType.DELIVERY, Kind.PURCHASE, Family.PURCHASE, own_depot=True),
+    Flow("own_purchase", BillType.DELIVERY, Kind.PURCHASE, Family.PURCHASE, "depot"),
     Flow("transfer_back", BillType.DELIVERY_RETURN, Kind.TRANSFER, Family.DEPOT_RETURN),
     Flow("dist_return", BillType.DELIVERY_RETURN, Kind.DEPOT_RETURN, Family.DEPOT_RETURN),
-    Flow(
-        "own_return",
-        BillType.DELIVERY_RETURN,
-        Kind.PURCHASE_RETURN,
-        Family.PURCHASE,
-        own_depot=True,
-    ),
+    Flow("own_return", BillType.DELIVERY_RETURN, Kind.PURCHASE_RETURN, Family.PURCHASE, "depot"),
     Flow("overage", BillType.OVERAGE, Kind.OVERAGE, Family.OVERAGE),
     Flow("loss", BillType.LOSS, Kind.LOSS, Family.LOSS),
-    Flow("purchase", BillType.PURCHASE, Kind.PURCHASE, Family.PURCHASE, own_depot=False),
-    Flow(
-        "purchase_return",
-        BillType.PURCHASE_RETURN,
-        Kind.PURCHASE_RETURN,
-        Family.PURCHASE,
-        own_depot=False,
-    ),
+    Flow("purchase", BillType.PURCHASE, Kind.PURCHASE, Family.PURCHASE),
+    Flow("purchase_return", BillType.PURCHASE_RETURN, Kind.PURCHASE_RETURN, Family.PURCHASE),
 )
 
 
@@ -65,3 +41,21 @@ def flows_named(*names: str) -> tuple[Flow, ...]:
     """The flows with these names."""
     by_name = {flow.name: flow for flow in FLOWS}
     return tuple(by_name[name] for name in names)
+
+
+def flow_name() -> Column:
+    """The flow of a movement that is joined to its bill and supplier; null if none fits."""
+    till_types = {Subtype.REGULAR: "regular", Subtype.RETURN: "return"}
+    variant = (
+        F.when(of_family(Family.SALE), translate("resa_type", till_types))
+        .when(of_family(Family.PURCHASE) & is_true("self_flag"), "depot")
+        .otherwise("")
+    )
+    names = {"/".join((flow.come_from, flow.family, flow.variant)): flow.name for flow in FLOWS}
+    return translate(F.concat_ws("/", "come_from", "family", variant), names)
+
+
+def bill_type_of(name: str) -> Column:
+    """The bill type of the flow that a column names."""
+    bill_types = {flow.name: flow.bill_type for flow in FLOWS}
+    return translate(name, {OPENING_FLOW: BillType.OPENING, **bill_types})

@@ -12,7 +12,7 @@ from stockwire.operators.lookups import lookup
 from stockwire.sources.registry import listed_tenants
 from stockwire.sources.tables import Tables
 
-MOVEMENT = ["tenant", "movement_id"]
+MOVEMENT = ["movement_id", "tenant"]
 
 
 def with_quantity(movements: DataFrame, lines: DataFrame) -> DataFrame:
@@ -20,8 +20,10 @@ def with_quantity(movements: DataFrame, lines: DataFrame) -> DataFrame:
 
     Lines are summed before the join, so a movement with very many of them skews nothing.
     """
-    quantities = lines.groupBy("tenant", F.col("doc_id").alias("movement_id")).agg(
-        F.sum("goods_qty").alias("goods_qty")
+    quantities = (
+        lines.withColumnRenamed("doc_id", "movement_id")
+        .groupBy(*MOVEMENT)
+        .agg(F.sum("goods_qty").alias("goods_qty"))
     )
     return movements.join(quantities, MOVEMENT, "left")
 
@@ -52,7 +54,7 @@ def apply_flags(movements: DataFrame, changes: DataFrame) -> DataFrame:
     """The ledger with the latest flag changes laid over it; nothing else differs."""
     latest = latest_flags(changes).withColumnRenamed("movement_id", "id")
     return (
-        movements.join(latest, ["tenant", "id"], "left")
+        movements.join(latest, ["id", "tenant"], "left")
         .withColumn("yb_complete_flag", F.coalesce("reported", "yb_complete_flag"))
         .select(*movements.columns)
     )
@@ -61,5 +63,5 @@ def apply_flags(movements: DataFrame, changes: DataFrame) -> DataFrame:
 def without_reported(movements: DataFrame, changes: DataFrame) -> DataFrame:
     """The ledger less the movements that earlier runs reported. Opening stock always stays."""
     marks = changes.where("reported").selectExpr("tenant AS marked_tenant", "movement_id")
-    is_marked = (F.col("tenant") == F.col("marked_tenant")) & (F.col("id") == F.col("movement_id"))
+    is_marked = F.expr("id = movement_id AND tenant = marked_tenant")
     return movements.join(marks, is_marked & ~has_opening_marker(), "anti")

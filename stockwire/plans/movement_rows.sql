@@ -18,7 +18,8 @@ SELECT r.tenant, r.movement_id AS busi_doc_id, 0::BIGINT AS busi_dtl_id, r.bill_
 FROM movement_routing r
 JOIN movements m ON m.tenant = r.tenant AND m.id = r.movement_id
 JOIN tenant_settings t ON t.tenant = r.tenant
-JOIN (SELECT *, unnest(enrollments) FROM stores) s ON s.tenant = r.tenant AND s.id = m.create_dept_id
+JOIN (SELECT *, unnest(enrollments) FROM stores) s
+  ON s.tenant = r.tenant AND s.id = m.create_dept_id
 LEFT JOIN bill_lines l ON l.tenant = r.tenant AND l.family = r.family AND l.id = r.line_id
 LEFT JOIN bill_docs d ON d.tenant = r.tenant AND d.family = r.family AND d.id = r.doc_id
 LEFT JOIN goods g ON g.tenant = r.tenant AND g.id = m.goods_id

@@ -20,11 +20,13 @@ from stockwire.functions.predicates import (
     is_unreported,
     known,
     non_blank,
+    of_family,
     translate,
 )
 from stockwire.operators.lookups import lookup
 from stockwire.operators.numbering import number_rows
 from stockwire.operators.repeating import repeat_rows
+from stockwire.plans.bills import BILL
 from stockwire.plans.master import GOODS, STORE, coded_stores, goods_facts
 from stockwire.plans.tenants import third_party_tenants
 from stockwire.settings import Settings
@@ -85,7 +87,7 @@ def bill_postings(tables: Tables, settings: Settings, families: Sequence[str]) -
     """
     single = F.col("single_store")
     bill_type = F.col("bill_type")
-    names_own_store = F.col("family").isin(Family.SALE, Family.DEPOT_DELIVERY)
+    names_own_store = of_family(Family.SALE, Family.DEPOT_DELIVERY)
     named_store = F.when(names_own_store, F.col("retail_id")).otherwise(F.col("create_dept_id"))
     bill_supplier = F.when((bill_type == BillType.PURCHASE) & ~single, F.col("supply_id"))
     stores = coded_stores(tables).select(*STORE, F.lit(True).alias("in_coded_store"))
@@ -97,7 +99,7 @@ def bill_postings(tables: Tables, settings: Settings, families: Sequence[str]) -
         & ~is_true("is_hidden")
         & (known("has_goods_row") | ~needs_goods_row)
     )
-    is_depot_trade = (F.col("family") == Family.PURCHASE) & is_true("self_flag")
+    is_depot_trade = of_family(Family.PURCHASE) & is_true("self_flag")
     booked_store = (
         F.when(single, F.col("only_store_id"))
         .when(bill_type == BillType.PURCHASE_RETURN, or_zero("dept_id"))
@@ -170,7 +172,7 @@ def stored_enrollments(tables: Tables) -> DataFrame:
 def _typed_lines(tables: Tables, settings: Settings, families: Sequence[str]) -> DataFrame:
     """Third-party lines with their bill and `bill_type`. Other tenants go before the shuffle."""
     tenants = lookup(_rebuilt_tenants(tables, settings))
-    of_families = F.col("family").isin(*families)
+    of_families = of_family(*families)
     lines = tables.bill_lines.where(of_families).withColumnRenamed("id", "source_id")
     bills = tables.bill_docs.where(of_families).withColumnRenamed("id", "doc_id")
     by_family = {
@@ -180,16 +182,16 @@ def _typed_lines(tables: Tables, settings: Settings, families: Sequence[str]) ->
         Family.LOSS: BillType.LOSS,
     }
     bill_type = (
-        translate("family", by_family)
-        .when(is_sale(), BillType.SALE)
+        F.when(is_sale(), BillType.SALE)
         .when(is_sale_return(), BillType.SALE_RETURN)
         .when(is_purchase(), BillType.PURCHASE)
         .when(is_purchase_return(), BillType.PURCHASE_RETURN)
+        .otherwise(translate("family", by_family))
     )
-    single_store = known("only_store_id") & F.col("family").isin(*BACK_OFFICE)
+    single_store = known("only_store_id") & of_family(*BACK_OFFICE)
     return (
         lines.join(tenants, "tenant")
-        .join(bills.join(tenants, "tenant", "semi"), ["tenant", "family", "doc_id"], "left")
+        .join(bills.join(tenants, "tenant", "semi"), BILL, "left")
         .withColumns({"bill_type": bill_type, "single_store": single_store})
         .where(known("bill_type"))
     )

@@ -6,13 +6,12 @@ Names and other long texts are joined last, so that they never pass a shuffle.
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwire.functions.amounts import magnitude, receivable
-from stockwire.functions.bills import SETTLEMENT_TEXTS, clean_settlement
+from stockwire.functions.amounts import receivable
 from stockwire.functions.dates import expiry_date, production_date, time_literal
-from stockwire.functions.predicates import known
+from stockwire.functions.predicates import known, of_family
 from stockwire.operators.lookups import lookup
 from stockwire.operators.repeating import repeat_rows
 from stockwire.plans.eligibility import eligible, is_opening_stock
@@ -33,19 +32,6 @@ from stockwire.sources.schemas import Columns, conform
 from stockwire.sources.tables import Source, Tables, open_tables
 from stockwire.vocabulary import Family, Outcome
 
-# The buyer and claim details of a sale: the receiver's column and the till bill's.
-_CLAIM_DETAILS = {
-    "yb_id_card": "yb_id_card",
-    "yb_user_code": "user_code",
-    "yb_user_name": "yb_user_name",
-    "yb_invoice_no": "yb_invoice_no",
-    "yb_trade_no": "yb_trade_no",
-    "yb_cycle_no": "yb_cycle_no",
-    "medical_card_number": "medical_insurance_no",
-    "yb_person_type": "yb_person_type",
-    "yb_area": "yb_area",
-}
-
 
 def programme_only_report(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
@@ -88,7 +74,7 @@ def movement_rows(tables: Tables, settings: Settings, flows: Sequence[Flow] = FL
     so that one pass over the large tables yields both the report and its quarantine.
     """
     is_reported = ~F.col("is_withheld")
-    is_till_row = F.col("family") == Family.SALE
+    due = receivable("goods_qty", "unit_price")
     return (
         flow_movements(tables, settings, flows, with_lots=True)
         .withColumn("coded_goods_id", F.when(is_reported, F.col("coded_goods_id")))
@@ -103,7 +89,8 @@ def movement_rows(tables: Tables, settings: Settings, flows: Sequence[Flow] = FL
                 "busi_dtl_id": F.lit(0),
                 "prod_date": production_date("prod_date", settings.run_time),
                 "invalid_date": expiry_date("invalid_date"),
-                **{name: F.when(is_till_row, value) for name, value in _sale_details().items()},
+                "individual_account_pay": F.col("yb_pay_money"),
+                "receive_money": F.when(of_family(Family.SALE), due),
             }
         )
     )
@@ -121,19 +108,3 @@ def _describe(rows: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
         .join(lookup(store_descriptions(tables)), STORE, "left")
         .join(lookup(tenants), "tenant", "left")
     )
-
-
-def _sale_details() -> dict[str, Column]:
-    """The columns that only sales and their returns fill. A bill's amounts are on each row."""
-    settlement = clean_settlement()
-    for name in SETTLEMENT_TEXTS:
-        settlement[name] = F.when(F.col("is_withheld"), F.col(name)).otherwise(settlement[name])
-    return {
-        **settlement,
-        **{name: F.col(stored) for name, stored in _CLAIM_DETAILS.items()},
-        "individual_account_pay": settlement["yb_pay_money"],
-        "resa_price": magnitude("resa_price"),
-        "pack_qty": magnitude("pack_qty"),
-        "pack_name": F.col("pack_name"),
-        "receive_money": receivable("goods_qty", "unit_price"),
-    }

@@ -1,7 +1,9 @@
 """From an eligible movement to its bill line, bill, supplier and business flow.
 
 All flows share one pass. A movement's kind names the bill family, which is then part of the join
-key, so each large table is read and shuffled once however many flows are asked for.
+key, so each large table is read and shuffled once however many flows are asked for. Lines and bills
+are cleaned before the joins: that is done once per bill instead of once per report row, and keeps
+the generated code after the joins small enough for the JVM to compile.
 """
 
 from collections.abc import Sequence
@@ -10,19 +12,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwire.functions.amounts import magnitude
-from stockwire.functions.bills import has_valid_settlement, line_price, source_family
-from stockwire.functions.predicates import first_match, is_true, known, non_blank, translate
+from stockwire.functions.bills import (
+    SETTLEMENT_TEXTS,
+    clean_settlement,
+    has_valid_settlement,
+    line_price,
+    source_family,
+)
+from stockwire.functions.predicates import is_true, known, non_blank, of_family, of_kind
 from stockwire.operators.lookups import lookup
 from stockwire.plans.bills import LOT, lots
 from stockwire.plans.eligibility import eligible, is_opening_stock
-from stockwire.plans.flows import FLOWS, OPENING_FLOW, Flow
+from stockwire.plans.flows import FLOWS, OPENING_FLOW, Flow, bill_type_of, flow_name
 from stockwire.plans.master import report_codes
 from stockwire.settings import DEFAULTS, Settings
 from stockwire.sources.tables import Source, Tables, open_tables
-from stockwire.vocabulary import BillType, Family, Kind, Outcome
+from stockwire.vocabulary import Family, Kind, Outcome
 
 CODED_GOODS = ["tenant", "coded_goods_id"]
 
+# The buyer and claim details of a sale: the receiver's column and the till bill's.
+_CLAIM_DETAILS = {
+    "yb_id_card": "yb_id_card",
+    "yb_user_code": "user_code",
+    "yb_user_name": "yb_user_name",
+    "yb_invoice_no": "yb_invoice_no",
+    "yb_trade_no": "yb_trade_no",
+    "yb_cycle_no": "yb_cycle_no",
+    "medical_card_number": "medical_insurance_no",
+    "yb_person_type": "yb_person_type",
+    "yb_area": "yb_area",
+}
+
 
 def movement_routing(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
@@ -41,26 +62,34 @@ def route(movements: DataFrame, tables: Tables, with_lots: bool = False) -> Data
     `coded_goods_id` names the goods whose codes the movement is reported under. `is_withheld`
     marks sales that cannot be reported because an amount on their bill is no number.
     """
-    family = F.when(~is_opening_stock() & F.col("retail_flag"), source_family())
+    family = F.when(~is_opening_stock() & is_true("retail_flag"), source_family())
+    # Lines grow with the ledger. A shuffle join also spreads a ledger of few files over all cores.
     traced = (
         movements.drop("busi_date")
         .withColumn("family", family)
-        .join(_lines(tables), ["tenant", "family", "source_id"], "left")
+        .join(_lines(tables).hint("merge"), ["source_id", "tenant", "family"], "left")
     )
     if with_lots:
         # Lots come before bills, so that the bills' many columns pass one shuffle only.
         traced = traced.join(lots(tables), LOT, "left")
     supplier = (
         F.when(F.col("family").isNull(), None)
-        .when(F.col("come_from") == Kind.PURCHASE, F.col("bill_supply_id"))
+        .when(of_kind(Kind.PURCHASE), F.col("bill_supply_id"))
         .otherwise(F.col("def_supply_id"))
     )
     return (
-        traced.join(_bills(tables), ["tenant", "family", "line_doc_id"], "left")
+        traced.join(_bills(tables), ["line_doc_id", "tenant", "family"], "left")
         .withColumn("named_supply_id", supplier)
         .join(lookup(_suppliers(tables)), ["tenant", "named_supply_id"], "left")
-        .withColumn("own_depot", is_true("self_flag"))
-        .transform(_classify)
+        .withColumns(
+            {
+                "flow": F.when(is_opening_stock(), OPENING_FLOW).otherwise(flow_name()),
+                "coded_goods_id": _coded_goods(),
+                "is_withheld": is_true("is_withheld"),
+                **{name: magnitude(name) for name in ("goods_qty", "unit_price", "money")},
+            }
+        )
+        .withColumn("bill_type", bill_type_of("flow"))
     )
 
 
@@ -68,10 +97,10 @@ def flow_movements(
     tables: Tables, settings: Settings, flows: Sequence[Flow] = FLOWS, with_lots: bool = False
 ) -> DataFrame:
     """The routed movements of some flows. Other kinds and families are filtered at the scans."""
-    of_kinds = F.col("come_from").isin(sorted({flow.come_from for flow in flows}))
-    of_families = F.col("family").isin(sorted({flow.family for flow in flows}))
+    of_kinds = of_kind(*(flow.come_from for flow in flows))
+    of_families = of_family(*(flow.family for flow in flows))
     movements = eligible(tables, settings).where(
-        of_kinds & F.col("retail_flag") & ~is_opening_stock()
+        of_kinds & is_true("retail_flag") & ~is_opening_stock()
     )
     bills = tables.replace(
         bill_lines=tables.bill_lines.where(of_families),
@@ -116,26 +145,50 @@ def reportable_movements(tables: Tables, settings: Settings) -> DataFrame:
 
 
 def _lines(tables: Tables) -> DataFrame:
-    return tables.bill_lines.select(
+    till_only = {
+        "resa_price": magnitude("resa_price"),
+        "pack_qty": magnitude("pack_qty"),
+        "pack_name": F.col("pack_name"),
+    }
+    prices = {name: line_price(name) for name in ("unit_price", "money")}
+    return tables.bill_lines.withColumns(prices | _on_till_bills(till_only)).selectExpr(
         "tenant",
         "family",
-        F.col("id").alias("source_id"),
-        F.col("id").alias("line_id"),
-        F.col("doc_id").alias("line_doc_id"),
-        F.col("goods_id").alias("line_goods_id"),
+        "id AS source_id",
+        "id AS line_id",
+        "doc_id AS line_doc_id",
+        "goods_id AS line_goods_id",
         "lot_id",
         "goods_qty",
-        line_price("unit_price").alias("unit_price"),
-        line_price("money").alias("money"),
-        "resa_price",
-        "pack_qty",
-        "pack_name",
+        *prices,
+        *till_only,
     )
 
 
 def _bills(tables: Tables) -> DataFrame:
-    bills = tables.bill_docs.withColumnsRenamed({"id": "doc_id", "supply_id": "bill_supply_id"})
-    return bills.withColumn("line_doc_id", F.col("doc_id"))
+    """The amount texts of a withheld bill stay raw, for the quarantine."""
+    details = clean_settlement() | {name: F.col(stored) for name, stored in _CLAIM_DETAILS.items()}
+    for name in SETTLEMENT_TEXTS:
+        details[name] = F.when(is_true("is_withheld"), F.col(name)).otherwise(details[name])
+    is_withheld = of_family(Family.SALE) & ~has_valid_settlement()
+    checked = tables.bill_docs.withColumn("is_withheld", is_withheld)
+    return checked.withColumns(_on_till_bills(details)).selectExpr(
+        "tenant",
+        "family",
+        "id AS line_doc_id",
+        "id AS doc_id",
+        "supply_id AS bill_supply_id",
+        "busi_date",
+        "document_code",
+        "resa_type",
+        "is_withheld",
+        *details,
+    )
+
+
+def _on_till_bills(columns: dict[str, Column]) -> dict[str, Column]:
+    is_till_bill = of_family(Family.SALE)
+    return {name: F.when(is_till_bill, value) for name, value in columns.items()}
 
 
 def _suppliers(tables: Tables) -> DataFrame:
@@ -144,21 +197,7 @@ def _suppliers(tables: Tables) -> DataFrame:
     )
 
 
-def _classify(traced: DataFrame) -> DataFrame:
-    flow = first_match([(is_opening_stock(), OPENING_FLOW), *((f.matches(), f.name) for f in FLOWS)])
-    bill_types = {OPENING_FLOW: BillType.OPENING, **{f.name: f.bill_type for f in FLOWS}}
-    return traced.withColumn("flow", flow).withColumns(
-        {
-            "bill_type": translate("flow", bill_types),
-            "coded_goods_id": _coded_goods(),
-            "is_withheld": F.col("family").eqNullSafe(Family.SALE) & ~has_valid_settlement(),
-            **{name: magnitude(name) for name in ("goods_qty", "unit_price", "money")},
-        }
-    )
-
-
 def _coded_goods() -> Column:
     """Kinds that go by the movement's goods are reported even if their bill line is gone."""
-    own_goods = F.when(F.col("has_goods_row"), F.col("goods_id"))
-    by_own_goods = F.col("come_from").isin(*Kind.CODED_BY_GOODS_ROW)
-    return F.when(by_own_goods, own_goods).otherwise(F.col("line_goods_id"))
+    own_goods = F.when(is_true("has_goods_row"), F.col("goods_id"))
+    return F.when(of_kind(*Kind.CODED_BY_GOODS_ROW), own_goods).otherwise(F.col("line_goods_id"))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwire.functions.predicates import non_blank
+from stockwire.functions.predicates import known, non_blank
 from stockwire.operators.lookups import lookup
+from stockwire.operators.unions import union_all
 from stockwire.settings import DEFAULTS, Settings
-from stockwire.sources.registry import listed_tenants
+from stockwire.sources.registry import fields_of_first_line, parse_lines
 from stockwire.sources.tables import Source, Tables, open_tables
 
 
@@ -19,26 +20,23 @@ def tenant_settings(
     is native and runs the default software.
     """
     tables = open_tables(spark, source)
-    config = tables.tenant_config.groupBy("tenant").agg(
-        *(F.min_by(name, "id").alias(name) for name in ("third_party", "software_name"))
-    )
-    software = F.when(non_blank("software_name"), F.col("software_name"))
+    software = F.nullif(F.min_by("software_name", "id"), F.lit(""))
     return (
-        listed_tenants(tables.tenant_registry)
-        .join(lookup(config), "tenant", "left")
-        .withColumns(
-            {
-                "third_party": F.col("third_party").eqNullSafe(1),
-                "software_name": software.otherwise(settings.default_software),
-            }
+        union_all([parse_lines(tables.tenant_registry), tables.tenant_config])
+        .groupBy("tenant")
+        .agg(
+            *fields_of_first_line(),
+            F.equal_null(F.min_by("third_party", "id"), F.lit(1)).alias("third_party"),
+            F.coalesce(software, F.lit(settings.default_software)).alias("software_name"),
         )
+        .where(known("cluster"))
     )
 
 
 def native_tenants(tables: Tables) -> DataFrame:
     """A lookup of the listed tenants whose own ledger is uploaded."""
     tenants = tenant_settings(tables.spark, tables)
-    return lookup(tenants.where(~F.col("third_party")).select("tenant"))
+    return lookup(tenants.where("NOT third_party").select("tenant"))
 
 
 def third_party_tenants(tables: Tables) -> DataFrame:

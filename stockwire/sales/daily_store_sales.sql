@@ -5,7 +5,8 @@ WITH days AS (
            count(DISTINCT d.id) FILTER (resa_type = 2) AS return_bills,
            coalesce(sum(abs(real_money)) FILTER (resa_type = 1), 0) AS sale_money,
            coalesce(sum(abs(real_money)) FILTER (resa_type = 2), 0) AS return_money,
-           coalesce(sum(abs(real_money)) FILTER (resa_type = 1 AND yb_pay_flag), 0) AS insured_money,
+           coalesce(sum(abs(real_money)) FILTER (resa_type = 1 AND yb_pay_flag), 0)
+               AS insured_money,
            coalesce(sum(abs(goods_qty::DECIMAL(20, 4) * unit_price)) FILTER (resa_type = 1), 0)
                AS receivable
     FROM bill_docs d

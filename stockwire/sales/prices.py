@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwire.functions.amounts import AMOUNT
-from stockwire.functions.predicates import known
+from stockwire.functions.predicates import known, of_family
 from stockwire.operators.lookups import lookup
 from stockwire.operators.quantiles import histogram_quantile
 from stockwire.operators.running import SlicedWindow
@@ -72,5 +72,6 @@ def approx_price_quantiles(
 
 
 def _sale_prices(tables: Tables, settings: Settings) -> DataFrame:
-    priced = lines(tables).where((F.col("family") == Family.SALE) & (F.col("unit_price") != 0))
-    return with_programme_code(priced, tables, settings).withColumn("unit_price", F.abs("unit_price"))
+    priced = lines(tables).where(of_family(Family.SALE) & (F.col("unit_price") != 0))
+    unsigned = priced.withColumn("unit_price", F.abs("unit_price"))
+    return with_programme_code(unsigned, tables, settings)

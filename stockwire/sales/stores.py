@@ -6,8 +6,14 @@ from pyspark.sql import functions as F
 from stockwire.functions.amounts import PRODUCT, magnitude, or_zero, ratio, receivable, total
 from stockwire.functions.bills import line_price, net_of_returns
 from stockwire.functions.dates import day_of, month_of
-from stockwire.functions.predicates import is_sale, is_sale_return, known
-from stockwire.plans.bills import BILL, billed_lines, bills
+from stockwire.functions.predicates import (
+    is_sale,
+    is_sale_or_return,
+    is_sale_return,
+    known,
+    of_family,
+)
+from stockwire.plans.bills import billed_lines, bills, with_line_totals
 from stockwire.sources.tables import Source, open_tables
 from stockwire.vocabulary import Family
 
@@ -18,18 +24,11 @@ def daily_store_sales(spark: SparkSession, source: Source) -> DataFrame:
     `receivable` is what the sales would have brought at their unit prices, before any discount.
     """
     tables = open_tables(spark, source)
-    per_bill = (
-        tables.bill_lines.where(F.col("family") == Family.SALE)
-        .groupBy(*BILL)
-        .agg(
-            F.sum(F.abs("real_money")).alias("money"),
-            F.sum(receivable("goods_qty", "unit_price")).alias("due"),
-        )
-    )
+    due = receivable("goods_qty", "unit_price")
     return (
         bills(tables)
-        .where((is_sale() | is_sale_return()) & known("retail_id", "busi_date"))
-        .join(per_bill, BILL, "left")
+        .where(is_sale_or_return() & known("retail_id", "busi_date"))
+        .transform(with_line_totals, tables, money=F.sum(F.abs("real_money")), due=F.sum(due))
         .withColumns({"store_id": F.col("retail_id"), "sale_date": day_of("busi_date")})
         .groupBy("tenant", "store_id", "sale_date")
         .agg(
@@ -46,15 +45,14 @@ def daily_store_sales(spark: SparkSession, source: Source) -> DataFrame:
 
 def shrinkage_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Each store's monthly stock losses, net of overages, as a share of its sales."""
-    family = F.col("family")
     money = magnitude(line_price("money"))
-    families = {"loss_money": Family.LOSS, "overage_money": Family.OVERAGE, "sale_money": Family.SALE}
+    families = (Family.LOSS, Family.OVERAGE, Family.SALE)
     shrinkage = F.col("loss_money") - F.col("overage_money")
     return (
-        billed_lines(open_tables(spark, source), *families.values())
-        .where(known("create_dept_id", "busi_date") & ((family != Family.SALE) | is_sale()))
+        billed_lines(open_tables(spark, source), *families)
+        .where(known("create_dept_id", "busi_date") & (~of_family(Family.SALE) | is_sale()))
         .withColumns({"store_id": F.col("create_dept_id"), "month": month_of("busi_date")})
         .groupBy("tenant", "store_id", "month")
-        .agg(*(total(money, where=family == value).alias(name) for name, value in families.items()))
+        .agg(*(total(money, where=of_family(name)).alias(f"{name}_money") for name in families))
         .withColumn("shrinkage_rate", ratio(shrinkage, F.col("sale_money")))
     )

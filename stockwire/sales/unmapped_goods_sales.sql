@@ -8,7 +8,8 @@ WITH mapped AS (
 SELECT l.tenant, l.goods_id, goods_name,
        CASE WHEN in_programme IS NULL THEN 'unmapped' WHEN in_programme > 0 THEN 'blank_code'
             ELSE 'other_programme' END AS reason,
-       count(*) AS lines, count(DISTINCT doc_id) AS bills, coalesce(sum(abs(real_money)), 0) AS money
+       count(*) AS lines, count(DISTINCT doc_id) AS bills,
+       coalesce(sum(abs(real_money)), 0) AS money
 FROM billed_lines l
 ANTI JOIN programme_codes USING (tenant, goods_id)
 LEFT JOIN mapped USING (tenant, goods_id)

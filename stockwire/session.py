@@ -1,27 +1,26 @@
-"""A Spark session with the settings that the jobs are designed for."""
+"""A Spark session with settings that suit the jobs. They give the same results in any other."""
 
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
     # Split a hot key's share of a join, even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streams keep state without a time limit, which must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Join by hash instead of by sorting wherever all partitions of one side turn out small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+# These take effect only when a session is created.
+AT_START = {
+    # PySpark would note the call site of every expression, which slows down planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An upload compiles more classes than Spark keeps, so each batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
-def open_session(name: str = "stockwire") -> SparkSession:
-    """The application's session. Master, memory and the like come from `spark-submit`."""
-    # PySpark would otherwise note the call site of every expression, which slows down planning.
-    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    return tune(builder.appName(name).getOrCreate())
-
-
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply the `RECOMMENDED` settings that the session does not set itself."""
+def open_session(builder: SparkSession.Builder | None = None) -> SparkSession:
+    """The application's session. What `spark-submit` sets takes precedence over `RECOMMENDED`."""
+    builder = builder or SparkSession.builder.appName("stockwire")
+    spark = builder.config(map=AT_START).getOrCreate()
     for key, value in RECOMMENDED.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

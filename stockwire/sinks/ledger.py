@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stockwire.functions.amounts import TOTAL, or_zero
 from stockwire.operators.lookups import lookup
+from stockwire.plans.ledger import MOVEMENT
 from stockwire.sinks.runs import Run, Table, Target
 from stockwire.sources.schemas import SOURCE_TABLES
 from stockwire.vocabulary import Outcome
@@ -86,9 +87,7 @@ def posted_movements(written: Target | Run) -> DataFrame:
     lines = written.read(MOVEMENT_LINES).selectExpr(
         "tenant", "doc_id AS movement_id", "id AS line_id", "goods_qty"
     )
-    return movements.join(lines, ["tenant", "movement_id"]).withColumn(
-        "store_id", F.col("create_dept_id")
-    )
+    return movements.join(lines, MOVEMENT).withColumn("store_id", F.col("create_dept_id"))
 
 
 def withheld_postings(written: Target | Run) -> DataFrame:

@@ -116,7 +116,8 @@ class Run:
 
     def note(self, subject: str, value: str) -> None:
         """Record a step of this run, atomically."""
-        files.touch(self.target.spark, f"{self.target.folder}/_runs/{self.number}.{subject}.{value}")
+        name = f"{self.number}.{subject}.{value}"
+        files.touch(self.target.spark, f"{self.target.folder}/_runs/{name}")
 
 
 def _task_id(task: str) -> str:

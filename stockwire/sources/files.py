@@ -1,7 +1,6 @@
 """Small file operations on any file system that the Spark session can reach."""
 
 from collections.abc import Callable
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -21,11 +20,6 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location, fits)]
 
 
-def path_of_uri(uri: str) -> str:
-    """The path, as readers take it, of a file that Spark has named by its URI."""
-    return unquote(uri)
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folders, unless it exists."""
     system, location = _locate(spark, path)

@@ -4,16 +4,15 @@ The files lack those two columns, and each family has price columns of its own.
 """
 
 from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwire.functions.amounts import AMOUNT
-from stockwire.functions.bills import price_columns
+from stockwire.functions.bills import price_columns, price_layouts
 from stockwire.operators.unions import union_all
-from stockwire.sources import files
 from stockwire.sources.schemas import ddl, require_columns
-from stockwire.vocabulary import Family
 
 _FOLDER_COLUMNS = {"tenant": "string", "family": "string"}
 _FILE_COLUMNS = {
@@ -28,22 +27,14 @@ _FILE_COLUMNS = {
 LINE_COLUMNS = {**_FOLDER_COLUMNS, **_FILE_COLUMNS}
 
 
-def stored_names(family: str) -> dict[str, str]:
-    """The name that each gathered column has in a family's files."""
-    return {name: name for name in _FILE_COLUMNS} | {"line_id": "id"} | price_columns(family)
-
-
-def families_by_layout() -> list[tuple[dict[str, str], list[str]]]:
-    """Each distinct value of `stored_names`, with the families that have it."""
-    layouts = {}
-    for family in Family.ALL:
-        layouts.setdefault(tuple(stored_names(family).items()), []).append(family)
-    return [(dict(names), families) for names, families in layouts.items()]
+def stored_names(prices: dict[str, str]) -> dict[str, str]:
+    """The name that each gathered column has in the files of a family with these price columns."""
+    return {name: name for name in _FILE_COLUMNS} | {"line_id": "id"} | prices
 
 
 def read_tenant_folders(spark: SparkSession, root: str, tenants: Collection[str]) -> DataFrame:
     """These tenants' lines as `LINE_COLUMNS`, with their `source_file`. No other file is opened."""
-    parts = [_read_layout(spark, root, *layout) for layout in families_by_layout()]
+    parts = [_read_layout(spark, root, prices).where(test) for test, prices in price_layouts()]
     return union_all(parts).where(F.col("tenant").isin(list(tenants)))
 
 
@@ -62,19 +53,17 @@ def reject_incomplete_sources(lines: DataFrame) -> None:
         .agg(F.min("source_file").alias("source_file"))
     )
     for suspect in suspects.collect():
-        path = files.path_of_uri(suspect.source_file)
+        path = unquote(suspect.source_file)
         found = lines.sparkSession.read.parquet(path).columns
-        require_columns(found, stored_names(suspect.family).values(), path)
+        require_columns(found, stored_names(price_columns(suspect.family)).values(), path)
 
 
-def _read_layout(
-    spark: SparkSession, root: str, names: dict[str, str], families: list[str]
-) -> DataFrame:
+def _read_layout(spark: SparkSession, root: str, prices: dict[str, str]) -> DataFrame:
+    names = stored_names(prices)
     declared = {names[name]: kind for name, kind in _FILE_COLUMNS.items()} | _FOLDER_COLUMNS
     renamed = (f"{stored} AS {name}" for name, stored in names.items())
     return (
         spark.read.schema(ddl(declared))
         .parquet(root)
-        .where(F.col("family").isin(families))
         .selectExpr(*_FOLDER_COLUMNS, *renamed, "_metadata.file_path AS source_file")
     )

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwire.sources import files
@@ -15,6 +15,8 @@ LISTED = "listed"
 REPEATED = "repeated"
 MALFORMED = "malformed"
 
+FIELDS = ("customerid", "tenant", "cluster", "customerurl")
+
 _LINE = r"(?!\z)([^\r\n]*)(?:\r\n|\r|\n|\z)"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 
@@ -33,35 +35,46 @@ def read_registry_file(spark: SparkSession, path: str) -> DataFrame:
     return conform(numbered.withColumn("line_no", F.col("index") + 1), columns)
 
 
-def parse_registry(registry: DataFrame) -> DataFrame:
-    """Judge each line alone and route its tenant to a cluster.
+def parse_lines(registry: DataFrame) -> DataFrame:
+    """Add each line's `FIELDS`, all null if it is malformed. They are neither trimmed nor unquoted.
 
-    A tenant's first valid line is `LISTED` and its later ones are `REPEATED`. `MALFORMED` lines
-    keep only their number and raw text. Fields are neither trimmed nor unquoted.
+    Any cluster name but that of a dedicated cluster routes the tenant to the shared one.
     """
-    customer, tenant, cluster, url = (F.get(F.split("line", ","), at) for at in range(4))
-    customer_id = F.when(customer.rlike(_INTEGER), customer.try_cast("int"))
-    valid = customer_id.isNotNull() & (tenant != "") & (url != "")
-    fields = {
+    fields = (f"get(split(line, ','), {at}) AS {name}" for at, name in enumerate(FIELDS))
+    is_integer = F.rlike("customerid", F.lit(_INTEGER))
+    customer_id = F.when(is_integer, F.expr("try_cast(customerid AS INT)"))
+    is_valid = F.isnotnull(customer_id) & F.expr("tenant != '' AND customerurl != ''")
+    values = {
         "customerid": customer_id,
-        "tenant": tenant,
-        "cluster": F.when(cluster.isin(*DEDICATED_CLUSTERS), cluster).otherwise(SHARED_CLUSTER),
-        "customerurl": url,
+        "tenant": F.col("tenant"),
+        "cluster": F.expr(f"if(cluster IN {DEDICATED_CLUSTERS}, cluster, '{SHARED_CLUSTER}')"),
+        "customerurl": F.col("customerurl"),
     }
-    parsed = registry.withColumns({name: F.when(valid, value) for name, value in fields.items()})
+    return registry.selectExpr("*", *fields).withColumns(
+        {name: F.when(is_valid, value) for name, value in values.items()}
+    )
+
+
+def line_outcomes(registry: DataFrame) -> DataFrame:
+    """Each parsed line's `outcome`: of a tenant's valid lines, the first is `LISTED`."""
     first_line = F.min("line_no").over(Window.partitionBy("tenant"))
     outcome = (
-        F.when(F.col("tenant").isNull(), MALFORMED)
+        F.when(F.isnull("tenant"), MALFORMED)
         .when(F.col("line_no") == first_line, LISTED)
         .otherwise(REPEATED)
     )
-    return parsed.select("line_no", outcome.alias("outcome"), *fields, "line")
+    return parse_lines(registry).select("line_no", outcome.alias("outcome"), *FIELDS)
 
 
 def listed_tenants(registry: DataFrame) -> DataFrame:
-    """One row per tenant with a valid line: `tenant`, `customerid`, `cluster`, `customerurl`."""
-    listed = parse_registry(registry).where(F.col("outcome") == LISTED)
-    return listed.select("tenant", "customerid", "cluster", "customerurl")
+    """One row per `tenant` with a valid line, with the other fields of its first one."""
+    valid = parse_lines(registry).where("tenant IS NOT NULL")
+    return valid.groupBy("tenant").agg(*fields_of_first_line())
+
+
+def fields_of_first_line() -> list[Column]:
+    """Aggregates over a tenant's parsed lines."""
+    return [F.expr(f"min_by({name}, line_no) AS {name}") for name in FIELDS if name != "tenant"]
 
 
 def tenants_by_cluster(registry: DataFrame) -> dict[str, list[str]]:

@@ -4,15 +4,15 @@ Ids count per tenant, and those of bills and bill lines per tenant and family, s
 includes `tenant`. Any id column but `id` may be null or name a row that was deleted.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwire.functions.amounts import AMOUNT
 
-Columns = Mapping[str, str]
+Columns = dict[str, str]
 
-SOURCE_TABLES: dict[str, dict[str, str]] = {
+SOURCE_TABLES: dict[str, Columns] = {
     "tenant_registry": {"line_no": "bigint", "line": "string"},
     "tenant_config": {
         "id": "bigint",

@@ -3,6 +3,7 @@
 from stockwire.stock.balances import (
     monthly_stock_rollforward,
     negative_stock_episodes,
+    reported_stock_balance,
     stock_balance,
 )
 from stockwire.stock.costing import moving_average_cost
@@ -17,5 +18,6 @@ __all__ = [
     "moving_average_cost",
     "near_expiry_stock",
     "negative_stock_episodes",
+    "reported_stock_balance",
     "stock_balance",
 ]

@@ -4,14 +4,21 @@ Windows here run over days or months that are summed beforehand, so the calendar
 however many movements one product has.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwire.functions.amounts import TOTAL, or_zero, total
 from stockwire.functions.dates import month_of
 from stockwire.functions.predicates import is_inward, is_posted, known
+from stockwire.operators.unions import union_all
+from stockwire.plans.layouts import MOVEMENT_COLUMNS
 from stockwire.plans.ledger import with_quantity
+from stockwire.plans.report import movement_rows, opening_rows, reported_only
+from stockwire.settings import DEFAULTS, Settings
 from stockwire.sources.tables import Source, Tables, open_tables
+from stockwire.vocabulary import BillType
 
 SHELF = ["tenant", "store_id", "goods_id"]
 
@@ -50,10 +57,10 @@ def monthly_stock_rollforward(spark: SparkSession, source: Source) -> DataFrame:
             }
         )
     )
-    is_active = F.col("ahead") == 0
+    unless_idle = {name: F.expr(f"if(ahead = 0, {name}, 0)") for name in ("qty_in", "qty_out")}
     return (
         active_months.withColumn("ahead", F.explode(F.sequence(F.lit(0), "idle_months")))
-        .withColumns({name: or_zero(F.when(is_active, F.col(name))) for name in ("qty_in", "qty_out")})
+        .withColumns(unless_idle)
         .select(
             *SHELF,
             F.add_months("month", "ahead").alias("month"),
@@ -94,6 +101,32 @@ def negative_stock_episodes(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def reported_stock_balance(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The stock that the receiver can work out per store and programme code from one upload.
+
+    It is the opening stock plus the reported receipts less the reported issues, with each movement
+    counted once. Unlike `stock_balance` it takes quantities from bills and directions from flows.
+    """
+    tables = open_tables(spark, source)
+    once = replace(settings, programme_codes_only=True)
+    key = ("tenant", "retail_code", "goods_code")
+    opening = opening_rows(tables, once).select(*key, F.col("goods_qty").alias("opening_qty"))
+    movements = reported_only(movement_rows(tables, once), MOVEMENT_COLUMNS)
+    is_receipt = F.col("bill_type").isin(*BillType.RECEIPTS)
+    return (
+        union_all([opening, movements.select(*key, "bill_type", "goods_qty")])
+        .groupBy(*key)
+        .agg(
+            total("opening_qty").alias("opening_qty"),
+            total("goods_qty", where=is_receipt).alias("qty_in"),
+            total("goods_qty", where=~is_receipt).alias("qty_out"),
+        )
+        .withColumn("balance", F.expr("opening_qty + qty_in - qty_out").cast(TOTAL))
+    )
+
+
 def stock_movements(movements: DataFrame) -> DataFrame:
     """The movements that change stock: posted ones with a store, goods and a direction."""
     counts = is_posted() & known("create_dept_id", "goods_id", "inout_flag")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwire.functions.amounts import TOTAL
-from stockwire.functions.predicates import is_purchase, is_sale, known
+from stockwire.functions.predicates import is_purchase, is_sale, known, of_family
 from stockwire.operators.running import SlicedWindow
 from stockwire.plans.bills import billed_lines
 from stockwire.plans.master import GOODS
@@ -44,7 +44,7 @@ def moving_average_cost(spark: SparkSession, source: Source) -> DataFrame:
 
 def _trades(tables: Tables) -> DataFrame:
     is_trade = is_sale() | (is_purchase() & known("unit_price"))
-    sells = F.col("family") == Family.SALE
+    sells = of_family(Family.SALE)
     quantity = F.abs("goods_qty")
     return (
         billed_lines(tables, Family.SALE, Family.PURCHASE)
@@ -61,7 +61,7 @@ def _trades(tables: Tables) -> DataFrame:
 
 
 def _effect() -> Column:
-    """A line's effect: a sale expenses goods at the current cost; a purchase blends in its price."""
+    """A sale expenses goods at the current cost, and a purchase blends its price into it."""
     quantity = F.abs("change").cast("double")
     stock_after = F.col("net") + F.col("shortfall")
     old_share = (stock_after - F.col("change")).cast("double") / stock_after.cast("double")
@@ -72,7 +72,7 @@ def _effect() -> Column:
 
 
 def _linear_effect(**terms: Column | float) -> Column:
-    """A unit cost c becomes `kept` * c + `added`; cost of sales grows by `sold` * c + `expensed`."""
+    """Unit cost c becomes `kept` * c + `added`; cost of sales grows by `sold` * c + `expensed`."""
     return F.struct(*(F.lit(term).alias(name) for name, term in terms.items()))
 
 

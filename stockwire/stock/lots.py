@@ -12,6 +12,7 @@ from stockwire.functions.predicates import (
     is_sale_return,
     known,
     non_blank,
+    of_family,
 )
 from stockwire.plans.bills import BILL, LOT, bills, lines, lots, with_programme_code
 from stockwire.settings import DEFAULTS, Settings
@@ -53,14 +54,13 @@ def near_expiry_stock(
     """
     tables = open_tables(spark, source)
     days_left = F.datediff("invalid_date", day_literal(settings.run_time))
-    expiring = lots(tables).where((F.year("invalid_date") >= FIRST_YEAR) & (days_left <= within_days))
-    family = F.col("family")
-    adds = family.isin(*_DELIVERIES, Family.OVERAGE) | is_purchase() | is_sale_return()
-    takes = family.isin(Family.DEPOT_RETURN, Family.LOSS) | is_purchase_return() | is_sale()
+    expires_soon = (F.year("invalid_date") >= FIRST_YEAR) & (days_left <= within_days)
+    adds = of_family(*_DELIVERIES, Family.OVERAGE) | is_purchase() | is_sale_return()
+    takes = of_family(Family.DEPOT_RETURN, Family.LOSS) | is_purchase_return() | is_sale()
     quantity = magnitude("goods_qty")
     return (
         lines(tables)
-        .join(expiring, LOT)
+        .join(lots(tables).where(expires_soon), LOT)
         .join(bills(tables), BILL)
         .where(known("goods_id", "create_dept_id"))
         .withColumns({"store_id": F.col("create_dept_id"), "days_left": days_left})
@@ -76,9 +76,9 @@ def lot_trace(spark: SparkSession, source: Source, settings: Settings = DEFAULTS
     Tenants number goods and lots themselves, so a batch is its programme code and lot number.
     """
     tables = open_tables(spark, source)
-    is_receipt = F.col("family").isin(*_DELIVERIES) | is_purchase()
+    is_receipt = of_family(*_DELIVERIES) | is_purchase()
     traced = bills(tables).where(is_receipt | is_sale())
-    sells = F.col("family") == Family.SALE
+    sells = of_family(Family.SALE)
     buyer = F.when(sells & non_blank("yb_id_card"), F.col("yb_id_card"))
     return (
         with_programme_code(lines(tables), tables, settings)

@@ -18,7 +18,8 @@ WITH RECURSIVE trades AS MATERIALIZED (
     UNION ALL
     SELECT t.tenant, t.goods_id, t.step,
            if(sells, greatest(stock_qty - quantity, 0), stock_qty + quantity),
-           if(sells, unit_cost, (stock_qty * unit_cost + quantity * price) / (stock_qty + quantity)),
+           if(sells, unit_cost,
+               (stock_qty * unit_cost + quantity * price) / (stock_qty + quantity)),
            cost_of_sales + if(sells, quantity * unit_cost, 0),
            uncovered_qty + if(sells, greatest(quantity - stock_qty, 0), 0)
     FROM states s

@@ -50,7 +50,7 @@ def _sum_within_tasks(lines: DataFrame) -> DataFrame:
             yield from in_order.rename_columns(batch.schema.names).cast(batch.schema).to_batches()
 
     narrow = lines.where(known("doc_id")).selectExpr(
-        "tenant", "doc_id AS movement_id", "1L AS lines", f"CAST(goods_qty AS {TOTAL}) AS goods_qty"
+        "doc_id AS movement_id", "tenant", "1L AS lines", f"CAST(goods_qty AS {TOTAL}) AS goods_qty"
     )
     return narrow.mapInArrow(merge, narrow.schema.simpleString())
 

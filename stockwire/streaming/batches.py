@@ -6,6 +6,7 @@ arrived and ends.
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,6 +14,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from stockwire.sinks.runs import Run, Target
 from stockwire.sinks.upserts import KeyedTable
 
+# State without a time limit must not live on the heap. A session's own choice takes precedence.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_runs(
     name: str,
@@ -33,7 +42,7 @@ def start_runs(
         with target.run(task) as run:
             write(run, batch)
 
-    return _start(name, rows.writeStream.foreachBatch(write_once), folder, every)
+    return _start(name, rows.writeStream.foreachBatch(write_once), target, every)
 
 
 def start_upserts(
@@ -50,9 +59,19 @@ def start_upserts(
             table.upsert(run, changed)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
-    return _start(table.name, writer, folder, every)
+    return _start(table.name, writer, target, every)
 
 
-def _start(name: str, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
+def _start(
+    name: str, writer: DataStreamWriter, target: Target, every: str | None
+) -> StreamingQuery:
+    """A stream copies the session's settings as it starts, so they are changed only until then."""
+    conf = target.spark.conf
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/_streams/{name}").trigger(**trigger).start()
+    checkpoint = f"{target.folder}/_streams/{name}"
+    with ExitStack() as restore:
+        for key, value in _STATE_SETTINGS.items():
+            if conf.get(key, None) is None:
+                conf.set(key, value)
+                restore.callback(conf.unset, key)
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -37,7 +37,7 @@ HOURLY_SETTLEMENTS = KeyedTable(
 DOUBLE_POSTINGS = KeyedTable(
     "double_postings",
     keys={"tenant": "string", "come_from": "string", "inward": "boolean", "source_id": "bigint"},
-    values={"postings": "bigint", "lowest_id": "bigint", "highest_id": "bigint", "reported": "bigint"},
+    values=dict.fromkeys(("postings", "lowest_id", "highest_id", "reported"), "bigint"),
 )
 CARD_ALERTS = KeyedTable(
     "card_alerts",
@@ -94,7 +94,8 @@ def start_card_alerts(
     """
     store = F.when(known("retail_id"), F.struct("tenant", "retail_id"))
     alerts = (
-        bill_docs.withColumns({"card": F.col("medical_insurance_no"), "sale_date": day_of("busi_date")})
+        bill_docs.withColumnRenamed("medical_insurance_no", "card")
+        .withColumn("sale_date", day_of("busi_date"))
         .where(is_claim() & known("sale_date") & non_blank("card"))
         .groupBy("card", "sale_date")
         .agg(
