@@ -59,9 +59,9 @@ def ledger_bill_reconciliation(spark: SparkSession, source: Source) -> DataFrame
     Lines and postings meet in one aggregation, so a line posted very often skews no join.
     """
     tables = open_tables(spark, source)
-    tenants = native_tenants(tables)
+    native = tables.among(native_tenants(tables))
     postings = (
-        _ledger_of(tenants, tables)
+        _ledger(native)
         .withColumn("family", source_family())
         .where(is_posted() & known("source_id", "family"))
         .selectExpr(
@@ -73,7 +73,7 @@ def ledger_bill_reconciliation(spark: SparkSession, source: Source) -> DataFrame
             "goods_qty AS ledger_qty",
         )
     )
-    lines = tables.bill_lines.join(tenants, "tenant", "semi").selectExpr(
+    lines = native.bill_lines.selectExpr(
         "tenant", "family", "id AS line_id", "true AS is_billed", "goods_id", "goods_qty"
     )
     compared = (
@@ -107,7 +107,7 @@ def rebuild_ledger_diff(
     """What a rebuild would add to, remove from or change in the stored ledgers, per source row."""
     tables = open_tables(spark, source)
     key = ("tenant", "come_from", "source_id")
-    stored = _ledger_of(third_party_tenants(tables), tables)
+    stored = _ledger(tables.among(third_party_tenants(tables)))
     rebuilt = all_postings(tables, settings).where(F.col("outcome") == Outcome.POSTED)
     is_new = F.col("is_new")
     compared = (
@@ -159,8 +159,6 @@ def single_store_impact(
     )
 
 
-def _ledger_of(tenants: DataFrame, tables: Tables) -> DataFrame:
-    """Some tenants' movements with their quantities; other tenants' rows are never shuffled."""
-    movements = tables.movements.join(tenants, "tenant", "semi")
-    lines = tables.movement_lines.join(tenants, "tenant", "semi")
-    return with_quantity(movements.withColumnRenamed("id", "movement_id"), lines)
+def _ledger(tables: Tables) -> DataFrame:
+    movements = tables.movements.withColumnRenamed("id", "movement_id")
+    return with_quantity(movements, tables.movement_lines)

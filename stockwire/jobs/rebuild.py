@@ -223,7 +223,11 @@ def _as_native(tables: Tables, rebuilt: Run) -> Tables:
         .where("rebuilt")
         .selectExpr("tenant", "store_id AS id", "array(yb_type_code) AS enrollments")
     )
+    third_party = tables.among(third_party_tenants(tables))
     return tables.replace(
+        bill_docs=third_party.bill_docs,
+        bill_lines=third_party.bill_lines,
+        lots=third_party.lots,
         movements=rebuilt.read(MOVEMENTS).drop("bill_type", "retail_id", "run_no"),
         movement_lines=rebuilt.read(MOVEMENT_LINES),
         stores=tables.stores.drop("enrollments").join(enrollments, ["tenant", "id"]),

@@ -25,6 +25,7 @@ from stockwire.plans.bills import LOT, lots
 from stockwire.plans.eligibility import eligible, is_opening_stock
 from stockwire.plans.flows import FLOWS, OPENING_FLOW, Flow, bill_type_of, flow_name
 from stockwire.plans.master import report_codes
+from stockwire.plans.tenants import native_tenants
 from stockwire.settings import DEFAULTS, Settings
 from stockwire.sources.tables import Source, Tables, open_tables
 from stockwire.vocabulary import Family, Kind, Outcome
@@ -62,12 +63,13 @@ def route(movements: DataFrame, tables: Tables, with_lots: bool = False) -> Data
     `coded_goods_id` names the goods whose codes the movement is reported under. `is_withheld`
     marks sales that cannot be reported because an amount on their bill is no number.
     """
+    native = tables.among(native_tenants(tables))
     family = F.when(~is_opening_stock() & is_true("retail_flag"), source_family())
     # Lines grow with the ledger. A shuffle join also spreads a ledger of few files over all cores.
     traced = (
         movements.drop("busi_date")
         .withColumn("family", family)
-        .join(_lines(tables).hint("merge"), ["source_id", "tenant", "family"], "left")
+        .join(_lines(native).hint("merge"), ["source_id", "tenant", "family"], "left")
     )
     if with_lots:
         # Lots come before bills, so that the bills' many columns pass one shuffle only.
@@ -78,7 +80,7 @@ def route(movements: DataFrame, tables: Tables, with_lots: bool = False) -> Data
         .otherwise(F.col("def_supply_id"))
     )
     return (
-        traced.join(_bills(tables), ["line_doc_id", "tenant", "family"], "left")
+        traced.join(_bills(native), ["line_doc_id", "tenant", "family"], "left")
         .withColumn("named_supply_id", supplier)
         .join(lookup(_suppliers(tables)), ["tenant", "named_supply_id"], "left")
         .withColumns(

@@ -1,5 +1,8 @@
 """A Spark session with settings that suit the jobs. They give the same results in any other."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
@@ -21,7 +24,27 @@ def open_session(builder: SparkSession.Builder | None = None) -> SparkSession:
     """The application's session. What `spark-submit` sets takes precedence over `RECOMMENDED`."""
     builder = builder or SparkSession.builder.appName("stockwire")
     spark = builder.config(map=AT_START).getOrCreate()
-    for key, value in RECOMMENDED.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for key, value in unless_set(spark, RECOMMENDED).items():
+        spark.conf.set(key, value)
     return spark
+
+
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings on which the session has made no choice of its own."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -35,11 +35,18 @@ class Tables:
         return Tables(self.spark, lambda name: tables[name] if name in tables else self[name])
 
     def only(self, tenants: Collection[str]) -> "Tables":
-        """The rows of some tenants. The registry has no tenant column and stays whole."""
-        chosen = F.col("tenant").isin(list(tenants))
+        """The rows of the named tenants."""
+        is_named = F.col("tenant").isin(list(tenants))
+        return self._filtered(lambda rows: rows.where(is_named))
+
+    def among(self, tenants: DataFrame) -> "Tables":
+        """The rows of the tenants in a lookup, so that those of others are never shuffled."""
+        return self._filtered(lambda rows: rows.join(tenants, "tenant", "semi"))
+
+    def _filtered(self, keep: Callable[[DataFrame], DataFrame]) -> "Tables":
+        """The registry has no tenant column and stays whole."""
         return Tables(
-            self.spark,
-            lambda name: self[name].where(chosen) if name != "tenant_registry" else self[name],
+            self.spark, lambda name: self[name] if name == "tenant_registry" else keep(self[name])
         )
 
 

@@ -1,6 +1,7 @@
 """Structured Streaming jobs. Each takes streams, such as those of `sources.streams`."""
 
 from stockwire.streaming.balances import STOCK_BALANCES, start_stock_balances
+from stockwire.streaming.batches import StreamOptions
 from stockwire.streaming.monitors import (
     CARD_ALERTS,
     DOUBLE_POSTINGS,
@@ -16,6 +17,7 @@ __all__ = [
     "DOUBLE_POSTINGS",
     "HOURLY_SETTLEMENTS",
     "STOCK_BALANCES",
+    "StreamOptions",
     "start_card_alerts",
     "start_double_postings",
     "start_hourly_settlements",

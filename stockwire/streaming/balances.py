@@ -14,7 +14,7 @@ from stockwire.plans.ledger import MOVEMENT
 from stockwire.sinks.runs import Run
 from stockwire.sinks.upserts import KeyedTable
 from stockwire.stock.balances import SHELF, in_and_out, stock_movements
-from stockwire.streaming.batches import start_runs
+from stockwire.streaming.batches import UNTIL_CAUGHT_UP, StreamOptions, start_runs
 
 STOCK_BALANCES = KeyedTable(
     "stock_balances",
@@ -24,7 +24,10 @@ STOCK_BALANCES = KeyedTable(
 
 
 def start_stock_balances(
-    movements: DataFrame, movement_lines: DataFrame, target: str, every: str | None = None
+    movements: DataFrame,
+    movement_lines: DataFrame,
+    target: str,
+    options: StreamOptions = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Keep `STOCK_BALANCES`. A line counts as soon as both it and its movement have arrived.
 
@@ -33,7 +36,7 @@ def start_stock_balances(
     """
     headers = stock_movements(movements).select(*SHELF, "movement_id", "inout_flag")
     matched = headers.join(_sum_within_tasks(movement_lines), MOVEMENT)
-    return start_runs(STOCK_BALANCES.name, matched, target, _add_to_balances, every)
+    return start_runs(STOCK_BALANCES.name, matched, target, _add_to_balances, options)
 
 
 def _sum_within_tasks(lines: DataFrame) -> DataFrame:

@@ -1,34 +1,52 @@
 """Starting streams whose batches reach a target exactly once.
 
-A stream keeps its checkpoint inside its target, so starting it again on the same folder resumes
-it. With `every`, such as "1 minute", it runs until it is stopped; without, it works off what has
-arrived and ends.
+A stream keeps its checkpoint inside its target, so starting it again on the same folder resumes it.
 """
 
 from collections.abc import Callable
-from contextlib import ExitStack
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stockwire.session import configured, unless_set
 from stockwire.sinks.runs import Run, Target
 from stockwire.sinks.upserts import KeyedTable
 
-# State without a time limit must not live on the heap. A session's own choice takes precedence.
+# State without a time limit must not live on the heap. A session's own choices take precedence.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
+@dataclass(frozen=True)
+class StreamOptions:
+    """How a stream runs.
+
+    Attributes:
+        every: The time between batches, such as "1 minute". Without it the stream works off what
+            has arrived and ends.
+        partitions: The number of shuffle partitions, by default the session's. Each has a state
+            store, and their number is fixed by a stream's first start.
+    """
+
+    every: str | None = None
+    partitions: int | None = None
+
+
+UNTIL_CAUGHT_UP = StreamOptions()
+
+
 def start_runs(
     name: str,
     rows: DataFrame,
     folder: str,
     write: Callable[[Run, DataFrame], None],
-    every: str | None,
+    options: StreamOptions,
 ) -> StreamingQuery:
     """Let `write` turn each batch of new rows into one run; a repeated batch writes nothing."""
     target = Target(rows.sparkSession, folder)
@@ -42,11 +60,11 @@ def start_runs(
         with target.run(task) as run:
             write(run, batch)
 
-    return _start(name, rows.writeStream.foreachBatch(write_once), target, every)
+    return _start(name, rows.writeStream.foreachBatch(write_once), target, options)
 
 
 def start_upserts(
-    table: KeyedTable, totals: DataFrame, folder: str, every: str | None
+    table: KeyedTable, totals: DataFrame, folder: str, options: StreamOptions
 ) -> StreamingQuery:
     """Upsert the rows of a streaming aggregate that each batch changes.
 
@@ -59,19 +77,17 @@ def start_upserts(
             table.upsert(run, changed)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
-    return _start(table.name, writer, target, every)
+    return _start(table.name, writer, target, options)
 
 
 def _start(
-    name: str, writer: DataStreamWriter, target: Target, every: str | None
+    name: str, writer: DataStreamWriter, target: Target, options: StreamOptions
 ) -> StreamingQuery:
     """A stream copies the session's settings as it starts, so they are changed only until then."""
-    conf = target.spark.conf
-    trigger = {"processingTime": every} if every else {"availableNow": True}
+    settings = unless_set(target.spark, _STATE_SETTINGS)
+    if options.partitions:
+        settings["spark.sql.shuffle.partitions"] = str(options.partitions)
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     checkpoint = f"{target.folder}/_streams/{name}"
-    with ExitStack() as restore:
-        for key, value in _STATE_SETTINGS.items():
-            if conf.get(key, None) is None:
-                conf.set(key, value)
-                restore.callback(conf.unset, key)
+    with configured(target.spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

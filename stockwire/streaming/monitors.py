@@ -22,7 +22,7 @@ from stockwire.functions.predicates import (
     non_blank,
 )
 from stockwire.sinks.upserts import KeyedTable
-from stockwire.streaming.batches import start_upserts
+from stockwire.streaming.batches import UNTIL_CAUGHT_UP, StreamOptions, start_upserts
 
 HOURLY_SETTLEMENTS = KeyedTable(
     "hourly_settlements",
@@ -47,7 +47,7 @@ CARD_ALERTS = KeyedTable(
 
 
 def start_hourly_settlements(
-    bill_docs: DataFrame, target: str, every: str | None = None
+    bill_docs: DataFrame, target: str, options: StreamOptions = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep `HOURLY_SETTLEMENTS`: each tenant's insured sales and refunds per business hour."""
     hours = (
@@ -60,11 +60,11 @@ def start_hourly_settlements(
             net_of_returns("yb_tc_money").alias("pooled_money"),
         )
     )
-    return start_upserts(HOURLY_SETTLEMENTS, hours, target, every)
+    return start_upserts(HOURLY_SETTLEMENTS, hours, target, options)
 
 
 def start_double_postings(
-    movements: DataFrame, target: str, every: str | None = None
+    movements: DataFrame, target: str, options: StreamOptions = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep `DOUBLE_POSTINGS`: the source rows that are posted more than once in one direction."""
     findings = (
@@ -78,7 +78,7 @@ def start_double_postings(
         )
         .where(F.col("postings") > 1)
     )
-    return start_upserts(DOUBLE_POSTINGS, findings, target, every)
+    return start_upserts(DOUBLE_POSTINGS, findings, target, options)
 
 
 def start_card_alerts(
@@ -86,7 +86,7 @@ def start_card_alerts(
     target: str,
     min_bills: int = 3,
     min_stores: int = 2,
-    every: str | None = None,
+    options: StreamOptions = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Keep `CARD_ALERTS`: the cards that claim often, or in several stores, on one day.
 
@@ -105,4 +105,4 @@ def start_card_alerts(
         )
         .where((F.col("bills") >= min_bills) | (F.col("stores") >= min_stores))
     )
-    return start_upserts(CARD_ALERTS, alerts, target, every)
+    return start_upserts(CARD_ALERTS, alerts, target, options)

@@ -14,7 +14,7 @@ from stockwire.settings import DEFAULTS, Settings
 from stockwire.sinks.reports import MOVEMENT_ROWS, append_rows
 from stockwire.sinks.runs import Run
 from stockwire.sources.tables import Source, open_tables
-from stockwire.streaming.batches import start_runs
+from stockwire.streaming.batches import UNTIL_CAUGHT_UP, StreamOptions, start_runs
 from stockwire.vocabulary import Family
 
 
@@ -23,7 +23,7 @@ def start_upload(
     source: Source,
     target: str,
     settings: Settings = DEFAULTS,
-    every: str | None = None,
+    options: StreamOptions = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Report, mark or quarantine each movement of a stream, however late or undated it is.
 
@@ -36,7 +36,7 @@ def start_upload(
         append_rows(run, MOVEMENT_ROWS, movement_rows(tables, settings))
         mark_written(run)
 
-    return start_runs("upload", movements, target, report, every)
+    return start_runs("upload", movements, target, report, options)
 
 
 def start_ledger_posting(
@@ -44,7 +44,7 @@ def start_ledger_posting(
     source: Source,
     target: str,
     settings: Settings = DEFAULTS,
-    every: str | None = None,
+    options: StreamOptions = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Append third-party tenants' sale lines to the ledger in `target` as they arrive.
 
@@ -56,4 +56,4 @@ def start_ledger_posting(
         write_postings(run, tables, bill_postings(tables, settings, [Family.SALE]))
         write_ledger(run, settings)
 
-    return start_runs("ledger_posting", bill_lines, target, post, every)
+    return start_runs("ledger_posting", bill_lines, target, post, options)

@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from stockwire.session import open_session
+from stockwire.session import configured, open_session
 from tests.messy import messy_tables
-from tests.support import AS_ON_A_CLUSTER, configured, write_tables
+from tests.support import AS_ON_A_CLUSTER, write_tables
 
 
 @pytest.fixture(scope="session")

@@ -15,7 +15,8 @@ from stockwire.operators.lookups import BROADCAST_LIMIT, lookup
 from stockwire.operators.numbering import number_rows
 from stockwire.operators.running import HOT_GROUP_ROWS, SlicedWindow
 from stockwire.operators.staging import SHARED_FOLDER, scratch_scope, stage
-from tests.support import AS_ON_A_CLUSTER, configured, rows_of
+from stockwire.session import configured
+from tests.support import AS_ON_A_CLUSTER, rows_of
 
 
 @pytest.fixture

@@ -10,13 +10,13 @@ from stockwire.operators.staging import stage
 from stockwire.plans.flows import FLOWS, flows_named
 from stockwire.plans.layouts import SALE_COLUMNS
 from stockwire.plans.report import movement_rows
+from stockwire.session import configured
 from stockwire.settings import DEFAULTS
 from stockwire.sinks.ledger import MOVEMENTS, current_rows
 from stockwire.sinks.runs import Target
 from stockwire.sources.schemas import conform
 from stockwire.sources.tables import open_tables
 from tests.builders import Pharmacy
-from tests.support import configured
 
 # Only master data is broadcast, as when the bills and the ledger are large.
 LARGE_FACTS = {

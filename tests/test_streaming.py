@@ -1,6 +1,7 @@
 """Each stream gives the batch result although it is stopped and its batches are repeated."""
 
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -13,17 +14,11 @@ from stockwire.sinks.reports import FLAG_CHANGES, reported_rows, withheld_rows
 from stockwire.sinks.runs import Target
 from stockwire.sources.schemas import SOURCE_TABLES
 from stockwire.sources.streams import read_stream
+from stockwire.streaming.batches import StreamOptions
 from stockwire.vocabulary import Kind
 from tests.builders import NOON, Pharmacy
 from tests.messy import messy_tables
-from tests.support import (
-    assert_same,
-    configured,
-    defined,
-    rows_of,
-    stopping_before_note,
-    write_rows,
-)
+from tests.support import assert_same, defined, rows_of, stopping_before_note, write_rows
 
 
 @pytest.fixture
@@ -37,25 +32,26 @@ def rough_ride(spark, tmp_path, target):
     def ride(start, **tables):
         def work_off():
             streams = (read_stream(spark, name, str(tmp_path / name)) for name in tables)
-            start(*streams, target).awaitTermination()
+            start(*streams, target=target, options=StreamOptions(partitions=2)).awaitTermination()
 
         def arrive(batch):
             for name, batches in tables.items():
                 path = tmp_path / name / f"{batch}.parquet"
                 write_rows(path, SOURCE_TABLES[name], batches[batch])
 
-        with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
-            arrive(0)
-            with stopping_before_note("finished"):
-                work_off()
-            work_off()
-            arrive(1)
-            work_off()
-            (commits,) = Path(target).glob("_streams/*/commits")
-            for name in ("1", ".1.crc"):
-                (commits / name).unlink()
+        settings = spark.conf.getAll
+        arrive(0)
+        with stopping_before_note("finished"):
             work_off()
+        work_off()
+        arrive(1)
+        work_off()
+        (commits,) = Path(target).glob("_streams/*/commits")
+        for name in ("1", ".1.crc"):
+            (commits / name).unlink()
+        work_off()
         assert (commits / "1").exists()
+        assert spark.conf.getAll == settings
         return Target(spark, target)
 
     return ride
@@ -67,7 +63,7 @@ def halves(rows):
 
 def test_upload(rough_ride, messy):
     reports = rough_ride(
-        lambda movements, target: streaming.start_upload(movements, messy, target),
+        partial(streaming.start_upload, source=messy),
         movements=halves(messy_tables(seed=1)["movements"]),
     )
     report = defined("movement_report", messy)
@@ -80,7 +76,7 @@ def test_upload(rough_ride, messy):
 
 def test_ledger_posting(rough_ride, messy):
     ledger = rough_ride(
-        lambda lines, target: streaming.start_ledger_posting(lines, messy, target),
+        partial(streaming.start_ledger_posting, source=messy),
         bill_lines=halves(messy_tables(seed=1)["bill_lines"]),
     )
     assert_same(posted_movements(ledger).select(*POSTING_COLUMNS), defined("rebuild_sales", messy))

@@ -166,6 +166,12 @@ def test_pages_cover_the_named_tenants_and_can_be_read_alone(spark, source, shop
     assert rows_of(jobs.sale_upload(spark, folder, reports.folder), "tenant") == [("south",)]
 
 
+def test_nothing_reported_marks_nothing(spark, source, shop):
+    movements = [shop.movement(status=0, yb_complete_flag=flag) for flag in (None, False, True)]
+    flags = rows_of(jobs.mark_reported(spark, source(shop)), "movement_id", "flag_after")
+    assert flags == list(zip(movements, (None, False, True)))
+
+
 def test_export_refuses_a_folder_that_exists(spark, source, shop, tmp_path):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         jobs.ordered_report_export(spark, source(shop), str(tmp_path))
