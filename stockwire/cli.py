@@ -1,18 +1,25 @@
 """The command line: `python -m stockwire <command> ...`."""
 
-import argparse
 import inspect
+import json
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime, time
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stockwire import audits, insurance, jobs, models, plans, sales, stock
 from stockwire.session import open_session
 from stockwire.settings import DEFAULTS, Settings
+from stockwire.sinks.database import DERBY, ORACLE, POSTGRESQL, STANDARD_SQL, Receiver
+from stockwire.sinks.runs import Target
+from stockwire.sources.database import Database
+from stockwire.sources.registry import read_registry_file
 from stockwire.sources.tables import Tables, open_tables
+from stockwire.vocabulary import TenantOutcome
 
 QUERIES = {
     name: getattr(package, name)
@@ -20,6 +27,7 @@ QUERIES = {
     for name in package.__all__
 }
 
+_SQL_TYPES = {"standard": STANDARD_SQL, "derby": DERBY, "oracle": ORACLE, "postgresql": POSTGRESQL}
 _SHOWN_ROWS = 50
 
 
@@ -29,65 +37,100 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("stockwire").setLevel(logging.INFO)
     settings = Settings(**{field.name: getattr(options, field.name) for field in fields(Settings)})
-    tables = open_tables(open_session(), options.source, options.registry_file)
-    options.command(tables, settings, options).show(_SHOWN_ROWS, truncate=40)
+    options.command(open_session(), settings, options)
 
 
-def _upload(tables: Tables, settings: Settings, options: argparse.Namespace) -> DataFrame:
+def _upload(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     """Report opening stock and unreported movements, and mark them."""
-    totals = jobs.upload_run(tables.spark, tables, options.target, settings, options.copy_ledger)
-    return totals.orderBy("tenant", "bill_type")
+    tables = _tables(spark, options)
+    totals = jobs.upload_run(spark, tables, options.target, settings, options.copy_ledger)
+    _show(totals.orderBy("tenant", "bill_type"))
 
 
-def _rebuild(tables: Tables, settings: Settings, options: argparse.Namespace) -> DataFrame:
+def _rebuild(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     """Rebuild third-party tenants' ledgers from their bills."""
-    movements = jobs.ledger_rebuild(tables.spark, tables, options.target, settings)
-    return movements.groupBy("tenant", "come_from").count().orderBy("tenant", "come_from")
+    movements = jobs.ledger_rebuild(spark, _tables(spark, options), options.target, settings)
+    _show(movements.groupBy("tenant", "come_from").count().orderBy("tenant", "come_from"))
 
 
-def _export(tables: Tables, settings: Settings, options: argparse.Namespace) -> DataFrame:
+def _export(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     """Write the movement report as ordered files, without marking anything."""
-    rows = jobs.ordered_report_export(tables.spark, tables, options.target, settings)
-    return rows.groupBy("tenant", "bill_type").count().orderBy("tenant", "bill_type")
+    rows = jobs.ordered_report_export(spark, _tables(spark, options), options.target, settings)
+    _show(rows.groupBy("tenant", "bill_type").count().orderBy("tenant", "bill_type"))
 
 
-def _query(tables: Tables, settings: Settings, options: argparse.Namespace) -> DataFrame:
+def _query(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     """Run an audit, analysis or model."""
     query = QUERIES[options.name]
     extra = {"settings": settings} if "settings" in inspect.signature(query).parameters else {}
-    rows = query(tables.spark, tables, **extra)
-    if options.output is None:
-        return rows
-    rows.write.parquet(options.output)
-    return tables.spark.read.parquet(options.output)
+    rows = query(spark, _tables(spark, options), **extra)
+    if options.output:
+        rows.write.parquet(options.output)
+        rows = spark.read.parquet(options.output)
+    _show(rows)
+
+
+def _sync(spark: SparkSession, settings: Settings, options: Namespace) -> None:
+    """Upload from the tenants' databases to the receiver's. Ends in an error if a tenant failed."""
+    connections = json.loads(options.connections.read_text(encoding="utf-8"))
+    clusters = {name: Database(**values) for name, values in connections["clusters"].items()}
+    values = connections["receiver"]
+    schema, types = values.pop("schema"), _SQL_TYPES[values.pop("types", "standard")]
+    outcomes = jobs.upload_databases(
+        read_registry_file(spark, options.registry_file),
+        clusters,
+        Receiver(Database(**values), schema, types),
+        Target(spark, options.target),
+        settings,
+    )
+    _show(outcomes.orderBy("tenant"))
+    if failed := outcomes.where(outcomes.outcome == TenantOutcome.FAILED).count():
+        raise SystemExit(f"{failed} tenant(s) failed; their errors are in the run log")
+
+
+def _tables(spark: SparkSession, options: Namespace) -> Tables:
+    return open_tables(spark, options.source, options.registry_file)
+
 
+def _show(rows: DataFrame) -> None:
+    rows.show(_SHOWN_ROWS, truncate=40)
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="stockwire", description="Stock-movement reporting.")
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="stockwire", description="Stock-movement reporting.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Callable[..., DataFrame]) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[..., None]) -> ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
+        _add_settings(added)
         return added
 
     upload = add("upload", _upload)
     upload.add_argument("--copy-ledger", action="store_true", help="also write the marked ledger")
     for job in (upload, add("rebuild", _rebuild), add("export", _export)):
-        _add_common_options(job)
+        _add_source(job)
         job.add_argument("target", help="folder to write to")
 
     query = add("query", _query)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
     query.add_argument("--output", help="new folder for the whole result, as Parquet")
-    _add_common_options(query)
+    _add_source(query)
+
+    sync = add("sync", _sync)
+    sync.add_argument("registry_file", help="tenant list as a text file")
+    sync.add_argument("connections", type=Path, help="JSON file with the clusters and the receiver")
+    sync.add_argument("target", help="folder that keeps the rows and marks in between")
     return parser
 
 
-def _add_common_options(command: argparse.ArgumentParser) -> None:
-    option = command.add_argument
-    option("source", help="folder that holds each source table as <name>.parquet")
-    option("--registry-file", help="tenant list as a text file, in place of its table")
+def _add_source(command: ArgumentParser) -> None:
+    command.add_argument("source", help="folder that holds each source table as <name>.parquet")
+    command.add_argument("--registry-file", help="tenant list as a text file, instead of a table")
+
+
+def _add_settings(command: ArgumentParser) -> None:
+    option = command.add_argument_group("settings").add_argument
     option("--programme", default=DEFAULTS.programme, help="LIKE pattern of the programme")
     option("--enrollment", default=DEFAULTS.enrollment, help="programme of rebuilt enrollments")
     option(

@@ -67,6 +67,11 @@ def has_opening_marker() -> Column:
     return F.expr(f"source_entity <=> '{OPENING_MARKER}'")
 
 
+def is_open() -> Column:
+    """A movement that the next upload considers: an unreported one, or any opening stock."""
+    return is_unreported() | has_opening_marker()
+
+
 def of_kind(*kinds: str) -> Column:
     """A movement of one of these `Kind` values."""
     return F.expr(f"come_from IN ({_listed(kinds)})")

@@ -4,9 +4,8 @@ Most take a `target` folder. Without one they write to scratch space, which make
 """
 
 from stockwire.jobs.clusters import ClusterUpload, tenant_outcomes
+from stockwire.jobs.databases import deliver_run, mark_at_source, upload_databases
 from stockwire.jobs.delivery import (
-    deliver_run,
-    mark_at_source,
     ordered_report_export,
     paged_sale_upload,
     read_sale_page,
@@ -87,6 +86,7 @@ __all__ = [
     "transfer_back_upload",
     "transfer_in_upload",
     "unpack_id_batches",
+    "upload_databases",
     "upload_restart",
     "upload_run",
 ]

@@ -14,18 +14,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwire.jobs.upload import upload
+from stockwire.operators.staging import scratch_scope
 from stockwire.settings import DEFAULTS, Settings
 from stockwire.sinks.reports import RUN_LOG
 from stockwire.sinks.runs import Target
 from stockwire.sources.registry import listed_tenants, tenants_by_cluster
-from stockwire.sources.schemas import SOURCE_TABLES, MissingColumnsError
+from stockwire.sources.schemas import MissingColumnsError
 from stockwire.sources.tables import Source, Tables, open_tables
 from stockwire.vocabulary import TenantOutcome
 
 log = logging.getLogger(__name__)
 
 _READ_ERRORS = (PySparkException, Py4JJavaError, MissingColumnsError)
-_CLUSTER_TABLES = sorted(SOURCE_TABLES.keys() - {"tenant_registry", "stock_history"})
+# Each table comes before those that it points to, so that in a live source no link runs ahead.
+_CLUSTER_TABLES = (
+    "movements",
+    "movement_lines",
+    "bill_lines",
+    "bill_docs",
+    "lots",
+    "code_map",
+    "goods",
+    "supply_firms",
+    "stores",
+    "tenant_config",
+)
 
 
 @dataclass(frozen=True)
@@ -54,9 +67,8 @@ class ClusterUpload:
     def _upload_source(self, tables: Tables, tenants: list[str]) -> None:
         """A source that cannot even be opened fails all its tenants at once."""
         try:
-            no_tenants = tables.only([])
-            for name in _CLUSTER_TABLES:
-                log.debug("Opened %s: %s", name, no_tenants[name])
+            with scratch_scope():
+                tables.only([]).open(_CLUSTER_TABLES)
         except _READ_ERRORS as error:
             self._log_failure(tenants, error)
         else:
@@ -64,8 +76,9 @@ class ClusterUpload:
 
     def _upload_group(self, tables: Tables, tenants: list[str]) -> None:
         try:
-            group = tables.only(tenants).replace(tenant_registry=self.registry)
-            upload(group, self.reports, self.settings, tenants=tenants)
+            with scratch_scope():
+                group = tables.only(tenants).replace(tenant_registry=self.registry)
+                upload(group.open(_CLUSTER_TABLES), self.reports, self.settings, tenants=tenants)
             return
         except _READ_ERRORS as error:
             if len(tenants) == 1:

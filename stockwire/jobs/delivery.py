@@ -1,7 +1,6 @@
-"""How results leave the house: as pages, ordered files, database rows, id lists and flags."""
+"""Reports for receivers that need them in order: as pages, as files and as id lists."""
 
-from collections.abc import Collection, Mapping
-from functools import partial
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +9,14 @@ from stockwire.operators.numbering import block_of, number_rows
 from stockwire.operators.repeating import repeat_rows
 from stockwire.operators.staging import scratch_folder
 from stockwire.plans.flows import flows_named
-from stockwire.plans.layouts import MOVEMENT_COLUMNS, OPENING_COLUMNS, SALE_COLUMNS
-from stockwire.plans.ledger import flag_changes, latest_flags, without_reported
+from stockwire.plans.layouts import MOVEMENT_COLUMNS, SALE_COLUMNS
+from stockwire.plans.ledger import flag_changes, without_reported
 from stockwire.plans.report import movement_rows, reported_only
 from stockwire.plans.routing import reportable_movements
 from stockwire.settings import DEFAULTS, Settings
-from stockwire.sinks.database import STANDARD_SQL, ReceiverTable, SqlTypes, update_flags
 from stockwire.sinks.export import read_ordered, write_ordered
-from stockwire.sinks.reports import FLAG_CHANGES, OPENING_ROWS, append_rows, reported_rows
-from stockwire.sinks.runs import Run, Table, Target
-from stockwire.sources.database import Database
-from stockwire.sources.registry import tenants_by_cluster
+from stockwire.sinks.reports import FLAG_CHANGES, append_rows
+from stockwire.sinks.runs import Table, Target
 from stockwire.sources.tables import Source, open_tables
 
 SALE_PAGES = Table(
@@ -111,32 +107,5 @@ def unpack_id_batches(batches: DataFrame) -> DataFrame:
     return batches.select("tenant", "flow", "batch_no", ids)
 
 
-def deliver_run(
-    reports: Target, run_no: int, receiver: Database, schema: str, types: SqlTypes = STANDARD_SQL
-) -> None:
-    """Append a finished upload's rows to the receiver's two tables, creating them if need be.
-
-    Delivering a run again adds only what has not arrived. The tables serve one target folder.
-    """
-    if run_no not in reports.runs_of(FLAG_CHANGES):
-        raise ValueError(f"{reports.folder} has no finished upload {run_no}")
-    run, delivery = Run(reports, run_no), f"run {run_no}"
-    table = partial(ReceiverTable, receiver, schema, types=types)
-    table("opening_stock", OPENING_COLUMNS, "movement_id").deliver(run.read(OPENING_ROWS), delivery)
-    table("movement_report", SALE_COLUMNS, "busi_doc_id").deliver(reported_rows(run), delivery)
-
-
-def mark_at_source(
-    registry: DataFrame,
-    databases: Mapping[str, Database],
-    reports: Target,
-    runs: Collection[int] | None = None,
-) -> None:
-    """Carry the flag changes of some runs, by default of all, into the tenants' own ledgers."""
-    changes = latest_flags(reports.read(FLAG_CHANGES, runs))
-    for cluster, tenants in tenants_by_cluster(registry).items():
-        update_flags(databases[cluster], tenants, changes)
-
-
 def _report_order() -> list[Column]:
     return [F.asc_nulls_last(name) for name in _REPORT_ORDER]

@@ -7,10 +7,10 @@ they stay linked even if the job stops between the two and the sources change be
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockwire.functions.amounts import or_zero
 from stockwire.functions.dates import day_of, time_literal
 from stockwire.jobs.upload import upload
 from stockwire.operators.concurrency import side_by_side
+from stockwire.operators.unions import union_all
 from stockwire.plans.postings import (
     all_postings,
     assign_ids,
@@ -39,12 +39,12 @@ def ledger_rebuild(
 ) -> DataFrame:
     """Replace the third-party tenants' ledgers and enrollments in `target`, and keep all others.
 
-    A new target first receives a copy of the stored ledger. Returns each new movement with its
+    A new target first receives the other tenants' stored rows. Returns each new movement with its
     line, as written. Ids are never used twice, also not by a later rebuild.
     """
     tables = open_tables(spark, source)
     ledger = Target(spark, target)
-    copy_stored_ledger(tables, ledger)
+    copy_stored_ledger(tables.without(third_party_tenants(tables)), ledger)
     return posted_movements(rebuild(tables, ledger, settings)).select(
         "tenant",
         "movement_id",
@@ -117,7 +117,7 @@ def rebuild_task(settings: Settings) -> str:
 
 
 def copy_stored_ledger(tables: Tables, ledger: Target) -> None:
-    """Fill a target that has no ledger yet with all tenants' stored rows."""
+    """Fill a target that has no ledger yet with the stored rows."""
     if ledger.runs_of(LEDGER_LOG):
         return
     nothing = F.lit(None)
@@ -130,8 +130,7 @@ def copy_stored_ledger(tables: Tables, ledger: Target) -> None:
             lambda: write_enrollments(run, stored_enrollments(tables)),
         )
         tenants = highest_ids(run.read(MOVEMENTS), run.read(MOVEMENT_LINES))
-        uncounted = dict.fromkeys(("bill_type", "rows_written", "rows_withheld"), nothing)
-        run.write(LEDGER_LOG, tenants.withColumns({"replaced": F.lit(True), **uncounted}))
+        run.write(LEDGER_LOG, _as_replaced(tenants))
 
 
 def write_all_postings(run: Run, tables: Tables, settings: Settings) -> None:
@@ -199,21 +198,24 @@ def _direction() -> Column:
 
 
 def _log_entries(run: Run, replaced: DataFrame | None) -> DataFrame:
-    """Counts per tenant and bill type, and a row for each replaced tenant without postings."""
+    """The run's counts per tenant and bill type, and an entry for each replaced tenant."""
     counts = (
         run.read(POSTINGS)
         .groupBy("tenant", "bill_type")
         .agg(
+            F.lit(False).alias("replaced"),
             F.count("movement_id").alias("rows_written"),
             F.count_if(F.col("movement_id").isNull()).alias("rows_withheld"),
             F.max("movement_id").alias("last_movement_id"),
             F.max("line_id").alias("last_line_id"),
         )
     )
-    if replaced is not None:
-        counts = counts.join(replaced, "tenant", "full")
-    zeros = {name: or_zero(name) for name in ("rows_written", "rows_withheld")}
-    return counts.withColumns({"replaced": F.lit(replaced is not None), **zeros})
+    return counts if replaced is None else union_all([counts, _as_replaced(replaced)])
+
+
+def _as_replaced(tenants: DataFrame) -> DataFrame:
+    uncounted = dict.fromkeys(("bill_type", "rows_written", "rows_withheld"), F.lit(None))
+    return tenants.withColumns({"replaced": F.lit(True), **uncounted})
 
 
 def _as_native(tables: Tables, rebuilt: Run) -> Tables:

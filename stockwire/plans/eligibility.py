@@ -9,9 +9,9 @@ from stockwire.functions.predicates import (
     all_of,
     first_match,
     has_opening_marker,
+    is_open,
     is_posted,
     is_true,
-    is_unreported,
     known,
 )
 from stockwire.operators.lookups import lookup
@@ -60,7 +60,7 @@ def requirements() -> dict[str, Column]:
         "unlisted": known("third_party"),
         "third_party": ~F.col("third_party"),
         "not_posted": is_posted(),
-        "not_open": is_unreported() | has_opening_marker(),
+        "not_open": is_open(),
         "not_insured": F.col("is_insured"),
         "not_visible": ~is_true("is_hidden"),
         "not_enrolled": known("enrollments"),

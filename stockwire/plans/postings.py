@@ -26,7 +26,7 @@ from stockwire.functions.predicates import (
 from stockwire.operators.lookups import lookup
 from stockwire.operators.numbering import number_rows
 from stockwire.operators.repeating import repeat_rows
-from stockwire.plans.bills import BILL
+from stockwire.plans.bills import BILL, bills, lines
 from stockwire.plans.master import GOODS, STORE, coded_stores, goods_facts
 from stockwire.plans.tenants import third_party_tenants
 from stockwire.settings import Settings
@@ -48,7 +48,7 @@ _KINDS = {
 
 DISTRIBUTION = (Family.DEPOT_DELIVERY, Family.DEPOT_RETURN)
 STOCK_COUNTS = (Family.OVERAGE, Family.LOSS)
-# Bills that a single store enters in its back office, often under another department's id.
+# The bills that a single-store tenant books to its one store, whichever department they name.
 BACK_OFFICE = (Family.PURCHASE, *STOCK_COUNTS)
 
 
@@ -61,7 +61,7 @@ def all_postings(tables: Tables, settings: Settings) -> DataFrame:
 def opening_postings(tables: Tables, settings: Settings) -> DataFrame:
     """The opening entries of the stock history, summed per entry, store, goods and day.
 
-    The sum counts once per `code_map` row of the goods, as the receiver's earlier figures do.
+    The sum counts once per `code_map` row of the goods, whatever that row's code or programme.
     """
     stores = coded_stores(tables).where("has_dept")
     return (
@@ -120,10 +120,10 @@ def bill_postings(tables: Tables, settings: Settings, families: Sequence[str]) -
     )
 
 
-def highest_ids(movements: DataFrame, lines: DataFrame) -> DataFrame:
+def highest_ids(movements: DataFrame, movement_lines: DataFrame) -> DataFrame:
     """Each tenant's `last_movement_id` and `last_line_id` in a ledger."""
     ids = movements.selectExpr("tenant", "id AS last_movement_id").unionByName(
-        lines.selectExpr("tenant", "id AS last_line_id"), allowMissingColumns=True
+        movement_lines.selectExpr("tenant", "id AS last_line_id"), allowMissingColumns=True
     )
     return _last_per_tenant(ids)
 
@@ -173,8 +173,8 @@ def _typed_lines(tables: Tables, settings: Settings, families: Sequence[str]) ->
     """Third-party lines with their bill and `bill_type`. Other tenants go before the shuffle."""
     tenants = lookup(_rebuilt_tenants(tables, settings))
     of_families = of_family(*families)
-    lines = tables.bill_lines.where(of_families).withColumnRenamed("id", "source_id")
-    bills = tables.bill_docs.where(of_families).withColumnRenamed("id", "doc_id")
+    own_lines = lines(tables).where(of_families).join(tenants, "tenant")
+    own_bills = bills(tables).where(of_families).join(tenants, "tenant", "semi")
     by_family = {
         Family.DEPOT_DELIVERY: BillType.DELIVERY,
         Family.DEPOT_RETURN: BillType.DELIVERY_RETURN,
@@ -190,8 +190,8 @@ def _typed_lines(tables: Tables, settings: Settings, families: Sequence[str]) ->
     )
     single_store = known("only_store_id") & of_family(*BACK_OFFICE)
     return (
-        lines.join(tenants, "tenant")
-        .join(bills.join(tenants, "tenant", "semi"), BILL, "left")
+        own_lines.withColumnRenamed("line_id", "source_id")
+        .join(own_bills, BILL, "left")
         .withColumns({"bill_type": bill_type, "single_store": single_store})
         .where(known("bill_type"))
     )

@@ -1,6 +1,6 @@
 """The source tables that the jobs read."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,10 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def open(self, names: Iterable[str]) -> "Tables":
+        """Open these tables now and in this order, instead of on first use."""
+        return self.replace(**{name: self[name] for name in names})
+
     def replace(self, **tables: DataFrame) -> "Tables":
         """The same tables, but for the given ones."""
         return Tables(self.spark, lambda name: tables[name] if name in tables else self[name])
@@ -43,6 +47,10 @@ class Tables:
         """The rows of the tenants in a lookup, so that those of others are never shuffled."""
         return self._filtered(lambda rows: rows.join(tenants, "tenant", "semi"))
 
+    def without(self, tenants: DataFrame) -> "Tables":
+        """The rows of all tenants but those in a lookup."""
+        return self._filtered(lambda rows: rows.join(tenants, "tenant", "anti"))
+
     def _filtered(self, keep: Callable[[DataFrame], DataFrame]) -> "Tables":
         """The registry has no tenant column and stays whole."""
         return Tables(

@@ -1,5 +1,6 @@
 """The command line."""
 
+import json
 from datetime import date, datetime
 
 import pytest
@@ -41,3 +42,14 @@ def test_query_is_shown_or_written(spark, folder, target, capsys):
     assert "5.0000" in capsys.readouterr().out
     main(["query", "lot_date_cleaning", folder, "--output", target, "--run-time", "2025-03-04"])
     assert rows_of(spark.read.parquet(target), "prod_date") == [(date(2025, 3, 4),)]
+
+
+def test_sync_ends_in_an_error_when_a_tenant_fails(spark, target, tmp_path, capsys):
+    registry, connections = tmp_path / "tenants.txt", tmp_path / "connections.json"
+    registry.write_text("9,north,db2,login\n")
+    missing = {"url": "jdbc:derby:memory:never_created"}
+    receiver = {**missing, "schema": "intake", "types": "derby"}
+    connections.write_text(json.dumps({"clusters": {"db2": missing}, "receiver": receiver}))
+    with pytest.raises(SystemExit, match="1 tenant"):
+        main(["sync", str(registry), str(connections), target])
+    assert "failed" in capsys.readouterr().out

@@ -53,8 +53,10 @@ def test_only_third_party_ledgers_are_replaced_and_ids_go_on(spark, source, shop
     assert enrollments == [("native", 1, False), ("north", 1, True)]
     quarantine = rows_of(withheld_postings(latest), "source_id", "reason")
     assert quarantine == [(without_quantity, "no_quantity")]
-    log = rows_of(latest.read(LEDGER_LOG), "tenant", "bill_type", "rows_written", "rows_withheld")
-    assert log == [("north", 1, 1, 1), ("uncoded", None, 0, 0)]
+    log = latest.read(LEDGER_LOG)
+    assert rows_of(log.where("replaced"), "tenant") == [("north",), ("uncoded",)]
+    counted = ("tenant", "bill_type", "rows_written", "rows_withheld")
+    assert rows_of(log.where("NOT replaced"), *counted) == [("north", 1, 1, 1)]
 
 
 def test_lines_stay_linked_when_bills_change_during_a_stop(spark, source, shop, ledger):

@@ -11,10 +11,10 @@ from stockwire.jobs.partial_rebuilds import POSTING_COLUMNS
 from stockwire.plans.layouts import MOVEMENT_COLUMNS
 from stockwire.sinks.ledger import MOVEMENTS, current_rows, posted_movements, withheld_postings
 from stockwire.sinks.reports import FLAG_CHANGES, reported_rows, withheld_rows
-from stockwire.sinks.runs import Target
+from stockwire.sinks.runs import Table, Target
 from stockwire.sources.schemas import SOURCE_TABLES
 from stockwire.sources.streams import read_stream
-from stockwire.streaming.batches import StreamOptions
+from stockwire.streaming.batches import StreamOptions, start_runs
 from stockwire.vocabulary import Kind
 from tests.builders import NOON, Pharmacy
 from tests.messy import messy_tables
@@ -139,3 +139,24 @@ def test_card_alerts_span_batches_and_tenants(rough_ride):
         ("busy", NOON.date(), 3, 1, 0),
         ("roaming", NOON.date(), 2, 2, 3),
     ]
+
+
+def test_running_stream_takes_in_new_files_and_can_split_skewed_joins(spark, tmp_path, target):
+    def write(run, batch):
+        assert batch.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        run.write(copies, batch)
+
+    copies = Table("copies", SOURCE_TABLES["lots"])
+    arrivals = tmp_path / "lots"
+    arrivals.mkdir()
+    lots = read_stream(spark, "lots", str(arrivals))
+    stream = start_runs("copy", lots, target, write, StreamOptions(every="100 milliseconds"))
+    try:
+        for lot_id in (1, 2):
+            complete = tmp_path / f"{lot_id}.parquet"
+            write_rows(complete, copies.columns, [{"id": lot_id}])
+            (arrivals / complete.name).hardlink_to(complete)
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert rows_of(Target(spark, target).read(copies), "id", "run_no") == [(1, 1), (2, 2)]

@@ -1,10 +1,11 @@
-"""The upload's rules on hand-made cases, and what it leaves in its target."""
+"""The upload's rules, and what it leaves in its target. Bad amount texts are made up."""
 
 from datetime import date, datetime, timedelta
 
 import pytest
 
 from stockwire import jobs
+from stockwire.audits.cleaning import BILL_QUARANTINE, settlement_cleaning
 from stockwire.functions.bills import SETTLEMENT_TEXTS
 from stockwire.operators.staging import stage
 from stockwire.plans.layouts import MOVEMENT_COLUMNS, OPENING_COLUMNS, SALE_COLUMNS
@@ -125,6 +126,16 @@ def test_withheld_sale_is_reported_once_its_bill_is_corrected(spark, source, sho
     assert reported == [(1, good)] * 2 + [(2, bad)] * 2
 
 
+def test_cleaning_quarantines_only_invalid_till_bills(spark, source, shop, reports):
+    good, bad = shop.bill(yb_sb_money="-1.50"), shop.bill(yb_sb_money="-1", yb_db_money="1,204.50")
+    shop.bill(Family.PURCHASE, yb_sb_money="n/a")
+    cleaned = settlement_cleaning(spark, source(shop), reports.folder)
+    texts = rows_of(cleaned, "doc_id", "valid", *SETTLEMENT_TEXTS)
+    assert texts == [(good, True, "1.50", "0"), (bad, False, "1", None)]
+    quarantine = rows_of(reports.read(BILL_QUARANTINE), "doc_id", *SETTLEMENT_TEXTS)
+    assert quarantine == [(bad, "-1", "1,204.50")]
+
+
 def test_opening_stock_is_reset_and_reported_by_every_run(spark, source, shop, reports):
     later_hidden = shop.goods()
     kept, dropped, sale = shop.opening(1), shop.opening(1, goods_id=later_hidden), shop.sale()
