@@ -5,12 +5,13 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwire.jobs.upload import still_open
 from stockwire.operators.numbering import block_of, number_rows
 from stockwire.operators.repeating import repeat_rows
 from stockwire.operators.staging import scratch_folder
 from stockwire.plans.flows import flows_named
 from stockwire.plans.layouts import MOVEMENT_COLUMNS, SALE_COLUMNS
-from stockwire.plans.ledger import flag_changes, without_reported
+from stockwire.plans.ledger import flag_changes
 from stockwire.plans.report import movement_rows, reported_only
 from stockwire.plans.routing import reportable_movements
 from stockwire.settings import DEFAULTS, Settings
@@ -45,11 +46,9 @@ def paged_sale_upload(
     if tenants is not None:
         tenants = sorted(tenants)
         tables = tables.only(tenants)
-    reports = Target(spark, target)
-    unreported = without_reported(tables.movements, reports.read(FLAG_CHANGES))
-    rows = movement_rows(tables.replace(movements=unreported), settings, flows_named("sale"))
-    sales = reported_only(rows, SALE_COLUMNS)
-    with reports.run(f"page {page_rows} sales of {tenants} with {settings}") as run:
+    with Target(spark, target).run(f"page {page_rows} sales of {tenants} with {settings}") as run:
+        rows = movement_rows(still_open(run, tables), settings, flows_named("sale"))
+        sales = reported_only(rows, SALE_COLUMNS)
         placed = number_rows(sales, ["tenant"], _report_order(), "row_no")
         append_rows(run, SALE_PAGES, placed.withColumn("page_no", block_of("row_no", page_rows)))
         pages = run.read(SALE_PAGES)

@@ -16,6 +16,7 @@ from stockwire.functions.amounts import or_zero
 from stockwire.operators.concurrency import side_by_side
 from stockwire.operators.lookups import lookup
 from stockwire.plans.flows import FLOWS, Flow
+from stockwire.plans.increments import narrow_to_movements
 from stockwire.plans.ledger import (
     MOVEMENT,
     apply_flags,
@@ -153,9 +154,14 @@ def write_movements(
     run: Run, tables: Tables, settings: Settings, flows: Sequence[Flow] = FLOWS
 ) -> None:
     """Append the movements that no earlier run has reported, and quarantine withheld ones."""
+    if not run.has(MOVEMENT_ROWS):
+        append_rows(run, MOVEMENT_ROWS, movement_rows(still_open(run, tables), settings, flows))
+
+
+def still_open(run: Run, tables: Tables) -> Tables:
+    """The sources without the movements that earlier runs of the same target have reported."""
     unreported = without_reported(tables.movements, run.target.read(FLAG_CHANGES))
-    rows = movement_rows(tables.replace(movements=unreported), settings, flows)
-    append_rows(run, MOVEMENT_ROWS, rows)
+    return narrow_to_movements(tables).replace(movements=unreported)
 
 
 def mark_written(run: Run, resets: DataFrame | None = None) -> None:

@@ -21,16 +21,16 @@ def lookup(rows: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
     aggregates and joins on a key. Name another bound for rows that have one key of a small table
     each, such as a total per product code.
     """
-    return F.broadcast(rows) if _has_small_sources(bounded_by or rows) else rows
+    return F.broadcast(rows) if has_small_sources(bounded_by or rows) else rows
 
 
 def summary_lookup(summary: DataFrame) -> DataFrame:
     """Like `lookup` for an aggregate of large tables, which is staged to learn its own size."""
-    return lookup(summary if _has_small_sources(summary) else stage(summary))
+    return lookup(summary if has_small_sources(summary) else stage(summary))
 
 
-def _has_small_sources(rows: DataFrame) -> bool:
-    """Sources of unknown size, such as database tables, report the largest possible one."""
+def has_small_sources(rows: DataFrame) -> bool:
+    """Whether the stored tables behind some rows are within the limit; unknown sizes are not."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT)))
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (sources.apply(at).computeStats().sizeInBytes() for at in range(sources.size()))

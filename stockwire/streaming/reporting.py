@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockwire.jobs.rebuild import write_ledger, write_postings
 from stockwire.jobs.upload import mark_written
+from stockwire.plans.increments import narrow_to_lines, narrow_to_movements
 from stockwire.plans.postings import bill_postings
 from stockwire.plans.report import movement_rows
 from stockwire.settings import DEFAULTS, Settings
@@ -33,7 +34,7 @@ def start_upload(
 
     def report(run: Run, batch: DataFrame) -> None:
         tables = open_tables(movements.sparkSession, source).replace(movements=batch)
-        append_rows(run, MOVEMENT_ROWS, movement_rows(tables, settings))
+        append_rows(run, MOVEMENT_ROWS, movement_rows(narrow_to_movements(tables), settings))
         mark_written(run)
 
     return start_runs("upload", movements, target, report, options)
@@ -53,7 +54,7 @@ def start_ledger_posting(
 
     def post(run: Run, batch: DataFrame) -> None:
         tables = open_tables(bill_lines.sparkSession, source).replace(bill_lines=batch)
-        write_postings(run, tables, bill_postings(tables, settings, [Family.SALE]))
+        write_postings(run, tables, bill_postings(narrow_to_lines(tables), settings, [Family.SALE]))
         write_ledger(run, settings)
 
     return start_runs("ledger_posting", bill_lines, target, post, options)

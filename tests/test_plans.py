@@ -6,8 +6,10 @@ import pytest
 
 from stockwire import insurance, plans, stock
 from stockwire.jobs.rebuild import copy_stored_ledger
+from stockwire.operators.lookups import BROADCAST_LIMIT
 from stockwire.operators.staging import stage
 from stockwire.plans.flows import FLOWS, flows_named
+from stockwire.plans.increments import narrow_to_movements
 from stockwire.plans.layouts import SALE_COLUMNS
 from stockwire.plans.report import movement_rows
 from stockwire.session import configured
@@ -17,6 +19,7 @@ from stockwire.sinks.runs import Target
 from stockwire.sources.schemas import conform
 from stockwire.sources.tables import open_tables
 from tests.builders import Pharmacy
+from tests.support import rows_of
 
 # Only master data is broadcast, as when the bills and the ledger are large.
 LARGE_FACTS = {
@@ -84,6 +87,16 @@ def test_report_code_is_short_enough_to_be_compiled(spark, tables, plan_of, broa
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LONGEST_COMPILED_METHOD
 
 
+def test_small_increment_meets_only_its_own_bills(spark, tables):
+    few = tables.replace(movements=stage(tables.movements.where("created_at >= '2023-12-29'")))
+    with configured(spark, {BROADCAST_LIMIT: "100000"}):
+        narrowed = narrow_to_movements(few)
+        assert narrow_to_movements(tables) is tables
+    for name in ("bill_lines", "bill_docs"):
+        assert narrowed[name].count() < tables[name].count() / 10
+    assert rows_of(report(narrowed)) == rows_of(report(few)) != []
+
+
 def test_replaced_runs_of_a_ledger_are_pruned(spark, source, plan_of):
     ledger = Target(spark)
     shop = Pharmacy()

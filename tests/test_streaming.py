@@ -8,6 +8,7 @@ import pytest
 
 from stockwire import streaming
 from stockwire.jobs.partial_rebuilds import POSTING_COLUMNS
+from stockwire.operators.lookups import has_small_sources
 from stockwire.plans.layouts import MOVEMENT_COLUMNS
 from stockwire.sinks.ledger import MOVEMENTS, current_rows, posted_movements, withheld_postings
 from stockwire.sinks.reports import FLAG_CHANGES, reported_rows, withheld_rows
@@ -141,9 +142,10 @@ def test_card_alerts_span_batches_and_tenants(rough_ride):
     ]
 
 
-def test_running_stream_takes_in_new_files_and_can_split_skewed_joins(spark, tmp_path, target):
+def test_running_stream_gives_batches_of_known_size_with_adaptive_plans(spark, tmp_path, target):
     def write(run, batch):
         assert batch.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        assert has_small_sources(batch)
         run.write(copies, batch)
 
     copies = Table("copies", SOURCE_TABLES["lots"])
