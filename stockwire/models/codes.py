@@ -5,6 +5,8 @@ each of theirs, and goods take the best-supported winner among their own signatu
 counted; goods are never compared in pairs.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +39,9 @@ def code_suggestion(
     tables = open_tables(spark, source)
     known_codes = programme_codes(tables, settings).withColumnRenamed("goods_code", "known_code")
     goods = tables.goods.withColumnRenamed("id", "goods_id")
-    signed = _with_signatures(goods.join(lookup(known_codes), GOODS, "left"))
+    # Goods are few bytes but much work, so their files alone would give too few tasks.
+    spread = goods.repartition(spark.sparkContext.defaultParallelism, *GOODS)
+    signed = _with_signatures(spread.join(lookup(known_codes), GOODS, "left"))
 
     own_vote = F.col("code").eqNullSafe(F.col("known_code")).cast("int")
     votes = F.col("votes") - own_vote
@@ -75,17 +79,22 @@ def _signature_without_letter(at: Column) -> Column:
 
 def _normal_texts() -> dict[str, Column]:
     """`stem` is the name's first word in one script: the substance, without form or maker."""
-    name = F.trim(F.regexp_replace(F.lower("goods_name"), r"\s+", " "))
+    name = F.trim(F.regexp_replace(_lower_ascii("goods_name"), r"\s+", " "))
     stem = F.regexp_substr(name, F.lit(r"\p{IsLatin}+|[\p{L}&&\P{IsLatin}]+"))
-    spec = F.regexp_replace(F.lower("goods_spec"), r"\s", "")
+    spec = F.regexp_replace(_lower_ascii("goods_spec"), r"\s", "")
     return {
         "name": name,
         "stem": stem,
         "spec": F.regexp_replace(spec, r"[x×](?=\d)", "*"),
-        "form": F.trim(F.lower("goods_type")),
+        "form": F.trim(_lower_ascii("goods_type")),
     }
 
 
+def _lower_ascii(text: str) -> Column:
+    """`F.lower` would spend seconds in each JVM on loading its Unicode tables."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def _signature(weight: float, **parts: Column) -> Column:
     """A hash of some texts and of which they are, with its weight; null if one is missing."""
     text = F.concat(*(F.concat(F.lit(f"\n{name}="), value) for name, value in parts.items()))
