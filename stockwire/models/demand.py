@@ -10,10 +10,9 @@ from stockwire.functions.amounts import or_zero, total
 from stockwire.functions.dates import day_literal, day_of
 from stockwire.functions.predicates import is_sale, known
 from stockwire.operators.staging import stage
-from stockwire.plans.bills import billed_lines
+from stockwire.plans.bills import bills, with_line_totals
 from stockwire.plans.master import STORE
 from stockwire.sources.tables import Source, open_tables
-from stockwire.vocabulary import Family
 
 # A day counts for at most this many of the store's median days: a bulk order is no pattern.
 _BULK_FACTOR = 10
@@ -34,14 +33,17 @@ def demand_forecast(
     Each row also has the actual quantity and, as a baseline to beat, the store's plain daily mean.
     Nothing after `last_day` has any influence on the forecast.
     """
+    tables = open_tables(spark, source)
     training_days = (last_day - first_day).days + 1
     day = F.col("day")
     demand = stage(
-        billed_lines(open_tables(spark, source), Family.SALE)
+        bills(tables)
         .withColumn("day", F.datediff(day_of("busi_date"), day_literal(first_day)))
         .where(is_sale() & known("retail_id") & day.between(0, training_days + horizon - 1))
+        .transform(with_line_totals, tables, quantity=F.sum(F.abs("goods_qty")))
+        .where(known("lines"))
         .groupBy("tenant", F.col("retail_id").alias("store_id"), day)
-        .agg(total(F.abs("goods_qty")).alias("quantity"))
+        .agg(total("quantity").alias("quantity"))
     )
     training = _cap_bulk_days(demand.where(day < training_days))
     daily_totals = np.zeros(training_days)

@@ -40,7 +40,7 @@ def _selling_patterns(tables: Tables) -> DataFrame:
     return (
         bills(tables)
         .where(is_sale_or_return() & known("retail_id"))
-        .transform(with_line_totals, tables, lines=F.count("*"))
+        .transform(with_line_totals, tables)
         .groupBy("tenant", F.col("retail_id").alias("store_id"))
         .agg(F.count("*").alias("bills"), *shares)
     )

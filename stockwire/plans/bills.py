@@ -1,6 +1,9 @@
 """Bill lines with their bills, the starting point of most analyses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stockwire.functions.predicates import of_family
 from stockwire.operators.lookups import lookup
@@ -34,14 +37,16 @@ def billed_lines(tables: Tables, *families: str) -> DataFrame:
     return lines(tables).where(of_family(*families)).join(bills(tables), BILL)
 
 
-def with_line_totals(till_bills: DataFrame, tables: Tables, **totals: Column) -> DataFrame:
-    """Add aggregates over each till bill's lines, null without lines.
+def with_line_totals(
+    headers: DataFrame, tables: Tables, families: Sequence[str] = (Family.SALE,), **totals: Column
+) -> DataFrame:
+    """Add to bills of some families their number of `lines` and other totals; null without lines.
 
     Lines are aggregated before the join, so a bill with very many of them skews nothing.
     """
-    per_bill = tables.bill_lines.where(of_family(Family.SALE)).groupBy(*BILL)
+    per_bill = tables.bill_lines.where(of_family(*families)).groupBy(*BILL)
     named = (aggregate.alias(name) for name, aggregate in totals.items())
-    return till_bills.join(per_bill.agg(*named), BILL, "left")
+    return headers.join(per_bill.agg(F.count("*").alias("lines"), *named), BILL, "left")
 
 
 def with_programme_code(rows: DataFrame, tables: Tables, settings: Settings) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwire.functions.amounts import PRODUCT, magnitude, or_zero, ratio, receivable, total
+from stockwire.functions.amounts import PRODUCT, or_zero, ratio, receivable, total
 from stockwire.functions.bills import line_price, net_of_returns
 from stockwire.functions.dates import day_of, month_of
 from stockwire.functions.predicates import (
@@ -13,7 +13,7 @@ from stockwire.functions.predicates import (
     known,
     of_family,
 )
-from stockwire.plans.bills import billed_lines, bills, with_line_totals
+from stockwire.plans.bills import bills, with_line_totals
 from stockwire.sources.tables import Source, open_tables
 from stockwire.vocabulary import Family
 
@@ -45,14 +45,16 @@ def daily_store_sales(spark: SparkSession, source: Source) -> DataFrame:
 
 def shrinkage_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Each store's monthly stock losses, net of overages, as a share of its sales."""
-    money = magnitude(line_price("money"))
+    tables = open_tables(spark, source)
     families = (Family.LOSS, Family.OVERAGE, Family.SALE)
     shrinkage = F.col("loss_money") - F.col("overage_money")
     return (
-        billed_lines(open_tables(spark, source), *families)
+        bills(tables)
         .where(known("create_dept_id", "busi_date") & (~of_family(Family.SALE) | is_sale()))
+        .transform(with_line_totals, tables, families, money=F.sum(F.abs(line_price("money"))))
+        .where(known("lines"))
         .withColumns({"store_id": F.col("create_dept_id"), "month": month_of("busi_date")})
         .groupBy("tenant", "store_id", "month")
-        .agg(*(total(money, where=of_family(name)).alias(f"{name}_money") for name in families))
+        .agg(*(total("money", where=of_family(name)).alias(f"{name}_money") for name in families))
         .withColumn("shrinkage_rate", ratio(shrinkage, F.col("sale_money")))
     )

@@ -84,7 +84,7 @@ class Target:
         """The folder of one attempt to write a run's rows of a table."""
         return f"{self.folder}/{table.name}/run_no={run_no}/attempt={attempt}"
 
-    def notes(self, subject: str, run_no: int | str = "*", value: str = "*") -> dict[int, str]:
+    def notes(self, subject: str, run_no: int | str = "[0-9]*", value: str = "*") -> dict[int, str]:
         """What each run, or one of them, has noted about a table or about its own state."""
         names = files.list_names(self.spark, f"{self.folder}/_runs", f"{run_no}.{subject}.{value}")
         return {int(name.partition(".")[0]): name.rpartition(".")[2] for name in names}

@@ -48,6 +48,16 @@ def test_equal_rows_take_consecutive_numbers(spark, as_on_a_cluster):
     assert rows_of(numbered, "at", "place") == [(at // 25, at + 1) for at in range(50)]
 
 
+def test_numbers_of_tied_rows_stay_when_all_shuffle_output_is_lost(spark, skewed):
+    _, table = skewed
+    numbered = number_rows(table.repartition(3), ["key"], ["value"], "place")
+    before = rows_of(numbered)
+    executor = spark.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert rows_of(numbered) == before
+    assert numbered.inputFiles()
+
+
 def test_hot_group_is_spread_over_slices(skewed):
     _, table = skewed
     hot = SlicedWindow(["key"], ["at"]).slice(table).where("key = 0")
