@@ -5,6 +5,7 @@ and its tenants are tried again in halves until those at fault stand alone and a
 """
 
 import logging
+import re
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
@@ -89,7 +90,8 @@ class ClusterUpload:
         self._upload_group(tables, tenants[half:])
 
     def _log_failure(self, tenants: list[str], error: Exception) -> None:
-        message = str(error).partition("\n\tat ")[0]
+        """The message loses its stack trace, and any JDBC address, which may hold a password."""
+        message = re.sub(r"jdbc:\S+", "<address>", str(error).partition("\n\tat ")[0])
         log.error("Upload failed for %s: %s", ", ".join(tenants), message)
         entry = {
             "outcome": TenantOutcome.FAILED,
