@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -41,10 +41,19 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage, fixes values that depend on partitioning, and lets later readers prune
     columns and see the true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
+    return _stored(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what a computation returns, and free all scratch space that it used on the way."""
+    folder = scratch_folder(spark, "result")
+    with scratch_scope():
+        return _stored(compute(), folder)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _shared_folder(spark: SparkSession) -> str:
