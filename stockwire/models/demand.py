@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwire.functions.amounts import or_zero, total
@@ -14,7 +14,7 @@ from stockwire.plans.bills import bills, with_line_totals
 from stockwire.plans.master import STORE
 from stockwire.sources.tables import Source, open_tables
 
-# A day counts for at most this many of the store's median days: a bulk order is no pattern.
+# What a day sells beyond this many of the store's median days may be a one-off bulk order.
 _BULK_FACTOR = 10
 # A store that sold on this many days gets half of the calendar's effect.
 _DAYS_FOR_HALF_EFFECT = 10
@@ -45,15 +45,15 @@ def demand_forecast(
         .groupBy("tenant", F.col("retail_id").alias("store_id"), day)
         .agg(total("quantity").alias("quantity"))
     )
-    training = _cap_bulk_days(demand.where(day < training_days))
+    training = _with_expected(demand.where(day < training_days), training_days)
     daily_totals = np.zeros(training_days)
-    for number, quantity in training.groupBy(day).agg(F.sum("capped")).collect():
+    for number, quantity in training.groupBy(day).agg(F.sum("expected")).collect():
         daily_totals[number] = quantity
     index = calendar_index(daily_totals, first_day, horizon)
 
     stores = training.groupBy(*STORE).agg(
         (F.sum("quantity").cast("double") / training_days).alias("baseline_qty"),
-        (F.sum("capped").cast("double") / training_days).alias("level"),
+        (F.sum("expected").cast("double") / training_days).alias("level"),
         (F.count("*") / (F.count("*") + _DAYS_FOR_HALF_EFFECT)).alias("effect"),
     )
     forecast = F.col("level") * (1 + F.col("effect") * (F.col("index") - 1))
@@ -94,8 +94,21 @@ def calendar_index(daily_totals: np.ndarray, first_day: date, horizon: int) -> n
     return np.maximum(0.0, 1 + trust * fitted[known_days:])
 
 
-def _cap_bulk_days(demand: DataFrame) -> DataFrame:
-    quantity = F.col("quantity")
-    median = F.percentile_approx(F.when(quantity > 0, quantity), 0.5)
-    usual_day = median.over(Window.partitionBy(*STORE))
-    return demand.withColumn("capped", F.least(quantity, usual_day * _BULK_FACTOR))
+def _with_expected(demand: DataFrame, training_days: int) -> DataFrame:
+    """Add the quantity of each day that is `expected` to recur: all of it, or all but a bulk order.
+
+    Each store is backtested both ways, predicting every training day from the mean of the others.
+    Discounting bulk wins only where a single order dwarfs the rest; recurring large days count.
+    """
+    store, quantity = Window.partitionBy(*STORE), F.col("quantity")
+    usual_day = F.percentile_approx(F.when(quantity > 0, quantity), 0.5).over(store)
+
+    def backtest_error(learned: Column) -> Column:
+        whole, others = F.sum(learned).over(store).cast("double"), max(training_days - 1, 1)
+        on_sale_days = F.sum((quantity - (whole - learned) / others) ** 2).over(store)
+        return on_sale_days + (training_days - F.count("*").over(store)) * (whole / others) ** 2
+
+    without_bulk = F.col("without_bulk")
+    is_one_off = backtest_error(without_bulk) < backtest_error(quantity)
+    both = demand.withColumn("without_bulk", F.least(quantity, usual_day * _BULK_FACTOR))
+    return both.withColumn("expected", F.when(is_one_off, without_bulk).otherwise(quantity))

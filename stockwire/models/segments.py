@@ -12,7 +12,7 @@ from stockwire.sources.tables import Source, Tables, open_tables
 
 FEATURES = ("insured_share", "return_share", "multi_line_share")
 
-_MOST_ITERATIONS = 500
+_FIRST_ITERATIONS = 500
 _MOST_STARTS = 10
 
 
@@ -47,10 +47,12 @@ def _selling_patterns(tables: Tables) -> DataFrame:
 
 
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """A start that leaves a segment empty is repeated with the next seed."""
-    kmeans = KMeans(k=segments, tol=1e-9, maxIter=_MOST_ITERATIONS, predictionCol="segment")
+    """A start that does not settle, or leaves a segment empty, is followed by a longer one."""
+    kmeans = KMeans(k=segments, tol=1e-9, predictionCol="segment")
     for start in range(_MOST_STARTS):
-        model = kmeans.setParams(seed=seed + start, initSteps=2 + start).fit(points)
-        if all(model.summary.clusterSizes):
-            break
-    return model
+        iterations = _FIRST_ITERATIONS << start
+        kmeans.setParams(seed=seed + start, initSteps=2 + start, maxIter=iterations)
+        model = kmeans.fit(points)
+        if model.summary.numIter < iterations and all(model.summary.clusterSizes):
+            return model
+    raise RuntimeError(f"k-means found no {segments} stable segments in {_MOST_STARTS} starts")

@@ -53,6 +53,21 @@ def test_forecast_learns_weekends_and_not_a_bulk_order(spark, source):
     assert all(predicted == pytest.approx(float(actual), abs=3) for actual, predicted in forecast)
 
 
+def test_forecast_keeps_large_days_that_recur(spark, source):
+    shop = Pharmacy()
+    for days in range(365):
+        bill = shop.bill(busi_date=datetime(2023, 1, 1, 9) + timedelta(days))
+        shop.line(doc_id=bill, goods_qty=2 if days % 3 else 200)
+    assert error_against_baseline(models.demand_forecast(spark, source(shop))) < 1.01
+
+
+def test_segments_that_have_not_settled_are_never_returned(spark, sample, monkeypatch):
+    monkeypatch.setattr("stockwire.models.segments._FIRST_ITERATIONS", 1)
+    monkeypatch.setattr("stockwire.models.segments._MOST_STARTS", 1)
+    with pytest.raises(RuntimeError, match="no 4 stable segments"):
+        models.store_segments(spark, sample)
+
+
 def test_calendar_index_finds_nothing_in_noise():
     noise = np.random.default_rng(0).poisson(2, 337).astype(float)
     assert calendar_index(noise, date(2023, 1, 1), 28) == pytest.approx(np.ones(28), abs=0.1)
