@@ -33,7 +33,10 @@ LINKS = (
 
 
 def reference_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Per tenant and link, the rows whose id is null or names no row, and the ids that are gone."""
+    """Per tenant and link, the rows whose id is null or names no row, and the rows that are gone.
+
+    The same bill id in two families names two bills, and so counts twice.
+    """
     tables = open_tables(spark, source)
     rows = F.col("count")
     dangles = known("id") & ~known("is_found")
@@ -44,7 +47,7 @@ def reference_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
             F.sum(rows).alias("checked_rows"),
             or_zero(F.sum(F.when(~known("id"), rows))).alias("null_rows"),
             or_zero(F.sum(F.when(dangles, rows))).alias("dangling_rows"),
-            F.count_distinct(F.when(dangles, F.col("id"))).alias("missing_ids"),
+            F.count_if(dangles).alias("missing_ids"),
         )
     )
 

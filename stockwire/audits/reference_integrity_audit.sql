@@ -18,6 +18,6 @@ WITH links (tenant, link, id, target) AS (
 )
 SELECT tenant, link, count(*) AS checked_rows, count(*) - count(l.id) AS null_rows,
        count(l.id) - count(t.id) AS dangling_rows,
-       count(DISTINCT l.id) FILTER (t.id IS NULL) AS missing_ids
+       count(DISTINCT (target, l.id)) FILTER (l.id IS NOT NULL AND t.id IS NULL) AS missing_ids
 FROM links l LEFT JOIN targets t USING (tenant, target, id)
 GROUP BY ALL
