@@ -1,6 +1,7 @@
 """Small file operations on any file system that the Spark session can reach."""
 
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,17 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location, fits)]
 
 
+def parquet_columns(spark: SparkSession, address: str) -> list[str]:
+    """The columns in the footer of the Parquet file with this URI."""
+    jvm = spark._jvm
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(address))
+    inputs = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    stored = inputs.fromPath(path, spark._jsc.hadoopConfiguration())
+    with closing(getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(stored)) as file:
+        schema = file.getFileMetaData().getSchema()
+        return [schema.getFieldName(at) for at in range(schema.getFieldCount())]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folders, unless it exists."""
     system, location = _locate(spark, path)

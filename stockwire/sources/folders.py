@@ -4,15 +4,15 @@ The files lack those two columns, and each family has price columns of its own.
 """
 
 from collections.abc import Collection
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwire.functions.amounts import AMOUNT
-from stockwire.functions.bills import price_columns, price_layouts
+from stockwire.functions.bills import price_layouts
 from stockwire.operators.unions import union_all
-from stockwire.sources.schemas import ddl, require_columns
+from stockwire.sources.parquet import reject_incomplete_files
+from stockwire.sources.schemas import ddl
 
 _FOLDER_COLUMNS = {"tenant": "string", "family": "string"}
 _FILE_COLUMNS = {
@@ -33,37 +33,25 @@ def stored_names(prices: dict[str, str]) -> dict[str, str]:
 
 
 def read_tenant_folders(spark: SparkSession, root: str, tenants: Collection[str]) -> DataFrame:
-    """These tenants' lines as `LINE_COLUMNS`, with their `source_file`. No other file is opened."""
-    parts = [_read_layout(spark, root, prices).where(test) for test, prices in price_layouts()]
-    return union_all(parts).where(F.col("tenant").isin(list(tenants)))
+    """These tenants' lines as `LINE_COLUMNS`, with their `source_file`. No other file is opened.
 
-
-def reject_incomplete_sources(lines: DataFrame) -> None:
-    """Raise `MissingColumnsError` if gathered lines came from a file that lacks a column.
-
-    Spark reads a missing column as null. So only files in which some column is null throughout
-    can be at fault, and one of each folder and kind has its schema looked at.
+    Raises `MissingColumnsError` if any of their files lacks a column of its family.
     """
-    has_values = F.array(*(F.count(name) > 0 for name in _FILE_COLUMNS))
-    suspects = (
-        lines.groupBy(*_FOLDER_COLUMNS, "source_file")
-        .agg(has_values.alias("has_values"))
-        .where(F.array_contains("has_values", False))
-        .groupBy(*_FOLDER_COLUMNS, "has_values")
-        .agg(F.min("source_file").alias("source_file"))
-    )
-    for suspect in suspects.collect():
-        path = unquote(suspect.source_file)
-        found = lines.sparkSession.read.parquet(path).columns
-        require_columns(found, stored_names(price_columns(suspect.family)).values(), path)
+    is_listed = F.col("tenant").isin(list(tenants))
+    layouts = price_layouts()
+    return union_all([_read_layout(spark, root, is_listed & fits, own) for fits, own in layouts])
 
 
-def _read_layout(spark: SparkSession, root: str, prices: dict[str, str]) -> DataFrame:
+def _read_layout(
+    spark: SparkSession, root: str, folders: Column, prices: dict[str, str]
+) -> DataFrame:
     names = stored_names(prices)
     declared = {names[name]: kind for name, kind in _FILE_COLUMNS.items()} | _FOLDER_COLUMNS
+    reject_incomplete_files(spark, root, declared, folders)
     renamed = (f"{stored} AS {name}" for name, stored in names.items())
     return (
         spark.read.schema(ddl(declared))
         .parquet(root)
+        .where(folders)
         .selectExpr(*_FOLDER_COLUMNS, *renamed, "_metadata.file_path AS source_file")
     )

@@ -5,8 +5,9 @@ from collections.abc import Callable, Collection, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwire.sources.parquet import read_declared
 from stockwire.sources.registry import read_registry_file
-from stockwire.sources.schemas import SOURCE_TABLES, ddl
+from stockwire.sources.schemas import SOURCE_TABLES
 
 
 class Tables:
@@ -64,11 +65,12 @@ Source = str | Tables
 def open_tables(spark: SparkSession, source: Source, registry_file: str | None = None) -> Tables:
     """The tables in a folder that holds each as `<name>.parquet`; `Tables` pass through.
 
-    With `registry_file`, the tenant list comes from that text file instead of its table.
+    With `registry_file`, the tenant list comes from that text file instead of its table. A table
+    is rejected when it is first used if any of its files lacks a declared column.
     """
 
     def read(name: str) -> DataFrame:
-        return spark.read.schema(ddl(SOURCE_TABLES[name])).parquet(f"{source}/{name}.parquet")
+        return read_declared(spark, f"{source}/{name}.parquet", SOURCE_TABLES[name])
 
     tables = source if isinstance(source, Tables) else Tables(spark, read)
     if registry_file is None:
