@@ -1,13 +1,16 @@
 """Uploads over several source clusters, in which one tenant's failure does not stop the others.
 
-Tenants that share a source are uploaded together in one run. A run that fails publishes nothing,
-and its tenants are tried again in halves until those at fault stand alone and are logged as failed.
+Tenants that share a source are uploaded together in one run. A run that fails publishes nothing.
+Its sources are then probed without writing; the tenants at fault are logged as failed, and the rest
+share one more run. If no source is at fault, as with a full target, the error is raised at once.
 """
 
 import logging
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
+from operator import itemgetter
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 
 from stockwire.jobs.upload import upload
 from stockwire.operators.staging import scratch_scope
+from stockwire.plans.report import movement_rows, opening_rows
 from stockwire.settings import DEFAULTS, Settings
 from stockwire.sinks.reports import RUN_LOG
 from stockwire.sinks.runs import Target
@@ -26,7 +30,9 @@ from stockwire.vocabulary import TenantOutcome
 
 log = logging.getLogger(__name__)
 
-_READ_ERRORS = (PySparkException, Py4JJavaError, MissingColumnsError)
+_Step = Callable[[Tables], object]
+
+_SPARK_ERRORS = (PySparkException, Py4JJavaError, MissingColumnsError)
 # Each table comes before those that it points to, so that in a live source no link runs ahead.
 _CLUSTER_TABLES = (
     "movements",
@@ -44,19 +50,26 @@ _CLUSTER_TABLES = (
 
 @dataclass(frozen=True)
 class ClusterUpload:
-    """An upload of the tenants in `registry`, each from its cluster's entry in `sources`."""
+    """An upload of the tenants in `registry`, each from its cluster's entry in `sources`.
+
+    `flags` are the bitmaps of the target's changes that the sources lack; by default of all.
+    """
 
     registry: DataFrame
     sources: Mapping[str, Source]
     reports: Target
     settings: Settings = DEFAULTS
+    flags: DataFrame | None = None
 
     def run(self, tenants: Collection[str] | None = None) -> None:
         """Upload all listed tenants, or some, and record each one's outcome in the run log."""
         groups = {}
         for cluster, listed in tenants_by_cluster(self.registry).items():
-            if chosen := [name for name in listed if tenants is None or name in tenants]:
+            chosen = [name for name in listed if tenants is None or name in tenants]
+            if chosen and cluster in self.sources:
                 groups.setdefault(self.sources[cluster], []).extend(chosen)
+            elif chosen:
+                self._log_failure(chosen, LookupError(f"No source is given for cluster {cluster}"))
         for source, group in groups.items():
             self._upload_source(open_tables(self.reports.spark, source), group)
 
@@ -67,27 +80,44 @@ class ClusterUpload:
 
     def _upload_source(self, tables: Tables, tenants: list[str]) -> None:
         """A source that cannot even be opened fails all its tenants at once."""
-        try:
-            with scratch_scope():
-                tables.only([]).open(_CLUSTER_TABLES)
-        except _READ_ERRORS as error:
+        if error := self._error_of(lambda group: group.open(_CLUSTER_TABLES), tables, []):
             self._log_failure(tenants, error)
-        else:
-            self._upload_group(tables, tenants)
+            return
+        while tenants:
+            if not (error := self._error_of(partial(self._upload, tenants), tables, tenants)):
+                return
+            faulty = (self._isolate(probe, tables, tenants) for probe in self._probes())
+            if not (failed := next(filter(None, faulty), None)):
+                raise error
+            tenants = [tenant for tenant in tenants if tenant not in failed]
+
+    def _upload(self, tenants: list[str], group: Tables) -> None:
+        tables = group.open(_CLUSTER_TABLES)
+        upload(tables, self.reports, self.settings, tenants=tenants, flags=self.flags)
+
+    def _probes(self) -> list[_Step]:
+        """Steps that write nothing: a scan of each table, and then the two reports."""
+        reports = (partial(rows, settings=self.settings) for rows in (opening_rows, movement_rows))
+        reads = [*map(itemgetter, reversed(_CLUSTER_TABLES)), *reports]
+        return [partial(_compute, read) for read in reads]
+
+    def _isolate(self, probe: _Step, tables: Tables, tenants: list[str]) -> list[str]:
+        """Find by halving, and log, the tenants for which a probe fails."""
+        if not (error := self._error_of(probe, tables, tenants)):
+            return []
+        if len(tenants) == 1:
+            self._log_failure(tenants, error)
+            return tenants
+        halves = tenants[: len(tenants) // 2], tenants[len(tenants) // 2 :]
+        return [tenant for half in halves for tenant in self._isolate(probe, tables, half)]
 
-    def _upload_group(self, tables: Tables, tenants: list[str]) -> None:
+    def _error_of(self, step: _Step, tables: Tables, tenants: list[str]) -> Exception | None:
         try:
             with scratch_scope():
-                group = tables.only(tenants).replace(tenant_registry=self.registry)
-                upload(group.open(_CLUSTER_TABLES), self.reports, self.settings, tenants=tenants)
-            return
-        except _READ_ERRORS as error:
-            if len(tenants) == 1:
-                self._log_failure(tenants, error)
-                return
-        half = len(tenants) // 2
-        self._upload_group(tables, tenants[:half])
-        self._upload_group(tables, tenants[half:])
+                step(tables.only(tenants).replace(tenant_registry=self.registry))
+        except _SPARK_ERRORS as error:
+            return error
+        return None
 
     def _log_failure(self, tenants: list[str], error: Exception) -> None:
         """The message loses its stack trace, and any JDBC address, which may hold a password."""
@@ -109,3 +139,7 @@ def tenant_outcomes(reports: Target) -> DataFrame:
     entries = reports.read(RUN_LOG)
     latest = F.max_by(F.struct(*entries.columns), "run_no").alias("entry")
     return entries.groupBy("tenant").agg(latest).select("entry.*")
+
+
+def _compute(read: Callable[[Tables], DataFrame], tables: Tables) -> None:
+    read(tables).write.format("noop").mode("append").save()

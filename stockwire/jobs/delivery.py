@@ -5,18 +5,17 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwire.jobs.upload import still_open
+from stockwire.jobs.upload import mark_written, write_movements
 from stockwire.operators.numbering import block_of, number_rows
 from stockwire.operators.repeating import repeat_rows
 from stockwire.operators.staging import scratch_folder
 from stockwire.plans.flows import flows_named
 from stockwire.plans.layouts import MOVEMENT_COLUMNS, SALE_COLUMNS
-from stockwire.plans.ledger import flag_changes
 from stockwire.plans.report import movement_rows, reported_only
 from stockwire.plans.routing import reportable_movements
 from stockwire.settings import DEFAULTS, Settings
 from stockwire.sinks.export import read_ordered, write_ordered
-from stockwire.sinks.reports import FLAG_CHANGES, append_rows
+from stockwire.sinks.reports import reported_rows
 from stockwire.sinks.runs import Table, Target
 from stockwire.sources.tables import Source, open_tables
 
@@ -40,19 +39,19 @@ def paged_sale_upload(
     """Report the sales of `tenants`, by default of all, in ordered pages with a folder each.
 
     All pages are cut from the movements that were open when the run began, so marking one page
-    cannot shift the next. Later uploads to the same target skip the paged movements.
+    cannot shift the next. The pages are a copy of the run's rows in the movement table, so these
+    sales are quarantined, delivered and skipped by later uploads like any others.
     """
     tables = open_tables(spark, source)
     if tenants is not None:
         tenants = sorted(tenants)
         tables = tables.only(tenants)
     with Target(spark, target).run(f"page {page_rows} sales of {tenants} with {settings}") as run:
-        rows = movement_rows(still_open(run, tables), settings, flows_named("sale"))
-        sales = reported_only(rows, SALE_COLUMNS)
-        placed = number_rows(sales, ["tenant"], _report_order(), "row_no")
-        append_rows(run, SALE_PAGES, placed.withColumn("page_no", block_of("row_no", page_rows)))
-        pages = run.read(SALE_PAGES)
-        run.write(FLAG_CHANGES, flag_changes(pages.withColumnRenamed("busi_doc_id", "movement_id")))
+        write_movements(run, tables, settings, flows_named("sale"))
+        placed = number_rows(reported_rows(run), ["tenant"], _report_order(), "row_no")
+        run.write(SALE_PAGES, placed.withColumn("page_no", block_of("row_no", page_rows)))
+        mark_written(run)
+    pages = run.read(SALE_PAGES)
     return pages.select("tenant", "row_no", "page_no", *_REPORT_ORDER, "goods_qty", "money")
 
 

@@ -1,7 +1,7 @@
 """Rebuilds of one part of the business, to inspect it before a whole ledger is replaced.
 
-Each job makes that part the third-party tenants' whole ledger in `target`, so give each a target of
-its own. It quarantines source rows without a quantity and returns the movements as read back.
+Each job makes that part the third-party tenants' whole ledger in `target`, and so refuses one that
+holds any other. It quarantines source rows without a quantity and returns the movements read back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +17,13 @@ from stockwire.plans.postings import (
 )
 from stockwire.plans.tenants import third_party_tenants
 from stockwire.settings import DEFAULTS, Settings
-from stockwire.sinks.ledger import posted_movements
+from stockwire.sinks.ledger import LEDGER_LOG, posted_movements
 from stockwire.sinks.runs import Target
 from stockwire.sources.tables import Source, Tables, open_tables
 from stockwire.vocabulary import Family
 
+_PART = "part"
+
 POSTING_COLUMNS = (
     "tenant",
     "bill_type",
@@ -75,7 +77,7 @@ def rebuild_stock_counts(
     """Post the overages and losses that chains found in their stock counts."""
     tables = open_tables(spark, source)
     postings = bill_postings(tables, settings, STOCK_COUNTS).where(~F.col("single_store"))
-    return _rebuild_part("stock counts", postings, tables, target, settings)
+    return _rebuild_part("stock_counts", postings, tables, target, settings)
 
 
 def rebuild_single_store(
@@ -84,13 +86,18 @@ def rebuild_single_store(
     """Post single-store tenants' purchases, returns and stock counts, all to that one store."""
     tables = open_tables(spark, source)
     postings = bill_postings(tables, settings, BACK_OFFICE).where("single_store")
-    return _rebuild_part("single stores", postings, tables, target, settings)
+    return _rebuild_part("single_stores", postings, tables, target, settings)
 
 
 def _rebuild_part(
     part: str, postings: DataFrame, tables: Tables, target: str | None, settings: Settings
 ) -> DataFrame:
-    with Target(tables.spark, target).run(f"rebuild {part} with {settings}") as run:
+    ledger = Target(tables.spark, target)
+    parts = ledger.notes(_PART)
+    if any(parts.get(run_no) != part for run_no in ledger.runs_of(LEDGER_LOG)):
+        raise ValueError(f"{ledger.folder} holds another ledger, which {part} alone would replace")
+    with ledger.run(f"rebuild {part} with {settings}") as run:
+        run.note(_PART, part)
         write_postings(run, tables, postings)
         write_ledger(run, settings, replaced=third_party_tenants(tables))
     return posted_movements(run).select(*POSTING_COLUMNS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stockwire.functions.dates import day_of, time_literal
 from stockwire.jobs.upload import upload
 from stockwire.operators.concurrency import side_by_side
+from stockwire.operators.lookups import lookup
 from stockwire.operators.unions import union_all
 from stockwire.plans.postings import (
     all_postings,
@@ -22,6 +23,7 @@ from stockwire.plans.tenants import third_party_tenants
 from stockwire.settings import DEFAULTS, Settings
 from stockwire.sinks.ledger import (
     ENROLLMENTS,
+    LAST_IDS,
     LEDGER_LOG,
     MOVEMENT_LINES,
     MOVEMENTS,
@@ -31,7 +33,9 @@ from stockwire.sinks.ledger import (
 from stockwire.sinks.reports import report_totals
 from stockwire.sinks.runs import Run, Target
 from stockwire.sources.tables import Source, Tables, open_tables
-from stockwire.vocabulary import INWARD, OPENING_MARKER, OUTWARD, POSTED, BillType, Outcome
+from stockwire.vocabulary import INWARD, OPENING_MARKER, OUTWARD, POSTED, BillType, Family, Outcome
+
+_COPIED = "stored_ledger_copied"
 
 
 def ledger_rebuild(
@@ -117,20 +121,23 @@ def rebuild_task(settings: Settings) -> str:
 
 
 def copy_stored_ledger(tables: Tables, ledger: Target) -> None:
-    """Fill a target that has no ledger yet with the stored rows."""
-    if ledger.runs_of(LEDGER_LOG):
+    """Copy the stored rows into a target once, but for tenants whose ledger it has replaced."""
+    if ledger.latest_note(_COPIED)[0]:
         return
-    nothing = F.lit(None)
-    movements = tables.movements.withColumns({"retail_id": nothing, "bill_type": nothing})
+    replaced = ledger.read(LEDGER_LOG).where("replaced").select("tenant")
+    kept, nothing = tables.without(lookup(replaced.distinct())), F.lit(None)
+    movements = kept.movements.withColumns({"retail_id": nothing, "bill_type": nothing})
     with ledger.run("copy the stored ledger") as run:
-        side_by_side(
-            tables.spark,
+        steps = [
             lambda: run.write(MOVEMENTS, movements),
-            lambda: run.write(MOVEMENT_LINES, tables.movement_lines),
-            lambda: write_enrollments(run, stored_enrollments(tables)),
-        )
+            lambda: run.write(MOVEMENT_LINES, kept.movement_lines),
+        ]
+        if not ledger.latest_run_of(ENROLLMENTS):
+            steps.append(lambda: write_enrollments(run, stored_enrollments(tables)))
+        side_by_side(tables.spark, *steps)
         tenants = highest_ids(run.read(MOVEMENTS), run.read(MOVEMENT_LINES))
         run.write(LEDGER_LOG, _as_replaced(tenants))
+        run.note(_COPIED, "done")
 
 
 def write_all_postings(run: Run, tables: Tables, settings: Settings) -> None:
@@ -145,7 +152,8 @@ def write_postings(
     """Write postings with ids above all that the target ever held, and above any others taken."""
     if run.has(POSTINGS):
         return
-    logged = run.target.read(LEDGER_LOG).select("tenant", "last_movement_id", "last_line_id")
+    LAST_IDS.refresh(run)
+    logged = LAST_IDS.read(run.target)
     taken = logged if taken is None else logged.unionByName(taken)
     run.write(POSTINGS, assign_ids(postings, taken, tables))
 
@@ -227,11 +235,17 @@ def _as_native(tables: Tables, rebuilt: Run) -> Tables:
     )
     third_party = tables.among(third_party_tenants(tables))
     return tables.replace(
-        bill_docs=third_party.bill_docs,
-        bill_lines=third_party.bill_lines,
+        bill_docs=_deliveries_as_transfers(third_party.bill_docs),
+        bill_lines=_deliveries_as_transfers(third_party.bill_lines),
         lots=third_party.lots,
         movements=rebuilt.read(MOVEMENTS).drop("bill_type", "retail_id", "run_no"),
         movement_lines=rebuilt.read(MOVEMENT_LINES),
         stores=tables.stores.drop("enrollments").join(enrollments, ["tenant", "id"]),
         tenant_config=tables.tenant_config.withColumn("third_party", F.lit(0)),
     )
+
+
+def _deliveries_as_transfers(bills: DataFrame) -> DataFrame:
+    """An upload traces inward transfers to transfer bills, but rebuilt ones name deliveries."""
+    others = bills.where(F.col("family") != Family.TRANSFER)
+    return others.replace(Family.DEPOT_DELIVERY, Family.TRANSFER, "family")

@@ -13,23 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwire.functions.amounts import or_zero
+from stockwire.functions.predicates import of_kind
 from stockwire.operators.concurrency import side_by_side
 from stockwire.operators.lookups import lookup
 from stockwire.plans.flows import FLOWS, Flow
-from stockwire.plans.increments import narrow_to_movements
-from stockwire.plans.ledger import (
-    MOVEMENT,
-    apply_flags,
-    flag_changes,
-    opening_resets,
-    without_reported,
-)
+from stockwire.plans.increments import narrow_to_eligible
+from stockwire.plans.ledger import MOVEMENT, apply_flags, flag_changes, opening_resets
 from stockwire.plans.report import movement_rows, opening_rows
 from stockwire.plans.routing import outcomes
 from stockwire.plans.tenants import tenant_settings
 from stockwire.settings import DEFAULTS, Settings
 from stockwire.sinks.reports import (
     FLAG_CHANGES,
+    FLAGS,
     MARKED_LEDGER,
     MOVEMENT_ROWS,
     OPENING_ROWS,
@@ -105,19 +101,32 @@ def mark_reported(
     return before.join(after, MOVEMENT).select(*before.columns, "flag_after")
 
 
+def reopen_movements(reports: Target, movements: DataFrame) -> None:
+    """Clear the flags of some (`tenant`, `movement_id`), so that the next upload sends them again.
+
+    It does not matter whether the ledger or an earlier run has flagged them.
+    """
+    with reports.run() as run:
+        run.write(FLAG_CHANGES, movements.selectExpr(*MOVEMENT, "false AS reported").distinct())
+
+
 def upload(
     tables: Tables,
     reports: Target,
     settings: Settings = DEFAULTS,
     copy_ledger: bool = False,
     tenants: Collection[str] | None = None,
+    flags: DataFrame | None = None,
 ) -> Run:
-    """Do or resume one upload, of all tenants or of some, and return the finished run."""
+    """Do or resume one upload, of all tenants or of some, and return the finished run.
+
+    `flags` are the bitmaps of the target's changes that the ledger lacks; by default of all.
+    """
     started = time.monotonic()
     if tenants is not None:
         tables = tables.only(tenants)
     with reports.run(upload_task(settings, tenants)) as run:
-        write_reports(run, tables, settings)
+        write_reports(run, tables, settings, flags)
         mark_written(run, resets=opening_resets(tables))
         if copy_ledger:
             write_marked_ledger(run, tables)
@@ -132,11 +141,13 @@ def upload_task(settings: Settings, tenants: Collection[str] | None = None) -> s
     return f"upload {'all' if tenants is None else sorted(tenants)} with {settings}"
 
 
-def write_reports(run: Run, tables: Tables, settings: Settings) -> None:
+def write_reports(
+    run: Run, tables: Tables, settings: Settings, flags: DataFrame | None = None
+) -> None:
     """Write all that an upload takes from the sources: both report tables and the quarantines."""
     side_by_side(
         tables.spark,
-        lambda: write_movements(run, tables, settings),
+        lambda: write_movements(run, tables, settings, flags=flags),
         lambda: write_opening_stock(run, tables, settings),
         lambda: quarantine_registry(run, tables),
     )
@@ -153,28 +164,31 @@ def write_opening_stock(run: Run, tables: Tables, settings: Settings) -> None:
 
 
 def write_movements(
-    run: Run, tables: Tables, settings: Settings, flows: Sequence[Flow] = FLOWS
+    run: Run,
+    tables: Tables,
+    settings: Settings,
+    flows: Sequence[Flow] = FLOWS,
+    flags: DataFrame | None = None,
 ) -> None:
-    """Append the movements that no earlier run has reported, and quarantine withheld ones."""
-    if not run.has(MOVEMENT_ROWS):
-        append_rows(run, MOVEMENT_ROWS, movement_rows(still_open(run, tables), settings, flows))
-
-
-def still_open(run: Run, tables: Tables) -> Tables:
-    """The sources without the movements that earlier runs of the same target have reported."""
-    unreported = without_reported(tables.movements, run.target.read(FLAG_CHANGES))
-    return narrow_to_movements(tables).replace(movements=unreported)
+    """Append the movements that are open after all earlier runs, and quarantine withheld ones."""
+    if run.has(MOVEMENT_ROWS):
+        return
+    movements = tables.movements.where(of_kind(*(flow.come_from for flow in flows)))
+    if run.target.latest_run_of(FLAG_CHANGES):
+        movements = apply_flags(movements, flags or FLAGS.read(run.target))
+    waiting = narrow_to_eligible(tables.replace(movements=movements), settings)
+    append_rows(run, MOVEMENT_ROWS, movement_rows(waiting, settings, flows))
 
 
 def mark_written(run: Run, resets: DataFrame | None = None) -> None:
     """Mark exactly the movements that this run has written, after applying any resets."""
     run.write(FLAG_CHANGES, flag_changes(report_entries(run), resets))
+    FLAGS.refresh(run)
 
 
 def write_marked_ledger(run: Run, tables: Tables) -> None:
     """Write a copy of the ledger with the flags as this run and the earlier ones left them."""
-    changes = run.target.read(FLAG_CHANGES, [*run.target.runs_of(FLAG_CHANGES), run.number])
-    run.write(MARKED_LEDGER, apply_flags(tables.movements, changes))
+    run.write(MARKED_LEDGER, apply_flags(tables.movements, FLAGS.read(run)))
 
 
 def _log_entries(

@@ -1,36 +1,39 @@
-"""Cutting large tables down to what a small increment points to.
+"""Cutting large tables down to what an increment points to.
 
-Without this, a few new movements would have years of bills shuffled to meet them. With it those
-bills are only scanned. Results never change, and large increments take the usual joins.
+Without this, a day's movements would have years of bills shuffled to meet them. With it those bills
+are only scanned. Results never change, and tables that are small anyway are left as they are.
 """
 
 from pyspark.sql import DataFrame
 
-from stockwire.operators.lookups import has_small_sources, lookup
+from stockwire.functions.bills import source_family
+from stockwire.operators.lookups import has_small_sources
+from stockwire.operators.sieve import sieve
 from stockwire.operators.staging import stage
+from stockwire.plans.eligibility import eligible
+from stockwire.settings import Settings
 from stockwire.sources.tables import Tables
 
 
-def narrow_to_movements(tables: Tables) -> Tables:
-    """The tables with just the lines, bills and lots that a small ledger can point to."""
-    if not _is_worthwhile(tables.movements, tables.bill_lines):
+def narrow_to_eligible(tables: Tables, settings: Settings) -> Tables:
+    """The tables with just the eligible movements, and the lines, bills and lots of those."""
+    if all(has_small_sources(tables[name]) for name in ("bill_lines", "bill_docs", "lots")):
         return tables
-    lines = stage(_named_by(tables.movements, "source_id", tables.bill_lines))
-    narrowed = narrow_to_lines(tables.replace(bill_lines=lines))
-    return narrowed.replace(lots=_named_by(lines, "lot_id", tables.lots))
+    stored_names = {"movement_id": "id", "store_id": "create_dept_id"}
+    waiting = eligible(tables, settings).withColumnsRenamed(stored_names)
+    movements = stage(waiting.select(tables.movements.columns))
+    sources = movements.select("source_id", "tenant", source_family())
+    lines = stage(sieve(tables.bill_lines, sources.toDF("id", "tenant", "family")))
+    narrowed = narrow_to_lines(tables.replace(movements=movements, bill_lines=lines))
+    return narrowed.replace(lots=named_by(lines.selectExpr("lot_id AS id", "tenant"), tables.lots))
 
 
 def narrow_to_lines(tables: Tables) -> Tables:
-    """The tables with just the bills that a small table of lines can point to."""
-    return tables.replace(bill_docs=_named_by(tables.bill_lines, "doc_id", tables.bill_docs))
+    """The tables with just the bills that their lines point to."""
+    bills = tables.bill_lines.selectExpr("doc_id AS id", "tenant", "family")
+    return tables.replace(bill_docs=named_by(bills, tables.bill_docs))
 
 
-def _named_by(increment: DataFrame, link: str, rows: DataFrame) -> DataFrame:
-    if not _is_worthwhile(increment, rows):
-        return rows
-    ids = increment.selectExpr(f"{link} AS id", "tenant")
-    return rows.join(lookup(ids), ids.columns, "semi")
-
-
-def _is_worthwhile(increment: DataFrame, rows: DataFrame) -> bool:
-    return has_small_sources(increment) and not has_small_sources(rows)
+def named_by(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """At least the rows with these keys, and of a large table hardly any others."""
+    return rows if has_small_sources(rows) else sieve(rows, keys)

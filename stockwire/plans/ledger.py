@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwire.functions.predicates import has_opening_marker
-from stockwire.operators.lookups import lookup
+from stockwire.operators.lookups import lookup, summary_lookup
+from stockwire.operators.sieve import bit_of, has_bit, word_of
 from stockwire.sources.registry import listed_tenants
 from stockwire.sources.tables import Tables
 
@@ -50,18 +51,37 @@ def latest_flags(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*MOVEMENT).agg(F.max_by("reported", "run_no").alias("reported"))
 
 
-def apply_flags(movements: DataFrame, changes: DataFrame) -> DataFrame:
-    """The ledger with the latest flag changes laid over it; nothing else differs."""
-    latest = latest_flags(changes).withColumnRenamed("movement_id", "id")
+def flag_bitmaps(earlier: DataFrame, changes: DataFrame) -> DataFrame:
+    """Earlier bitmaps with later changes applied in order of `run_no`.
+
+    For each `word` of 64 movement ids, one says which flags were `changed` and one which of those
+    now stand at `reported`.
+    """
+    bit = bit_of("movement_id")
+    by_run = changes.groupBy("tenant", word_of("movement_id").alias("word"), "run_no").agg(
+        F.bit_or(bit).alias("changed"),
+        F.bit_or(F.when(F.col("reported"), bit).otherwise(0)).alias("reported"),
+    )
+    in_order = "sort_array(collect_list(struct(run_no, changed, reported)))"
+    latest = f"aggregate({in_order}, 0L, (bits, run) -> bits & ~run.changed | run.reported)"
+    return (
+        by_run.unionByName(earlier.withColumn("run_no", F.lit(0)))
+        .groupBy("tenant", "word")
+        .agg(F.bit_or("changed").alias("changed"), F.expr(latest).alias("reported"))
+    )
+
+
+def apply_flags(movements: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The ledger with `flag_bitmaps` laid over it; nothing else differs."""
+    flag = F.when(has_bit("changed", "id"), has_bit("reported", "id"))
     return (
-        movements.join(latest, ["id", "tenant"], "left")
-        .withColumn("yb_complete_flag", F.coalesce("reported", "yb_complete_flag"))
+        movements.withColumn("word", word_of("id"))
+        .join(summary_lookup(bitmaps), ["word", "tenant"], "left")
+        .withColumn("yb_complete_flag", F.coalesce(flag, "yb_complete_flag"))
         .select(*movements.columns)
     )
 
 
-def without_reported(movements: DataFrame, changes: DataFrame) -> DataFrame:
-    """The ledger less the movements that earlier runs reported. Opening stock always stays."""
-    marks = changes.where("reported").selectExpr("tenant AS marked_tenant", "movement_id")
-    is_marked = F.expr("id = movement_id AND tenant = marked_tenant")
-    return movements.join(marks, is_marked & ~has_opening_marker(), "anti")
+def as_unreported(movements: DataFrame) -> DataFrame:
+    """The ledger as if nothing had ever been reported."""
+    return movements.withColumn("yb_complete_flag", F.lit(False))

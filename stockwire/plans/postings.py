@@ -125,7 +125,13 @@ def highest_ids(movements: DataFrame, movement_lines: DataFrame) -> DataFrame:
     ids = movements.selectExpr("tenant", "id AS last_movement_id").unionByName(
         movement_lines.selectExpr("tenant", "id AS last_line_id"), allowMissingColumns=True
     )
-    return _last_per_tenant(ids)
+    return last_per_tenant(ids)
+
+
+def last_per_tenant(ids: DataFrame) -> DataFrame:
+    """Each tenant's highest `last_movement_id` and `last_line_id`."""
+    names = ("last_movement_id", "last_line_id")
+    return ids.groupBy("tenant").agg(*(F.max(name).alias(name) for name in names))
 
 
 def assign_ids(postings: DataFrame, taken: DataFrame, tables: Tables) -> DataFrame:
@@ -140,7 +146,7 @@ def assign_ids(postings: DataFrame, taken: DataFrame, tables: Tables) -> DataFra
         "store_id",
         "goods_id",
     ]
-    last_ids = _last_per_tenant(taken.join(third_party_tenants(tables), "tenant", "semi"))
+    last_ids = last_per_tenant(taken.join(third_party_tenants(tables), "tenant", "semi"))
     place = F.when(F.col("outcome") == Outcome.POSTED, F.col("place"))
     return (
         number_rows(postings, ["outcome", "tenant"], order, "place")
@@ -235,8 +241,3 @@ def _as_postings(rows: DataFrame, copies: Column) -> DataFrame:
         F.abs("goods_qty").alias("goods_qty"),
         "single_store",
     )
-
-
-def _last_per_tenant(ids: DataFrame) -> DataFrame:
-    names = ("last_movement_id", "last_line_id")
-    return ids.groupBy("tenant").agg(*(F.max(name).alias(name) for name in names))

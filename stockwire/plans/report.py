@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from stockwire.functions.amounts import receivable
 from stockwire.functions.dates import expiry_date, production_date, time_literal
-from stockwire.functions.predicates import known, of_family
+from stockwire.functions.predicates import has_opening_marker, known, of_family
 from stockwire.operators.lookups import lookup
 from stockwire.operators.repeating import repeat_rows
 from stockwire.plans.eligibility import eligible, is_opening_stock
 from stockwire.plans.flows import FLOWS, Flow
+from stockwire.plans.increments import named_by
 from stockwire.plans.layouts import MOVEMENT_COLUMNS
 from stockwire.plans.ledger import with_quantity
 from stockwire.plans.master import (
@@ -51,10 +52,11 @@ def opening_rows(tables: Tables, settings: Settings) -> DataFrame:
     """
     codes = report_codes(tables, settings).groupBy(*GOODS, "goods_code").count()
     run_time = time_literal(settings.run_time)
+    marked = tables.movements.where(has_opening_marker()).selectExpr("id AS doc_id", "tenant")
     return (
         eligible(tables, settings)
         .where(is_opening_stock())
-        .transform(with_quantity, tables.movement_lines)
+        .transform(with_quantity, named_by(marked, tables.movement_lines))
         .join(lookup(codes), GOODS)
         .transform(_describe, tables, settings)
         .withColumns(

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from stockwire.functions.amounts import TOTAL, or_zero
 from stockwire.operators.lookups import lookup
+from stockwire.operators.unions import union_all
 from stockwire.plans.ledger import MOVEMENT
+from stockwire.plans.postings import last_per_tenant
+from stockwire.sinks.digests import Digest
 from stockwire.sinks.runs import Run, Table, Target
 from stockwire.sources.schemas import SOURCE_TABLES
 from stockwire.vocabulary import Outcome
@@ -59,26 +62,40 @@ LEDGER_LOG = Table(
         "last_line_id": "bigint",
     },
 )
+LAST_IDS = Digest(
+    LEDGER_LOG,
+    Table("last_ids", {"tenant": "string", "last_movement_id": "bigint", "last_line_id": "bigint"}),
+    lambda earlier, logged: last_per_tenant(union_all([earlier, logged])),
+)
 
 
 def current_rows(ledger: Target, table: Table) -> DataFrame:
     """The `MOVEMENTS` or `MOVEMENT_LINES` that no later run has replaced.
 
-    `run_no` is a partition column, so runs that are wholly replaced are not even scanned.
+    Runs that are wholly replaced are not even opened, so their folders may be gone.
     """
+    rows, entries = ledger.read(table, current_runs(ledger)), lookup(_current_entries(ledger))
+    return rows.join(entries, ["tenant", "run_no"], "semi").select(*table.columns)
+
+
+def current_runs(ledger: Target) -> set[int]:
+    """The runs that still hold a part of the ledger."""
+    return set(_current_entries(ledger).agg(F.collect_set("run_no")).first()[0])
+
+
+def _current_entries(ledger: Target) -> DataFrame:
+    """The log entries of each tenant from its latest replacement on."""
     replaced_in = F.max(F.when(F.col("replaced"), F.col("run_no")))
-    current = (
+    return (
         ledger.read(LEDGER_LOG)
         .withColumn("first_run", or_zero(replaced_in.over(Window.partitionBy("tenant"))))
         .where(F.col("run_no") >= F.col("first_run"))
     )
-    rows = ledger.read(table).join(lookup(current), ["tenant", "run_no"], "semi")
-    return rows.select(*table.columns)
 
 
 def current_enrollments(ledger: Target) -> DataFrame:
     """The enrollments. They are master data, so each run that changes them writes them all."""
-    return ledger.read(ENROLLMENTS, ledger.runs_of(ENROLLMENTS)[-1:]).drop("run_no")
+    return ledger.read(ENROLLMENTS, [ledger.latest_run_of(ENROLLMENTS)]).drop("run_no")
 
 
 def posted_movements(written: Target | Run) -> DataFrame:

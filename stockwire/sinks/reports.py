@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from stockwire.functions.amounts import total
 from stockwire.functions.bills import SETTLEMENT_TEXTS
 from stockwire.plans.layouts import OPENING_COLUMNS, SALE_COLUMNS
+from stockwire.plans.ledger import flag_bitmaps
+from stockwire.sinks.digests import Digest
 from stockwire.sinks.runs import Run, Table, Target
 from stockwire.sources.schemas import SOURCE_TABLES
 from stockwire.vocabulary import BillType, Outcome
@@ -21,6 +23,10 @@ MOVEMENT_ROWS = Table(
 FLAG_CHANGES = Table(
     "flag_changes", {"tenant": "string", "movement_id": "bigint", "reported": "boolean"}
 )
+FLAG_BITMAPS = Table(
+    "flag_bitmaps", {"tenant": "string", **dict.fromkeys(("word", "changed", "reported"), "bigint")}
+)
+FLAGS = Digest(FLAG_CHANGES, FLAG_BITMAPS, flag_bitmaps)
 MARKED_LEDGER = Table("marked_ledger", SOURCE_TABLES["movements"])
 REGISTRY_QUARANTINE = Table("registry_quarantine", SOURCE_TABLES["tenant_registry"])
 RUN_LOG = Table(

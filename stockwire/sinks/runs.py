@@ -4,6 +4,8 @@ A run writes each of its tables to a new folder, `<table>/run_no=<n>/attempt=<id
 progress as empty files in `_runs`. Readers take only the noted attempts of finished runs. So a run
 appears in all tables at once or not at all, and nothing is ever overwritten, moved or deleted,
 which also holds on object stores. A target has one writer at a time.
+
+The notes are kept in pages of a few runs each, so asking about recent runs never lists old ones.
 """
 
 import hashlib
@@ -20,6 +22,7 @@ from stockwire.sources.schemas import Columns, conform, ddl, no_rows
 
 _STARTED = "started"
 _FINISHED = "finished"
+_PAGE_RUNS = 20
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,7 @@ class Target:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or scratch_folder(spark, "target")
+        self._known_page = 0
 
     @contextmanager
     def run(self, task: str | None = None) -> Iterator["Run"]:
@@ -52,27 +56,45 @@ class Target:
 
     def begin(self, task: str) -> "Run":
         """Resume the latest run if it was stopped during the same task, or else start a new one."""
-        started = self.notes(_STARTED)
-        latest = max(started, default=0)
-        if started.get(latest) == _task_id(task) and not self.notes(_FINISHED, latest):
+        pages = (self.notes(_STARTED, runs) for runs in self._pages_backwards())
+        latest, its_task = max(next(filter(None, pages), {0: None}).items())
+        if its_task == _task_id(task) and not self.notes(_FINISHED, [latest]):
             return Run(self, latest)
+        if not latest and files.list_names(self.spark, f"{self.folder}/_runs", f"*.{_STARTED}.*"):
+            raise ValueError(f"{self.folder} has its run notes in an older layout; see the README")
         run = Run(self, latest + 1)
         run.note(_STARTED, _task_id(task))
         return run
 
     def has_finished(self, task: str) -> bool:
         """Whether any run has completed this task."""
-        return bool(self.notes(_FINISHED, value=_task_id(task)))
+        return _task_id(task) in self.notes(_FINISHED).values()
+
+    def finished_runs(self) -> list[int]:
+        """All finished runs, ascending."""
+        return sorted(self.notes(_FINISHED))
+
+    def runs_of(self, table: Table, since: int = 0) -> list[int]:
+        """The finished runs that wrote to a table, ascending, from run `since` on."""
+        runs = range(since, (self._last_page() + 1) * _PAGE_RUNS)
+        return sorted(self.notes(table.name, runs).keys() & self.notes(_FINISHED, runs).keys())
+
+    def latest_run_of(self, table: Table) -> int:
+        """The last finished run that wrote to a table, or 0."""
+        return self.latest_note(table.name)[0]
 
-    def runs_of(self, table: Table) -> list[int]:
-        """The finished runs that wrote to a table, ascending."""
-        return sorted(self.notes(table.name).keys() & self.notes(_FINISHED).keys())
+    def latest_note(self, subject: str) -> tuple[int, str | None]:
+        """The last finished run that noted something about a subject and its note, or (0, None)."""
+        for runs in self._pages_backwards():
+            noted = self.notes(subject, runs)
+            if finished := self.notes(_FINISHED, noted):
+                return max(finished), noted[max(finished)]
+        return 0, None
 
     def read(self, table: Table, runs: Collection[int] | None = None) -> DataFrame:
         """A table's rows with their `run_no`, from the given runs or from all finished ones."""
-        runs = self.notes(_FINISHED) if runs is None else runs
-        attempts = self.notes(table.name)
-        paths = [self.path(table, run, attempts[run]) for run in runs if run in attempts]
+        attempts = self.notes(table.name, self.notes(_FINISHED) if runs is None else runs)
+        paths = [self.path(table, run, attempt) for run, attempt in sorted(attempts.items())]
         columns = {**table.columns, "run_no": "int"}
         if not paths:
             return no_rows(self.spark, columns)
@@ -84,10 +106,32 @@ class Target:
         """The folder of one attempt to write a run's rows of a table."""
         return f"{self.folder}/{table.name}/run_no={run_no}/attempt={attempt}"
 
-    def notes(self, subject: str, run_no: int | str = "[0-9]*", value: str = "*") -> dict[int, str]:
-        """What each run, or one of them, has noted about a table or about its own state."""
-        names = files.list_names(self.spark, f"{self.folder}/_runs", f"{run_no}.{subject}.{value}")
-        return {int(name.partition(".")[0]): name.rpartition(".")[2] for name in names}
+    def notes(self, subject: str, runs: Collection[int] | None = None) -> dict[int, str]:
+        """What the given runs, or all, have noted about a table or about their own state."""
+        runs = range((self._last_page() + 1) * _PAGE_RUNS) if runs is None else runs
+        noted = {}
+        for page in {run // _PAGE_RUNS for run in runs}:
+            for name in files.list_names(self.spark, self.page(page), f"[0-9]*.{subject}.*"):
+                noted[int(name.partition(".")[0])] = name.rpartition(".")[2]
+        return {run: value for run, value in noted.items() if run in runs}
+
+    def page(self, number: int) -> str:
+        """The folder that holds the notes of a few consecutive runs."""
+        return f"{self.folder}/_runs/{number}"
+
+    def _last_page(self) -> int:
+        """Pages have no gaps, so the last is found by galloping on from the last one known."""
+        step = 1
+        while step:
+            if files.exists(self.spark, self.page(ahead := self._known_page + step)):
+                self._known_page, step = ahead, step * 2
+            else:
+                step //= 2
+        return self._known_page
+
+    def _pages_backwards(self) -> Iterator[range]:
+        for page in reversed(range(self._last_page() + 1)):
+            yield range(page * _PAGE_RUNS, (page + 1) * _PAGE_RUNS)
 
 
 @dataclass(frozen=True)
@@ -99,7 +143,7 @@ class Run:
 
     def has(self, table: Table) -> bool:
         """Whether this run has written the table completely, perhaps before a restart."""
-        return bool(self.target.notes(table.name, self.number))
+        return bool(self.target.notes(table.name, [self.number]))
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Write this run's rows of a table; a complete earlier write stands, a broken one not."""
@@ -116,8 +160,8 @@ class Run:
 
     def note(self, subject: str, value: str) -> None:
         """Record a step of this run, atomically."""
-        name = f"{self.number}.{subject}.{value}"
-        files.touch(self.target.spark, f"{self.target.folder}/_runs/{name}")
+        page = self.target.page(self.number // _PAGE_RUNS)
+        files.touch(self.target.spark, f"{page}/{self.number}.{subject}.{value}")
 
 
 def _task_id(task: str) -> str:

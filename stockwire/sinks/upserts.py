@@ -9,47 +9,64 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwire.operators.lookups import has_small_sources, lookup
 from stockwire.sinks.runs import Run, Table, Target
 from stockwire.sources.schemas import Columns, conform
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table's name, its key and value columns, and how many upserts may follow a snapshot."""
+    """A table's name, its key and value columns, and how many upserts may follow a snapshot.
+
+    Of a key's rows, the one that is highest in the columns `latest_by` counts.
+    """
 
     name: str
     keys: Columns
     values: Columns
     upserts_per_snapshot: int = 20
+    latest_by: tuple[str, ...] = ("run_no",)
 
     def read(self, target: Target) -> DataFrame:
         """The table after all finished runs."""
-        return self._latest(self._versions(target))
+        snapshot, upserts = self._runs(target)
+        stored = target.read(self.snapshots, [snapshot])
+        return self._merged(stored, target.read(self.changes, upserts))
 
     def upsert(self, run: Run, rows: DataFrame) -> None:
         """Insert the rows, one per key, or replace the stored rows that have their keys."""
-        if len(self._runs_since_snapshot(run.target)) < self.upserts_per_snapshot:
-            run.write(self._changes, rows)
+        snapshot, upserts = self._runs(run.target)
+        if len(upserts) < self.upserts_per_snapshot:
+            run.write(self.changes, rows)
             return
-        changes = conform(rows, self._changes.columns).withColumn("run_no", F.lit(run.number))
-        run.write(self._snapshots, self._latest(self._versions(run.target).unionByName(changes)))
+        own = conform(rows, self.changes.columns).withColumn("run_no", F.lit(run.number))
+        changes = run.target.read(self.changes, upserts).unionByName(own)
+        stored = run.target.read(self.snapshots, [snapshot])
+        run.write(self.snapshots, self._merged(stored, changes))
 
     @property
-    def _snapshots(self) -> Table:
+    def snapshots(self) -> Table:
+        """Where whole copies of the table are written."""
         return Table(self.name, {**self.keys, **self.values})
 
     @property
-    def _changes(self) -> Table:
+    def changes(self) -> Table:
+        """Where the upserts between them are written."""
         return Table(f"{self.name}_changes", {**self.keys, **self.values})
 
-    def _runs_since_snapshot(self, target: Target) -> list[int]:
-        snapshot = max(target.runs_of(self._snapshots), default=0)
-        return [run for run in target.runs_of(self._changes) if run > snapshot]
+    def _runs(self, target: Target) -> tuple[int, list[int]]:
+        snapshot = target.latest_run_of(self.snapshots)
+        return snapshot, target.runs_of(self.changes, since=snapshot + 1)
 
-    def _versions(self, target: Target) -> DataFrame:
-        snapshot = target.read(self._snapshots, target.runs_of(self._snapshots)[-1:])
-        return snapshot.unionByName(target.read(self._changes, self._runs_since_snapshot(target)))
+    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """Few changes leave the rest of a large snapshot unshuffled."""
+        if has_small_sources(stored) or not has_small_sources(changes):
+            return self._latest(stored.unionByName(changes))
+        changed = lookup(changes.select(F.struct(*self.keys).alias("changed")))
+        is_changed = F.struct(*self.keys) == F.col("changed")
+        latest = self._latest(stored.join(changed, is_changed, "semi").unionByName(changes))
+        return latest.unionByName(stored.join(changed, is_changed, "anti").drop("run_no"))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        latest = (F.max_by(name, "run_no").alias(name) for name in self.values)
-        return versions.groupBy(*self.keys).agg(*latest)
+        latest = F.max_by(F.struct(*self.values), F.struct(*self.latest_by)).alias("latest")
+        return versions.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")

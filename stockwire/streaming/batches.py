@@ -52,13 +52,14 @@ def start_runs(
     target = Target(rows.sparkSession, folder)
 
     def write_once(batch: DataFrame, batch_no: int) -> None:
-        task = f"{name}, batch {batch_no}"
-        if target.has_finished(task):
+        # Only a stream's latest batch is ever repeated.
+        if target.latest_note(f"batch_of_{name}")[1] == str(batch_no):
             # Spark restores the state of joins and aggregates only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with target.run(task) as run:
+        with target.run(f"{name}, batch {batch_no}") as run:
             write(run, batch)
+            run.note(f"batch_of_{name}", str(batch_no))
 
     return _start(name, rows.writeStream.foreachBatch(write_once), target, options)
 

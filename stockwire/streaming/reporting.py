@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stockwire.jobs.rebuild import write_ledger, write_postings
-from stockwire.jobs.upload import mark_written
-from stockwire.plans.increments import narrow_to_lines, narrow_to_movements
+from stockwire.jobs.upload import mark_written, write_movements
+from stockwire.plans.increments import narrow_to_lines
 from stockwire.plans.postings import bill_postings
-from stockwire.plans.report import movement_rows
 from stockwire.settings import DEFAULTS, Settings
-from stockwire.sinks.reports import MOVEMENT_ROWS, append_rows
 from stockwire.sinks.runs import Run
 from stockwire.sources.tables import Source, open_tables
 from stockwire.streaming.batches import UNTIL_CAUGHT_UP, StreamOptions, start_runs
@@ -28,13 +26,13 @@ def start_upload(
 ) -> StreamingQuery:
     """Report, mark or quarantine each movement of a stream, however late or undated it is.
 
-    The stream's checkpoint says what is new, so a batch does not have to read the earlier marks.
+    Movements that any other job has reported to the same target are skipped.
     Opening stock is left to the batch upload, which reports it in full.
     """
 
     def report(run: Run, batch: DataFrame) -> None:
         tables = open_tables(movements.sparkSession, source).replace(movements=batch)
-        append_rows(run, MOVEMENT_ROWS, movement_rows(narrow_to_movements(tables), settings))
+        write_movements(run, tables, settings)
         mark_written(run)
 
     return start_runs("upload", movements, target, report, options)

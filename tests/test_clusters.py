@@ -53,3 +53,18 @@ def test_tenant_that_fails_midway_gets_no_rows_and_no_marks(spark, tables):
     assert rows_of(report_entries(reports), "tenant") == [("north",)] * 2
     changes = rows_of(reports.read(FLAG_CHANGES), "tenant", "reported")
     assert changes == [("north", True), ("north", True), ("west", False)]
+
+
+def test_tenants_of_a_cluster_without_a_source_fail_alone(spark, tables):
+    reports = Target(spark)
+    ClusterUpload(tables.tenant_registry, {"db1": tables}, reports).run()
+    assert standing(reports) == [("east", "done", 2), ("north", "failed", 0), ("west", "failed", 0)]
+
+
+def test_fault_of_the_target_is_raised_after_one_attempt(spark, tables, tmp_path):
+    # The fault is made up: a file stands where a table's folder belongs.
+    (tmp_path / "movement_rows").touch()
+    reports = Target(spark, str(tmp_path))
+    with pytest.raises(Exception, match="movement_rows"):
+        ClusterUpload(tables.tenant_registry, dict.fromkeys(CLUSTERS, tables), reports).run()
+    assert list(reports.notes("started")) == [1]

@@ -5,17 +5,23 @@ import re
 import pytest
 
 from stockwire import insurance, plans, stock
+from stockwire.functions.predicates import has_opening_marker
 from stockwire.jobs.rebuild import copy_stored_ledger
+from stockwire.jobs.upload import upload
 from stockwire.operators.lookups import BROADCAST_LIMIT
+from stockwire.operators.sieve import SIEVE_WORDS
 from stockwire.operators.staging import stage
+from stockwire.plans.eligibility import eligible
 from stockwire.plans.flows import FLOWS, flows_named
-from stockwire.plans.increments import narrow_to_movements
+from stockwire.plans.increments import narrow_to_eligible
 from stockwire.plans.layouts import SALE_COLUMNS
+from stockwire.plans.ledger import apply_flags
 from stockwire.plans.report import movement_rows
 from stockwire.session import configured
 from stockwire.settings import DEFAULTS
 from stockwire.sinks.ledger import MOVEMENTS, current_rows
-from stockwire.sinks.runs import Target
+from stockwire.sinks.reports import FLAGS, MOVEMENT_ROWS, OPENING_ROWS
+from stockwire.sinks.runs import Run, Target
 from stockwire.sources.schemas import conform
 from stockwire.sources.tables import open_tables
 from tests.builders import Pharmacy
@@ -87,16 +93,56 @@ def test_report_code_is_short_enough_to_be_compiled(spark, tables, plan_of, broa
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LONGEST_COMPILED_METHOD
 
 
+def shuffled_rows(rows):
+    """Compute rows, and return for each shuffle the names of its columns and its number of rows."""
+    rows.collect()
+    nodes, shuffles = [rows._jdf.queryExecution().executedPlan().executedPlan()], []
+    for node in nodes:
+        if node.nodeName() == "Exchange":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            shuffles.append((set(node.schema().fieldNames()), written))
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+        nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else []
+    return shuffles
+
+
 def test_small_increment_meets_only_its_own_bills(spark, tables):
     few = tables.replace(movements=stage(tables.movements.where("created_at >= '2023-12-29'")))
+    assert narrow_to_eligible(few, DEFAULTS) is few
     with configured(spark, {BROADCAST_LIMIT: "100000"}):
-        narrowed = narrow_to_movements(few)
-        assert narrow_to_movements(tables) is tables
+        narrowed = narrow_to_eligible(few, DEFAULTS)
     for name in ("bill_lines", "bill_docs"):
         assert narrowed[name].count() < tables[name].count() / 10
     assert rows_of(report(narrowed)) == rows_of(report(few)) != []
 
 
+def test_a_sieve_that_is_far_too_small_changes_no_result(spark, tables):
+    with configured(spark, {BROADCAST_LIMIT: "100000", SIEVE_WORDS: "50"}):
+        narrowed = narrow_to_eligible(tables, DEFAULTS)
+    assert rows_of(report(narrowed)) == rows_of(report(tables))
+
+
+def test_second_upload_shuffles_only_what_its_open_movements_need(spark, tables, monkeypatch):
+    reports, shuffles, write = Target(spark), {}, Run.write
+    upload(tables, reports)
+
+    def measured_write(run, table, rows):
+        if table in (MOVEMENT_ROWS, OPENING_ROWS):
+            shuffles[table.name] = shuffled_rows(rows)
+        write(run, table, rows)
+
+    monkeypatch.setattr(Run, "write", measured_write)
+    with configured(spark, {BROADCAST_LIMIT: "10000"}):
+        upload(tables, reports)
+    marked = tables.replace(movements=apply_flags(tables.movements, FLAGS.read(reports)))
+    waiting = eligible(marked, DEFAULTS).count()
+    assert 0 < waiting < tables.movements.count() / 10
+    for column in ("pack_qty", "document_code", "lot_no"):
+        assert max(rows for names, rows in shuffles["movement_rows"] if column in names) <= waiting
+    line_sums = max(rows for names, rows in shuffles["opening_rows"] if "sum" in names)
+    assert line_sums <= tables.movements.where(has_opening_marker()).count()
+
+
 def test_replaced_runs_of_a_ledger_are_pruned(spark, source, plan_of):
     ledger = Target(spark)
     shop = Pharmacy()

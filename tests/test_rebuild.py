@@ -79,6 +79,27 @@ def test_options_give_directions_and_one_movement_per_line(spark, source, shop):
     assert rows_of(movements, "goods_qty", "inout_flag") == [(4, -1), (7, 1), (10, 1)]
 
 
+def test_directed_deliveries_are_reported_from_their_own_bills(spark, source, shop):
+    for quantity in (10, 20):
+        line = shop.line(Family.DEPOT_DELIVERY, goods_qty=quantity)
+        shop.line(Family.TRANSFER, id=line, goods_qty=777)
+    totals = jobs.rebuild_then_upload(spark, source(shop), settings=Settings(set_direction=True))
+    assert rows_of(totals, "bill_type", "goods_qty") == [(3, 30)]
+
+
+@pytest.mark.parametrize("earlier", [jobs.rebuild_then_upload, jobs.rebuild_sales])
+def test_native_rows_arrive_whatever_has_used_the_target(spark, source, shop, ledger, earlier):
+    native = Pharmacy("native")
+    native.movement(quantity=9)
+    shop.line()
+    folder = source(together(shop, native))
+    earlier(spark, folder, ledger.folder)
+    jobs.ledger_rebuild(spark, folder, ledger.folder)
+    with pytest.raises(ValueError, match="holds another ledger"):
+        jobs.rebuild_sales(spark, folder, ledger.folder)
+    assert rows_of(current_rows(ledger, MOVEMENTS), "tenant", "id") == [("native", 1), ("north", 2)]
+
+
 def test_upload_of_rebuilt_ledgers_equals_the_two_definitions_in_a_row(spark, messy):
     tables = duckdb_over(messy)
     tables.sql(sql_definition("ledger_rebuild")).create("rebuilt")
