@@ -1,6 +1,7 @@
 """The receiver's layouts: opening stock, any movement, and a sale with its settlement."""
 
 from stockwire.functions.amounts import AMOUNT, PRODUCT, TOTAL
+from stockwire.sources.schemas import REPORT_ROW
 
 OPENING_COLUMNS = {
     "tenant": "string",
@@ -19,33 +20,7 @@ OPENING_COLUMNS = {
     "upload_date": "timestamp_ntz",
     "create_date": "timestamp_ntz",
 }
-MOVEMENT_COLUMNS = {
-    "tenant": "string",
-    "busi_doc_id": "bigint",
-    "busi_dtl_id": "bigint",
-    "bill_type": "int",
-    "busi_date": "timestamp_ntz",
-    "document_code": "string",
-    "supply_name": "string",
-    "retail_code": "string",
-    "retail_name": "string",
-    "goods_code": "string",
-    "erp_goods_code": "string",
-    "goods_name": "string",
-    "goods_spec": "string",
-    "goods_type": "string",
-    "goods_unit": "string",
-    "goods_rx_flag": "string",
-    "goods_qty": AMOUNT,
-    "unit_price": AMOUNT,
-    "money": AMOUNT,
-    "lot_no": "string",
-    "prod_date": "date",
-    "invalid_date": "date",
-    "software_name": "string",
-    "customerid": "int",
-    "customerurl": "string",
-}
+MOVEMENT_COLUMNS = REPORT_ROW
 SALE_COLUMNS = {
     **MOVEMENT_COLUMNS,
     "yb_cash_money": AMOUNT,

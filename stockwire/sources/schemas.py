@@ -12,8 +12,7 @@ from stockwire.functions.amounts import AMOUNT
 
 Columns = dict[str, str]
 
-SOURCE_TABLES: dict[str, Columns] = {
-    "tenant_registry": {"line_no": "bigint", "line": "string"},
+TENANT_TABLES: dict[str, Columns] = {
     "tenant_config": {
         "id": "bigint",
         "tenant": "string",
@@ -142,6 +141,44 @@ SOURCE_TABLES: dict[str, Columns] = {
         "yb_complete_flag": "boolean",
     },
 }
+REPORT_ROW = {
+    "tenant": "string",
+    "busi_doc_id": "bigint",
+    "busi_dtl_id": "bigint",
+    "bill_type": "int",
+    "busi_date": "timestamp_ntz",
+    "document_code": "string",
+    "supply_name": "string",
+    "retail_code": "string",
+    "retail_name": "string",
+    "goods_code": "string",
+    "erp_goods_code": "string",
+    "goods_name": "string",
+    "goods_spec": "string",
+    "goods_type": "string",
+    "goods_unit": "string",
+    "goods_rx_flag": "string",
+    "goods_qty": AMOUNT,
+    "unit_price": AMOUNT,
+    "money": AMOUNT,
+    "lot_no": "string",
+    "prod_date": "date",
+    "invalid_date": "date",
+    "software_name": "string",
+    "customerid": "int",
+    "customerurl": "string",
+}
+# A change holds the whole row as it is afterwards; in a deletion only its key means anything.
+_CHANGE = {"change_id": "bigint", "changed_at": "timestamp_ntz", "deleted": "boolean"}
+
+SOURCE_TABLES: dict[str, Columns] = {
+    "tenant_registry": {"line_no": "bigint", "line": "string"},
+    **TENANT_TABLES,
+    "movement_changes": _CHANGE | TENANT_TABLES["movements"],
+    "bill_doc_changes": _CHANGE | TENANT_TABLES["bill_docs"],
+    "bill_line_changes": _CHANGE | TENANT_TABLES["bill_lines"],
+    "received_rows": {"id": "bigint", "received_at": "timestamp_ntz", **REPORT_ROW},
+}
 
 
 class MissingColumnsError(ValueError):
