@@ -9,6 +9,7 @@ from stockwire.audits.ledger import (
     rebuild_ledger_diff,
     single_store_impact,
 )
+from stockwire.audits.receiver import receiver_reconciliation
 from stockwire.audits.reporting import (
     backlog_aging,
     cluster_summary,
@@ -27,6 +28,7 @@ __all__ = [
     "outdated_marks",
     "posting_delays",
     "rebuild_ledger_diff",
+    "receiver_reconciliation",
     "reference_integrity_audit",
     "report_totals_rollup",
     "settlement_cleaning",

@@ -59,6 +59,18 @@ def _export(spark: SparkSession, settings: Settings, options: Namespace) -> None
     _show(rows.groupBy("tenant", "bill_type").count().orderBy("tenant", "bill_type"))
 
 
+def _correct(spark: SparkSession, settings: Settings, options: Namespace) -> None:
+    """Write reversals and replacements for received movements that have changed since."""
+    rows = jobs.report_corrections(spark, _tables(spark, options), options.target, settings)
+    _show(rows.groupBy("tenant", "action").count().orderBy("tenant", "action"))
+
+
+def _obsolete(spark: SparkSession, _settings: Settings, options: Namespace) -> None:
+    """List the folders of a target that nothing will read again."""
+    for folder in jobs.obsolete_folders(Target(spark, options.target)):
+        print(folder)
+
+
 def _query(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     """Run an audit, analysis or model."""
     query = QUERIES[options.name]
@@ -76,10 +88,11 @@ def _sync(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     clusters = {name: Database(**values) for name, values in connections["clusters"].items()}
     values = connections["receiver"]
     schema, types = values.pop("schema"), _SQL_TYPES[values.pop("types", "standard")]
+    tables = {name: values.pop(name) for name in Receiver._fields if name in values}
     outcomes = jobs.upload_databases(
         read_registry_file(spark, options.registry_file),
         clusters,
-        Receiver(Database(**values), schema, types),
+        Receiver(Database(**values), schema, types, **tables),
         Target(spark, options.target),
         settings,
     )
@@ -108,10 +121,13 @@ def _parser() -> ArgumentParser:
 
     upload = add("upload", _upload)
     upload.add_argument("--copy-ledger", action="store_true", help="also write the marked ledger")
-    for job in (upload, add("rebuild", _rebuild), add("export", _export)):
+    others = {"rebuild": _rebuild, "export": _export, "correct": _correct}
+    for job in (upload, *(add(name, command) for name, command in others.items())):
         _add_source(job)
         job.add_argument("target", help="folder to write to")
 
+    add("obsolete", _obsolete).add_argument("target", help="folder that jobs have written to")
+
     query = add("query", _query)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
     query.add_argument("--output", help="new folder for the whole result, as Parquet")

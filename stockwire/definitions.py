@@ -1,13 +1,15 @@
 """Plain SQL statements of what the queries return, for checking them with DuckDB.
 
 Each statement is a `.sql` file beside the query's code. A line `-- uses: a, b` names other
-statements that it reads like tables.
+statements that it reads like tables. `{{name}}` stands for a statement as a subquery, which then
+sees the tables that are defined around it.
 """
 
 import re
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_SUBQUERY = re.compile(r"\{\{(\w+)\}\}")
 
 
 def sql_definition(name: str) -> str:
@@ -33,4 +35,5 @@ def _used_by(statement: str) -> dict[str, str]:
 
 def _statement(name: str) -> str:
     (path,) = Path(__file__).parent.rglob(f"{name}.sql")
-    return path.read_text(encoding="utf-8")
+    text = path.read_text(encoding="utf-8")
+    return _SUBQUERY.sub(lambda found: f"({sql_definition(found[1])})", text)

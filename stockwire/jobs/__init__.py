@@ -3,8 +3,15 @@
 Most take a `target` folder. Without one they write to scratch space, which makes them a dry run.
 """
 
+from stockwire.jobs.changes import bill_line_history, source_change_merge
 from stockwire.jobs.clusters import ClusterUpload, tenant_outcomes
-from stockwire.jobs.databases import deliver_run, mark_at_source, upload_databases
+from stockwire.jobs.corrections import report_corrections
+from stockwire.jobs.databases import (
+    deliver_run,
+    mark_at_source,
+    rebuild_databases,
+    upload_databases,
+)
 from stockwire.jobs.delivery import (
     ordered_report_export,
     paged_sale_upload,
@@ -16,6 +23,7 @@ from stockwire.jobs.drills import (
     database_report_sink,
     incremental_upload,
     ledger_replace_restart,
+    resend_reopened,
     upload_restart,
 )
 from stockwire.jobs.flow_uploads import (
@@ -31,6 +39,7 @@ from stockwire.jobs.flow_uploads import (
     transfer_back_upload,
     transfer_in_upload,
 )
+from stockwire.jobs.housekeeping import obsolete_folders
 from stockwire.jobs.ingest import extract_open_movements, ingest_tenant_folders
 from stockwire.jobs.partial_rebuilds import (
     rebuild_distribution,
@@ -46,10 +55,11 @@ from stockwire.jobs.rebuild import (
     ledger_rebuild,
     rebuild_then_upload,
 )
-from stockwire.jobs.upload import mark_reported, registry_load, upload_run
+from stockwire.jobs.upload import mark_reported, registry_load, reopen_movements, upload_run
 
 __all__ = [
     "ClusterUpload",
+    "bill_line_history",
     "database_report_sink",
     "deliver_run",
     "distribution_return_upload",
@@ -64,6 +74,7 @@ __all__ = [
     "mark_at_source",
     "mark_reported",
     "movement_report",
+    "obsolete_folders",
     "opening_stock_upload",
     "ordered_report_export",
     "overage_upload",
@@ -71,6 +82,7 @@ __all__ = [
     "purchase_return_upload",
     "purchase_upload",
     "read_sale_page",
+    "rebuild_databases",
     "rebuild_distribution",
     "rebuild_opening",
     "rebuild_purchases",
@@ -79,9 +91,13 @@ __all__ = [
     "rebuild_stock_counts",
     "rebuild_then_upload",
     "registry_load",
+    "reopen_movements",
+    "report_corrections",
     "reported_id_batches",
+    "resend_reopened",
     "sale_return_upload",
     "sale_upload",
+    "source_change_merge",
     "tenant_outcomes",
     "transfer_back_upload",
     "transfer_in_upload",

@@ -68,6 +68,22 @@ class SlicedWindow:
             .drop("_before")
         )
 
+    def neighbour(self, sliced: DataFrame, column: str, name: str, step: int) -> DataFrame:
+        """Add `name`: `column` in the group's next (`step` 1) or previous (-1) row, if any.
+
+        The order must be made of ascending columns that tell a group's rows apart.
+        """
+        edge = (F.min_by if step > 0 else F.max_by)(column, F.struct(*self.order)).alias("_edge")
+        by_range = Window.partitionBy(*self.keys).orderBy("_slice")
+        edges = sliced.where(F.isnotnull("_slice")).groupBy("_slice", *self.keys).agg(edge)
+        beyond = F.broadcast(edges.withColumn("_edge", F.lead("_edge", step).over(by_range)))
+        return (
+            sliced.withColumn("_near", F.lead(F.struct(column), step).over(self._in_range()))
+            .join(beyond, ["_slice", *self.keys], "left")
+            .withColumn(name, F.nvl2("_near", f"_near.{column}", "_edge"))
+            .drop("_near", "_edge")
+        )
+
     def reduce(
         self,
         sliced: DataFrame,

@@ -10,6 +10,7 @@ from stockwire.streaming.monitors import (
     start_double_postings,
     start_hourly_settlements,
 )
+from stockwire.streaming.replica import replicated_movements, start_ledger_replica
 from stockwire.streaming.reporting import start_ledger_posting, start_upload
 
 __all__ = [
@@ -18,10 +19,12 @@ __all__ = [
     "HOURLY_SETTLEMENTS",
     "STOCK_BALANCES",
     "StreamOptions",
+    "replicated_movements",
     "start_card_alerts",
     "start_double_postings",
     "start_hourly_settlements",
     "start_ledger_posting",
+    "start_ledger_replica",
     "start_stock_balances",
     "start_upload",
 ]

@@ -7,6 +7,7 @@ each link holds about a third of the rows.
 import random
 from datetime import date, datetime, timedelta
 
+from stockwire.plans.changes import CHANGE_LOGS
 from stockwire.vocabulary import OPENING_MARKER, Family, Kind
 
 NATIVE = ("north", 'it\'s "50%"=药/店', "007")
@@ -38,7 +39,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             tables.setdefault(name, []).extend({"tenant": tenant, **row} for row in rows)
     for rows in tables.values():
         draw.shuffle(rows)
-    return tables
+    logs = {log.log: _changes(draw, tables[log.table], log.key) for log in CHANGE_LOGS}
+    return tables | logs | {"received_rows": _received(draw)}
 
 
 class _Draw(random.Random):
@@ -201,3 +203,30 @@ def _ledger(draw: _Draw) -> dict[str, list[dict]]:
         for _ in range(60)
     ]
     return {"movements": movements, "movement_lines": lines, "stock_history": history + history[:5]}
+
+
+def _changes(draw: _Draw, stored: list[dict], key: list[str]) -> list[dict]:
+    """Changes that often tie in time, alter nothing, name unknown rows or are delivered twice."""
+    changed, changes = draw.sample(stored, len(stored) // 8), []
+    for change_id in draw.sample(range(10**6), len(stored) // 3):
+        row = changed[0] if draw.random() < 0.3 else draw.choice(changed)
+        names = {name: row[name] for name in key} | {"id": row["id"] + draw.choice([0, 0, 0, 200])}
+        when = {"change_id": change_id, "changed_at": draw.moment() or _MOMENTS[0]}
+        values = draw.choice([row, draw.choice(stored)])
+        changes.append(values | names | when | {"deleted": draw.random() < 0.2})
+    return changes + changes[:20]
+
+
+def _received(draw: _Draw) -> list[dict]:
+    return [
+        {
+            "id": at + 1,
+            "received_at": draw.choice(_MOMENTS[:2]),
+            "tenant": draw.choice(TENANTS),
+            "busi_doc_id": draw.link(300),
+            "bill_type": draw.usually(1, 3),
+            **draw.amounts("goods_qty", "money"),
+            **draw.texts("goods_code", "goods_name"),
+        }
+        for at in range(2500)
+    ]

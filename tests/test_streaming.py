@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from stockwire import streaming
+from stockwire import jobs, streaming
 from stockwire.jobs.partial_rebuilds import POSTING_COLUMNS
 from stockwire.operators.lookups import has_small_sources
 from stockwire.plans.layouts import MOVEMENT_COLUMNS
@@ -75,6 +75,28 @@ def test_upload(rough_ride, messy):
     assert_same(withheld_rows(reports).select("tenant", "movement_id"), withheld)
 
 
+def test_batch_and_stream_share_a_target_in_either_order(spark, source, tmp_path, target):
+    shop = Pharmacy()
+    shop.sale()
+    jobs.sale_upload(spark, source(shop), target)
+    shop.sale()
+    write_rows(tmp_path / "new" / "a.parquet", SOURCE_TABLES["movements"], shop["movements"])
+    arrivals = read_stream(spark, "movements", str(tmp_path / "new"))
+    streaming.start_upload(arrivals, source(shop), target).awaitTermination()
+    shop.sale()
+    jobs.sale_upload(spark, source(shop), target)
+    reported = rows_of(reported_rows(Target(spark, target)), "run_no", "busi_doc_id")
+    assert reported == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_ledger_replica(rough_ride, messy):
+    replica = rough_ride(
+        partial(streaming.start_ledger_replica, source=messy),
+        movement_changes=halves(messy_tables(seed=1)["movement_changes"]),
+    )
+    assert_same(streaming.replicated_movements(replica), defined("replicated_movements", messy))
+
+
 def test_ledger_posting(rough_ride, messy):
     ledger = rough_ride(
         partial(streaming.start_ledger_posting, source=messy),

@@ -1,11 +1,21 @@
 """Runs appear whole or not at all, and upserts keep one row per key."""
 
+from dataclasses import replace
 from pathlib import Path
+from shutil import copytree
 
 import pytest
 
+from stockwire import jobs
+from stockwire.operators.lookups import BROADCAST_LIMIT
+from stockwire.plans.ledger import apply_flags
+from stockwire.session import configured
+from stockwire.sinks.ledger import LAST_IDS, MOVEMENTS, current_enrollments, current_rows
+from stockwire.sinks.reports import FLAGS
 from stockwire.sinks.runs import Table, Target
 from stockwire.sinks.upserts import KeyedTable
+from stockwire.sources import files
+from tests.builders import Pharmacy, together
 from tests.support import rows_of, stopping_before_note
 
 FIRST = Table("first", {"id": "bigint"})
@@ -59,3 +69,85 @@ def test_upserts_replace_rows_across_snapshots(spark, folder):
         assert rows_of(table.read(folder)) == sorted(expected.items())
     runs_read = {Path(path).parent.parent.name for path in table.read(folder).inputFiles()}
     assert runs_read == {"run_no=6", "run_no=7"}
+
+
+def test_few_upserts_leave_a_large_snapshot_unshuffled(spark, folder):
+    table = KeyedTable("prices", {"key": "bigint"}, {"value": "bigint"})
+    stored = spark.range(50_000).selectExpr("nullif(id, 0) AS key", "1 AS value")
+    with folder.run() as run:
+        run.write(table.snapshots, stored)
+    with folder.run() as run:
+        table.upsert(run, spark.sql("VALUES (NULL, 11), (5, 101), (-1, 1000) AS t (key, value)"))
+    with configured(spark, {BROADCAST_LIMIT: "20000"}):
+        merged = table.read(folder)
+    assert "LeftAnti" in merged._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(merged.selectExpr("count(*)", "sum(value)")) == [(50_001, 51_110)]
+
+
+def test_run_2000_looks_at_no_more_than_run_40(spark, tmp_path, monkeypatch):
+    prices = KeyedTable("prices", {"key": "int"}, {"value": "int"})
+    logs = (FLAGS.source, LAST_IDS.source, prices.changes)
+    snapshots = (FLAGS.snapshots, LAST_IDS.snapshots, prices.snapshots)
+    list_names, path, looks = files.list_names, Target.path, []
+    monkeypatch.setattr(files, "list_names", lambda *at: looks.append(at) or list_names(*at))
+    monkeypatch.setattr(Target, "path", lambda *at: looks.append(at) or path(*at))
+
+    def looks_after(runs):
+        target = Target(spark, str(tmp_path / str(runs)))
+        # The history is made up: the notes and empty folders that so many batches would leave.
+        for run_no in range(1, runs):
+            page = Path(target.page(run_no // 20))
+            page.mkdir(parents=True, exist_ok=True)
+            tables = logs + snapshots * (run_no % 20 == 1)
+            for subject in ("started", "finished", "batch", *(table.name for table in tables)):
+                (page / f"{run_no}.{subject}.a").touch()
+            for table in tables:
+                Path(target.path(table, run_no, "a")).mkdir(parents=True)
+        looks.clear()
+        assert target.latest_note("batch") == (runs - 1, "a")
+        with target.run() as run:
+            assert run.number == runs
+            for summary in (FLAGS, LAST_IDS, prices):
+                summary.read(target)
+        return len(looks)
+
+    assert looks_after(2000) <= looks_after(40)
+
+
+def test_flags_are_the_same_across_snapshots(spark, folder):
+    flags, expected = replace(FLAGS, runs_per_snapshot=2), dict.fromkeys(range(130))
+    ledger = spark.range(130).selectExpr("id", "'a' AS tenant", "boolean(NULL) AS yb_complete_flag")
+    for changes in [{0: True, 63: True}, {63: False, 64: True}, {1: False}, {63: True}, {0: False}]:
+        rows = [("a", *change) for change in changes.items()]
+        with folder.run() as run:
+            run.write(flags.source, spark.createDataFrame(rows, list(flags.source.columns)))
+            flags.refresh(run)
+        expected |= changes
+        found = rows_of(apply_flags(ledger, flags.read(folder)), "id", "yb_complete_flag")
+        assert dict(found) == expected
+    assert folder.runs_of(flags.snapshots) == [3, 5]
+
+
+def test_a_target_without_its_obsolete_folders_reads_and_goes_on_the_same(spark, source, tmp_path):
+    native, rebuilt = Pharmacy("native"), Pharmacy(third_party=1)
+    native.sale()
+    rebuilt.line()
+    tables, used = source(together(native, rebuilt)), Target(spark, str(tmp_path / "used"))
+    with stopping_before_note("flag_changes"):
+        jobs.mark_reported(spark, tables, used.folder)
+    for job in (jobs.mark_reported, jobs.ledger_rebuild) * 2:
+        job(spark, tables, used.folder)
+    obsolete = [Path(path) for path in jobs.obsolete_folders(used)]
+    assert sorted(path.parent.parent.name for path in obsolete) == (
+        ["enrollments"] * 2 + ["flag_changes", "marked_ledger", "movement_lines", "movements"]
+    )
+
+    def left_out(parent, names):
+        return [name for name in names if Path(parent, name) in obsolete]
+
+    lean = Target(spark, str(copytree(used.folder, tmp_path / "lean", ignore=left_out)))
+    assert jobs.obsolete_folders(lean) == []
+    assert rows_of(current_rows(lean, MOVEMENTS)) == rows_of(current_rows(used, MOVEMENTS))
+    assert rows_of(current_enrollments(lean)) == rows_of(current_enrollments(used))
+    assert jobs.sale_upload(spark, tables, lean.folder).isEmpty()
+    assert rows_of(jobs.ledger_rebuild(spark, tables, lean.folder), "movement_id") == [(3,)]

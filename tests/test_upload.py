@@ -177,6 +177,26 @@ def test_pages_cover_the_named_tenants_and_can_be_read_alone(spark, source, shop
     assert rows_of(jobs.sale_upload(spark, folder, reports.folder), "tenant") == [("south",)]
 
 
+def test_paged_sales_share_the_movement_table_and_its_quarantine(spark, source, shop, reports):
+    good, bad = shop.sale(), shop.sale(yb_db_money="n/a")
+    jobs.paged_sale_upload(spark, source(shop), reports.folder)
+    assert rows_of(reported_rows(reports), "busi_doc_id") == [(good,)]
+    assert rows_of(withheld_rows(reports), "movement_id") == [(bad,)]
+
+
+def test_reopened_movements_are_sent_exactly_once_more(spark, source, shop, reports):
+    sent, _ = shop.sale(), shop.sale()
+    flagged = shop.movement(id=-(2**40) - 1, source_id=shop.line(), yb_complete_flag=True)
+    folder = source(shop)
+    jobs.sale_upload(spark, folder, reports.folder)
+    reopened = [("north", sent), ("north", flagged), ("north", flagged), ("south", 2)]
+    for _ in range(2):
+        jobs.reopen_movements(reports, spark.createDataFrame(reopened, ["tenant", "movement_id"]))
+    again = jobs.sale_upload(spark, folder, reports.folder)
+    assert rows_of(again, "busi_doc_id") == [(flagged,), (sent,)]
+    assert jobs.sale_upload(spark, folder, reports.folder).isEmpty()
+
+
 def test_nothing_reported_marks_nothing(spark, source, shop):
     movements = [shop.movement(status=0, yb_complete_flag=flag) for flag in (None, False, True)]
     flags = rows_of(jobs.mark_reported(spark, source(shop)), "movement_id", "flag_after")
