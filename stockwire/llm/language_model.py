@@ -75,7 +75,9 @@ class KneserNey:
 
         def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in text_slices(batches, _BLOCK_BYTES):
-                trigrams, counts = np.unique(_trigrams(vocabulary, block)[0], return_counts=True)
+                trigrams, _ = _trigrams(vocabulary, block)
+                predicting = trigrams[trigrams & _TOKEN != NOTHING]
+                trigrams, counts = np.unique(predicting, return_counts=True)
                 yield deal(shard_of(trigrams & _PAIR, shards), trigrams, counts)
 
         def count_continuations(parcels: pa.Table) -> pa.Table:
