@@ -25,11 +25,14 @@ class QualityRule:
             should be below the share of good documents.
         tolerance: The limit as a multiple of that quantile. With 1, a fixed share of every
             language is rejected; with more, a corpus without junk loses nothing.
+        slack: By how many nats in all a document may exceed the limit. This spares very short
+            texts, whose perplexity hangs on a single odd token.
     """
 
     vocabulary_words: int = 4096
     percentile: int = 70
     tolerance: float = 4.0
+    slack: float = 15.0
 
 
 def quality_scores(
@@ -51,7 +54,8 @@ def quality_scores(
         scores = stage(scores.withColumn("n_tokens", F.expr("n_tokens div n - 1")))
         has_tokens = F.col("n_tokens") > 0
         limits = summary_lookup(_limits(scores.where(has_tokens), rule))
-        kept = has_tokens & (F.col("perplexity") <= F.col("perplexity_limit"))
+        excess = F.expr("(n_tokens + 1) * ln(perplexity / perplexity_limit)")
+        kept = has_tokens & (excess <= rule.slack)
         return scores.join(limits, text_of("lang") == F.col("language"), "left").select(
             "doc_id", "lang", "n_tokens", "perplexity", "perplexity_limit", kept.alias("kept")
         )
