@@ -31,6 +31,13 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return _by_id(docs, ids, "anti")
 
 
+def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
+    """At most so many different rows, chosen by hash. The rest never reach a shuffle."""
+    lot = F.xxhash64(*rows.columns)
+    lots = max(rows.agg(F.approx_count_distinct(lot)).first()[0] // most, 1)
+    return rows.where(F.pmod(lot, lots) == 0).distinct().orderBy(lot).limit(most)
+
+
 def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     listed = summary_lookup(ids.select(F.col("doc_id").alias("listed")))
     return docs.join(listed, docs["doc_id"] == listed["listed"], how)

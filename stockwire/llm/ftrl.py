@@ -27,14 +27,17 @@ class Ftrl:
         alpha, beta: A coordinate learns at the rate alpha / (beta + sqrt(its squared gradients)).
         l1, l2: Penalties for each pass made so far. A weight is exactly 0 until its sum of
             gradients outgrows the L1 penalty.
+        dropout: The share of an example's features that each step hides, so that every telling
+            feature learns to carry an example without the others.
         epochs: How often the shards' states are averaged.
         epoch_steps: A smaller shard is passed through several times, for about so many steps.
     """
 
     alpha: float = 4.0
     beta: float = 1.0
-    l1: float = 0.2
+    l1: float = 0.3
     l2: float = 0.0
+    dropout: float = 0.3
     epochs: int = 5
     epoch_steps: int = 2000
 
@@ -79,8 +82,10 @@ class Ftrl:
                 for labels, features in zip(batch["labels"].to_pylist(), batch["features"]):
                     examples, state = features.values.to_numpy(zero_copy_only=False), start.copy()
                     for number in passes:
-                        for at in np.random.default_rng(number).permutation(len(labels)):
+                        chance = np.random.default_rng(number)
+                        for at in chance.permutation(len(labels)):
                             own, label = examples[at], labels[at]
+                            own = own[(chance.random(len(own)) >= self.dropout) | (own == 0)]
                             state[:, own] = self.step(state[:, own], number, label, weight[label])
                     changes += state - start
             yield cells_of(changes)

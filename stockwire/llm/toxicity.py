@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwire.llm.documents import identified, texts
+from stockwire.llm.documents import bounded_sample, identified, texts
 from stockwire.llm.ftrl import SHARDS, Ftrl
 from stockwire.llm.parcels import PARCELS, by_shard, deal, gather, shard_count, totals
 from stockwire.llm.words import distinct, mix, places_in, plain_words, text_slices, within_one_text
@@ -46,30 +46,25 @@ class ToxicityModel:
         A repeatable sample of at most `max_examples` labelled documents is used, each with its
         whole text. Texts have far more features than there are examples, so only one for every
         `examples_per_feature` is admitted: those that tell most about the label. Null labels and
-        ids are ignored, and of two labels for one document 1 wins. Without examples, every score
-        is one half.
+        ids are ignored. Copies of a text are one example, which is toxic if any of them is.
+        Without examples, every score is one half.
         """
         with scratch_scope():
-            chosen = (
+            usable = (
                 labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
                 .where("label IN (0, 1)")
                 .join(docs.select("doc_id"), "doc_id", "semi")
-                .groupBy("doc_id")
-                .agg(F.max("label").alias("label"))
             )
-            chosen = stage(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-            count, toxic = chosen.selectExpr("count(*)", "count_if(label = 1)").first()
-            shards = count // _SHARD_EXAMPLES + 1
             examples = stage(
                 identified(docs)
-                .join(F.broadcast(chosen), "doc_id")
-                .withColumn("shard", F.pmod(F.hash("doc_id"), shards))
-                .repartitionById(shards, "shard")
-                .dropDuplicates(["shard", "doc_id"])
+                .join(F.broadcast(bounded_sample(usable, max_examples)), "doc_id")
+                .groupBy("text")
+                .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
             )
+            count, toxic = examples.selectExpr("count(*)", "count_if(label = 1)").first()
             most = count // examples_per_feature + _FEWEST_FEATURES
             admitted = _telling_features(examples, count, toxic, most)
-            weights = learner.fit(stage(_encoded(examples, shards, admitted)), len(admitted) + 1)
+            weights = learner.fit(stage(_encoded(examples, count, admitted)), len(admitted) + 1)
         used = np.flatnonzero(weights[1:])
         return cls(float(weights[0]), admitted[used], weights[1:][used])
 
@@ -142,7 +137,7 @@ def _doubt(toxic: np.ndarray, count: np.ndarray) -> np.ndarray:
     return whole - sum(parts)
 
 
-def _encoded(examples: DataFrame, shards: int, admitted: np.ndarray) -> DataFrame:
+def _encoded(examples: DataFrame, count: int, admitted: np.ndarray) -> DataFrame:
     """One row per shard, with its examples as lists of feature numbers that start with the bias."""
 
     def encode(shard: pa.Table) -> pa.Table:
@@ -155,4 +150,6 @@ def _encoded(examples: DataFrame, shards: int, admitted: np.ndarray) -> DataFram
         whole = [pa.ListArray.from_arrays([0, len(shard)], column) for column in columns]
         return pa.table(whole, ["labels", "features"])
 
-    return examples.repartitionById(shards, "shard").groupBy("shard").applyInArrow(encode, SHARDS)
+    shards = count // _SHARD_EXAMPLES + 1
+    dealt = examples.withColumn("shard", F.pmod(F.hash("doc_id"), shards))
+    return dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(encode, SHARDS)

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwire.llm.documents import text_of
+from stockwire.llm.documents import bounded_sample, text_of
 from stockwire.llm.urls import ALLOW, BLOCK, UrlRule, apply_rules, url_parts
 from stockwire.operators.staging import stage
 
@@ -38,13 +38,8 @@ class UrlClassifier:
         One half of the sample yields the suffix statistics and the other half the trees, so no URL
         is described by its own label. Null labels are ignored. Without labels nothing is blocked.
         """
-        sample = stage(
-            labelled.select(text_of("url").alias("url"), F.col("blocked").cast("double"))
-            .dropna()
-            .distinct()
-            .orderBy(F.xxhash64("url"), "url", "blocked")
-            .limit(max_urls)
-        )
+        labelled = labelled.select(text_of("url").alias("url"), F.col("blocked").cast("double"))
+        sample = stage(bounded_sample(labelled.dropna(), max_urls))
         for_trees = F.hash("url") % 2 == 0
         suffixes = stage(
             sample.where(~for_trees)
