@@ -53,7 +53,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) ->
 
     Case, punctuation and spacing are ignored; `start` and `end` (exclusive) count the remaining
     words from 0. An unchanged item is always found, wherever it stands. Texts without words match
-    nothing. Repeated rows count once, and rows without an id take no part.
+    nothing. Repeated rows count once. Documents without an id take no part; items do.
     """
     spark = docs.sparkSession
 
@@ -62,7 +62,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) ->
         blocks = (items.agg(F.sum(F.size("words"))).first()[0] or 0) // rule.block_words + 1
         found = []
         for block in range(blocks):
-            some = items.where(F.pmod(F.xxhash64("item_id"), blocks) == block)
+            some = items.where(F.pmod("entry", blocks) == block)
             shared = spark.sparkContext.broadcast(some.toArrow())
             found.append(stage(_search(identified(docs), shared, rule)))
             shared.destroy()
@@ -104,19 +104,20 @@ def _weighted_items(benchmark: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch([batch["item_id"], *lists], ["item_id", "words", "shingles"])
 
     items = stage(
-        benchmark.groupBy(F.col("item_id").cast("long").alias("item_id"))
-        .agg(F.max(text_of()).alias("text"))
+        benchmark.select(F.col("item_id").cast("long"), text_of().alias("text"))
         .mapInArrow(split, "item_id long, words array<long>, shingles array<long>")
-        .where("item_id IS NOT NULL AND size(words) > 0")
+        .where("size(words) > 0")
+        .distinct()
+        .withColumn("entry", F.xxhash64("item_id", "words"))
     )
-    shingles = items.select("item_id", F.explode("shingles").alias("shingle"))
+    shingles = items.select("entry", F.explode("shingles").alias("shingle"))
     rarity = shingles.groupBy("shingle").agg((1 / (1 + F.log(F.count("*")))).alias("weight"))
     weights = (
         shingles.join(summary_lookup(rarity), "shingle")
-        .groupBy("item_id")
+        .groupBy("entry")
         .agg(F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"))
     )
-    return stage(items.select("item_id", "words").join(weights, "item_id"))
+    return stage(items.drop("shingles").join(weights, "entry"))
 
 
 def _shingles(words: np.ndarray, width: int) -> np.ndarray:
