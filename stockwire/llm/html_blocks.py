@@ -152,15 +152,16 @@ def _mark(tag: str, attributes: dict[str, str | None]) -> int:
 def _assign_regions(elements: list[_Element]) -> None:
     """Pass marks down the tree. Nothing within the frame is article, such as a reader's comment.
 
-    A frame mark does not count on a wrapper that holds the headline or the main element and most of
-    the text, such as a form around the whole page.
+    A form, or an element with a name like `with-sidebar`, is only a wrapper if it holds most of the
+    text and the headline or main element.
     """
     for element in reversed(elements[1:]):
         element.has_article |= element.tag in ("h1", "main")
         element.parent.has_article |= element.has_article
         element.parent.chars += element.chars
     for element in elements[1:]:
-        wraps = element.has_article and 2 * element.chars > elements[0].chars
+        may_wrap = element.has_article and (element.tag == "form" or element.tag not in _FRAME_TAGS)
+        wraps = may_wrap and 2 * element.chars > elements[0].chars
         if element.parent.region == OUTSIDE or (wraps and element.mark == OUTSIDE):
             element.region = element.parent.region
         else:

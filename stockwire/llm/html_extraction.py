@@ -19,20 +19,20 @@ from stockwire.llm.documents import text_of
 from stockwire.llm.html_blocks import INSIDE, UNMARKED, page_blocks
 from stockwire.llm.min_cut import source_side
 
-_BLOCKS = pa.list_(
-    pa.struct(
-        {
-            "text": pa.string(),
-            "link_chars": pa.int32(),
-            "is_heading": pa.bool_(),
-            "region": pa.int32(),
-            "parent": pa.int32(),
-            "grandparent": pa.int32(),
-        }
-    )
+_BLOCK = pa.struct(
+    {
+        "text": pa.string(),
+        "link_chars": pa.int32(),
+        "is_heading": pa.bool_(),
+        "region": pa.int32(),
+        "parent": pa.int32(),
+        "grandparent": pa.int32(),
+    }
 )
+_PAGE = pa.struct({"blocks": pa.list_(_BLOCK), "marks_article": "bool", "short_length": "double"})
 _CAPACITY_UNITS = 100
 _NEWTON_STEPS = 10
+_SHORT_SENTENCE = 40
 
 
 @dataclass(frozen=True)
@@ -56,17 +56,19 @@ class BlockClassifier:
         The sample is at most `max_blocks` blocks of about `sample_pages` pages, chosen by hash. A
         penalty ties the weights to the prior, so the habits of one site cannot overturn it.
         """
-        pages = pages.select("page_id", text_of("html").alias("html"))
         lots = pages.count() // sample_pages + 1
         block = F.col("block")
+        values = [(block["region"] == INSIDE).cast("double"), *_looks(block)]
         sample = (
-            pages.where(F.pmod(F.xxhash64("page_id"), lots) == 0)
-            .select(F.explode(_blocks("html")).alias("block"))
+            _with_blocks(pages.where(F.pmod(F.xxhash64("page_id"), lots) == 0))
+            .withColumn("block", F.explode_outer("blocks"))
             .where(block["region"] != UNMARKED)
-            .select(F.xxhash64(block), (block["region"] == INSIDE).cast("double"), *_looks(block))
+            .select(F.xxhash64(block).alias("lot"), *values)
+            .orderBy("lot")
+            .limit(max_blocks)
+            .drop("lot")
+            .toArrow()
         )
-        sample = sample.toDF("lot", *(f"value_{at}" for at in range(len(self.weights) + 1)))
-        sample = sample.orderBy("lot").limit(max_blocks).drop("lot").toArrow()
         labels, *features = (column.to_numpy() for column in sample.columns)
         features, prior = np.array(features), np.array(self.weights)
         weights, penalty = prior, 10 + len(labels) / 4
@@ -124,7 +126,7 @@ def extract_main_text(
 
     content = F.zip_with("is_content", "blocks.text", F.when)
     return (
-        pages.select("page_id", "url", _blocks(text_of("html")).alias("blocks"))
+        _with_blocks(pages)
         .withColumn("marks_article", F.array_contains("blocks.region", INSIDE))
         .withColumn("is_content", label(F.transform("blocks", node)))
         .select("page_id", "url", F.array_join(content, "\n").alias("text"))
@@ -132,20 +134,29 @@ def extract_main_text(
     )
 
 
-def _blocks(html: Column | str) -> Column:
-    @F.arrow_udf(from_arrow_type(_BLOCKS))
-    def read(pages: pa.Array) -> pa.Array:
-        return pa.array((page_blocks(page.as_py()) for page in pages), _BLOCKS, size=len(pages))
+def _with_blocks(pages: DataFrame) -> DataFrame:
+    """Each page's `blocks`, whether it `marks_article`, and what is a `short_length` there."""
+
+    @F.arrow_udf(from_arrow_type(_PAGE))
+    def read(htmls: pa.Array) -> pa.Array:
+        return pa.array((_page(html.as_py()) for html in htmls), _PAGE, size=len(htmls))
+
+    read_pages = pages.select("page_id", "url", read(text_of("html")).alias("page"))
+    return read_pages.select("page_id", "url", "page.*")
+
 
-    return read(html)
+def _page(html: str) -> tuple:
+    blocks = page_blocks(html)
+    longest = max((len(block.text) for block in blocks), default=0)
+    marks_article = any(block.region == INSIDE for block in blocks)
+    return blocks, marks_article, min(longest / 2, _SHORT_SENTENCE)
 
 
 def _looks(block: Column) -> list[Column]:
-    """The features of a block. Length is measured against a short sentence."""
     length = F.length(block["text"])
-    ends_sentence = F.contains(F.lit(".!?:。！？”\""), F.right(block["text"], F.lit(1)))
+    ends_sentence = F.contains(F.lit('.!?:。！？”"'), F.right(block["text"], F.lit(1)))
     flags = (flag.cast("double") for flag in (ends_sentence, block["is_heading"]))
-    return [F.lit(1.0), F.log(length / 40), block["link_chars"] / length, *flags]
+    return [F.lit(1.0), F.log(length / F.col("short_length")), block["link_chars"] / length, *flags]
 
 
 def _smoothness_edges(
