@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwire.operators.lookups import summary_lookup
+from stockwire.operators.sieve import bit_of, word_of
 
 
 def text_of(column: str = "text") -> Column:
@@ -39,5 +40,8 @@ def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
 
 
 def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    listed = summary_lookup(ids.select(F.col("doc_id").alias("listed")))
-    return docs.join(listed, docs["doc_id"] == listed["listed"], how)
+    """As a bitmap, many millions of ids from a sequence are still small enough to broadcast."""
+    bitmap = ids.groupBy(word_of("doc_id")).agg(F.bit_or(bit_of("doc_id")))
+    listed = summary_lookup(bitmap.toDF("word", "bits"))
+    has_bit = listed["bits"].bitwiseAND(bit_of("doc_id")) != 0
+    return docs.join(listed, (word_of("doc_id") == listed["word"]) & has_bit, how)
