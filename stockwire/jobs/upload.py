@@ -17,7 +17,7 @@ from stockwire.functions.predicates import of_kind
 from stockwire.operators.concurrency import side_by_side
 from stockwire.operators.lookups import lookup
 from stockwire.plans.flows import FLOWS, Flow
-from stockwire.plans.increments import narrow_to_eligible
+from stockwire.plans.increments import narrow_to_eligible, still_open
 from stockwire.plans.ledger import MOVEMENT, apply_flags, flag_changes, opening_resets
 from stockwire.plans.report import movement_rows, opening_rows
 from stockwire.plans.routing import outcomes
@@ -173,10 +173,11 @@ def write_movements(
     """Append the movements that are open after all earlier runs, and quarantine withheld ones."""
     if run.has(MOVEMENT_ROWS):
         return
-    movements = tables.movements.where(of_kind(*(flow.come_from for flow in flows)))
+    of_flows = of_kind(*(flow.come_from for flow in flows))
+    tables = tables.replace(movements=tables.movements.where(of_flows))
     if run.target.latest_run_of(FLAG_CHANGES):
-        movements = apply_flags(movements, flags or FLAGS.read(run.target))
-    waiting = narrow_to_eligible(tables.replace(movements=movements), settings)
+        tables = still_open(tables, settings, flags or FLAGS.read(run.target))
+    waiting = narrow_to_eligible(tables, settings)
     append_rows(run, MOVEMENT_ROWS, movement_rows(waiting, settings, flows))
 
 

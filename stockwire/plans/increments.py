@@ -5,16 +5,44 @@ are only scanned. Results never change, and tables that are small anyway are lef
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockwire.functions.bills import source_family
-from stockwire.operators.lookups import has_small_sources
-from stockwire.operators.sieve import sieve
+from stockwire.functions.predicates import all_of, has_opening_marker, is_open
+from stockwire.operators.lookups import has_small_sources, summary_lookup
+from stockwire.operators.sieve import bit_of, has_bit, sieve, word_of
 from stockwire.operators.staging import stage
-from stockwire.plans.eligibility import eligible
+from stockwire.plans.eligibility import eligible, requirements, screened
+from stockwire.plans.ledger import apply_flags, as_unreported
 from stockwire.settings import Settings
 from stockwire.sources.tables import Tables
 
 
+def still_open(tables: Tables, settings: Settings, bitmaps: DataFrame) -> Tables:
+    """The tables as an upload must see them after the flag changes in some bitmaps.
+
+    Bitmaps too large to broadcast meet bitmaps of the ledger, so its rows are not shuffled either.
+    """
+    if has_small_sources(bitmaps):
+        return tables.replace(movements=apply_flags(tables.movements, bitmaps))
+    tests = {"fit": F.lit(True), "open": is_open(), "opening": has_opening_marker()}
+    bit, word = bit_of("movement_id"), word_of("movement_id").alias("word")
+    waiting = (
+        screened(tables, settings)
+        .where(all_of(test for name, test in requirements().items() if name != "not_open"))
+        .groupBy(word, "tenant")
+        .agg(*(F.bit_or(F.when(tests[name], bit).otherwise(0)).alias(name) for name in tests))
+        .join(bitmaps, ["word", "tenant"], "left")
+        .withColumn("now_open", F.expr("open & ~changed | fit & changed & ~reported | opening"))
+        .selectExpr("word", "tenant", "coalesce(now_open, open) AS bits")
+        .where("bits != 0")
+    )
+    movements = tables.movements.withColumn("word", word_of("id"))
+    movements = movements.join(summary_lookup(waiting), ["word", "tenant"])
+    movements = movements.where(has_bit("bits", "id")).select(tables.movements.columns)
+    return tables.replace(movements=as_unreported(movements))
+
+
 def narrow_to_eligible(tables: Tables, settings: Settings) -> Tables:
     """The tables with just the eligible movements, and the lines, bills and lots of those."""
     if all(has_small_sources(tables[name]) for name in ("bill_lines", "bill_docs", "lots")):

@@ -13,16 +13,16 @@ from stockwire.operators.sieve import SIEVE_WORDS
 from stockwire.operators.staging import stage
 from stockwire.plans.eligibility import eligible
 from stockwire.plans.flows import FLOWS, flows_named
-from stockwire.plans.increments import narrow_to_eligible
+from stockwire.plans.increments import narrow_to_eligible, still_open
 from stockwire.plans.layouts import SALE_COLUMNS
-from stockwire.plans.ledger import apply_flags
+from stockwire.plans.ledger import apply_flags, flag_bitmaps
 from stockwire.plans.report import movement_rows
 from stockwire.session import configured
 from stockwire.settings import DEFAULTS
 from stockwire.sinks.ledger import MOVEMENTS, current_rows
 from stockwire.sinks.reports import FLAGS, MOVEMENT_ROWS, OPENING_ROWS
 from stockwire.sinks.runs import Run, Target
-from stockwire.sources.schemas import conform
+from stockwire.sources.schemas import conform, no_rows
 from stockwire.sources.tables import open_tables
 from tests.builders import Pharmacy
 from tests.support import rows_of
@@ -143,6 +143,19 @@ def test_second_upload_shuffles_only_what_its_open_movements_need(spark, tables,
     assert line_sums <= tables.movements.where(has_opening_marker()).count()
 
 
+def test_many_marks_leave_the_same_movements_open_without_shuffling_them(spark, tables, plan_of):
+    changes = tables.movements.where("id % 3 > 0").selectExpr(
+        "tenant", "id AS movement_id", "id % 50 > 0 AS reported", "1 AS run_no"
+    )
+    bitmaps = flag_bitmaps(no_rows(spark, FLAGS.snapshots.columns), changes)
+    with configured(spark, {BROADCAST_LIMIT: "100000"}):
+        waiting = still_open(tables, DEFAULTS, bitmaps)
+    assert "Exchange hashpartitioning" not in plan_of(waiting.movements)
+    marked = tables.replace(movements=apply_flags(tables.movements, bitmaps))
+    found, expected = (rows_of(plans.eligible_movements(spark, one)) for one in (waiting, marked))
+    assert found == expected != []
+
+
 def test_replaced_runs_of_a_ledger_are_pruned(spark, source, plan_of):
     ledger = Target(spark)
     shop = Pharmacy()
