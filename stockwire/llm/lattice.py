@@ -8,6 +8,8 @@ worth the list of all merges within its pieces, earliest first, and lists compar
 BPE always makes the earliest possible merge, so the best path is exactly its segmentation.
 """
 
+from collections.abc import Callable
+
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,29 +44,35 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         .where("ids IS NOT NULL OR length = 1")
         .groupBy(*words.columns)
         .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-        .select(*words.columns, _viterbi(F.col("edges"), longest, nothing, add).alias("ids"))
+        .select(*words.columns, _viterbi(F.col("edges"), nothing, add).alias("ids"))
     )
 
 
-def _viterbi(edges: Column, longest: int, nothing: Column, add) -> Column:
+def _viterbi(edges: Column, nothing: Column, add: Callable[[Column, Column], Column]) -> Column:
     """Fold over edges ordered by end and length.
 
-    The state holds the best paths to the latest positions, the latest first. Every position has an
-    edge of length 1, which opens it; longer edges may then improve on its path.
+    The state holds the `best` path to the current position and those to all `earlier` ones, the
+    latest first. Every position has an edge of length 1, which opens it; longer edges may then
+    improve on its path.
     """
 
+    def path(worth: Column, ids: Column) -> Column:
+        return F.struct(worth.alias("worth"), ids.alias("ids"))
+
+    def state(best: Column, earlier: Column) -> Column:
+        return F.struct(best.alias("best"), earlier.alias("earlier"))
+
     def relax(paths: Column, edge: Column) -> Column:
         def through(before: Column) -> Column:
-            worth, ids = add(before["worth"], edge), F.concat(before["ids"], edge["ids"])
-            return F.struct(worth.alias("worth"), ids.alias("ids"))
+            return path(add(before["worth"], edge), F.concat(before["ids"], edge["ids"]))
 
-        opened = F.concat(F.array(through(paths[0])), F.slice(paths, 1, longest))
-        best = F.greatest(paths[0], through(paths[edge["length"]]))
-        improved = F.concat(F.array(best), F.slice(paths, 2, longest))
+        best, earlier = paths["best"], paths["earlier"]
+        opened = state(through(best), F.array_prepend(earlier, best))
+        improved = state(F.greatest(best, through(earlier[edge["length"] - 1])), earlier)
         return F.when(edge["length"] == 1, opened).otherwise(improved)
 
-    start = F.array(F.struct(nothing.alias("worth"), F.lit(b"").alias("ids")))
-    return F.aggregate(edges, start, relax)[0]["ids"]
+    empty = path(nothing, F.lit(b""))
+    return F.aggregate(edges, state(empty, F.array(empty)), relax)["best"]["ids"]
 
 
 def _add_scores(worth: Column, edge: Column) -> Column:
@@ -73,7 +81,8 @@ def _add_scores(worth: Column, edge: Column) -> Column:
 
 def _add_merges(worth: Column, edge: Column) -> Column:
     placed = F.transform(edge["worth"], lambda merge: merge - (edge["end"] - edge["length"]))
-    return F.sort_array(F.concat(worth, placed), asc=False)
+    merged = F.sort_array(F.flatten(F.array(worth, placed)), asc=False)
+    return F.when(edge["length"] == 1, worth).otherwise(merged)
 
 
 def _byte_ids(char: Column, model: PieceModel) -> Column:

@@ -4,7 +4,7 @@ Spark spends about 30 bytes on a row of three small integers. Here a task sends
 as one compressed *parcel* of columns, at two to four bytes a row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,20 @@ def deal(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     )
 
 
+def deal_rows(shards: np.ndarray, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Like `deal` for rows of any types. Text takes half the space that Spark's shuffle needs."""
+    order = np.argsort(shards, kind="stable")
+    for members in np.split(order, run_starts(shards[order]))[1:]:
+        stream = b"".join([rows.schema.serialize(), rows.take(members).serialize()])
+        shard = shards[members[:1]].astype(np.int32)
+        yield pa.record_batch({"shard": shard, "parcel": [zstandard.compress(stream, level=6)]})
+
+
+def unpack_rows(parcel: pa.Scalar) -> pa.RecordBatch:
+    """The rows in a parcel of `deal_rows`."""
+    return pa.ipc.open_stream(zstandard.decompress(parcel.as_buffer())).read_next_batch()
+
+
 def gather(parcels: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
     """The `width` columns of all rows in some parcels."""
     opened = [unpack(parcel.as_py()) for parcel in parcels["parcel"]]

@@ -1,9 +1,7 @@
 """SentencePiece encoding and decoding of a corpus.
 
-Texts fall into *words* wherever no piece could span two neighbouring characters, so words can be
-segmented on their own. Each different word of the corpus goes through the lattice once, which gives
-a lexicon. Its most frequent words are broadcast, so they cause no skew; all others are joined with
-the buckets of documents that have them.
+The lattice gives a lexicon of the corpus. Its most frequent words are broadcast, so they cause no
+skew; all others are joined with the shards of documents that have them.
 """
 
 from collections.abc import Iterator
@@ -11,74 +9,66 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
-from sentencepiece import SentencePieceProcessor
 
 from stockwire.llm.documents import text_of
-from stockwire.llm.lattice import segment_words
-from stockwire.llm.parcels import shard_count
-from stockwire.llm.pieces import SPACE_MARK, TOKEN_ID, PieceModel
-from stockwire.llm.words import Texts, distinct, run_starts, text_slices
-from stockwire.operators.staging import stage, stage_result
-
-# A path's worth grows with its word, so the fold would be quadratic in a longer one.
-_LONGEST_LATTICE_WORD = 256
-_BLOCK_BYTES = 2 << 20
-_BUCKET_WORDS = 200_000
-_COUNTED_WORDS = 1_000_000
-# The protocol buffer field `normalizer_spec { add_dummy_prefix: false }`.
-_NO_LEADING_SPACE = bytes.fromhex("1a021800")
-
-
-def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = 1 << 19) -> DataFrame:
-    """Set `token_ids` to the ids that SentencePiece gives each row's `text`. Other columns stay.
-
-    A null or empty text has no tokens. Repeated rows are each encoded, and no rows give no rows.
-    At most `broadcast_words` words are broadcast; the result does not depend on it.
+from stockwire.llm.lexicon import WordTable, among_most_frequent, build_lexicon, split_words
+from stockwire.llm.parcels import PARCELS, deal_rows, shard_count, unpack_rows
+from stockwire.llm.pieces import TOKEN_ID, PieceModel
+from stockwire.llm.words import Texts, distinct, text_slices
+from stockwire.operators.staging import stage_result
+
+_BLOCK_BYTES = 1 << 20
+_RARE_WORDS_PER_SHARD = 200_000
+
+
+def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = 1 << 20) -> DataFrame:
+    """Set `token_ids` to the ids that SentencePiece gives each document. Other columns stay.
+
+    A null or empty text has no tokens. Repeated rows and those without an id are each encoded, and
+    no rows give no rows. At most `broadcast_words` words are broadcast; the result does not depend
+    on that.
     """
     spark, joined = docs.sparkSession, model.joined
-    docs = docs.drop("token_ids")
-    lexicon = stage_result(spark, lambda: _lexicon(docs.select(text_of().alias("text")), model))
-    is_frequent = _is_frequent(lexicon, broadcast_words)
-    frequent = spark.sparkContext.broadcast(_entries(lexicon.where(is_frequent).toArrow()))
-    rare_uses = lexicon.where(~is_frequent).agg(F.sum("count")).first()[0] or 0
-    buckets = max(shard_count(docs), rare_uses // _BUCKET_WORDS)
-    spread = F.xxhash64(text_of(), *{"doc_id"} & set(docs.columns))
-    bucketed = docs.select(
-        F.pmod(spread, buckets).cast("int").alias("bucket"),
-        text_of().alias("text"),
-        F.struct("*").alias("row"),
-    )
+    docs, text = docs.drop("token_ids"), text_of().alias("text")
+    lexicon = stage_result(spark, lambda: build_lexicon(docs.select(text), model))
+    is_frequent = among_most_frequent(lexicon, broadcast_words)
+    frequent = WordTable.of(lexicon.where(is_frequent).drop("count").toArrow())
+    frequent, rare = spark.sparkContext.broadcast(tuple(frequent)), lexicon.where(~is_frequent)
+    rare_uses = rare.agg(F.sum("count")).first()[0] or 0
+    shards = max(shard_count(docs), rare_uses // _RARE_WORDS_PER_SHARD)
+    shard = F.pmod(F.hash("doc_id", "text"), F.lit(shards)).alias("shard")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_slices(batches, _BLOCK_BYTES):
-            words, uses, bounds = _split(block["text"], joined)
-            homes = np.repeat(block["bucket"].to_numpy().astype(np.int64), np.diff(bounds))
-            known = map(frequent.value.__contains__, words.to_numpy(zero_copy_only=False))
-            rare = ~np.fromiter(known, bool)[uses]
-            homes, uses = np.divmod(distinct(homes[rare] << 32 | uses[rare]), 1 << 32)
-            yield pa.record_batch({"bucket": homes.astype(np.int32), "word": words.take(uses)})
+            words, uses, bounds = split_words(block["text"], joined)
+            homes = np.repeat(block["shard"].to_numpy().astype(np.int64), np.diff(bounds))
+            is_rare = np.array(WordTable(*frequent.value).ids(words).is_null())[uses]
+            homes, uses = np.divmod(distinct(homes[is_rare] << 32 | uses[is_rare]), 1 << 32)
+            yield pa.record_batch({"shard": homes.astype(np.int32), "word": words.take(uses)})
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.RecordBatch.from_struct_array(batch["row"])
+            yield from deal_rows(batch["shard"].to_numpy(), rows)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rare = {}
+        answers = {}
         for batch in batches:
-            rare |= _entries(batch.select(["word", "ids"]).drop_null())
-            for packed in batch["rows"].drop_null():
-                rows = pa.ipc.open_stream(zstandard.decompress(packed.as_py())).read_next_batch()
-                for block in text_slices([rows], _BLOCK_BYTES):
-                    ids = _token_ids(block["text"], joined, frequent.value, rare)
-                    yield block.append_column("token_ids", ids)
-
-    asked = bucketed.drop("row").mapInArrow(ask, "bucket int, word string")
-    answered = asked.join(lexicon.where(~is_frequent).drop("count"), "word")
-    packed = bucketed.drop("text").mapInArrow(_pack_rows, "bucket int, rows binary")
+            answers.update(zip(batch["word"].to_pylist(), batch["ids"].to_pylist()))
+            for block in text_slices(map(unpack_rows, batch["parcel"].drop_null()), _BLOCK_BYTES):
+                ids = _token_ids(block["text"], joined, WordTable(*frequent.value), answers)
+                yield block.append_column("token_ids", ids)
+
+    asked = docs.select(shard, text).mapInArrow(ask, "shard int, word string")
+    packed = docs.select(shard, F.struct("*").alias("row")).mapInArrow(pack, PARCELS)
     schema = StructType(list(docs.schema)).add("token_ids", ArrayType(IntegerType()))
     return (
-        answered.unionByName(packed, allowMissingColumns=True)
-        .repartitionById(buckets, "bucket")
+        asked.join(rare.drop("count"), "word")
+        .unionByName(packed, allowMissingColumns=True)
+        .repartitionById(shards, "shard")
         .sortWithinPartitions(F.isnull("word"))
         .mapInArrow(assemble, schema)
     )
@@ -108,83 +98,10 @@ def decode(token_ids: Column, model: PieceModel) -> Column:
     return F.make_valid_utf8(spell(token_ids).cast("string"))
 
 
-def _entries(lexicon: pa.Table | pa.RecordBatch) -> dict[str, bytes]:
-    return dict(zip(*(lexicon[name].to_numpy(zero_copy_only=False) for name in ("word", "ids"))))
-
-
-def _split(column: pa.Array, joined: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Some texts' different words, the number of each word used, and where each text's begin."""
-    texts = ((text or b"").decode(errors="replace") for text in column.cast("binary").to_pylist())
-    spaced = [text and f" {text}".replace(SPACE_MARK, " ") for text in texts]
-    data, bounds = Texts.of(pa.array(spaced, pa.string()))
-    pairs = np.ndarray(max(len(data) - 1, 0), ">u2", data, strides=(1,))
-    cuts = np.ones(len(data) + 1, bool)
-    cuts[1:-1] = ~joined[pairs]
-    cuts[bounds] = True
-    cuts = np.flatnonzero(cuts).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    words = words.dictionary_encode()
-    return words.dictionary, words.indices.to_numpy(), np.searchsorted(cuts, bounds)
-
-
-def _lexicon(texts: DataFrame, model: PieceModel) -> DataFrame:
-    """Each different `word` with its `count` and `ids`."""
-    joined, serialised = model.joined, model.serialised
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for block in text_slices(batches, _BLOCK_BYTES):
-            words, uses, _ = _split(block["text"], joined)
-            pending.append(pa.record_batch({"word": words, "count": np.bincount(uses)}))
-            if sum(map(len, pending)) > _COUNTED_WORDS:
-                yield from _merged_counts(pending)
-                pending = []
-        yield from _merged_counts(pending)
-
-    @F.arrow_udf("binary")
-    def segment_long(words: pa.Array) -> pa.Array:
-        processor = SentencePieceProcessor(model_proto=serialised + _NO_LEADING_SPACE)
-        ids = (np.array(processor.encode(word.as_py()), TOKEN_ID) for word in words)
-        return pa.array(map(bytes, ids), pa.binary())
-
-    counts = texts.mapInArrow(count, "word string, count long")
-    counts = stage(counts.groupBy("word").agg(F.sum("count").alias("count")))
-    fits = F.length("word") <= _LONGEST_LATTICE_WORD
-    lattice = segment_words(counts.where(fits).repartition(shard_count(texts), "word"), model)
-    return lattice.union(counts.where(~fits).withColumn("ids", segment_long("word")))
-
-
-def _merged_counts(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-    if not counts:
-        return []
-    merged = pa.Table.from_batches(counts).group_by("word", use_threads=False)
-    return merged.aggregate([("count", "sum")]).rename_columns(["word", "count"]).to_batches()
-
-
-def _is_frequent(lexicon: DataFrame, most: int) -> Column:
-    """Holds for the short words above the lowest count that at most so many of them exceed."""
-    is_short = F.length("word") <= _LONGEST_LATTICE_WORD
-    step = F.floor(F.log2("count") * 4)
-    steps = sorted(lexicon.where(is_short).groupBy(step).count().collect(), reverse=True)
-    too_many = np.cumsum([words for _, words in steps]) > most
-    return is_short & (step > (steps[too_many.argmax()][0] if too_many.any() else -1))
-
-
-def _pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compress each bucket's rows together, which halves what the shuffle would write of them."""
-    for batch in batches:
-        order = np.argsort(buckets := batch["bucket"].to_numpy(), kind="stable")
-        firsts, packed = run_starts(buckets[order]), []
-        for members in np.split(order, firsts[1:]):
-            rows = pa.RecordBatch.from_struct_array(batch["row"].take(members))
-            stream = b"".join([rows.schema.serialize(), rows.serialize()])
-            packed.append(zstandard.compress(stream))
-        yield pa.record_batch({"bucket": buckets[order[firsts]], "rows": packed})
-
-
-def _token_ids(column: pa.Array, joined: np.ndarray, frequent: dict, rare: dict) -> pa.Array:
-    words, uses, bounds = _split(column, joined)
-    packed = [frequent.get(word) or rare[word] for word in words.to_numpy(zero_copy_only=False)]
-    data, ends = Texts.of(pa.array(packed, pa.binary()).take(uses))
+def _token_ids(column: pa.Array, joined: np.ndarray, frequent: WordTable, rare: dict) -> pa.Array:
+    words, uses, bounds = split_words(column, joined)
+    is_rare = (ids := frequent.ids(words)).is_null()
+    rare_ids = pa.array([rare[word] for word in words.filter(is_rare).to_pylist()], pa.binary())
+    data, ends = Texts.of(pc.replace_with_mask(ids, is_rare, rare_ids).take(uses))
     offsets = ends[bounds] // TOKEN_ID.itemsize
     return pa.ListArray.from_arrays(offsets, np.frombuffer(data, TOKEN_ID))
