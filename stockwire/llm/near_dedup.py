@@ -2,29 +2,26 @@
 
 Documents with equal shingle sets take part through one of them. In every bucket, one *centre* is
 compared with the other members, so a bucket of n costs n - 1 comparisons. That settles most
-buckets. One that still spans several components may hide links between two other members, so it
-gets further stars until none can be left; members that provably link with nobody leave it first.
+buckets. One that still spans several components may hide links between two other members. Its
+members are sorted into exact buckets, which get further stars until no link can be left.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwire.llm.documents import among, identified, without
-from stockwire.llm.minhash import hashed_shingles, shingle_set, sketches
-from stockwire.llm.parcels import PARCELS, by_shard, deal, gather, shard_count, shard_of, totals
-from stockwire.llm.words import text_slices
+from stockwire.llm.minhash import shingle_set, sketches
+from stockwire.llm.prefix_filter import rare_shingle_buckets
 from stockwire.operators.components import connected_components
 from stockwire.operators.lookups import lookup, summary_lookup
 from stockwire.operators.staging import stage, stage_result
 
-_BLOCK_BYTES = 4 << 20
-_STAR_GROWTH = 16
+_FIRST_STARS, _STAR_GROWTH = 4, 8
 
 
 @dataclass(frozen=True)
@@ -104,16 +101,15 @@ def _components(docs: DataFrame, sketched: DataFrame, rule: Resemblance) -> Data
     members = _bucket_members(sketched)
     pairs = stage(members.select("centre", "doc_id").distinct())
     involved = pairs.select(F.explode(F.array("centre", "doc_id")).alias("doc_id"))
-    sizes = among(sketched, involved).groupBy("doc_id").agg(F.max("n_shingles").alias("size"))
-    texts = among(identified(docs), involved).dropDuplicates(["doc_id"])
-    candidates = stage(texts.join(sizes, "doc_id"))
+    candidates = stage(among(identified(docs), involved).dropDuplicates(["doc_id"]))
     labels = _labels(_links(pairs, candidates, rule))
 
     members = _unsettled(members.where("members > 2").select("bucket", "doc_id"), labels)
     if members.isEmpty():
         return labels
-    sizes = _shared_sizes(among(candidates, members), rule.shingle_words)
-    members, stars = _hopeful(members, sizes, rule), _STAR_GROWTH
+    doubtful = among(candidates, members)
+    members = stage(rare_shingle_buckets(doubtful, rule.shingle_words, rule.reached))
+    members, stars = _hopeful(members, rule), _FIRST_STARS
     while not (members := _unsettled(members, labels)).isEmpty():
         is_centre = _is_centre(stars)
         links = stage(_links(_star_edges(members, is_centre, rule), candidates, rule))
@@ -169,40 +165,10 @@ def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
     return stage(members.join(summary_lookup(mixed), "bucket"))
 
 
-def _shared_sizes(docs: DataFrame, width: int) -> DataFrame:
-    """Per `doc_id`: the `size` of its set, and how many shingles are `shared` with any other."""
-    shards = shard_count(docs)
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_slices(batches, _BLOCK_BYTES):
-            rows, shingles = hashed_shingles(block["text"], width)
-            ids = block["doc_id"].to_numpy()[rows]
-            shingles, holders, ids = totals(shingles >> 8, np.ones_like(ids), ids)
-            yield deal(shingles % shards, shingles, holders, ids * (holders == 1))
-
-    def count_private(parcels: pa.Table) -> pa.Table:
-        _, holders, ids = totals(*gather(parcels, 3))
-        ids, private = np.unique(ids[holders == 1], return_counts=True)
-        return pa.table(deal(shard_of(ids, shards), ids, private))
-
-    def add_up(parcels: pa.Table) -> pa.Table:
-        return pa.table(totals(*gather(parcels, 2)), ["doc_id", "private"])
-
-    private = by_shard(docs.mapInArrow(post, PARCELS)).applyInArrow(count_private, PARCELS)
-    private = by_shard(private).applyInArrow(add_up, "doc_id long, private long")
-    sizes = docs.select("doc_id", "size").join(private, "doc_id", "left")
-    return sizes.selectExpr("doc_id", "size", "size - coalesce(private, 0) AS shared")
-
-
-def _hopeful(members: DataFrame, sizes: DataFrame, rule: Resemblance) -> DataFrame:
-    """The members that share enough shingles to link with the smallest set in their bucket.
-
-    This clears the large buckets of documents that have only a passage or a template in common.
-    """
-    size, shared = F.col("size"), F.col("shared")
-    members = members.join(lookup(stage(sizes.where(rule.reached(shared, size, shared)))), "doc_id")
-    smallest = summary_lookup(members.groupBy("bucket").agg(F.min(size).alias("smallest")))
-    can_link = rule.reached(shared, size, F.col("smallest"))
+def _hopeful(members: DataFrame, rule: Resemblance) -> DataFrame:
+    """The members that have enough shingles left to link with the smallest set in their bucket."""
+    smallest = summary_lookup(members.groupBy("bucket").agg(F.min("size").alias("smallest")))
+    can_link = rule.reached(F.col("left"), F.col("size"), F.col("smallest"))
     return members.join(smallest, "bucket").where(can_link).drop("smallest")
 
 
@@ -214,9 +180,9 @@ def _is_centre(stars: int) -> Column:
 
 def _star_edges(members: DataFrame, is_centre: Column, rule: Resemblance) -> DataFrame:
     """Pairs of a centre and a member of another component, unless their sizes rule a link out."""
-    centre = F.struct("doc_id", "component", "size", "shared").alias("centre")
+    centre = F.struct("doc_id", "component", "size", "left").alias("centre")
     centres = members.where(is_centre).select("bucket", centre)
-    most_common = F.least("shared", "centre.shared")
+    most_common = F.least("left", "centre.left")
     return (
         members.join(lookup(centres), "bucket")
         .where(F.col("component") != F.col("centre.component"))

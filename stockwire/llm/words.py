@@ -152,6 +152,14 @@ def places_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     return pc.index_in(pa.array(values), pa.array(known)).fill_null(-1).to_numpy()
 
 
+def places_in_ascending(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Like `places_in` for many known values in ascending order, without hashing them all anew."""
+    if not len(known):
+        return np.full(len(values), -1)
+    places = np.searchsorted(known[:-1], values)
+    return np.where(known[places] == values, places, -1)
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], size: int = _CACHED_BYTES
 ) -> Iterator[pa.RecordBatch]:
