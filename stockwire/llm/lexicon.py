@@ -20,11 +20,12 @@ from stockwire.llm.pieces import SPACE_MARK, TOKEN_ID, PieceModel
 from stockwire.llm.words import Texts, Words, text_slices
 from stockwire.operators.staging import stage
 
+BLOCK_BYTES = 2 << 20
+
 # A path's worth grows with its word, so the fold would be quadratic in a longer one.
 _LONGEST_LATTICE_WORD = 256
-# So many words have about as many edges as a task can group without spilling.
+# So many words have about as many edges as a task can group in memory.
 _LATTICE_WORDS_PER_TASK = 10_000
-_COUNTED_BYTES = 3 << 20
 _COUNTS = pa.schema({"word": pa.string(), "count": pa.int64()})
 # The protocol buffer field `normalizer_spec { add_dummy_prefix: false }`.
 _NO_LEADING_SPACE = bytes.fromhex("1a021800")
@@ -54,28 +55,27 @@ def build_lexicon(texts: DataFrame, model: PieceModel) -> DataFrame:
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = pa.RecordBatch.from_pylist([], _COUNTS)
-            for block in text_slices([batch], _COUNTED_BYTES):
-                words, uses, _ = split_words(block["text"], joined)
-                counts = _summed([counts, pa.record_batch([words, np.bincount(uses)], _COUNTS)])
+            blocks = text_slices([batch], BLOCK_BYTES)
+            split = (split_words(block["text"], joined) for block in blocks)
+            counts = _summed([words, np.bincount(uses)] for words, uses, _ in split)
             # Rows in this order compress better.
             counts = counts.take(np.lexsort([counts["count"], pc.binary_length(counts["word"])]))
             yield from deal_rows(shard_of(_hashes(counts["word"]), shards), counts)
 
     def add_up(parcels: pa.Table) -> pa.Table:
-        return pa.table(_summed(map(unpack_rows, parcels["parcel"])))
+        return pa.table(_summed(unpack_rows(parcel).columns for parcel in parcels["parcel"]))
 
-    @F.arrow_udf("binary")
-    def segment_long(words: pa.Array) -> pa.Array:
-        processor = SentencePieceProcessor(model_proto=serialised + _NO_LEADING_SPACE)
-        ids = (np.array(processor.encode(word.as_py()), TOKEN_ID) for word in words)
-        return pa.array(map(bytes, ids), pa.binary())
+    def segment_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            processor = SentencePieceProcessor(model_proto=serialised + _NO_LEADING_SPACE)
+            ids = (np.array(processor.encode(word.as_py()), TOKEN_ID) for word in batch["word"])
+            yield batch.append_column("ids", pa.array(map(bytes, ids), pa.binary()))
 
     counts = by_shard(texts.mapInArrow(count_batches, PARCELS))
     counts = stage(counts.applyInArrow(add_up, "word string, count long"))
     tasks, fits = counts.count() // _LATTICE_WORDS_PER_TASK + 1, _fits_lattice()
     segmented = segment_words(counts.where(fits).repartition(tasks, "word"), model)
-    return segmented.union(counts.where(~fits).withColumn("ids", segment_long("word")))
+    return segmented.union(counts.where(~fits).mapInArrow(segment_long, segmented.schema))
 
 
 def among_most_frequent(lexicon: DataFrame, most: int) -> Column:
@@ -102,8 +102,9 @@ class WordTable(NamedTuple):
 
     def ids(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word; null for one that is not here."""
-        places = np.searchsorted(self.hashes, hashes := _hashes(words))
-        missing, searching = np.ones(len(words), bool), np.arange(len(words))
+        searching = np.argsort(hashes := _hashes(words))
+        places, missing = np.empty_like(searching), np.ones(len(words), bool)
+        places[searching] = np.searchsorted(self.hashes, hashes[searching])
         while len(searching := searching[places[searching] < len(self.hashes)]):
             searching = searching[self.hashes[places[searching]] == hashes[searching]]
             met = self.words.take(places[searching])
@@ -113,8 +114,8 @@ class WordTable(NamedTuple):
         return self.packed_ids.take(pa.array(places, mask=missing))
 
 
-def _summed(counts: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
-    words, numbers = pa.concat_batches(list(counts)).columns
+def _summed(counts: Iterable[list]) -> pa.RecordBatch:
+    words, numbers = pa.concat_batches([pa.record_batch(part, _COUNTS) for part in counts]).columns
     words = words.dictionary_encode()
     sums = np.bincount(words.indices.to_numpy(), numbers.to_numpy()).astype(np.int64)
     return pa.record_batch([words.dictionary, sums], _COUNTS)

@@ -51,7 +51,7 @@ def deal_rows(shards: np.ndarray, rows: pa.RecordBatch) -> Iterator[pa.RecordBat
     for members in np.split(order, run_starts(shards[order]))[1:]:
         stream = b"".join([rows.schema.serialize(), rows.take(members).serialize()])
         shard = shards[members[:1]].astype(np.int32)
-        yield pa.record_batch({"shard": shard, "parcel": [zstandard.compress(stream, level=6)]})
+        yield pa.record_batch({"shard": shard, "parcel": [zstandard.compress(stream)]})
 
 
 def unpack_rows(parcel: pa.Scalar) -> pa.RecordBatch:

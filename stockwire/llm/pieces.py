@@ -38,7 +38,7 @@ class PieceModel:
     serialised: bytes
     by_merges: bool
     pieces: pa.Table
-    surfaces: pa.Array
+    surfaces: list[bytes]
     opens_word: np.ndarray
     byte_ids: np.ndarray
     joined: np.ndarray
@@ -82,9 +82,7 @@ def _parsed(serialised: bytes) -> PieceModel:
     joined[:, 0x80:0xC0] = True
     joined[tuple(zip(*(pair for piece in ids for pair in pairwise(piece.encode()))))] = True
     opens_word = np.array([piece.startswith(" ") for piece in spelled])
-    return PieceModel(
-        serialised, by_merges, pieces, pa.array(surfaces), opens_word, byte_ids, joined.ravel()
-    )
+    return PieceModel(serialised, by_merges, pieces, surfaces, opens_word, byte_ids, joined.ravel())
 
 
 def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:

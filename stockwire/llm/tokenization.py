@@ -4,6 +4,8 @@ The lattice gives a lexicon of the corpus. Its most frequent words are broadcast
 skew; all others are joined with the shards of documents that have them.
 """
 
+import json
+from base64 import b64encode
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,13 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from stockwire.llm.documents import text_of
-from stockwire.llm.lexicon import WordTable, among_most_frequent, build_lexicon, split_words
+from stockwire.llm.lexicon import (
+    BLOCK_BYTES,
+    WordTable,
+    among_most_frequent,
+    build_lexicon,
+    split_words,
+)
 from stockwire.llm.parcels import PARCELS, deal_rows, shard_count, unpack_rows
 from stockwire.llm.pieces import TOKEN_ID, PieceModel
 from stockwire.llm.words import Texts, distinct, text_slices
 from stockwire.operators.staging import stage_result
 
-_BLOCK_BYTES = 1 << 20
 _RARE_WORDS_PER_SHARD = 200_000
 
 
@@ -42,7 +49,7 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = 1 << 20) -
     shard = F.pmod(F.hash("doc_id", "text"), F.lit(shards)).alias("shard")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_slices(batches, _BLOCK_BYTES):
+        for block in text_slices(batches, BLOCK_BYTES):
             words, uses, bounds = split_words(block["text"], joined)
             homes = np.repeat(block["shard"].to_numpy().astype(np.int64), np.diff(bounds))
             is_rare = np.array(WordTable(*frequent.value).ids(words).is_null())[uses]
@@ -58,7 +65,7 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = 1 << 20) -
         answers = {}
         for batch in batches:
             answers.update(zip(batch["word"].to_pylist(), batch["ids"].to_pylist()))
-            for block in text_slices(map(unpack_rows, batch["parcel"].drop_null()), _BLOCK_BYTES):
+            for block in text_slices(map(unpack_rows, batch["parcel"].drop_null()), BLOCK_BYTES):
                 ids = _token_ids(block["text"], joined, WordTable(*frequent.value), answers)
                 yield block.append_column("token_ids", ids)
 
@@ -81,21 +88,21 @@ def decode(token_ids: Column, model: PieceModel) -> Column:
     nothing, broken byte sequences the replacement character, and a null array or one with a null or
     unassigned id gives null.
     """
-    surfaces, opens_word = model.surfaces, model.opens_word
-
-    @F.arrow_udf("binary")
-    def spell(lists: pa.Array) -> pa.Array:
-        lengths, texts = pc.binary_length(surfaces).to_numpy(), []
-        for row in lists:
-            ids = row.values.fill_null(-1).to_numpy() if row.is_valid else np.array([-1])
-            if ids.min(initial=0) < 0 or ids.max(initial=0) >= len(surfaces):
-                texts.append(None)
-                continue
-            ids = ids[lengths[ids] > 0]
-            texts.append(Texts.of(surfaces.take(ids)).data[opens_word[ids[:1]].sum() :])
-        return pa.array(texts, pa.binary())
-
-    return F.make_valid_utf8(spell(token_ids).cast("string"))
+    encoded = json.dumps([b64encode(surface).decode() for surface in model.surfaces])
+    surfaces = F.from_json(F.lit(encoded), "array<binary>").cast("array<string>")
+    spelled = F.array_join(F.transform(token_ids, lambda at: F.get(surfaces, at)), "")
+
+    # The space that encoding has put before the first piece is dropped again.
+    silent = [at for at, surface in enumerate(model.surfaces) if not surface]
+    shown = F.when(F.get(token_ids, 0).isin(silent), F.array_except(token_ids, F.lit(silent)))
+    first = F.get(shown.otherwise(token_ids), 0)
+    opens_word = F.substring(F.lit(model.opens_word.tobytes()), first + 1, 1) == F.lit(b"\1")
+    text = F.substr(spelled.cast("binary"), F.when(opens_word, 2).otherwise(1)).cast("string")
+
+    lowest, highest = (F.nvl(end(token_ids), F.lit(0)) for end in (F.array_min, F.array_max))
+    has_no_null = F.array_contains(token_ids, -1).isNotNull()
+    is_valid = has_no_null & (lowest >= 0) & (highest < len(model.surfaces))
+    return F.when(is_valid, F.make_valid_utf8(text))
 
 
 def _token_ids(column: pa.Array, joined: np.ndarray, frequent: WordTable, rare: dict) -> pa.Array:
