@@ -28,7 +28,7 @@ from stockwire.llm.parcels import (
 )
 from stockwire.llm.tallies import cells_of, summed_cells
 from stockwire.llm.vocabulary import NOTHING, TOKEN_BITS, Vocabulary
-from stockwire.llm.words import MOST_SLICE_ROWS, places_in, text_slices, within_one_text
+from stockwire.llm.words import MOST_SLICE_ROWS, places_in_ascending, text_slices, within_one_text
 from stockwire.operators.staging import stage
 
 _BLOCK_BYTES = 6 << 20
@@ -172,10 +172,11 @@ class _ShardWeights:
 
     def costs(self, trigrams: np.ndarray) -> np.ndarray:
         """What each trigram `u v w` adds to a text's negative log probability, with `b(u v)`."""
-        context = places_in(self._contexts, trigrams >> TOKEN_BITS)
+        context = places_in_ascending(self._contexts, trigrams >> TOKEN_BITS)
         last, middle = trigrams & _TOKEN, trigrams >> TOKEN_BITS & _TOKEN
         logs = np.log(self._lower.unigram[last] * self._lower.backoff[middle])
-        logs += self._backoffs[context] + self._trigram_boosts[places_in(self._trigrams, trigrams)]
+        logs += self._trigram_boosts[places_in_ascending(self._trigrams, trigrams)]
+        logs += self._backoffs[context]
         logs = logs * (last != NOTHING) + self._bigram_boosts[context]
         return np.rint(-logs / _LOG_UNIT).astype(np.int64)
 

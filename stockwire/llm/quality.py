@@ -2,14 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwire.llm.documents import text_of, without
 from stockwire.llm.language_model import KneserNey
 from stockwire.llm.vocabulary import Vocabulary
 from stockwire.operators.lookups import summary_lookup
-from stockwire.operators.quantiles import histogram_quantile
 from stockwire.operators.staging import stage, stage_result
 
 _STEPS_PER_NAT = 1000
@@ -72,14 +71,7 @@ def drop_low_quality(
 
 def _limits(scores: DataFrame, rule: QualityRule) -> DataFrame:
     """Each language's limit, from a histogram that has a few thousand steps at any size."""
-    step = (F.floor(F.log("perplexity") * _STEPS_PER_NAT) + 1).alias("step")
-    language = Window.partitionBy("language")
-    quantile = F.exp(histogram_quantile("step", "so_far", "all", rule.percentile) / _STEPS_PER_NAT)
-    return (
-        scores.groupBy(text_of("lang").alias("language"), step)
-        .count()
-        .withColumn("so_far", F.sum("count").over(language.orderBy("step")))
-        .withColumn("all", F.sum("count").over(language))
-        .groupBy("language")
-        .agg((quantile * rule.tolerance).alias("perplexity_limit"))
-    )
+    step = F.floor(F.log("perplexity") * _STEPS_PER_NAT) + 1
+    quantile = F.expr(f"percentile_disc({rule.percentile:d} / 100) WITHIN GROUP (ORDER BY step)")
+    limit = (F.exp(quantile / _STEPS_PER_NAT) * rule.tolerance).alias("perplexity_limit")
+    return scores.withColumn("step", step).groupBy(text_of("lang").alias("language")).agg(limit)
