@@ -30,20 +30,20 @@ def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
 
 def hashed_shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The `shingle_set` of many texts as (number of the text, 64-bit hash), in ascending order."""
-    words = spaced_words(column, fold_case=True)
-    hashes, owners, sizes = words.hashes(), words.owners(), np.diff(words.bounds)
-    whole = within_one_text(owners, width)
-    rows, shingles = [owners[width - 1 :][whole]], [ngram_hashes(hashes, width)[whole]]
-    for size in np.unique(sizes[(sizes > 0) & (sizes < width)]).tolist():
-        rows.append(np.flatnonzero(sizes == size))
-        shingles.append(ngram_hashes(hashes[sizes[owners] == size], size)[::size])
-    rows, shingles = np.concatenate(rows), np.concatenate(shingles)
+    rows, shingles = _all_shingles(column, width)
     order = np.argsort(shingles)
-    order = order[np.argsort(rows[order].astype(np.min_scalar_type(len(sizes))), kind="stable")]
+    order = order[np.argsort(rows[order].astype(np.min_scalar_type(len(column))), kind="stable")]
     order = order[run_starts(rows[order], shingles[order])]
     return rows[order], shingles[order]
 
 
+def least_shingles(column: pa.Array, width: int) -> np.ndarray:
+    """The least hash in each text's `shingle_set`: a signature with a single bin."""
+    least = np.full(len(column), _EMPTY)
+    np.minimum.at(least, *_all_shingles(column, width))
+    return least
+
+
 def signatures(rows: np.ndarray, shingles: np.ndarray, count: int, bins: int) -> np.ndarray:
     """The signatures of `count` sets: the least hash in each bin.
 
@@ -89,3 +89,14 @@ def sketches(docs: DataFrame, width: int, bands: int, band_rows: int) -> DataFra
 
     schema = "doc_id long, n_shingles long, set_key binary, buckets array<long>"
     return docs.mapInArrow(sketch, schema)
+
+
+def _all_shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    words = spaced_words(column, fold_case=True)
+    hashes, owners, sizes = words.hashes(), words.owners(), np.diff(words.bounds)
+    whole = within_one_text(owners, width)
+    rows, shingles = [owners[width - 1 :][whole]], [ngram_hashes(hashes, width)[whole]]
+    for size in np.unique(sizes[(sizes > 0) & (sizes < width)]).tolist():
+        rows.append(np.flatnonzero(sizes == size))
+        shingles.append(ngram_hashes(hashes[sizes[owners] == size], size)[::size])
+    return np.concatenate(rows), np.concatenate(shingles)

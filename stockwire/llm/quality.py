@@ -1,17 +1,23 @@
 """Judging documents by how much they surprise a language model of trusted text."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwire.llm.documents import text_of, without
 from stockwire.llm.language_model import KneserNey
+from stockwire.llm.minhash import least_shingles
 from stockwire.llm.vocabulary import Vocabulary
+from stockwire.llm.words import text_slices
 from stockwire.operators.lookups import summary_lookup
 from stockwire.operators.staging import stage, stage_result
 
 _STEPS_PER_NAT = 1000
+_FAMILY_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -40,17 +46,18 @@ def quality_scores(
     """Score documents, which have a `lang`, with a Kneser-Ney model of every trusted `text`.
 
     Returns one row per `doc_id` with `lang`, `n_tokens`, `perplexity`, the language's
-    `perplexity_limit` and `kept`. The quantiles cover all documents and are exact to 0.1%. A null
-    language is a language of its own. A text without any token is rejected and sets no limit.
-    Without trusted text, all others are kept. Repeated rows are one document, rows without an id
-    are not listed, and no rows give no rows.
+    `perplexity_limit` and `kept`. The quantiles cover all documents and are exact to 0.1%. Copies
+    and near copies of a text share one vote, so a flood of them cannot move the limit.
+
+    Documents without a language have a limit of their own. A text without any token is rejected and
+    sets no limit. Without trusted text, all others are kept. Repeated rows are one document, rows
+    without an id are not listed, and no rows give no rows.
     """
 
     def compute() -> DataFrame:
         model = KneserNey.train(trusted, Vocabulary.learn(trusted, rule.vocabulary_words))
-        languages = docs.groupBy("doc_id").agg(F.min("lang").alias("lang"), F.count("*").alias("n"))
-        scores = model.perplexities(docs).join(languages, "doc_id")
-        scores = stage(scores.withColumn("n_tokens", F.expr("n_tokens div n - 1")))
+        scores = model.perplexities(docs).join(_kinship(docs), "doc_id")
+        scores = stage(scores.withColumn("n_tokens", F.expr("n_tokens div n_rows - 1")))
         has_tokens = F.col("n_tokens") > 0
         limits = summary_lookup(_limits(scores.where(has_tokens), rule))
         excess = F.expr("(n_tokens + 1) * ln(perplexity / perplexity_limit)")
@@ -69,9 +76,26 @@ def drop_low_quality(
     return without(docs, quality_scores(docs, trusted, rule).where("NOT kept"))
 
 
+def _kinship(docs: DataFrame) -> DataFrame:
+    """Per `doc_id`: `lang`, `n_rows`, and a `family` that most of its near copies have too."""
+
+    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            families = least_shingles(batch["text"], _FAMILY_WORDS).view(np.int64)
+            yield batch.drop_columns("text").append_column("family", pa.array(families))
+
+    return (
+        docs.select(F.col("doc_id").cast("long"), "lang", text_of().alias("text"))
+        .mapInArrow(fingerprint, "doc_id long, lang string, family long")
+        .groupBy("doc_id")
+        .agg(*(F.min(name).alias(name) for name in ("lang", "family")), F.expr("count(*) n_rows"))
+    )
+
+
 def _limits(scores: DataFrame, rule: QualityRule) -> DataFrame:
     """Each language's limit, from a histogram that has a few thousand steps at any size."""
     step = F.floor(F.log("perplexity") * _STEPS_PER_NAT) + 1
     quantile = F.expr(f"percentile_disc({rule.percentile:d} / 100) WITHIN GROUP (ORDER BY step)")
     limit = (F.exp(quantile / _STEPS_PER_NAT) * rule.tolerance).alias("perplexity_limit")
-    return scores.withColumn("step", step).groupBy(text_of("lang").alias("language")).agg(limit)
+    votes = scores.groupBy(text_of("lang").alias("language"), "family")
+    return votes.agg(F.ceil(F.avg(step)).alias("step")).groupBy("language").agg(limit)

@@ -85,9 +85,9 @@ def test_held_out_documents_are_judged_like_their_labels(spark, sample):
 
 
 def test_each_language_has_its_own_quantile(spark):
-    sizes = {"plain": 3, None: 300}
+    sizes = {"plain": 30, None: 300}
     rows = [(n + at, prose(at, 30, n), lang) for lang, n in sizes.items() for at in range(5, 25)]
-    trusted = documents(spark, {0: prose(0, 3000, 3), 1: prose(1, 9000, 300)})
+    trusted = documents(spark, {0: prose(0, 3000, 30), 1: prose(1, 9000, 300)})
     rule = QualityRule(percentile=50, tolerance=1, slack=0)
     scores = quality_scores(table(spark, rows, WITH_LANGUAGE), trusted, rule).collect()
     for lang in sizes:
@@ -96,6 +96,13 @@ def test_each_language_has_its_own_quantile(spark):
         assert own[9].kept and not own[-1].kept
 
 
+def test_a_flood_of_trusted_near_copies_does_not_lower_the_limit(spark):
+    clean = [(at, prose(at, 200, 300), "en") for at in range(60)]
+    flood = [(at, f"{prose(99, 200, 300)} w{at % 300}", "en") for at in range(100, 700)]
+    docs = table(spark, clean + flood, WITH_LANGUAGE)
+    assert drop_low_quality(docs, docs.where("doc_id >= 40")).count() == 660
+
+
 def test_odd_rows_without_trusted_text(spark):
     rows = [(1, None, "en"), (2, " ", None), *[(3, "a b", None)] * 2, (4, prose(1, 200_000), "de")]
     docs = table(spark, [*rows, (None, "a", "en")], WITH_LANGUAGE)
