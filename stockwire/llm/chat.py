@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwire.llm.documents import text_of
+from stockwire.operators.lookups import lookup
 from stockwire.operators.numbering import block_of
 from stockwire.operators.running import SlicedWindow
+from stockwire.operators.staging import stage
 
 SYSTEM, ASSISTANT, USER, UNKNOWN = "system", "assistant", "user", "unknown"
 
@@ -47,22 +49,19 @@ def rotate_perspectives(
     spans. No rows give no rows.
     """
     name = F.nullif(F.regexp_replace(text_of(speaker), r"^\s+$", ""), F.lit(""))
-    turns = turns.select(
-        F.struct("conv_id").alias("conversation"),
+    said = F.struct(
+        F.isnull("turn").alias("unnumbered"),
         "turn",
         F.nvl(name, F.lit(UNKNOWN)).alias("speaker"),
-        text_of().alias("text"),
-    ).distinct()
-    in_order = SlicedWindow(["conversation"], [F.asc_nulls_last("turn"), "speaker", "text"])
-    turns = in_order.slice(turns)
-    said = F.struct("place", "speaker", template.defused(F.col("text")).alias("text"))
-    segments = (
-        in_order.running(turns, place=(F.sum, F.lit(1)))
-        .groupBy("conversation", block_of("place", segment_turns).alias("segment"))
-        .agg(F.sort_array(F.collect_list(said)).alias("turns"))
+        template.defused(text_of()).alias("text"),
     )
-    speakers = turns.select("conversation", F.col("speaker").alias("perspective")).distinct()
-    views = segments.join(speakers.where(F.col("perspective") != SYSTEM), "conversation", "left")
+    turns = turns.select(F.struct("conv_id").alias("conversation"), said.alias("said"))
+    sizes = turns.groupBy("conversation").count()
+    long = lookup(stage(sizes.where(F.col("count") > segment_turns)))
+    views = _whole_views(turns.join(long, "conversation", "anti"))
+    if not long.isEmpty():
+        in_segments = _segment_views(turns.join(long, "conversation", "semi"), segment_turns)
+        views = views.unionByName(in_segments)
     rendered = F.transform("turns", lambda turn: _rendered(turn, template))
     return views.withColumn("turns", rendered).select(
         "conversation.conv_id",
@@ -74,6 +73,29 @@ def rotate_perspectives(
     )
 
 
+def _whole_views(turns: DataFrame) -> DataFrame:
+    """Each conversation's `turns` once per `perspective`, in one shuffle."""
+    participants = F.array_except("turns.speaker", F.lit([SYSTEM]))
+    return (
+        turns.groupBy("conversation")
+        .agg(F.sort_array(F.collect_set("said")).alias("turns"))
+        .select("*", F.lit(1).alias("segment"), F.explode_outer(participants).alias("perspective"))
+    )
+
+
+def _segment_views(turns: DataFrame, size: int) -> DataFrame:
+    """Like `_whole_views` for conversations of any length, which no task has to hold."""
+    in_order = SlicedWindow(["conversation"], ["said"])
+    turns = in_order.slice(turns.distinct())
+    segments = (
+        in_order.running(turns, place=(F.sum, F.lit(1)))
+        .groupBy("conversation", block_of("place", size).cast("int").alias("segment"))
+        .agg(F.sort_array(F.collect_list("said")).alias("turns"))
+    )
+    speakers = turns.select("conversation", F.col("said.speaker").alias("perspective")).distinct()
+    return segments.join(speakers.where(F.col("perspective") != SYSTEM), "conversation", "left")
+
+
 def _rendered(turn: Column, template: ChatTemplate) -> Column:
     """A turn's `text` as it is shown, and how much before its last line break is `learned`."""
     is_own = turn["speaker"] == F.col("perspective")
