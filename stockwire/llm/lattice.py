@@ -3,9 +3,10 @@
 A word's substrings are joined with the piece table. The matches are the edges of its lattice, and
 a higher-order aggregate folds Viterbi's algorithm over them.
 
-For a unigram model a path is worth the sum of its pieces' log probabilities. For a BPE model it is
-worth the list of all merges within its pieces, earliest first, and lists compare lexicographically.
-BPE always makes the earliest possible merge, so the best path is exactly its segmentation.
+A path is one array of integers: what it is worth, and then a marker for each piece. The greatest
+array is the best path. For a unigram model the worth is the sum of the pieces' log probabilities.
+For a BPE model it is the list of all merges within the pieces, the earliest first. BPE always makes
+the earliest possible merge, so the best path is exactly its segmentation.
 """
 
 from collections.abc import Callable
@@ -14,7 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwire.llm.pieces import TOKEN_ID, PieceModel
+from stockwire.llm.pieces import ID_BITS, MARKER, TOKEN_ID, UNKNOWN, PieceModel
+
+_Extend = Callable[[Column, Column], Column]
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -25,69 +28,73 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py()
     # The piece table is bounded by the model file.
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.pieces))
-    if model.by_merges:
-        worth, nothing, add = "merges", F.array().cast("array<long>"), _add_merges
-    else:
-        worth, nothing, add = "score", F.lit(0.0), _add_scores
-    unknown = nothing if model.by_merges else F.lit(pc.min(model.pieces["score"]).as_py() - 10)
     edge = F.struct(
         "end",
-        "length",
-        F.coalesce(worth, unknown).alias("worth"),
-        F.coalesce("ids", _byte_ids(F.col("piece"), model)).alias("ids"),
+        (F.col("length") - 1).alias("back"),
+        F.expr(f"shiftleft(bigint(end - length), {ID_BITS}) AS place"),
+        F.coalesce("path", F.lit(model.unknown_path)).alias("path"),
     )
+    steps = (_add_character, _add_merges) if model.by_merges else (_add_score, _add_score)
     return (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
         .withColumn("length", F.explode(F.sequence(F.lit(1), F.least("end", F.lit(longest)))))
         .withColumn("piece", F.expr("substring(word, end - length + 1, length)"))
         .join(pieces, "piece", "left")
-        .where("ids IS NOT NULL OR length = 1")
+        .where("path IS NOT NULL OR length = 1")
+        # A generator builds the edge in compiled code; within the aggregate it is interpreted.
+        .select(*words.columns, F.explode(F.array(edge)).alias("edge"))
         .groupBy(*words.columns)
-        .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-        .select(*words.columns, _viterbi(F.col("edges"), nothing, add).alias("ids"))
+        .agg(_viterbi(F.sort_array(F.collect_list("edge")), *steps).alias("path"))
+        .select(*words.columns, _packed_ids(F.col("path"), model).alias("ids"))
     )
 
 
-def _viterbi(edges: Column, nothing: Column, add: Callable[[Column, Column], Column]) -> Column:
-    """Fold over edges ordered by end and length.
+def _viterbi(edges: Column, add_short: _Extend, add_long: _Extend) -> Column:
+    """The best path through edges that are ordered by end and length.
 
     The state holds the `best` path to the current position and those to all `earlier` ones, the
-    latest first. Every position has an edge of length 1, which opens it; longer edges may then
+    latest first. Every position has an edge of one character, which opens it; longer edges may then
     improve on its path.
     """
 
-    def path(worth: Column, ids: Column) -> Column:
-        return F.struct(worth.alias("worth"), ids.alias("ids"))
-
     def state(best: Column, earlier: Column) -> Column:
         return F.struct(best.alias("best"), earlier.alias("earlier"))
 
     def relax(paths: Column, edge: Column) -> Column:
-        def through(before: Column) -> Column:
-            return path(add(before["worth"], edge), F.concat(before["ids"], edge["ids"]))
-
         best, earlier = paths["best"], paths["earlier"]
-        opened = state(through(best), F.array_prepend(earlier, best))
-        improved = state(F.greatest(best, through(earlier[edge["length"] - 1])), earlier)
-        return F.when(edge["length"] == 1, opened).otherwise(improved)
+        opened = state(add_short(best, edge), F.array_prepend(earlier, best))
+        improved = state(F.greatest(best, add_long(earlier[edge["back"]], edge)), earlier)
+        return F.when(edge["back"] == 0, opened).otherwise(improved)
+
+    empty = F.array(F.lit(0).cast("long"))
+    return F.aggregate(edges, state(empty, F.array(empty)), relax)["best"]
+
+
+def _add_character(path: Column, edge: Column) -> Column:
+    return F.array_append(path, F.element_at(edge["path"], -1) - edge["place"])
+
 
-    empty = path(nothing, F.lit(b""))
-    return F.aggregate(edges, state(empty, F.array(empty)), relax)["best"]["ids"]
+def _add_merges(path: Column, edge: Column) -> Column:
+    placed = F.transform(edge["path"], lambda entry: entry - edge["place"])
+    return F.sort_array(F.flatten(F.array(path, placed)), asc=False)
 
 
-def _add_scores(worth: Column, edge: Column) -> Column:
-    return worth + edge["worth"]
+def _add_score(path: Column, edge: Column) -> Column:
+    markers = F.slice(_add_character(path, edge), 2, F.size(path))
+    return F.array_prepend(markers, path[0] + edge["path"][0])
 
 
-def _add_merges(worth: Column, edge: Column) -> Column:
-    placed = F.transform(edge["worth"], lambda merge: merge - (edge["end"] - edge["length"]))
-    merged = F.sort_array(F.flatten(F.array(worth, placed)), asc=False)
-    return F.when(edge["length"] == 1, worth).otherwise(merged)
+def _packed_ids(path: Column, model: PieceModel) -> Column:
+    """The ids that a path's markers name. A character without a piece is spelled in bytes."""
+    byte_ids, width = F.lit(model.byte_ids.tobytes()), TOKEN_ID.itemsize
 
+    def append(ids: Column, entry: Column) -> Column:
+        token = (MARKER - entry).bitwiseAND(UNKNOWN)
+        char = F.substring("word", F.shiftright(MARKER - entry, ID_BITS) + 1, 1)
+        values = (F.conv(F.substring(F.hex(char), 2 * at + 1, 2), 16, 10) for at in range(4))
+        spelled = (F.substring(byte_ids, value.cast("int") * width + 1, width) for value in values)
+        in_bytes = F.concat(ids, *(F.coalesce(packed, F.lit(b"")) for packed in spelled))
+        as_piece = F.concat(ids, F.unhex(F.lpad(F.hex(token), 2 * width, "0")))
+        return F.when(entry > MARKER, ids).when(token == UNKNOWN, in_bytes).otherwise(as_piece)
 
-def _byte_ids(char: Column, model: PieceModel) -> Column:
-    """The packed ids of the up to four bytes of a character that no piece stands for."""
-    table, width = F.lit(model.byte_ids.tobytes()), TOKEN_ID.itemsize
-    values = (F.conv(F.substring(F.hex(char), 2 * at + 1, 2), 16, 10) for at in range(4))
-    ids = (F.substring(table, value.cast("int") * width + 1, width) for value in values)
-    return F.concat(*(F.coalesce(packed, F.lit(b"")) for packed in ids))
+    return F.aggregate(path, F.lit(b""), append)

@@ -1,8 +1,4 @@
-"""The different words of a corpus with their token ids.
-
-Texts fall into *words* wherever no piece could span two neighbouring characters, so words can be
-segmented on their own, and each goes through the lattice only once.
-"""
+"""The different words of a corpus with their token ids. Each goes through the lattice once."""
 
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -16,47 +12,40 @@ from sentencepiece import SentencePieceProcessor
 
 from stockwire.llm.lattice import segment_words
 from stockwire.llm.parcels import PARCELS, by_shard, deal_rows, shard_count, shard_of, unpack_rows
-from stockwire.llm.pieces import SPACE_MARK, TOKEN_ID, PieceModel
+from stockwire.llm.pieces import TOKEN_ID, PieceModel
 from stockwire.llm.words import Texts, Words, text_slices
-from stockwire.operators.staging import stage
+from stockwire.operators.staging import stage, stage_result
+from stockwire.session import configured, unless_set
 
 BLOCK_BYTES = 2 << 20
 
 # A path's worth grows with its word, so the fold would be quadratic in a longer one.
 _LONGEST_LATTICE_WORD = 256
-# So many words have about as many edges as a task can group in memory.
-_LATTICE_WORDS_PER_TASK = 10_000
+# A task gets words of so many characters in all, and can then group their edges in memory.
+_TASK_CHARACTERS = 120_000
+_GROUPING_WITHOUT_SORT = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "20000"}
 _COUNTS = pa.schema({"word": pa.string(), "count": pa.int64()})
 # The protocol buffer field `normalizer_spec { add_dummy_prefix: false }`.
 _NO_LEADING_SPACE = bytes.fromhex("1a021800")
 
 
-def split_words(column: pa.Array, joined: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Some texts' different words, the number of each word used, and where each text's begin."""
-    texts = ((text or b"").decode(errors="replace") for text in column.cast("binary").to_pylist())
-    spaced = [text and f" {text}".replace(SPACE_MARK, " ") for text in texts]
-    data, bounds = Texts.of(pa.array(spaced, pa.string()))
-    pairs = np.ndarray(max(len(data) - 1, 0), ">u2", data, strides=(1,))
-    cuts = np.ones(len(data) + 1, bool)
-    cuts[1:-1] = ~joined[pairs]
-    cuts[bounds] = True
-    cuts = np.flatnonzero(cuts).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    words = words.dictionary_encode()
-    return words.dictionary, words.indices.to_numpy(), np.searchsorted(cuts, bounds)
-
-
 def build_lexicon(texts: DataFrame, model: PieceModel) -> DataFrame:
     """Each different `word` of every `text`, with its `count` and its packed `ids`.
 
     An unbroken run that is too long for the lattice is left to the sentencepiece package.
     """
-    joined, serialised, shards = model.joined, model.serialised, shard_count(texts)
+    spark = texts.sparkSession
+    with configured(spark, unless_set(spark, _GROUPING_WITHOUT_SORT)):
+        return stage_result(spark, lambda: _segmented_counts(texts, model))
+
+
+def _segmented_counts(texts: DataFrame, model: PieceModel) -> DataFrame:
+    breaks, serialised, shards = model.breaks, model.serialised, shard_count(texts)
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             blocks = text_slices([batch], BLOCK_BYTES)
-            split = (split_words(block["text"], joined) for block in blocks)
+            split = (breaks.split(block["text"]) for block in blocks)
             counts = _summed([words, np.bincount(uses)] for words, uses, _ in split)
             # Rows in this order compress better.
             counts = counts.take(np.lexsort([counts["count"], pc.binary_length(counts["word"])]))
@@ -73,9 +62,10 @@ def build_lexicon(texts: DataFrame, model: PieceModel) -> DataFrame:
 
     counts = by_shard(texts.mapInArrow(count_batches, PARCELS))
     counts = stage(counts.applyInArrow(add_up, "word string, count long"))
-    tasks, fits = counts.count() // _LATTICE_WORDS_PER_TASK + 1, _fits_lattice()
-    segmented = segment_words(counts.where(fits).repartition(tasks, "word"), model)
-    return segmented.union(counts.where(~fits).mapInArrow(segment_long, segmented.schema))
+    short, long = counts.where(_fits_lattice()), counts.where(~_fits_lattice())
+    tasks = (short.agg(F.sum(F.length("word"))).first()[0] or 0) // _TASK_CHARACTERS + 1
+    segmented = segment_words(short.repartition(tasks, "word"), model)
+    return segmented.union(long.mapInArrow(segment_long, segmented.schema))
 
 
 def among_most_frequent(lexicon: DataFrame, most: int) -> Column:
@@ -87,18 +77,19 @@ def among_most_frequent(lexicon: DataFrame, most: int) -> Column:
 
 
 class WordTable(NamedTuple):
-    """A part of a lexicon in a third of a dictionary's memory, in the order of its hashes."""
+    """A part of a lexicon in a third of a dictionary's memory: sorted `hashes` and their `rows`."""
 
     hashes: np.ndarray
-    words: pa.Array
-    packed_ids: pa.Array
+    rows: pa.Array
+    entries: pa.RecordBatch
 
     @classmethod
     def of(cls, entries: pa.Table) -> "WordTable":
-        """The table of some rows of a lexicon."""
-        words, ids = (entries[name].combine_chunks() for name in ("word", "ids"))
-        order = np.argsort(hashes := _hashes(words))
-        return cls(hashes[order], words.take(order), ids.take(order))
+        """The table of some words with their ids."""
+        hashes = np.concatenate([np.empty(0, np.uint64), *map(_hashes, entries["word"].chunks)])
+        rows = np.argsort(hashes).astype(np.int32)
+        columns = [column.combine_chunks() for column in entries.columns]
+        return cls(hashes[rows], pa.array(rows), pa.record_batch(columns, entries.schema))
 
     def ids(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word; null for one that is not here."""
@@ -107,11 +98,11 @@ class WordTable(NamedTuple):
         places[searching] = np.searchsorted(self.hashes, hashes[searching])
         while len(searching := searching[places[searching] < len(self.hashes)]):
             searching = searching[self.hashes[places[searching]] == hashes[searching]]
-            met = self.words.take(places[searching])
+            met = self.entries["word"].take(self.rows.take(places[searching]))
             missing[searching] = pc.not_equal(met, words.take(searching))
             searching = searching[missing[searching]]
             places[searching] += 1
-        return self.packed_ids.take(pa.array(places, mask=missing))
+        return self.entries["ids"].take(self.rows.take(pa.array(places, mask=missing)))
 
 
 def _summed(counts: Iterable[list]) -> pa.RecordBatch:

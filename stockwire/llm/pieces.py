@@ -3,18 +3,23 @@
 import os
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-SPACE_MARK = "▁"
-TOKEN_ID = np.dtype("<i4")
-# A merge is ordered by its rank and then by its place, which takes the lower bits.
-PLACE_BITS = 12
+from stockwire.llm.word_breaks import SPACE_MARK, WordBreaks
 
+TOKEN_ID = np.dtype(">i4")
+# In a path, a merge is -(rank, place, 0) and a piece is MARKER - (0, place, id), packed by bits.
+ID_BITS, _PLACE_BITS = 24, 12
+MARKER = -(1 << 60)
+UNKNOWN = (1 << ID_BITS) - 1
+
+_SCORE_UNITS = 1 << 32
+# How much less than the worst piece SentencePiece gives a character that has none.
+_UNKNOWN_PENALTY = 10
 _DEFAULT_FILE = "piece_bpe_32k.model"
 # Any normalisation rule, or any treatment of spaces but one added in front, changes this text.
 _PROBE = " ﬁ  Ａ\t "
@@ -27,21 +32,22 @@ class PieceModel:
     Attributes:
         serialised: The content of the file.
         by_merges: Whether the scores are ranks of BPE merges, not log probabilities.
-        pieces: Each `piece`, with spaces for its marks, its id as the binary `ids`, its `score`,
-            and for BPE the negated order of the `merges` that make it.
+        pieces: Each `piece`, with spaces for its marks, and the lattice `path` of it alone.
+        unknown_path: That of a character which is no piece.
         surfaces: The bytes that each id decodes to.
         opens_word: Whether each id's piece starts with the space mark.
         byte_ids: The id that stands for each byte.
-        joined: Whether two bytes, as one 16-bit number, are ever neighbours within a piece.
+        breaks: Where texts may be cut.
     """
 
     serialised: bytes
     by_merges: bool
     pieces: pa.Table
+    unknown_path: list[int]
     surfaces: list[bytes]
     opens_word: np.ndarray
     byte_ids: np.ndarray
-    joined: np.ndarray
+    breaks: WordBreaks
 
 
 def load_model(path: str | None = None) -> PieceModel:
@@ -63,30 +69,27 @@ def _parsed(serialised: bytes) -> PieceModel:
     by_merges = all(score.is_integer() for score in scores.values())
     order = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
     ranks = {piece: order[score] for piece, score in scores.items()}
-    pieces = pa.table(
-        {
-            "piece": list(ids),
-            "ids": [TOKEN_ID.type(at).tobytes() for at in ids.values()],
-            "score": list(scores.values()),
-            "merges": pa.array(
-                [_merges(piece, ranks) if by_merges else [] for piece in ids], pa.list_(pa.int64())
-            ),
-        }
-    ).drop_null()
+    worth = {
+        piece: _merges(piece, ranks) if by_merges else [round(score * _SCORE_UNITS)]
+        for piece, score in scores.items()
+    }
+    paths = {piece: [*own, MARKER - ids[piece]] for piece, own in worth.items() if own is not None}
+    pieces = pa.table({"piece": list(paths), "path": list(paths.values())})
+    worst = [] if by_merges else [round((min(scores.values()) - _UNKNOWN_PENALTY) * _SCORE_UNITS)]
 
     shown = (piece if piece in ids else model.decode([at]) for at, piece in enumerate(spelled))
     surfaces = [text.encode() for text in shown]
     for byte, at in enumerate(byte_ids):
         surfaces[at] = bytes([byte])
-    joined = np.zeros((256, 256), bool)
-    joined[:, 0x80:0xC0] = True
-    joined[tuple(zip(*(pair for piece in ids for pair in pairwise(piece.encode()))))] = True
     opens_word = np.array([piece.startswith(" ") for piece in spelled])
-    return PieceModel(serialised, by_merges, pieces, surfaces, opens_word, byte_ids, joined.ravel())
+    unknown, breaks = [*worst, MARKER - UNKNOWN], WordBreaks.of(ids)
+    return PieceModel(
+        serialised, by_merges, pieces, unknown, surfaces, opens_word, byte_ids, breaks
+    )
 
 
 def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
-    """The negated order of each merge that BPE makes within a piece; None if it never forms."""
+    """The merges that BPE makes within a piece; None if the piece never forms."""
     cuts, merges = list(range(len(piece) + 1)), []
     while len(cuts) > 2:
         unions = ((piece[start:end], start) for start, end in zip(cuts, cuts[2:]))
@@ -94,6 +97,6 @@ def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
         if not possible:
             return None
         rank, start = min(possible)
-        merges.append(-(rank << PLACE_BITS | start))
+        merges.append(-((rank << _PLACE_BITS | start) << ID_BITS))
         del cuts[cuts.index(start) + 1]
     return merges

@@ -16,17 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from stockwire.llm.documents import text_of
-from stockwire.llm.lexicon import (
-    BLOCK_BYTES,
-    WordTable,
-    among_most_frequent,
-    build_lexicon,
-    split_words,
-)
+from stockwire.llm.lexicon import BLOCK_BYTES, WordTable, among_most_frequent, build_lexicon
 from stockwire.llm.parcels import PARCELS, deal_rows, shard_count, unpack_rows
 from stockwire.llm.pieces import TOKEN_ID, PieceModel
+from stockwire.llm.word_breaks import WordBreaks
 from stockwire.llm.words import Texts, distinct, text_slices
-from stockwire.operators.staging import stage_result
 
 _RARE_WORDS_PER_SHARD = 200_000
 
@@ -38,9 +32,9 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = 1 << 20) -
     no rows give no rows. At most `broadcast_words` words are broadcast; the result does not depend
     on that.
     """
-    spark, joined = docs.sparkSession, model.joined
+    spark, breaks = docs.sparkSession, model.breaks
     docs, text = docs.drop("token_ids"), text_of().alias("text")
-    lexicon = stage_result(spark, lambda: build_lexicon(docs.select(text), model))
+    lexicon = build_lexicon(docs.select(text), model)
     is_frequent = among_most_frequent(lexicon, broadcast_words)
     frequent = WordTable.of(lexicon.where(is_frequent).drop("count").toArrow())
     frequent, rare = spark.sparkContext.broadcast(tuple(frequent)), lexicon.where(~is_frequent)
@@ -50,7 +44,7 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = 1 << 20) -
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_slices(batches, BLOCK_BYTES):
-            words, uses, bounds = split_words(block["text"], joined)
+            words, uses, bounds = breaks.split(block["text"])
             homes = np.repeat(block["shard"].to_numpy().astype(np.int64), np.diff(bounds))
             is_rare = np.array(WordTable(*frequent.value).ids(words).is_null())[uses]
             homes, uses = np.divmod(distinct(homes[is_rare] << 32 | uses[is_rare]), 1 << 32)
@@ -66,7 +60,7 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = 1 << 20) -
         for batch in batches:
             answers.update(zip(batch["word"].to_pylist(), batch["ids"].to_pylist()))
             for block in text_slices(map(unpack_rows, batch["parcel"].drop_null()), BLOCK_BYTES):
-                ids = _token_ids(block["text"], joined, WordTable(*frequent.value), answers)
+                ids = _token_ids(block["text"], breaks, WordTable(*frequent.value), answers)
                 yield block.append_column("token_ids", ids)
 
     asked = docs.select(shard, text).mapInArrow(ask, "shard int, word string")
@@ -105,10 +99,10 @@ def decode(token_ids: Column, model: PieceModel) -> Column:
     return F.when(is_valid, F.make_valid_utf8(text))
 
 
-def _token_ids(column: pa.Array, joined: np.ndarray, frequent: WordTable, rare: dict) -> pa.Array:
-    words, uses, bounds = split_words(column, joined)
+def _token_ids(column: pa.Array, breaks: WordBreaks, frequent: WordTable, rare: dict) -> pa.Array:
+    words, uses, bounds = breaks.split(column)
     is_rare = (ids := frequent.ids(words)).is_null()
     rare_ids = pa.array([rare[word] for word in words.filter(is_rare).to_pylist()], pa.binary())
     data, ends = Texts.of(pc.replace_with_mask(ids, is_rare, rare_ids).take(uses))
     offsets = ends[bounds] // TOKEN_ID.itemsize
-    return pa.ListArray.from_arrays(offsets, np.frombuffer(data, TOKEN_ID))
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(data, TOKEN_ID).astype(np.int32))
