@@ -134,7 +134,8 @@ class KneserNey:
 
         postings = identified(docs).mapInArrow(post, f"{PARCELS}, first_id long")
         counts = self.counts.mapInArrow(copy_to_lanes, PARCELS)
-        sums = by_shard(counts).cogroup(by_shard(postings)).applyInArrow(join, PARCELS)
+        counts, postings = (by_shard(side, int(lanes.sum())) for side in (counts, postings))
+        sums = counts.cogroup(postings).applyInArrow(join, PARCELS)
         return by_shard(sums).applyInArrow(add_up, "doc_id long, n_tokens long, perplexity double")
 
     def _lanes(self, docs: DataFrame) -> np.ndarray:

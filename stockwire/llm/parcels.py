@@ -26,9 +26,9 @@ def shard_of(keys: np.ndarray, shards: int | np.ndarray) -> np.ndarray:
     return (mix(keys) >> 33).view(np.int64) * shards >> 31
 
 
-def by_shard(parcels: DataFrame) -> GroupedData:
+def by_shard(parcels: DataFrame, tasks: int | None = None) -> GroupedData:
     """Group parcels. They hold far more work than their bytes suggest, so are never coalesced."""
-    return parcels.repartitionById(shard_count(parcels), "shard").groupBy("shard")
+    return parcels.repartitionById(tasks or shard_count(parcels), "shard").groupBy("shard")
 
 
 def deal(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
