@@ -69,6 +69,11 @@ def withheld_rows(written: Target | Run) -> DataFrame:
     )
 
 
+def marked_ledger(reports: Target) -> DataFrame:
+    """The latest copy of the ledger with its flags."""
+    return reports.read(MARKED_LEDGER, [reports.latest_run_of(MARKED_LEDGER)]).drop("run_no")
+
+
 def report_entries(written: Target | Run) -> DataFrame:
     """The columns that both report tables share, for all their rows; opening is bill type 0."""
     shared = ("run_no", "tenant", "goods_qty")
