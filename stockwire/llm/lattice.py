@@ -9,14 +9,17 @@ For a BPE model it is the list of all merges within the pieces, the earliest fir
 the earliest possible merge, so the best path is exactly its segmentation.
 """
 
+from collections import defaultdict
 from collections.abc import Callable
 
-import pyarrow.compute as pc
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwire.llm.pieces import ID_BITS, MARKER, TOKEN_ID, UNKNOWN, PieceModel
 
+_ENDING = 4
+
 _Extend = Callable[[Column, Column], Column]
 
 
@@ -25,9 +28,9 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
 
     Words that are already partitioned by `word` are not shuffled, nor are their edges.
     """
-    longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py()
-    # The piece table is bounded by the model file.
-    pieces = F.broadcast(words.sparkSession.createDataFrame(model.pieces))
+    # Both tables are bounded by the model file.
+    tables = (model.pieces, _lengths_by_ending(model.pieces["piece"]))
+    pieces, lengths = (F.broadcast(words.sparkSession.createDataFrame(table)) for table in tables)
     edge = F.struct(
         "end",
         (F.col("length") - 1).alias("back"),
@@ -37,7 +40,10 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     steps = (_add_character, _add_merges) if model.by_merges else (_add_score, _add_score)
     return (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least("end", F.lit(longest)))))
+        .withColumn("ending", F.expr(f"right(left(word, end), {_ENDING})"))
+        .join(lengths, "ending", "left")
+        .withColumn("length", F.explode(F.coalesce("lengths", F.lit(list(range(1, _ENDING))))))
+        .where("length <= end")
         .withColumn("piece", F.expr("substring(word, end - length + 1, length)"))
         .join(pieces, "piece", "left")
         .where("path IS NOT NULL OR length = 1")
@@ -49,6 +55,16 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     )
 
 
+def _lengths_by_ending(pieces: pa.ChunkedArray) -> pa.Table:
+    """The `lengths` of the substrings worth trying at an `ending`; elsewhere only short ones."""
+    lengths = defaultdict(lambda: set(range(1, _ENDING)))
+    for piece in pieces.to_pylist():
+        if len(piece) >= _ENDING:
+            lengths[piece[-_ENDING:]].add(len(piece))
+    listed = pa.array(map(sorted, lengths.values()), pa.list_(pa.int32()))
+    return pa.table({"ending": pa.array(list(lengths), pa.string()), "lengths": listed})
+
+
 def _viterbi(edges: Column, add_short: _Extend, add_long: _Extend) -> Column:
     """The best path through edges that are ordered by end and length.
 

@@ -14,16 +14,14 @@ from stockwire.llm.lattice import segment_words
 from stockwire.llm.parcels import PARCELS, by_shard, deal_rows, shard_count, shard_of, unpack_rows
 from stockwire.llm.pieces import TOKEN_ID, PieceModel
 from stockwire.llm.words import Texts, Words, text_slices
-from stockwire.operators.staging import stage, stage_result
-from stockwire.session import configured, unless_set
+from stockwire.operators.staging import stage
 
 BLOCK_BYTES = 2 << 20
 
 # A path's worth grows with its word, so the fold would be quadratic in a longer one.
 _LONGEST_LATTICE_WORD = 256
 # A task gets words of so many characters in all, and can then group their edges in memory.
-_TASK_CHARACTERS = 120_000
-_GROUPING_WITHOUT_SORT = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "20000"}
+_TASK_CHARACTERS = 300_000
 _COUNTS = pa.schema({"word": pa.string(), "count": pa.int64()})
 # The protocol buffer field `normalizer_spec { add_dummy_prefix: false }`.
 _NO_LEADING_SPACE = bytes.fromhex("1a021800")
@@ -34,12 +32,6 @@ def build_lexicon(texts: DataFrame, model: PieceModel) -> DataFrame:
 
     An unbroken run that is too long for the lattice is left to the sentencepiece package.
     """
-    spark = texts.sparkSession
-    with configured(spark, unless_set(spark, _GROUPING_WITHOUT_SORT)):
-        return stage_result(spark, lambda: _segmented_counts(texts, model))
-
-
-def _segmented_counts(texts: DataFrame, model: PieceModel) -> DataFrame:
     breaks, serialised, shards = model.breaks, model.serialised, shard_count(texts)
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,6 +21,7 @@ from stockwire.llm.parcels import PARCELS, deal_rows, shard_count, unpack_rows
 from stockwire.llm.pieces import TOKEN_ID, PieceModel
 from stockwire.llm.word_breaks import WordBreaks
 from stockwire.llm.words import Texts, distinct, text_slices
+from stockwire.operators.staging import stage_result
 
 _RARE_WORDS_PER_SHARD = 200_000
 
@@ -34,7 +35,7 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = 1 << 20) -
     """
     spark, breaks = docs.sparkSession, model.breaks
     docs, text = docs.drop("token_ids"), text_of().alias("text")
-    lexicon = build_lexicon(docs.select(text), model)
+    lexicon = stage_result(spark, lambda: build_lexicon(docs.select(text), model))
     is_frequent = among_most_frequent(lexicon, broadcast_words)
     frequent = WordTable.of(lexicon.where(is_frequent).drop("count").toArrow())
     frequent, rare = spark.sparkContext.broadcast(tuple(frequent)), lexicon.where(~is_frequent)
@@ -59,7 +60,7 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = 1 << 20) -
         answers = {}
         for batch in batches:
             answers.update(zip(batch["word"].to_pylist(), batch["ids"].to_pylist()))
-            for block in text_slices(map(unpack_rows, batch["parcel"].drop_null()), BLOCK_BYTES):
+            for block in text_slices(_unpacked(batch["parcel"].drop_null()), BLOCK_BYTES):
                 ids = _token_ids(block["text"], breaks, WordTable(*frequent.value), answers)
                 yield block.append_column("token_ids", ids)
 
@@ -99,6 +100,12 @@ def decode(token_ids: Column, model: PieceModel) -> Column:
     return F.when(is_valid, F.make_valid_utf8(text))
 
 
+def _unpacked(parcels: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Small parcels are opened together, so that a word is looked up once for all of them."""
+    for some in text_slices([pa.record_batch({"text": parcels})], BLOCK_BYTES):
+        yield pa.concat_batches([unpack_rows(parcel) for parcel in some["text"]])
+
+
 def _token_ids(column: pa.Array, breaks: WordBreaks, frequent: WordTable, rare: dict) -> pa.Array:
     words, uses, bounds = breaks.split(column)
     is_rare = (ids := frequent.ids(words)).is_null()
