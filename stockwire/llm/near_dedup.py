@@ -21,7 +21,9 @@ from stockwire.operators.components import connected_components
 from stockwire.operators.lookups import lookup, summary_lookup
 from stockwire.operators.staging import stage, stage_result
 
-_FIRST_STARS, _STAR_GROWTH = 4, 8
+_FIRST_STARS, _STAR_GROWTH = 4, 32
+# So few new links would spare the next stars less work than it takes to find the components anew.
+_FEW_LINKS = 200
 
 
 @dataclass(frozen=True)
@@ -109,14 +111,14 @@ def _components(docs: DataFrame, sketched: DataFrame, rule: Resemblance) -> Data
         return labels
     doubtful = among(candidates, members)
     members = stage(rare_shingle_buckets(doubtful, rule.shingle_words, rule.reached))
-    members, stars = _hopeful(members, rule), _FIRST_STARS
+    members, stars, unapplied = _hopeful(members, rule), _FIRST_STARS, labels.limit(0)
     while not (members := _unsettled(members, labels)).isEmpty():
         is_centre = _is_centre(stars)
         links = stage(_links(_star_edges(members, is_centre, rule), candidates, rule))
-        if not links.isEmpty():
-            labels = _labels(links.union(labels))
+        if (unapplied := unapplied.union(links)).count() > _FEW_LINKS:
+            labels, unapplied = _labels(unapplied.union(labels)), labels.limit(0)
         members, stars = members.where(~is_centre), stars * _STAR_GROWTH
-    return labels
+    return labels if unapplied.isEmpty() else _labels(unapplied.union(labels))
 
 
 def _links(pairs: DataFrame, candidates: DataFrame, rule: Resemblance) -> DataFrame:
