@@ -3,25 +3,25 @@
 A word's substrings are joined with the piece table. The matches are the edges of its lattice, and
 a higher-order aggregate folds Viterbi's algorithm over them.
 
-A path is one array of integers: what it is worth, and then a marker for each piece. The greatest
-array is the best path. For a unigram model the worth is the sum of the pieces' log probabilities.
-For a BPE model it is the list of all merges within the pieces, the earliest first. BPE always makes
-the earliest possible merge, so the best path is exactly its segmentation.
+A path is one array of integers: what it is worth, and then a marker for each piece of several
+characters. The greatest array is the best path. For a unigram model the worth is the log
+probability that these pieces gain over single characters. For a BPE model it is the list of all
+merges within them, the earliest first. BPE always makes the earliest possible merge, so the best
+path is exactly its segmentation.
 """
 
 from collections import defaultdict
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwire.llm.pieces import ID_BITS, MARKER, TOKEN_ID, UNKNOWN, PieceModel
+from stockwire.llm.pieces import ID_BITS, MARKER, PLACE_SHIFT, TOKEN_ID, PieceModel
 
 _ENDING = 4
 
-_Extend = Callable[[Column, Column], Column]
-
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add to rows with different, non-empty `word`s their token `ids`, as packed integers.
@@ -31,33 +31,29 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     # Both tables are bounded by the model file.
     tables = (model.pieces, _lengths_by_ending(model.pieces["piece"]))
     pieces, lengths = (F.broadcast(words.sparkSession.createDataFrame(table)) for table in tables)
-    edge = F.struct(
-        "end",
-        (F.col("length") - 1).alias("back"),
-        F.expr(f"shiftleft(bigint(end - length), {ID_BITS}) AS place"),
-        F.coalesce("path", F.lit(model.unknown_path)).alias("path"),
-    )
-    steps = (_add_character, _add_merges) if model.by_merges else (_add_score, _add_score)
+    place = F.expr(f"shiftleft(bigint(end - length), {PLACE_SHIFT}) AS place")
+    edge = F.struct("end", (F.col("length") - 1).alias("back"), place, "path")
+    add = _add_merges if model.by_merges else _add_score
     return (
-        words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        words.withColumn("end", F.expr("explode(sequence(2, greatest(length(word), 2)))"))
         .withColumn("ending", F.expr(f"right(left(word, end), {_ENDING})"))
         .join(lengths, "ending", "left")
-        .withColumn("length", F.explode(F.coalesce("lengths", F.lit(list(range(1, _ENDING))))))
+        .withColumn("length", F.explode(F.coalesce("lengths", F.lit(list(range(2, _ENDING))))))
         .where("length <= end")
         .withColumn("piece", F.expr("substring(word, end - length + 1, length)"))
         .join(pieces, "piece", "left")
-        .where("path IS NOT NULL OR length = 1")
+        .where("path IS NOT NULL OR length = 2")
         # A generator builds the edge in compiled code; within the aggregate it is interpreted.
         .select(*words.columns, F.explode(F.array(edge)).alias("edge"))
         .groupBy(*words.columns)
-        .agg(_viterbi(F.sort_array(F.collect_list("edge")), *steps).alias("path"))
+        .agg(_viterbi(F.sort_array(F.collect_list("edge")), add).alias("path"))
         .select(*words.columns, _packed_ids(F.col("path"), model).alias("ids"))
     )
 
 
 def _lengths_by_ending(pieces: pa.ChunkedArray) -> pa.Table:
     """The `lengths` of the substrings worth trying at an `ending`; elsewhere only short ones."""
-    lengths = defaultdict(lambda: set(range(1, _ENDING)))
+    lengths = defaultdict(lambda: set(range(2, _ENDING)))
     for piece in pieces.to_pylist():
         if len(piece) >= _ENDING:
             lengths[piece[-_ENDING:]].add(len(piece))
@@ -65,12 +61,12 @@ def _lengths_by_ending(pieces: pa.ChunkedArray) -> pa.Table:
     return pa.table({"ending": pa.array(list(lengths), pa.string()), "lengths": listed})
 
 
-def _viterbi(edges: Column, add_short: _Extend, add_long: _Extend) -> Column:
+def _viterbi(edges: Column, add: Callable[[Column, Column], Column]) -> Column:
     """The best path through edges that are ordered by end and length.
 
     The state holds the `best` path to the current position and those to all `earlier` ones, the
-    latest first. Every position has an edge of one character, which opens it; longer edges may then
-    improve on its path.
+    latest first. Every position has an edge of two characters, if only one without a piece, which
+    opens it; longer edges may then improve on its path.
     """
 
     def state(best: Column, earlier: Column) -> Column:
@@ -78,39 +74,53 @@ def _viterbi(edges: Column, add_short: _Extend, add_long: _Extend) -> Column:
 
     def relax(paths: Column, edge: Column) -> Column:
         best, earlier = paths["best"], paths["earlier"]
-        opened = state(add_short(best, edge), F.array_prepend(earlier, best))
-        improved = state(F.greatest(best, add_long(earlier[edge["back"]], edge)), earlier)
-        return F.when(edge["back"] == 0, opened).otherwise(improved)
+        by_pair = F.when(edge["path"].isNotNull(), add(earlier[0], edge))
+        opened = state(F.greatest(best, by_pair), F.array_prepend(earlier, best))
+        improved = state(F.greatest(best, add(earlier[edge["back"]], edge)), earlier)
+        return F.when(edge["back"] == 1, opened).otherwise(improved)
 
     empty = F.array(F.lit(0).cast("long"))
     return F.aggregate(edges, state(empty, F.array(empty)), relax)["best"]
 
 
-def _add_character(path: Column, edge: Column) -> Column:
-    return F.array_append(path, F.element_at(edge["path"], -1) - edge["place"])
-
-
 def _add_merges(path: Column, edge: Column) -> Column:
     placed = F.transform(edge["path"], lambda entry: entry - edge["place"])
     return F.sort_array(F.flatten(F.array(path, placed)), asc=False)
 
 
 def _add_score(path: Column, edge: Column) -> Column:
-    markers = F.slice(_add_character(path, edge), 2, F.size(path))
+    markers = F.array_append(F.slice(path, 2, F.size(path)), edge["path"][1] - edge["place"])
     return F.array_prepend(markers, path[0] + edge["path"][0])
 
 
 def _packed_ids(path: Column, model: PieceModel) -> Column:
-    """The ids that a path's markers name. A character without a piece is spelled in bytes."""
-    byte_ids, width = F.lit(model.byte_ids.tobytes()), TOKEN_ID.itemsize
-
-    def append(ids: Column, entry: Column) -> Column:
-        token = (MARKER - entry).bitwiseAND(UNKNOWN)
-        char = F.substring("word", F.shiftright(MARKER - entry, ID_BITS) + 1, 1)
-        values = (F.conv(F.substring(F.hex(char), 2 * at + 1, 2), 16, 10) for at in range(4))
-        spelled = (F.substring(byte_ids, value.cast("int") * width + 1, width) for value in values)
-        in_bytes = F.concat(ids, *(F.coalesce(packed, F.lit(b"")) for packed in spelled))
-        as_piece = F.concat(ids, F.unhex(F.lpad(F.hex(token), 2 * width, "0")))
-        return F.when(entry > MARKER, ids).when(token == UNKNOWN, in_bytes).otherwise(as_piece)
-
-    return F.aggregate(path, F.lit(b""), append)
+    """The ids of the pieces that a path's markers name, and of the characters between them."""
+
+    def state(ids: Column, reached: Column) -> Column:
+        return F.struct(ids.alias("ids"), reached.cast("int").alias("reached"))
+
+    def up_to(so_far: Column, place: Column) -> Column:
+        gap = F.split(F.substring("word", so_far["reached"] + 1, place - so_far["reached"]), "")
+        filled = F.aggregate(gap, so_far["ids"], lambda ids, one: F.concat(ids, _spell(one, model)))
+        return F.when(place == so_far["reached"], so_far["ids"]).otherwise(filled)
+
+    def append(so_far: Column, marker: Column) -> Column:
+        place = F.shiftright(MARKER - marker, PLACE_SHIFT)
+        length = F.shiftright(MARKER - marker, ID_BITS) % (1 << PLACE_SHIFT - ID_BITS)
+        digits = F.lpad(F.hex((MARKER - marker) % (1 << ID_BITS)), 2 * TOKEN_ID.itemsize, "0")
+        return state(F.concat(up_to(so_far, place), F.unhex(digits)), place + length)
+
+    markers, start = F.filter(path, lambda entry: entry <= MARKER), state(F.lit(b""), F.lit(0))
+    return F.aggregate(markers, start, append, lambda whole: up_to(whole, F.length("word")))
+
+
+def _spell(char: Column, model: PieceModel) -> Column:
+    """The packed id of a character's own piece or, if it has none, those of its bytes."""
+
+    def pick(ids: np.ndarray, at: Column) -> Column:
+        return F.substring(F.lit(ids.tobytes()), at * ids.itemsize + 1, ids.itemsize)
+
+    values = (F.conv(F.substring(F.hex(char), 2 * at + 1, 2), 16, 10) for at in range(4))
+    in_bytes = (F.coalesce(pick(model.byte_ids, value.cast("int")), F.lit(b"")) for value in values)
+    number = F.instr(F.lit(model.characters), char) - 1
+    return F.when(number >= 0, pick(model.character_ids, number)).otherwise(F.concat(*in_bytes))

@@ -12,10 +12,9 @@ from sentencepiece import SentencePieceProcessor
 from stockwire.llm.word_breaks import SPACE_MARK, WordBreaks
 
 TOKEN_ID = np.dtype(">i4")
-# In a path, a merge is -(rank, place, 0) and a piece is MARKER - (0, place, id), packed by bits.
-ID_BITS, _PLACE_BITS = 24, 12
+# In a path, a merge is -(rank, place, 0, 0) and a piece MARKER - (0, place, length, id), in bits.
+ID_BITS, PLACE_SHIFT, _RANK_SHIFT = 24, 32, 41
 MARKER = -(1 << 60)
-UNKNOWN = (1 << ID_BITS) - 1
 
 _SCORE_UNITS = 1 << 32
 # How much less than the worst piece SentencePiece gives a character that has none.
@@ -32,8 +31,8 @@ class PieceModel:
     Attributes:
         serialised: The content of the file.
         by_merges: Whether the scores are ranks of BPE merges, not log probabilities.
-        pieces: Each `piece`, with spaces for its marks, and the lattice `path` of it alone.
-        unknown_path: That of a character which is no piece.
+        pieces: Each longer `piece`, with spaces for its marks, and the lattice `path` of it alone.
+        characters, character_ids: The pieces of one character, and their ids.
         surfaces: The bytes that each id decodes to.
         opens_word: Whether each id's piece starts with the space mark.
         byte_ids: The id that stands for each byte.
@@ -43,7 +42,8 @@ class PieceModel:
     serialised: bytes
     by_merges: bool
     pieces: pa.Table
-    unknown_path: list[int]
+    characters: str
+    character_ids: np.ndarray
     surfaces: list[bytes]
     opens_word: np.ndarray
     byte_ids: np.ndarray
@@ -69,22 +69,28 @@ def _parsed(serialised: bytes) -> PieceModel:
     by_merges = all(score.is_integer() for score in scores.values())
     order = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
     ranks = {piece: order[score] for piece, score in scores.items()}
-    worth = {
-        piece: _merges(piece, ranks) if by_merges else [round(score * _SCORE_UNITS)]
-        for piece, score in scores.items()
-    }
-    paths = {piece: [*own, MARKER - ids[piece]] for piece, own in worth.items() if own is not None}
-    pieces = pa.table({"piece": list(paths), "path": list(paths.values())})
-    worst = [] if by_merges else [round((min(scores.values()) - _UNKNOWN_PENALTY) * _SCORE_UNITS)]
+    worst, paths = min(scores.values()) - _UNKNOWN_PENALTY, {}
+    for piece, score in scores.items():
+        gain = score - sum(scores.get(char, worst) for char in piece)
+        worth = _merges(piece, ranks) if by_merges else [round(gain * _SCORE_UNITS)]
+        if len(piece) > 1 and worth:
+            paths[piece] = [*worth, MARKER - (len(piece) << ID_BITS | ids[piece])]
+    characters = "".join(piece for piece in ids if len(piece) == 1)
 
     shown = (piece if piece in ids else model.decode([at]) for at, piece in enumerate(spelled))
     surfaces = [text.encode() for text in shown]
     for byte, at in enumerate(byte_ids):
         surfaces[at] = bytes([byte])
-    opens_word = np.array([piece.startswith(" ") for piece in spelled])
-    unknown, breaks = [*worst, MARKER - UNKNOWN], WordBreaks.of(ids)
     return PieceModel(
-        serialised, by_merges, pieces, unknown, surfaces, opens_word, byte_ids, breaks
+        serialised=serialised,
+        by_merges=by_merges,
+        pieces=pa.table({"piece": list(paths), "path": list(paths.values())}),
+        characters=characters,
+        character_ids=np.array([ids[char] for char in characters], TOKEN_ID),
+        surfaces=surfaces,
+        opens_word=np.array([piece.startswith(" ") for piece in spelled]),
+        byte_ids=byte_ids,
+        breaks=WordBreaks.of(paths),
     )
 
 
@@ -97,6 +103,6 @@ def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
         if not possible:
             return None
         rank, start = min(possible)
-        merges.append(-((rank << _PLACE_BITS | start) << ID_BITS))
+        merges.append(-(rank << _RANK_SHIFT | start << PLACE_SHIFT))
         del cuts[cuts.index(start) + 1]
     return merges

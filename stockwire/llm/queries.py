@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockwire.llm.chat import rotate_perspectives
 from stockwire.llm.decontamination import contamination
-from stockwire.llm.documents import among, texts
+from stockwire.llm.documents import among
 from stockwire.llm.exact_dedup import exact_duplicates
 from stockwire.llm.html_extraction import extract_main_text
 from stockwire.llm.near_dedup import near_duplicates
@@ -66,8 +66,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     model = load_model(model_file)
-    round_trip = decode(F.col("token_ids"), model) == F.col("text")
-    return encode(texts(read_table(spark, folder, "documents")), model).select(
+    round_trip = decode(F.col("token_ids"), model) == F.nvl(F.col("text"), F.lit(""))
+    return encode(read_table(spark, folder, "documents").select("doc_id", "text"), model).select(
         "doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), round_trip.alias("round_trip")
     )
 

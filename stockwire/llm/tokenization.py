@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from stockwire.llm.documents import text_of
 from stockwire.llm.lexicon import BLOCK_BYTES, WordTable, among_most_frequent, build_lexicon
 from stockwire.llm.parcels import PARCELS, deal_rows, shard_count, unpack_rows
 from stockwire.llm.pieces import TOKEN_ID, PieceModel
@@ -34,14 +33,14 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = 1 << 20) -
     on that.
     """
     spark, breaks = docs.sparkSession, model.breaks
-    docs, text = docs.drop("token_ids"), text_of().alias("text")
-    lexicon = stage_result(spark, lambda: build_lexicon(docs.select(text), model))
+    docs = docs.drop("token_ids")
+    lexicon = stage_result(spark, lambda: build_lexicon(docs.select("text"), model))
     is_frequent = among_most_frequent(lexicon, broadcast_words)
     frequent = WordTable.of(lexicon.where(is_frequent).drop("count").toArrow())
     frequent, rare = spark.sparkContext.broadcast(tuple(frequent)), lexicon.where(~is_frequent)
     rare_uses = rare.agg(F.sum("count")).first()[0] or 0
     shards = max(shard_count(docs), rare_uses // _RARE_WORDS_PER_SHARD)
-    shard = F.pmod(F.hash("doc_id", "text"), F.lit(shards)).alias("shard")
+    shard = F.pmod(F.hash("doc_id", F.octet_length("text")), F.lit(shards)).alias("shard")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_slices(batches, BLOCK_BYTES):
@@ -64,7 +63,7 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = 1 << 20) -
                 ids = _token_ids(block["text"], breaks, WordTable(*frequent.value), answers)
                 yield block.append_column("token_ids", ids)
 
-    asked = docs.select(shard, text).mapInArrow(ask, "shard int, word string")
+    asked = docs.select(shard, "text").mapInArrow(ask, "shard int, word string")
     packed = docs.select(shard, F.struct("*").alias("row")).mapInArrow(pack, PARCELS)
     schema = StructType(list(docs.schema)).add("token_ids", ArrayType(IntegerType()))
     return (
@@ -102,7 +101,7 @@ def decode(token_ids: Column, model: PieceModel) -> Column:
 
 def _unpacked(parcels: pa.Array) -> Iterator[pa.RecordBatch]:
     """Small parcels are opened together, so that a word is looked up once for all of them."""
-    for some in text_slices([pa.record_batch({"text": parcels})], BLOCK_BYTES):
+    for some in text_slices([pa.record_batch({"text": parcels})], BLOCK_BYTES // 4):
         yield pa.concat_batches([unpack_rows(parcel) for parcel in some["text"]])
 
 

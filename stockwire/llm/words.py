@@ -170,3 +170,5 @@ def text_slices(
         firsts = run_starts((np.cumsum(sizes) - sizes) // size)
         for first, count in zip(firsts, np.diff(firsts, append=len(batch))):
             yield batch.slice(first, count)
+        # Workers outlive their tasks, and would otherwise keep the memory of their largest one.
+        pa.default_memory_pool().release_unused()
