@@ -35,7 +35,7 @@ def read_declared(spark: SparkSession, path: str, columns: Columns) -> DataFrame
     rows = spark.read.schema(ddl(columns)).parquet(path)
     stored = rows._jdf.inputFiles()
     if len(stored) <= _FEW_FILES:
-        _check_footers(spark, stored, columns)
+        check_footers(spark, stored, columns)
     else:
         reject_incomplete_files(spark, path, columns, F.lit(True))
     return rows
@@ -66,10 +66,11 @@ def reject_incomplete_files(
         counts = [F.count(name) for name in fillers]
         filled, plain = (read(given).groupBy("file").agg(*counts) for given in (fillers, {}))
         suspects = suspects.union(filled.subtract(plain).select("file"))
-    _check_footers(spark, (row.file for row in suspects.distinct().toLocalIterator()), columns)
+    check_footers(spark, (row.file for row in suspects.distinct().toLocalIterator()), columns)
 
 
-def _check_footers(spark: SparkSession, addresses: Iterable[str], columns: Columns) -> None:
+def check_footers(spark: SparkSession, addresses: Iterable[str], columns: Columns) -> None:
+    """Raise `MissingColumnsError` if one of a few files, given as URIs, lacks a column."""
     for address in addresses:
         in_path = [part.partition("=")[0] for part in address.split("/") if "=" in part]
         require_columns([*files.parquet_columns(spark, address), *in_path], columns, address)

@@ -1,13 +1,35 @@
 """Source tables that grow by Parquet files arriving in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stockwire.sources.parquet import check_footers
 from stockwire.sources.schemas import SOURCE_TABLES, ddl
 
+SOURCE_FILE = "_source_file"
+
 
 def read_stream(
     spark: SparkSession, table: str, folder: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """A source table as a stream with its declared schema. No file is ever too old to be read."""
+    """A source table as a stream with its declared columns and each row's `SOURCE_FILE`.
+
+    No file is ever too old to be read.
+    """
     reader = spark.readStream.schema(ddl(SOURCE_TABLES[table]))
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(folder)
+    rows = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(folder)
+    origin = F.col("_metadata.file_path").alias(SOURCE_FILE, metadata={"table": table})
+    return rows.select("*", origin)
+
+
+def checked_batch(batch: DataFrame) -> DataFrame:
+    """A batch without `SOURCE_FILE`. Raises `MissingColumnsError` if a file lacks a column.
+
+    At most `files_per_batch` footers are read. Rows that do not name their file pass unchecked.
+    """
+    if SOURCE_FILE not in batch.columns:
+        return batch
+    declared = SOURCE_TABLES[batch.schema[SOURCE_FILE].metadata["table"]]
+    addresses = [address for (address,) in batch.select(SOURCE_FILE).distinct().collect()]
+    check_footers(batch.sparkSession, addresses, declared)
+    return batch.drop(SOURCE_FILE)

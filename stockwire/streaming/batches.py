@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from stockwire.session import configured, unless_set
 from stockwire.sinks.runs import Run, Target
 from stockwire.sinks.upserts import KeyedTable
+from stockwire.sources.streams import checked_batch
 
 # State without a time limit must not live on the heap. A session's own choices take precedence.
 _STATE_SETTINGS = {
@@ -48,7 +49,10 @@ def start_runs(
     write: Callable[[Run, DataFrame], None],
     options: StreamOptions,
 ) -> StreamingQuery:
-    """Let `write` turn each batch of new rows into one run; a repeated batch writes nothing."""
+    """Let `write` turn each batch of new rows into one run; a repeated batch writes nothing.
+
+    The stream stops before it writes a batch that `checked_batch` rejects.
+    """
     target = Target(rows.sparkSession, folder)
 
     def write_once(batch: DataFrame, batch_no: int) -> None:
@@ -57,6 +61,7 @@ def start_runs(
             # Spark restores the state of joins and aggregates only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
+        batch = checked_batch(batch)
         with target.run(f"{name}, batch {batch_no}") as run:
             write(run, batch)
             run.note(f"batch_of_{name}", str(batch_no))

@@ -5,6 +5,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from stockwire import jobs, streaming
 from stockwire.jobs.partial_rebuilds import POSTING_COLUMNS
@@ -89,6 +90,21 @@ def test_batch_and_stream_share_a_target_in_either_order(spark, source, tmp_path
     assert reported == [(1, 1), (2, 2), (3, 3)]
 
 
+def test_a_file_without_the_flag_stops_the_upload_instead_of_resending(
+    spark, source, tmp_path, target
+):
+    shop = Pharmacy()
+    shop.sale()
+    columns = SOURCE_TABLES["movements"]
+    incomplete = {name: kind for name, kind in columns.items() if name != "yb_complete_flag"}
+    write_rows(tmp_path / "new" / "a.parquet", columns, shop["movements"])
+    write_rows(tmp_path / "new" / "odd one.parquet", incomplete, shop["movements"])
+    arrivals = read_stream(spark, "movements", str(tmp_path / "new"))
+    with pytest.raises(StreamingQueryException, match="one.parquet lacks .* yb_complete_flag"):
+        streaming.start_upload(arrivals, source(shop), target).awaitTermination()
+    assert Target(spark, target).finished_runs() == []
+
+
 def test_ledger_replica(rough_ride, messy):
     replica = rough_ride(
         partial(streaming.start_ledger_replica, source=messy),
