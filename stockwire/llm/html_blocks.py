@@ -6,33 +6,26 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from stockwire.llm.html_roles import HEADINGS, Role, role_of
+
 OUTSIDE, UNMARKED, INSIDE = -1, 0, 1
 
 # Elements by what they do to text: they flow within a line, have no content, or show none of it.
 _INLINE = frozenset(
-    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt "
-    "ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark math "
+    "mfrac mi mn mo mrow msqrt msub msubsup msup mtext nobr picture q rp rt ruby s samp semantics "
+    "small span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
+    "annotation audio button canvas iframe noscript object script select style svg template "
+    "textarea title video".split()
 )
 # Elements whose end tag may be left out, and the start tags that end them.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}} | dict.fromkeys(
     ("td", "th"), {"td", "th", "tr"}
 )
-# Elements, and words in class, id and role, that mark a page's frame or its article.
-_FRAME_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FRAME_WORDS = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog footer header login "
-    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies reply share sidebar signup social sponsor sponsored subscribe toolbar widget".split()
-)
-_ARTICLE_TAGS = frozenset(("article", "main"))
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_MARKS = dict.fromkeys(Role, OUTSIDE) | {Role.PLAIN: UNMARKED, Role.ARTICLE: INSIDE}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -56,10 +49,12 @@ class _Element:
     tag: str
     number: int
     parent: "_Element | None" = None
-    mark: int = UNMARKED
+    role: Role = Role.PLAIN
     unseen: bool = False
     chars: int = 0
+    has_headline: bool = False
     has_article: bool = False
+    heads_article: bool = False
     region: int = UNMARKED
     holder: "_Element | None" = None
 
@@ -79,21 +74,24 @@ class _BlockReader(HTMLParser):
         root = _Element("", 0)
         root.parent = root.holder = root
         self._elements, self._current, self._open_tags = [root], root, Counter()
-        self._parts, self._link_chars, self._runs = [], 0, []
+        self._parts, self._writers, self._link_chars, self._runs = [], [], 0, []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.handle_data(" ")
         elif self._breaks_text(tag):
-            self._end_run()
             while (last := self._current.holder.tag) == "p" or tag in _ENDED_BY.get(last, ()):
                 self.handle_endtag(last)
+            self._break_visibly()
         if tag in _VOID:
             return
         parent, attributes = self._current, dict(attrs)
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         unseen = parent.unseen or tag in _UNSEEN or bool(hidden)
-        element = _Element(tag, len(self._elements), parent, _mark(tag, attributes), unseen)
+        # In a listing, names such as `comment` only colour the code.
+        in_listing = self._open_tags["pre"] or self._open_tags["code"]
+        role = Role.PLAIN if in_listing and tag in _INLINE else role_of(tag, attributes)
+        element = _Element(tag, len(self._elements), parent, role, unseen)
         element.holder = parent.holder if tag in _INLINE else element
         self._elements.append(element)
         self._open_tags[tag] += 1
@@ -101,68 +99,79 @@ class _BlockReader(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self._open_tags[tag]:
-            if self._breaks_text(tag):
-                self._end_run()
             closed = None
             while closed != tag:
                 closed, self._current = self._current.tag, self._current.parent
                 self._open_tags[closed] -= 1
+            if self._breaks_text(tag):
+                self._break_visibly()
 
     def handle_data(self, data: str) -> None:
         if not self._current.unseen:
             self._parts.append(data)
-            self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
+            if chars := len(data.strip()):
+                self._writers.append(self._current)
+                self._link_chars += chars if self._open_tags["a"] else 0
 
     def blocks(self) -> list[Block]:
         """All blocks, once the page has been read."""
         self._end_run()
         _assign_regions(self._elements)
-        blocks = []
-        for text, link_chars, element in self._runs:
-            is_heading = element.tag in ("h1", "h2", "h3", "h4", "h5", "h6")
-            parent = element.parent.holder
-            grandparent = parent.parent.holder
-            is_headline = is_heading and parent.tag == "header" and grandparent.region == INSIDE
-            region = INSIDE if is_headline else element.region
-            ancestors = parent.number, grandparent.number
-            blocks.append(Block(text, link_chars, is_heading, region, *ancestors))
-        return blocks
+        return [_block(*run) for run in self._runs]
 
     def _breaks_text(self, tag: str) -> bool:
         return tag == "hr" or not (tag in _INLINE or tag in _UNSEEN or tag in _VOID)
 
-    def _end_run(self) -> None:
-        if self._parts and (text := " ".join("".join(self._parts).split())):
-            self._runs.append((text, min(self._link_chars, len(text)), self._current.holder))
-            self._current.holder.chars += len(text)
-        self._parts, self._link_chars = [], 0
-
+    def _break_visibly(self) -> None:
+        """The parts of an icon or a button do not cut the sentence around them."""
+        if not self._current.unseen:
+            self._end_run()
 
-def _mark(tag: str, attributes: dict[str, str | None]) -> int:
-    """What an element says of itself. The classes of a whole page describe only its layout."""
-    words = set()
-    if attributes and tag not in ("html", "body", "main"):
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
-    if tag in _FRAME_TAGS or words & _FRAME_WORDS:
-        return OUTSIDE
-    return INSIDE if tag in _ARTICLE_TAGS or words & _ARTICLE_WORDS else UNMARKED
+    def _end_run(self) -> None:
+        if self._writers:
+            text = " ".join("".join(self._parts).split())
+            self._runs.append((text, min(self._link_chars, len(text)), self._writers))
+            self._writers[0].holder.chars += len(text)
+        self._parts, self._writers, self._link_chars = [], [], 0
+
+
+def _block(text: str, link_chars: int, writers: list[_Element]) -> Block:
+    """The block whose text stands directly in `writers`. It is frame if they all are."""
+    element = writers[0].holder
+    is_heading = element.tag in HEADINGS
+    if is_heading and element.heads_article:
+        region = INSIDE
+    elif all(writer.region == OUTSIDE for writer in writers):
+        region = OUTSIDE
+    else:
+        region = element.region
+    parent = element.parent.holder
+    return Block(text, link_chars, is_heading, region, parent.number, parent.parent.holder.number)
 
 
 def _assign_regions(elements: list[_Element]) -> None:
-    """Pass marks down the tree. Nothing within the frame is article, such as a reader's comment.
-
-    A form, or an element with a name like `with-sidebar`, is only a wrapper if it holds most of the
-    text and the headline or main element.
-    """
-    for element in reversed(elements[1:]):
-        element.has_article |= element.tag in ("h1", "main")
-        element.parent.has_article |= element.has_article
-        element.parent.chars += element.chars
-    for element in elements[1:]:
-        may_wrap = element.has_article and (element.tag == "form" or element.tag not in _FRAME_TAGS)
-        wraps = may_wrap and 2 * element.chars > elements[0].chars
-        if element.parent.region == OUTSIDE or (wraps and element.mark == OUTSIDE):
-            element.region = element.parent.region
+    """Pass marks down the tree. Nothing within the frame is article, such as a reader's comment."""
+    root, *others = elements
+    for element in reversed(others):
+        parent = element.parent
+        parent.chars += element.chars
+        parent.has_headline |= element.has_headline or element.tag in ("h1", "main")
+        if _MARKS[element.role] != OUTSIDE:
+            parent.has_article |= element.has_article or element.tag == "article"
+    for element in others:
+        parent = element.parent
+        mark = UNMARKED if _only_wraps(element, root.chars) else _MARKS[element.role]
+        element.region = OUTSIDE if parent.region == OUTSIDE else mark or parent.region
+        if element.role is Role.HEADER:
+            element.heads_article = parent.heads_article or parent.region == INSIDE
         else:
-            element.region = element.mark or element.parent.region
+            element.heads_article = parent.heads_article and mark != OUTSIDE
+
+
+def _only_wraps(element: _Element, page_chars: int) -> bool:
+    """Whether a form, or an element named like `sidebar-layout`, holds the bulk of the page."""
+    if 2 * element.chars <= page_chars:
+        return False
+    if element.role is Role.FORM:
+        return element.has_headline or element.has_article
+    return element.role is Role.NAMED_FRAME and element.has_headline
