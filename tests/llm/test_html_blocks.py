@@ -1,8 +1,12 @@
 """Which blocks the markup of a page counts as frame. All pages are made up."""
 
+import subprocess
+import sys
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from stockwire.llm.html_blocks import OUTSIDE, page_blocks
 
@@ -81,3 +85,12 @@ def test_a_line_stays_whole(page, text):
 def test_no_order_of_tags_loses_or_moves_a_word(tags):
     page = "".join(f"<{slash}{tag}> w{at} " for at, (slash, tag) in enumerate(tags))
     assert " ".join(unframed(page)).split() == [f"w{at}" for at in range(len(tags))]
+
+
+def test_the_reader_runs_where_the_package_is_not_installed():
+    worker = (
+        "import pickle, sys; sys.modules['stockwire'] = None; "
+        "print(pickle.load(sys.stdin.buffer)('<div class=topnav>Home')[0].region)"
+    )
+    shipped = cloudpickle.dumps(page_blocks)
+    assert int(subprocess.check_output([sys.executable, "-c", worker], input=shipped)) == OUTSIDE
