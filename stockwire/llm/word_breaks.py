@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from stockwire.llm.words import Texts
+from stockwire.llm.words import Texts, places_in_ascending
 
 SPACE_MARK = "▁"
 
@@ -47,18 +47,22 @@ class WordBreaks(NamedTuple):
         spaced = [text and f" {text}".replace(SPACE_MARK, " ") for text in texts]
         data, bounds = Texts.of(pa.array(spaced, pa.string()))
         cuts = np.ones(len(data) + 1, bool)
-        cuts[1:-1] = self._breaks(data)
+        cuts[1:-1] = self._breaks(data, bounds)
         cuts[bounds] = True
         cuts = np.flatnonzero(cuts).astype(np.int32)
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         words = words.dictionary_encode()
         return words.dictionary, words.indices.to_numpy(), np.searchsorted(cuts, bounds)
 
-    def _breaks(self, data: bytes) -> np.ndarray:
+    def _breaks(self, data: bytes, bounds: np.ndarray) -> np.ndarray:
+        """No context reaches into another text, so a text is cut alike in any order of rows."""
         pairs = max(len(data) - 1, 0)
         joins = self.joins[np.ndarray(pairs, ">u2", data, strides=(1,))]
         breaks, unsure = joins == _NEVER, np.flatnonzero(joins == _IN_CONTEXT)
         around = np.ndarray(pairs, ">u4", b"\0%b\0" % data, strides=(1,))[unsure].astype(np.uint32)
+        for outermost, own_bytes in ((bounds, _STARTS), (bounds - 2, _ENDS)):
+            places = places_in_ascending(unsure, outermost)
+            around[places[places >= 0]] &= own_bytes
         spanned = [self.contexts[_hashed(around & part)] for part in (_ENDS, _STARTS, _GOES_ON)]
         breaks[unsure] = ~np.logical_or.reduce(spanned)
         return breaks

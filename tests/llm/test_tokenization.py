@@ -3,6 +3,7 @@
 import random
 import struct
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -63,6 +64,17 @@ def test_odd_texts_with_few_or_no_words_broadcast(spark, broadcast_words):
     assert_like_the_package(spark, texts, load_model(), broadcast_words=broadcast_words)
 
 
+def test_the_words_of_a_text_do_not_depend_on_the_rows_beside_it():
+    def words_of(texts: list[str]) -> list[str]:
+        words, uses, _ = breaks.split(pa.array(texts))
+        return words.take(uses).to_pylist()
+
+    breaks, pick = load_model().breaks, random.Random(3)
+    alphabet = "abdeilnorstTÓé .,:()=\n"
+    texts = ["".join(pick.choices(alphabet, k=pick.randrange(5))) for _ in range(5000)]
+    assert words_of(texts) == [word for text in texts for word in words_of([text])]
+
+
 def test_a_unigram_model_takes_the_likeliest_path(spark, tmp_path):
     pick = random.Random(2)
     pieces = ["▁", "a", "b", "▁a", "▁ab", "abc", "bca", "cc", "acb", "▁ccb"]
