@@ -1,14 +1,15 @@
 """An interpolated modified Kneser-Ney trigram model (Chen and Goodman, 1998) in sharded tables.
 
-The counts of a trigram `u v w` and of the bigram `u v` lie in the shard of `u v`. Interpolation is
-written as a product, `P(w | u v) = P(w) * g(v) * b(v w) * g(u v) * b(u v w)`, where `g` is the mass
-that a context leaves to the lower order and `b` the boost of an n-gram that was seen. Each factor
-needs one shard only, and a text's log probability is the sum over all of them. So scoring is one
-join of the texts' trigrams with the shards. Only figures per vocabulary entry are broadcast.
+Interpolation is written as a product, `P(w | u v) = U * b(w) * g(v) * b(v w) * g(u v) * b(u v w)`,
+where `U` is the probability of an unknown word, `g` the mass that a context leaves to the lower
+order and `b` the boost of an n-gram that was seen. So every trusted word, bigram and trigram has
+one factor, `b * g`, which is filed under its 64-bit hash, and all others have the factor 1. Scoring
+is one join of the texts' n-grams with that table. Nothing that grows with the words is broadcast.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -27,72 +28,89 @@ from stockwire.llm.parcels import (
     unpack,
 )
 from stockwire.llm.tallies import cells_of, summed_cells
-from stockwire.llm.vocabulary import NOTHING, TOKEN_BITS, Vocabulary
-from stockwire.llm.words import MOST_SLICE_ROWS, places_in_ascending, text_slices, within_one_text
+from stockwire.llm.vocabulary import tokens_of
+from stockwire.llm.words import (
+    expand,
+    mix,
+    places_in,
+    places_in_ascending,
+    run_starts,
+    text_slices,
+    within_one_text,
+)
 from stockwire.operators.staging import stage
 
-_BLOCK_BYTES = 6 << 20
-_TOKEN, _PAIR = (1 << TOKEN_BITS) - 1, (1 << 2 * TOKEN_BITS) - 1
+_BLOCK_BYTES = 4 << 20
+_PIECE_ROWS = 1 << 17
 # Log probabilities are added as whole multiples of this, so that their order does not matter.
 _LOG_UNIT = 2.0**-16
 # What to take off counts of 0, 1, 2, and 3 or more where there is too little text to estimate it.
 _USUAL_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 _LOAD_SAMPLE = 0.02
+# The key under which a text posts how many of its tokens are predicted.
+_LENGTH = 0
 
 
-class LowerOrders(NamedTuple):
-    """The discounts of both orders, and for each token its `P`, its `g` and what `g` is made of."""
+class Smoothing(NamedTuple):
+    """The discounts of each order, the number of different bigrams, and `U`."""
 
+    word_discounts: np.ndarray
     bigram_discounts: np.ndarray
     trigram_discounts: np.ndarray
-    unigram: np.ndarray
-    backoff: np.ndarray
-    discounted: np.ndarray
+    bigrams: int
+    unknown: float
+
+
+class _WordFigures(NamedTuple):
+    """What is known of the words that a shard's bigrams have.
 
-    def boost(self, pairs: np.ndarray, continuations: np.ndarray) -> np.ndarray:
-        """The `b` of bigrams that followed so many different tokens."""
-        left = continuations - self.bigram_discounts[np.minimum(continuations, 3)]
-        return 1 + left / (self.discounted[pairs >> TOKEN_BITS] * self.unigram[pairs & _TOKEN])
+    Attributes:
+        is_home: 1 in just one of the shards that have the word.
+        precedents: How many different tokens stood before it.
+        seen: The sum of the continuation counts of the bigrams that it begins.
+        bigrams: How many of those bigrams have the count 1, 2, 3, 4, and 5 or more.
+        trigrams: The same for the trigrams in whose middle it stands.
+    """
+
+    words: np.ndarray
+    is_home: np.ndarray
+    precedents: np.ndarray
+    seen: np.ndarray
+    bigrams: np.ndarray
+    trigrams: np.ndarray
+
+    WIDTH = 14
+
+    @classmethod
+    def of(cls, columns: np.ndarray) -> "_WordFigures":
+        return cls(*columns[:4], *np.split(columns[4:], 2))
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A trained model.
+    """A trained model. The parcels of `costs` hold (n-gram, negative logarithm of its factor)."""
 
-    The parcels of `counts` hold (trigram, its count, continuation count of its last two tokens)
-    and, for bigrams, (bigram followed by `NOTHING`, 0, its continuation count).
-    """
-
-    vocabulary: Vocabulary
     shards: int
-    counts: DataFrame
-    lower: LowerOrders
+    costs: DataFrame
+    smoothing: Smoothing
 
     @classmethod
-    def train(cls, trusted: DataFrame, vocabulary: Vocabulary) -> "KneserNey":
-        """Count all trigrams of every `text`. Without any, all tokens are equally likely."""
+    def train(cls, trusted: DataFrame) -> "KneserNey":
+        """Count all words and trigrams of every `text`. Without any, no text is surprising."""
         shards = shard_count(trusted)
 
         def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in text_slices(batches, _BLOCK_BYTES):
-                trigrams, _ = _trigrams(vocabulary, block)
-                predicting = trigrams[trigrams & _TOKEN != NOTHING]
-                trigrams, counts = np.unique(predicting, return_counts=True)
-                yield deal(shard_of(trigrams & _PAIR, shards), trigrams, counts)
-
-        def count_continuations(parcels: pa.Table) -> pa.Table:
-            trigrams, counts = totals(*gather(parcels, 2))
-            pairs, ends, seen = np.unique(trigrams & _PAIR, return_inverse=True, return_counts=True)
-            rows = totals(
-                np.r_[trigrams, pairs << TOKEN_BITS | NOTHING],
-                np.r_[counts, np.zeros_like(seen)],
-                np.r_[seen[ends], seen],
-            )
-            return pa.table(deal(shard_of(rows[0] >> TOKEN_BITS, shards), *rows))
+                tokens, rows = tokens_of(block["text"])
+                at = np.flatnonzero(within_one_text(rows, 3))
+                found = np.array([tokens[at + 1], tokens[at + 2], tokens[at], np.ones_like(at)])
+                counted = _counted(found)
+                yield deal(_home(_key(*counted[:2]), shards), *counted)
 
         by_ending = trusted.select(text_of().alias("text")).mapInArrow(count_blocks, PARCELS)
-        counts = stage(by_shard(by_ending).applyInArrow(count_continuations, PARCELS))
-        return cls(vocabulary, shards, counts, _lower_orders(counts, vocabulary.size))
+        figures = stage(_word_figures(by_ending, shards))
+        smoothing = _smoothing(figures)
+        return cls(shards, stage(_costs(by_ending, figures, smoothing, shards)), smoothing)
 
     def perplexities(self, docs: DataFrame) -> DataFrame:
         """One row per `doc_id` with `n_tokens`, which counts the text's end, and `perplexity`.
@@ -100,29 +118,31 @@ class KneserNey:
         Repeated rows add up their tokens and leave the perplexity as it is. Rows without an id are
         not scored.
         """
-        vocabulary, lower, shards = self.vocabulary, self.lower, self.shards
+        unknown, shards = self.smoothing.unknown, self.shards
         lanes = self._lanes(docs)
         first_lanes = np.cumsum(lanes) - lanes
 
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for trigrams, ids, times in _postings(vocabulary, batches):
-                homes = shard_of(trigrams >> TOKEN_BITS, shards)
+            for keys, ids, times in _postings(batches):
+                homes = _home(keys, shards)
                 lane = first_lanes[homes] + shard_of(ids, lanes[homes])
-                parcels = deal(lane, trigrams, ids - (first_id := ids.min()), times)
+                parcels = deal(lane, keys, ids - (first_id := ids.min()), times)
                 yield parcels.append_column("first_id", pa.repeat(first_id, len(parcels)))
 
-        def join(counts: pa.Table, postings: pa.Table) -> pa.Table:
-            weights, sums = _ShardWeights(lower, gather(counts, 3)), [np.empty((3, 0), np.int64)]
+        def join(model: pa.Table, postings: pa.Table) -> pa.Table:
+            (known, costs), sums = totals(*gather(model, 2)), [np.empty((3, 0), np.int64)]
+            # A further, last entry for what was never seen.
+            costs = np.r_[costs, 0]
             for parcel, first_id in zip(postings["parcel"], postings["first_id"].to_pylist()):
-                trigrams, ids, times = unpack(parcel.as_py())
-                predicted = times * (trigrams & _TOKEN != NOTHING)
-                sums.append(totals(ids + first_id, weights.costs(trigrams) * times, predicted))
+                keys, ids, times = unpack(parcel.as_py())
+                cost = costs[places_in_ascending(known, keys)]
+                sums.append(totals(ids + first_id, cost * times, (keys == _LENGTH) * times))
             ids, costs, tokens = totals(*np.concatenate(sums, axis=1))
             return pa.table(deal(shard_of(ids, shards), ids, costs, tokens))
 
         def add_up(parcels: pa.Table) -> pa.Table:
             ids, costs, tokens = totals(*gather(parcels, 3))
-            perplexity = np.exp(costs * _LOG_UNIT / tokens)
+            perplexity = np.exp(costs * _LOG_UNIT / tokens) / unknown
             return pa.table({"doc_id": ids, "n_tokens": tokens, "perplexity": perplexity})
 
         def copy_to_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,55 +153,23 @@ class KneserNey:
                     yield batch.set_column(0, "shard", moved).filter(lanes[homes] > lane)
 
         postings = identified(docs).mapInArrow(post, f"{PARCELS}, first_id long")
-        counts = self.counts.mapInArrow(copy_to_lanes, PARCELS)
-        counts, postings = (by_shard(side, int(lanes.sum())) for side in (counts, postings))
-        sums = counts.cogroup(postings).applyInArrow(join, PARCELS)
+        costs = self.costs.mapInArrow(copy_to_lanes, PARCELS)
+        costs, postings = (by_shard(side, int(lanes.sum())) for side in (costs, postings))
+        sums = costs.cogroup(postings).applyInArrow(join, PARCELS)
         return by_shard(sums).applyInArrow(add_up, "doc_id long, n_tokens long, perplexity double")
 
     def _lanes(self, docs: DataFrame) -> np.ndarray:
         """Over how many tasks to spread each shard's join, judged by a sample of the documents."""
-        vocabulary, shards = self.vocabulary, self.shards
+        shards = self.shards
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for trigrams, _, _ in _postings(vocabulary, batches):
-                yield cells_of(np.bincount(shard_of(trigrams >> TOKEN_BITS, shards)))
+            for keys, _, _ in _postings(batches):
+                yield cells_of(np.bincount(_home(keys, shards)))
 
         loads = summed_cells(identified(docs).sample(_LOAD_SAMPLE, seed=0), measure, shards)
         return np.maximum(np.rint(loads / max(loads.mean(), 1)), 1).astype(np.int64)
 
 
-class _ShardWeights:
-    """The logarithms of the factors that one shard knows."""
-
-    def __init__(self, lower: LowerOrders, counts: np.ndarray):
-        self._lower = lower
-        self._trigrams, counts, continuations = totals(*counts)
-        self._contexts, context = np.unique(self._trigrams >> TOKEN_BITS, return_inverse=True)
-        discounts = lower.trigram_discounts[np.minimum(counts, 3)]
-        # Each table has a further, last entry of 0 for what was never seen.
-        size = len(self._contexts) + 1
-        seen, discounted = (np.bincount(context, values, size) for values in (counts, discounts))
-        self._backoffs = np.log(np.divide(discounted, seen, out=np.ones(size), where=seen > 0))
-
-        is_bigram = counts == 0
-        pairs = np.where(is_bigram, self._trigrams >> TOKEN_BITS, self._trigrams & _PAIR)
-        boosts = lower.boost(pairs, continuations)
-        self._bigram_boosts = np.bincount(context, np.log(boosts) * is_bigram, size)
-        shorter = lower.unigram[pairs & _TOKEN] * lower.backoff[pairs >> TOKEN_BITS] * boosts
-        left_to_shorter = np.where(is_bigram, 1, discounted[context] * shorter)
-        self._trigram_boosts = np.r_[np.log1p((counts - discounts) / left_to_shorter), 0]
-
-    def costs(self, trigrams: np.ndarray) -> np.ndarray:
-        """What each trigram `u v w` adds to a text's negative log probability, with `b(u v)`."""
-        context = places_in_ascending(self._contexts, trigrams >> TOKEN_BITS)
-        last, middle = trigrams & _TOKEN, trigrams >> TOKEN_BITS & _TOKEN
-        logs = np.log(self._lower.unigram[last] * self._lower.backoff[middle])
-        logs += self._trigram_boosts[places_in_ascending(self._trigrams, trigrams)]
-        logs += self._backoffs[context]
-        logs = logs * (last != NOTHING) + self._bigram_boosts[context]
-        return np.rint(-logs / _LOG_UNIT).astype(np.int64)
-
-
 def discounts_from(counts_of_counts: np.ndarray) -> np.ndarray:
     """What to take off counts of 0, 1, 2, and 3 or more, given how often 1 to 4 occur."""
     often = counts_of_counts[:4].astype(float)
@@ -194,45 +182,164 @@ def discounts_from(counts_of_counts: np.ndarray) -> np.ndarray:
     return np.array(_USUAL_DISCOUNTS)
 
 
-def _trigrams(vocabulary: Vocabulary, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The block's trigrams as integers, and the row of each."""
-    tokens, rows = vocabulary.tokens(block["text"])
-    whole = within_one_text(rows, 3)
-    trigrams = (tokens[:-2] << TOKEN_BITS | tokens[1:-1]) << TOKEN_BITS | tokens[2:]
-    return trigrams[whole], rows[2:][whole]
+def _longer(keys: np.ndarray | int, tokens: np.ndarray) -> np.ndarray:
+    return mix(keys + tokens).view(np.int64)
 
 
-def _postings(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """For each block: trigrams in ascending order, a document that has each, and how often."""
-    for block in text_slices(batches, _BLOCK_BYTES):
-        trigrams, rows = _trigrams(vocabulary, block)
-        postings, times = np.unique(trigrams * MOST_SLICE_ROWS + rows, return_counts=True)
-        trigrams, rows = np.divmod(postings, MOST_SLICE_ROWS)
-        yield trigrams, block["doc_id"].to_numpy()[rows], times
+def _key(*tokens: np.ndarray) -> np.ndarray:
+    """The hashes of the n-grams that have these first, second and third tokens."""
+    return reduce(_longer, tokens, 0)
+
+
+def _home(keys: np.ndarray, shards: int) -> np.ndarray:
+    """A shard is a range of hashes, so that the keys in a parcel are close and pack well."""
+    return ((keys >> 33) + (1 << 30)) * shards >> 31
+
+
+def _cost(factors: np.ndarray) -> np.ndarray:
+    return np.rint(-np.log(factors) / _LOG_UNIT).astype(np.int64)
 
 
-def _lower_orders(counts: DataFrame, size: int) -> LowerOrders:
+def _counted(trigrams: np.ndarray) -> np.ndarray:
+    """Add up the columns (v, w, u, count) of trigrams `u v w`, and order them to pack well."""
+    middles, lasts, firsts, counts = trigrams
+    order = np.argsort(keys := _key(firsts, middles, lasts))
+    starts = run_starts(keys[order])
+    kept, counts = order[starts], np.add.reduceat(counts[order], starts)
+    order = np.argsort(middles[kept] + (lasts[kept] >> 32))
+    return np.vstack([trigrams[:3].take(kept[order], axis=1), counts[order]])
+
+
+def _endings(middles: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each trigram's bigram `v w` by number, and each bigram's v, w and continuation count."""
+    _, ending, seen = np.unique(_key(middles, lasts), return_inverse=True, return_counts=True)
+    example = np.empty_like(seen)
+    example[ending] = np.arange(len(ending))
+    return ending, middles[example], lasts[example], seen
+
+
+def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """For each block: the keys of n-grams, a document that has each, and how often."""
+    for block in text_slices(batches, _BLOCK_BYTES):
+        tokens, rows = tokens_of(block["text"])
+        words = _key(tokens)
+        bigrams = _longer(words[:-1], tokens[1:])
+        trigrams = _longer(bigrams[:-1], tokens[2:])
+        two, three = (within_one_text(rows, width) for width in (2, 3))
+        lengths = np.bincount(rows) - 2
+        keys = np.r_[words[1:][two], bigrams[two], trigrams[three]]
+        rows = np.r_[rows[1:][two], rows[1:][two], rows[2:][three]]
+        # Leading bits and place in one integer sort fast, and only packing depends on the order.
+        places = (1 << len(keys).bit_length()) - 1
+        order = np.sort(keys & ~places | np.arange(len(keys))) & places
+        starts = run_starts(keys := keys[order], rows := rows[order])
+        ids = block["doc_id"].to_numpy()
+        yield (
+            np.r_[keys[starts], np.full(len(ids), _LENGTH)],
+            np.r_[ids[rows[starts]], ids],
+            np.r_[np.diff(starts, append=len(keys)), lengths],
+        )
+
+
+def _word_figures(by_ending: DataFrame, shards: int) -> DataFrame:
+    """Parcels of `_WordFigures`. Each shard sends in its part and is sent back the totals."""
+
+    def tally(parcels: pa.Table) -> pa.Table:
+        middles, lasts, _, counts = _counted(gather(parcels, 4))
+        ending, middles, lasts, continuations = _endings(middles, lasts)
+        words, numbers = np.unique(np.r_[middles, lasts], return_inverse=True)
+        (middle, last), size = np.split(numbers, 2), len(words)
+
+        def how_often(word: np.ndarray, times: np.ndarray) -> np.ndarray:
+            cells = (np.minimum(times, 5) - 1) * size + word
+            return np.bincount(cells, minlength=5 * size).reshape(5, size)
+
+        sender = np.full(size, parcels["shard"][0].as_py())
+        sums = (np.bincount(word, minlength=size) for word in (last, middle[ending]))
+        often = *how_often(middle, continuations), *how_often(middle[ending], counts)
+        return pa.table(deal(shard_of(words, shards), words, sender, *sums, *often))
+
+    def answer(parcels: pa.Table) -> pa.Table:
+        words, senders, *parts = gather(parcels, _WordFigures.WIDTH)
+        order = np.argsort(words)
+        starts = run_starts(words := words[order])
+        word, rank = expand(np.diff(starts, append=len(words)))
+        sums = (np.add.reduceat(part[order], starts)[word] for part in parts)
+        return pa.table(deal(senders[order], words, rank == 0, *sums))
+
+    parts = by_shard(by_ending).applyInArrow(tally, PARCELS)
+    return by_shard(parts).applyInArrow(answer, PARCELS)
+
+
+def _smoothing(figures: DataFrame) -> Smoothing:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = np.zeros((8, size), np.int64)
-        counts_of_counts, precedents, seen, followers = *tallies[:3], tallies[3:]
+        often = np.zeros((3, 5), np.int64)
         for parcel in (parcel for batch in batches for parcel in batch["parcel"]):
-            trigrams, times, continuations = unpack(parcel.as_py())
-            pairs, continuations = trigrams[times == 0] >> TOKEN_BITS, continuations[times == 0]
-            np.add.at(counts_of_counts, np.minimum(times, 5), 1)
-            np.add.at(precedents, pairs & _TOKEN, 1)
-            np.add.at(seen, pairs >> TOKEN_BITS, continuations)
-            np.add.at(followers, (np.minimum(continuations, 5) - 1, pairs >> TOKEN_BITS), 1)
-        yield cells_of(tallies)
-
-    tallies = summed_cells(counts, tally, (8, size)).astype(np.int64)
-    counts_of_counts, precedents, seen, followers = *tallies[:3], tallies[3:]
-    taken = discounts_from(np.bincount(precedents, minlength=5)[1:])[np.minimum(precedents, 3)]
-    # Neither `NOTHING` nor `START` is ever predicted.
-    unigram = np.full(size, 1 / (size - 2))
-    if precedents.any():
-        unigram = (precedents - taken + taken.sum() * unigram) / precedents.sum()
-    bigram_discounts = discounts_from(followers.sum(axis=1))
-    discounted = bigram_discounts[[1, 2, 3, 3, 3]] @ followers
-    backoff = np.divide(discounted, seen, out=np.ones(size), where=seen > 0)
-    trigram_discounts = discounts_from(counts_of_counts[1:])
-    return LowerOrders(bigram_discounts, trigram_discounts, unigram, backoff, discounted)
+            known = _WordFigures.of(unpack(parcel.as_py()))
+            precedents = np.minimum(known.precedents, 5) * known.is_home
+            often[0] += np.bincount(precedents, minlength=6)[1:]
+            often[1:] += known.bigrams @ known.is_home, known.trigrams @ known.is_home
+        yield cells_of(often)
+
+    words, bigrams, _ = often = summed_cells(figures, tally, (3, 5)).astype(np.int64)
+    discounts = [discounts_from(order) for order in often]
+    # What is taken off the words is shared evenly by them and the unknown word.
+    left = discounts[0][[1, 2, 3, 3, 3]] @ words / bigrams.sum() if words.any() else 1
+    return Smoothing(*discounts, int(bigrams.sum()), float(left / (words.sum() + 1)))
+
+
+def _costs(
+    by_ending: DataFrame, figures: DataFrame, smoothing: Smoothing, shards: int
+) -> DataFrame:
+    """The model's table. Lower orders are worked out by `v w`, then trigrams by `u v`."""
+
+    def weigh_bigrams(
+        answers: pa.Table, middles: np.ndarray, lasts: np.ndarray, continuations: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """The costs of `P(w | v)`, and the keys and costs of `b(w) * g(w)` and `b(v w)`."""
+        known = _WordFigures.of(gather(answers, _WordFigures.WIDTH))
+        own = known.precedents - smoothing.word_discounts[np.minimum(known.precedents, 3)]
+        unigram = own / smoothing.bigrams + smoothing.unknown
+        discounted = smoothing.bigram_discounts[[1, 2, 3, 3, 3]] @ known.bigrams
+        backoff = np.divide(discounted, known.seen, out=np.ones(len(own)), where=known.seen > 0)
+        middle, last = np.split(places_in(known.words, np.r_[middles, lasts]), 2)
+        left = continuations - smoothing.bigram_discounts[np.minimum(continuations, 3)]
+        boosts = 1 + left / (discounted[middle] * unigram[last])
+        home = known.is_home == 1
+        return (
+            _cost(unigram[last] * backoff[middle] * boosts),
+            np.r_[_key(known.words[home]), _key(middles, lasts)],
+            _cost(np.r_[(unigram * backoff)[home] / smoothing.unknown, boosts]),
+        )
+
+    def lower_orders(parcels: pa.Table, answers: pa.Table) -> pa.Table:
+        """Rows (`u v`, w, count, cost of `P(w | v)`), and (key, 0, 0, cost) of other factors."""
+        middles, lasts, firsts, counts = _counted(gather(parcels, 4))
+        ending, *bigrams = _endings(middles, lasts)
+        shorter, keys, costs = weigh_bigrams(answers, *bigrams)
+        factors = by_key(keys, *np.zeros((2, len(keys)), np.int8), costs)
+        trigrams = by_key(_key(firsts, middles), lasts, counts, shorter[ending])
+        return pa.concat_tables([factors, trigrams])
+
+    def all_orders(parcels: pa.Table) -> pa.Table:
+        keys, lasts, counts, costs = gather(parcels, 4)
+        contexts, context = np.unique(keys, return_inverse=True)
+        discounts = smoothing.trigram_discounts[np.minimum(counts, 3)]
+        seen, discounted = (np.bincount(context, values) for values in (counts, discounts))
+        own = _cost(np.divide(discounted, seen, out=np.ones(len(seen)), where=seen > 0))
+        own[context[counts == 0]] += costs[counts == 0]
+        at = np.flatnonzero(counts)
+        left_to_shorter = discounted[context[at]] * np.exp(-costs[at] * _LOG_UNIT)
+        boosts = _cost(1 + (counts[at] - discounts[at]) / left_to_shorter)
+        return by_key(np.r_[contexts, _longer(keys[at], lasts[at])], np.r_[own, boosts])
+
+    def by_key(keys: np.ndarray, *columns: np.ndarray) -> pa.Table:
+        """Parcels in ascending order of their keys, in pieces that bound the memory needed."""
+        pieces = np.array_split(np.argsort(keys), len(keys) // _PIECE_ROWS + 1)
+        return pa.Table.from_batches(
+            deal(_home(keys[at], shards), keys[at], *(column[at] for column in columns))
+            for at in pieces
+        )
+
+    lower = by_shard(by_ending).cogroup(by_shard(figures)).applyInArrow(lower_orders, PARCELS)
+    return by_shard(lower).applyInArrow(all_orders, PARCELS)

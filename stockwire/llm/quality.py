@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from stockwire.llm.documents import text_of, without
 from stockwire.llm.language_model import KneserNey
 from stockwire.llm.minhash import least_shingles
-from stockwire.llm.vocabulary import Vocabulary
 from stockwire.llm.words import text_slices
 from stockwire.operators.lookups import summary_lookup
 from stockwire.operators.staging import stage, stage_result
@@ -25,7 +24,6 @@ class QualityRule:
     """How documents are scored, and where the line is drawn.
 
     Attributes:
-        vocabulary_words: Number of words that the model knows by name; others count by shape.
         percentile: The quantile of a language's perplexities that its limit is based on. It
             should be below the share of good documents.
         tolerance: The limit as a multiple of that quantile. With 1, a fixed share of every
@@ -34,7 +32,6 @@ class QualityRule:
             texts, whose perplexity hangs on a single odd token.
     """
 
-    vocabulary_words: int = 4096
     percentile: int = 70
     tolerance: float = 4.0
     slack: float = 15.0
@@ -55,7 +52,7 @@ def quality_scores(
     """
 
     def compute() -> DataFrame:
-        model = KneserNey.train(trusted, Vocabulary.learn(trusted, rule.vocabulary_words))
+        model = KneserNey.train(trusted)
         scores = model.perplexities(docs).join(_kinship(docs), "doc_id")
         scores = stage(scores.withColumn("n_tokens", F.expr("n_tokens div n_rows - 1")))
         has_tokens = F.col("n_tokens") > 0

@@ -1,99 +1,27 @@
-"""The closed vocabulary of the language model: frequent words, and classes for all others."""
-
-from collections.abc import Iterator
-from typing import NamedTuple
+"""The open vocabulary of the language model: every word is the token of its 64-bit hash."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from stockwire.llm.documents import text_of
-from stockwire.llm.parcels import PARCELS, by_shard, deal, gather, shard_count, totals
-from stockwire.llm.words import Texts, Words, expand, places_in, run_starts, text_slices
 
-TOKEN_BITS = 16
-NOTHING, START, END = range(3)
+from stockwire.llm.words import Texts, expand, mix, run_starts
 
-_BLOCK_BYTES = 6 << 20
-# A byte is outside ASCII, a lower-case letter, a capital, a digit or a symbol.
-_BYTE_SHAPES = np.array(
-    [
-        [not char.isascii(), char.islower(), char.isupper(), char.isdigit(), True].index(True)
-        for char in map(chr, range(256))
-    ]
-)
-_SHAPES, _MAGNITUDES = 5, 5
-_FIRST_ECHO = END + 1
-_FIRST_SHAPE = _FIRST_ECHO + _MAGNITUDES
-_FIRST_WORD = _FIRST_SHAPE + _SHAPES * _SHAPES * _MAGNITUDES
+START, END = 1, 2
 
 
-class Vocabulary(NamedTuple):
-    """Turns runs of letters, and runs of symbols, into tokens. Case matters.
+def tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' tokens, each text as `START START ... END`, and each token's text.
 
-    A word that is not among the `known` hashes becomes the class of its first and last character
-    and rough length, so the model judges form rather than topic. A word that echoes the one before
-    it becomes the class of the echo's rough length, or stuttering would look most fluent of all.
+    Runs of letters, and runs of symbols, are words. Case matters. A word that echoes the one before
+    it is hashed with its place in that run, or stuttering would look most fluent of all.
     """
-
-    known: np.ndarray
-
-    @classmethod
-    def learn(cls, trusted: DataFrame, words: int = 4096, min_count: int = 20) -> "Vocabulary":
-        """The most frequent `words` of all texts, by exact counts."""
-        if _FIRST_WORD + words > 1 << TOKEN_BITS:
-            raise ValueError(f"A vocabulary has at most {(1 << TOKEN_BITS) - _FIRST_WORD} words")
-        shards = shard_count(trusted)
-
-        def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in text_slices(batches, _BLOCK_BYTES):
-                keys, counts = np.unique(_keys(_split(block["text"])), return_counts=True)
-                yield deal(keys % shards, keys, counts)
-
-        def frequent(parcels: pa.Table) -> pa.Table:
-            keys, counts = totals(*gather(parcels, 2))
-            return pa.table({"key": keys, "count": counts}).filter(counts >= min_count)
-
-        counts = trusted.select(text_of().alias("text")).mapInArrow(count_blocks, PARCELS)
-        counts = by_shard(counts).applyInArrow(frequent, "key long, count long")
-        best = counts.orderBy(F.desc("count"), "key").take(words)
-        return cls(np.array([key for key, _ in best], np.int64))
-
-    @property
-    def size(self) -> int:
-        """The number of different tokens."""
-        return _FIRST_WORD + len(self.known)
-
-    def tokens(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' tokens, each text as `START START ... END NOTHING`, and each token's text."""
-        words = _split(column)
-        keys, owners, data = _keys(words), words.owners(), np.frombuffer(words.data, np.uint8)
-        inner = places_in(self.known, keys) + _FIRST_WORD
-        unknown = np.flatnonzero(inner < _FIRST_WORD)
-        starts, ends = words.starts[unknown], words.ends[unknown]
-        shapes = _BYTE_SHAPES[data[starts]] * _SHAPES + _BYTE_SHAPES[data[ends - 1]]
-        inner[unknown] = _FIRST_SHAPE + shapes * _MAGNITUDES + _magnitude(ends - starts)
-        _, echoes = expand(np.diff(run_starts(keys, owners), append=len(keys)))
-        inner[echoes > 0] = _FIRST_ECHO + _magnitude(echoes[echoes > 0])
-
-        sizes = np.diff(words.bounds) + 4
-        tokens = np.full(sizes.sum(), START)
-        tokens[np.arange(len(inner)) + 4 * owners + 2] = inner
-        tokens[np.cumsum(sizes)[:, None] - (2, 1)] = END, NOTHING
-        return tokens, np.repeat(np.arange(len(sizes)), sizes)
-
-
-def _split(column: pa.Array) -> Words:
     texts = Texts.of(column)
-    return texts.runs(texts.kinds())
-
-
-def _keys(words: Words) -> np.ndarray:
-    """48 bits of a hash are plenty to tell a few thousand words from all others."""
-    return (words.hashes() >> 16).view(np.int64)
-
-
-def _magnitude(counts: np.ndarray) -> np.ndarray:
-    """0 for 1, 1 for 2 and 3, 2 for 4 to 7, and so on."""
-    return np.minimum(np.frexp(counts)[1], _MAGNITUDES) - 1
+    words = texts.runs(texts.kinds())
+    inner, owners = words.hashes().view(np.int64), words.owners()
+    _, echoes = expand(np.diff(run_starts(inner, owners), append=len(inner)))
+    inner[echoes > 0] ^= mix(echoes[echoes > 0]).view(np.int64)
+
+    sizes = np.diff(words.bounds) + 3
+    tokens = np.full(sizes.sum(), START)
+    tokens[np.arange(len(inner)) + 3 * owners + 2] = inner
+    tokens[np.cumsum(sizes) - 1] = END
+    return tokens, np.repeat(np.arange(len(sizes)), sizes)

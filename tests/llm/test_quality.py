@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,18 +12,19 @@ import pytest
 from stockwire.llm.documents import among
 from stockwire.llm.language_model import KneserNey, discounts_from
 from stockwire.llm.quality import QualityRule, drop_low_quality, quality_scores
-from stockwire.llm.queries import read_table
-from stockwire.llm.vocabulary import END, START, Vocabulary
+from stockwire.llm.queries import read_table, trusted_documents
+from stockwire.llm.vocabulary import END, START, tokens_of
 from tests.llm.corpus import by_id, documents, prose, table
 
 WITH_LANGUAGE = "doc_id long, text string, lang string"
+LANGUAGES = ["de", "en", "es", "fr"]
 
 
 class Textbook:
     """Interpolated modified Kneser-Ney by its recursive definition."""
 
-    def __init__(self, texts: list[str], vocabulary: Vocabulary):
-        self.vocabulary, self.followers, self.discounts = vocabulary, defaultdict(Counter), {}
+    def __init__(self, texts: list[str]):
+        self.followers, self.discounts = defaultdict(Counter), {}
         counts = Counter(gram for text in texts for gram in self.trigrams(text))
         for order in (3, 2, 1):
             often = Counter(counts.values())
@@ -32,12 +34,12 @@ class Textbook:
             counts = Counter(gram[1:] for gram in counts)
 
     def trigrams(self, text: str) -> list[tuple]:
-        tokens = self.vocabulary.tokens(pa.array([text]))[0][:-1].tolist()
+        tokens = tokens_of(pa.array([text]))[0].tolist()
         return list(zip(tokens, tokens[1:], tokens[2:]))
 
     def probability(self, gram: tuple) -> float:
         if not gram:
-            return 1 / (self.vocabulary.size - 2)
+            return 1 / (len(self.followers[()]) + 1)
         counts, shorter = self.followers[gram[:-1]], self.probability(gram[1:])
         if not counts:
             return shorter
@@ -63,14 +65,14 @@ def test_discounts_follow_the_counts_of_counts():
 def test_sharded_perplexities_equal_the_textbook_s(spark, monkeypatch):
     texts = [zipf_text(seed) for seed in range(60)] + ["", "Never seen! ### é"]
     trusted = documents(spark, enumerate(texts[:40]))
-    vocabulary = Vocabulary.learn(trusted, words=200, min_count=1)
-    textbook = Textbook(texts[:40], vocabulary)
+    textbook = Textbook(texts[:40])
+    words = [*textbook.followers[()], textbook.trigrams("unknown")[0][2]]
     for context in [(START, START), textbook.trigrams(texts[0])[5][:2], (END, END)]:
-        chances = [textbook.probability((*context, word)) for word in range(END, vocabulary.size)]
+        chances = [textbook.probability((*context, word)) for word in words]
         assert sum(chances) == pytest.approx(1)
 
     monkeypatch.setattr(KneserNey, "_lanes", lambda *_: np.array([1, 3, 1, 2]))
-    found = KneserNey.train(trusted, vocabulary).perplexities(documents(spark, enumerate(texts)))
+    found = KneserNey.train(trusted).perplexities(documents(spark, enumerate(texts)))
     expected = dict(enumerate(map(textbook.perplexity, texts)))
     assert by_id(found, "perplexity") == pytest.approx(expected, rel=1e-4)
 
@@ -84,6 +86,27 @@ def test_held_out_documents_are_judged_like_their_labels(spark, sample):
     assert kept[0] < 0.1
 
 
+def test_every_trusted_word_is_told_from_an_unseen_one(spark):
+    words = [f"w{at}" for at in range(100_000, 170_000)]
+    docs = table(spark, [(*row, "en") for row in enumerate(["w999999", *words])], WITH_LANGUAGE)
+    trusted = documents(spark, enumerate(words))
+    found = by_id(quality_scores(docs, trusted), "perplexity")
+    unseen = found.pop(0)
+    assert len(found) == len(words)
+    assert max(found.values()) < unseen
+
+
+def test_random_letters_are_rejected(spark, sample):
+    # Made-up junk, with words as long as ordinary ones.
+    pick = random.Random(1)
+    words = ["".join(pick.choices(string.ascii_lowercase, k=4 + at % 6)) for at in range(4000)]
+    rows = [(-1 - at, " ".join(words[at::40]), lang) for at, lang in enumerate(LANGUAGES * 10)]
+    docs = read_table(spark, sample, "documents").select("doc_id", "text", "lang")
+    docs = docs.union(spark.createDataFrame(rows, WITH_LANGUAGE))
+    junk = quality_scores(docs, trusted_documents(spark, sample)).where("doc_id < 0")
+    assert list(by_id(junk, "kept").values()) == [False] * 40
+
+
 def test_each_language_has_its_own_quantile(spark):
     sizes = {"plain": 30, None: 300}
     rows = [(n + at, prose(at, 30, n), lang) for lang, n in sizes.items() for at in range(5, 25)]
