@@ -1,8 +1,8 @@
 """Finding the items of a benchmark in documents.
 
-Every window of a document that is about as long as an item gets a SimHash of its word pairs. An
-index of the items' fingerprints yields all of them within a Hamming radius, and each candidate is
-then verified by the weighted Jaccard similarity of its shingles. The corpus is never shuffled.
+A passage that is similar enough to an item has one of the item's rarest shingles, its anchors.
+Every window of a document that is as long as the item and has an anchor is verified by the weighted
+Jaccard similarity of its shingles, so none is missed. The corpus is never shuffled.
 """
 
 from collections import defaultdict
@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stockwire.llm.documents import identified, text_of, without
-from stockwire.llm.simhash import HammingIndex, bit_totals, fingerprints
-from stockwire.llm.words import expand, ngram_hashes, plain_words, text_slices
+from stockwire.llm.words import expand, ngram_hashes, plain_words, text_slices, within_one_text
 from stockwire.operators.lookups import lookup, summary_lookup
 from stockwire.operators.staging import stage, stage_result
 
-_WINDOWS_AT_ONCE = 1 << 14
+_FILTER_SIZE = 1 << 20
+# Bounds on the similarity are loosened by this much, so that rounding cannot hide a passage.
+_ROUNDING = 1e-6
 _LEAKS = pa.schema(
     {"doc_id": "int64", "item_id": "int64", "start": "int64", "end": "int64", "similarity": "f8"}
 )
@@ -37,14 +38,12 @@ class LeakRule:
         shingle_words: Words in a shingle; a shorter item is one shingle.
         similarity: The least weighted Jaccard similarity. A shingle weighs less the more items
             have it, so a template that many items share counts for little.
-        radius: The most bits in which a candidate's fingerprint differs from the item's.
         block_words: About how many words of the benchmark are broadcast at a time. A larger
             benchmark takes several scans of the corpus and gives the same result.
     """
 
     shingle_words: int = 5
     similarity: float = 0.75
-    radius: int = 11
     block_words: int = 500_000
 
 
@@ -52,8 +51,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) ->
     """For each document and item (`item_id`, `text`) in it, the best passage and its `similarity`.
 
     Case, punctuation and spacing are ignored; `start` and `end` (exclusive) count the remaining
-    words from 0. An unchanged item is always found, wherever it stands. Texts without words match
-    nothing. Repeated rows count once. Documents without an id take no part; items do.
+    words from 0. A passage is as long as the item, or the whole of a shorter document. Texts
+    without words match nothing. Repeated rows count once. Documents without an id take no part;
+    items do.
     """
     spark = docs.sparkSession
 
@@ -134,61 +134,72 @@ def _search(texts: DataFrame, items, rule: LeakRule) -> DataFrame:
 
 
 class _ItemIndex:
-    """The fingerprints of a block of items.
-
-    Lengths are rounded down to three binary digits, so a few window sizes serve all items. Every
-    window of that size within an item is indexed; each covers more than four fifths of it.
-    """
+    """The anchors of a block of items, by the width of their shingles."""
 
     def __init__(self, items: pa.Table, rule: LeakRule):
-        self._items, self._rule = items, rule
-        by_size = defaultdict(dict)
-        for item, words in enumerate(items["words"]):
-            words = words.values.to_numpy().view(np.uint64)
-            dropped = max(len(words).bit_length() - 3, 0)
-            size = len(words) >> dropped << dropped
-            (by_size[size][item],) = _window_prints(words, [size])
+        self._ids, self._rule = items["item_id"].to_pylist(), rule
+        self._sizes = [len(words) for words in items["words"]]
+        self._weights = [dict(weights.as_py()) for weights in items["weights"]]
+        by_width = defaultdict(list)
+        for item, (size, weights) in enumerate(zip(self._sizes, self._weights)):
+            anchors = _anchors(weights, rule.similarity)
+            by_width[min(size, rule.shingle_words)] += [(anchor, item) for anchor in anchors]
         self._indexes = {}
-        for size, prints in sorted(by_size.items()):
-            members, offsets = expand(np.array([len(windows) for windows in prints.values()]))
-            index = HammingIndex(np.concatenate(list(prints.values())), rule.radius)
-            self._indexes[size] = index, np.array(list(prints))[members], offsets
+        for width, entries in by_width.items():
+            anchors, members = np.array(sorted(entries), np.int64).reshape(-1, 2).T.copy()
+            may_anchor = np.zeros(_FILTER_SIZE, bool)
+            may_anchor[anchors & _FILTER_SIZE - 1] = True
+            self._indexes[width] = may_anchor, anchors, members
 
     def leaks(self, batch: pa.RecordBatch) -> Iterator[dict]:
         """The verified passages in some documents."""
         words = plain_words(batch["text"])
         hashes = words.hashes()
-        for (row, item), starts in self._candidates(hashes, words.owners()).items():
+        for (row, item), places in self._candidates(hashes, words.owners()).items():
             text = hashes[words.bounds[row] : words.bounds[row + 1]]
-            size = min(len(self._items["words"][item]), len(text))
-            weights = dict(self._items["weights"][item].as_py())
-            starts = np.unique(np.clip(starts - words.bounds[row], 0, len(text) - size))
-            scores = [self._similarity(text[start : start + size], weights) for start in starts]
-            if max(scores) >= self._rule.similarity:
-                start = starts[np.argmax(scores)]
-                ids = batch["doc_id"][row].as_py(), self._items["item_id"][item].as_py()
-                yield dict(zip(_LEAKS.names, (*ids, start, start + size, max(scores))))
+            size, places = min(self._sizes[item], len(text)), places - words.bounds[row]
+            for near in np.split(places, np.flatnonzero(np.diff(places) > size) + 1):
+                first = max(near[0] - size + 1, 0)
+                score, start = self._best_window(text[first : near[-1] + size], size, item)
+                if score >= self._rule.similarity:
+                    ids, start = (batch["doc_id"][row].as_py(), self._ids[item]), first + start
+                    yield dict(zip(_LEAKS.names, (*ids, start, start + size, score)))
 
     def _candidates(self, hashes: np.ndarray, owners: np.ndarray) -> dict[tuple, list[int]]:
-        """For each text and item, where the item would start if a near window were part of it."""
-        found, overlap = defaultdict(list), max(self._indexes, default=0)
-        for first in range(0, len(hashes), _WINDOWS_AT_ONCE):
-            stretch = hashes[first : first + _WINDOWS_AT_ONCE + overlap]
-            for size, prints in zip(self._indexes, _window_prints(stretch, list(self._indexes))):
-                index, items, offsets = self._indexes[size]
-                windows, entries = index.near(prints[:_WINDOWS_AT_ONCE])
-                for window, entry in zip(windows + first, entries):
-                    if owners[window] == owners[window + size - 1]:
-                        found[owners[window], items[entry]].append(window - offsets[entry])
+        """For each text and item, where the item's anchors stand, in ascending order."""
+        found = defaultdict(list)
+        for width, (may_anchor, anchors, items) in self._indexes.items():
+            shingles = ngram_hashes(hashes, width).view(np.int64)
+            likely = may_anchor[shingles & _FILTER_SIZE - 1] & within_one_text(owners, width)
+            places = np.flatnonzero(likely)
+            firsts = np.searchsorted(anchors, shingles[places])
+            hits, steps = expand(np.searchsorted(anchors, shingles[places], "right") - firsts)
+            for place, item in zip(places[hits], items[firsts[hits] + steps]):
+                found[owners[place], item].append(place)
         return found
 
-    def _similarity(self, passage: np.ndarray, weights: dict[int, float]) -> float:
-        shingles = set(_shingles(passage, self._rule.shingle_words).tolist())
-        common = fsum(weights[shingle] for shingle in shingles & weights.keys())
-        return common / (fsum(weights.values()) + len(shingles - weights.keys()))
-
-
-def _window_prints(words: np.ndarray, sizes: list[int]) -> Iterator[np.ndarray]:
-    """For each size, the fingerprints of all windows. That of a single word is its hash."""
-    totals = bit_totals(ngram_hashes(words, 2), max(sizes, default=0))
-    return (fingerprints(totals, size - 1) if size > 1 else words for size in sizes)
+    def _best_window(self, words: np.ndarray, size: int, item: int) -> tuple[float, int]:
+        """The similarity and start of the first best window among those with enough weight."""
+        weights = self._weights[item]
+        shingles = _shingles(words, min(self._rule.shingle_words, size)).tolist()
+        count, whole = size - len(words) + len(shingles), fsum(weights.values())
+        # Repeated shingles count each time here, so these sums are upper bounds.
+        sums = np.cumsum([0, *(weights.get(shingle, 0) for shingle in shingles)])
+        heavy = sums[count:] - sums[:-count] >= whole * (self._rule.similarity - _ROUNDING)
+        scores = []
+        for start in np.flatnonzero(heavy):
+            passage = set(shingles[start : start + count])
+            common = passage & weights.keys()
+            others = len(passage) - len(common)
+            scores.append((fsum(map(weights.get, common)) / (whole + others), start))
+        return max(scores, key=lambda scored: scored[0], default=(0.0, 0))
+
+
+def _anchors(weights: dict[int, float], similarity: float) -> Iterator[int]:
+    """An item's heaviest shingles, until the others together could not reach the similarity."""
+    rest = whole = fsum(weights.values())
+    for shingle in sorted(weights, key=lambda shingle: (-weights[shingle], shingle)):
+        if rest < whole * (similarity - _ROUNDING):
+            return
+        yield shingle
+        rest -= weights[shingle]

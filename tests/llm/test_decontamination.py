@@ -63,6 +63,28 @@ def test_edited_items_count_by_their_weighted_shingles(spark):
     assert found == {1: pytest.approx((shared + 35) / (shared + 45))}
 
 
+def test_passages_near_the_threshold_equal_a_search_of_every_window(spark):
+    def shingles(words):
+        return set(zip(*(words[skipped:] for skipped in range(5))))
+
+    items, texts, expected = {at: prose(at, 20 + at % 50).split() for at in range(500)}, {}, []
+    for item, words in items.items():
+        # Made-up edits: a shortened copy, a lost ending and three replaced words.
+        around, own = prose(-1 - item, 30, 10**9).split(), shingles(words)
+        replaced = [*words[:9], "x", "y", "z", *words[12:]]
+        for text in (words[:-1], around + words[:-4] + around, around + replaced + around):
+            size = min(len(words), len(text))
+            windows = [shingles(text[at : at + size]) for at in range(len(text) - size + 1)]
+            scores = [len(own & window) / len(own | window) for window in windows]
+            if (best := max(scores)) >= 0.75:
+                expected.append((len(texts), item, start := scores.index(best), start + size, best))
+            texts[len(texts)] = " ".join(text)
+    benchmark = table(spark, [(item, " ".join(words)) for item, words in items.items()], ITEMS)
+    found = rows_of(leaks(documents(spark, texts), benchmark))
+    assert len(found) == len(expected)
+    assert found == expected
+
+
 def test_odd_rows(spark):
     words = prose(1, 30).split()
     item, halves = " ".join(words), (" ".join(words[:15]), " ".join(words[15:]))
