@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwire.llm.documents import text_of
@@ -38,7 +38,9 @@ def rotate_perspectives(
 
     Everybody but `system` is a participant. In the example of one, that `perspective`, their own
     turns are the assistant's and the others' are those of named users. A conversation of more than
-    `segment_turns` turns continues in further rows, numbered by `segment` from 1.
+    `segment_turns` turns continues in further rows, numbered by `segment` from 1. These are pieces
+    of one example, not examples of their own: concatenate their texts, and add each one's `offset`
+    in the whole text to its spans.
 
     Returns these with `n_turns`, the rendered `text`, and its `loss_mask`: the spans from `start`
     to `end` (code points from 0, exclusive) of the perspective's texts and closing markers.
@@ -58,10 +60,15 @@ def rotate_perspectives(
     turns = turns.select(F.struct("conv_id").alias("conversation"), said.alias("said"))
     sizes = turns.groupBy("conversation").count()
     long = lookup(stage(sizes.where(F.col("count") > segment_turns)))
-    views = _whole_views(turns.join(long, "conversation", "anti"))
+    views = _examples(_whole_views(turns.join(long, "conversation", "anti")), template)
+    views = views.withColumn("offset", F.lit(0).cast("long"))
     if not long.isEmpty():
         in_segments = _segment_views(turns.join(long, "conversation", "semi"), segment_turns)
-        views = views.unionByName(in_segments)
+        views = views.unionByName(_with_offsets(stage(_examples(in_segments, template))))
+    return views
+
+
+def _examples(views: DataFrame, template: ChatTemplate) -> DataFrame:
     rendered = F.transform("turns", lambda turn: _rendered(turn, template))
     return views.withColumn("turns", rendered).select(
         "conversation.conv_id",
@@ -73,6 +80,15 @@ def rotate_perspectives(
     )
 
 
+def _with_offsets(segments: DataFrame) -> DataFrame:
+    """Add the length of all earlier segments. Only lengths meet in one task, never texts."""
+    segments = segments.withColumn("example", F.struct("conv_id", "perspective"))
+    so_far = F.sum("length").over(Window.partitionBy("example").orderBy("segment"))
+    lengths = segments.select("example", "segment", F.length("text").alias("length"))
+    offsets = lengths.select("example", "segment", (so_far - F.col("length")).alias("offset"))
+    return segments.join(offsets, ["example", "segment"]).drop("example")
+
+
 def _whole_views(turns: DataFrame) -> DataFrame:
     """Each conversation's `turns` once per `perspective`, in one shuffle."""
     participants = F.array_except("turns.speaker", F.lit([SYSTEM]))

@@ -63,5 +63,18 @@ def test_a_huge_conversation_continues_in_segments(spark):
     assert [text for row in views for text in learned(row)] == [f"{at:03}|>>" for at in range(250)]
 
 
+def test_segments_and_their_offsets_give_the_whole_example(spark):
+    rows = [(None, at, "ab"[at % 2] if at else "system", "🦩" * at) for at in range(11)]
+    turns = table(spark, rows, TURNS)
+    segments = rotate_perspectives(turns, segment_turns=4).orderBy("segment").collect()
+    wholes = rotate_perspectives(turns).collect()
+    assert (len(segments), [whole.offset for whole in wholes]) == (6, [0, 0])
+    for whole in wholes:
+        own = [row for row in segments if row.perspective == whole.perspective]
+        assert "".join(row.text for row in own) == whole.text
+        spans = [tuple(row.offset + at for at in span) for row in own for span in row.loss_mask]
+        assert spans == whole.loss_mask
+
+
 def test_no_turns(spark):
     assert rows_of(rotate_perspectives(table(spark, [], TURNS))) == []
