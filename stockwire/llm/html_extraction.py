@@ -85,13 +85,15 @@ class CutCosts:
     """The terms of the labelling, all in log odds.
 
     Attributes:
-        markup: Added for a block marked as article, and taken off for one marked as frame. A third
-            is taken off an unmarked block in a page that marks its article.
-        looks: The most that the classifier can add or take off.
+        article: Added for a block marked as article, and taken off an unmarked block in a page that
+            marks its article. The looks of a list of links outweigh it.
+        frame: Taken off a block marked as frame. Looks and smoothness together can outweigh it.
+        looks: The most that the classifier can add, since boilerplate can be long prose too.
         adjacent, same_parent, same_grandparent: The cost of labelling two such blocks differently.
     """
 
-    markup: float = 9.0
+    article: float = 3.0
+    frame: float = 6.0
     looks: float = 3.0
     adjacent: float = 0.3
     same_parent: float = 1.0
@@ -111,9 +113,13 @@ def extract_main_text(
 
     def node(block: Column) -> Column:
         looks = F.least(classifier.log_odds(block), F.lit(costs.looks))
-        unmarked = F.when(F.col("marks_article"), -1 / 3).otherwise(0)
-        markup = F.when(block["region"] == UNMARKED, unmarked).otherwise(block["region"])
-        gain = (F.greatest(looks, F.lit(-costs.looks)) + markup * costs.markup) * _CAPACITY_UNITS
+        markup = (
+            F.when(block["region"] == INSIDE, costs.article)
+            .when(block["region"] != UNMARKED, -costs.frame)
+            .when(F.col("marks_article"), -costs.article)
+            .otherwise(0)
+        )
+        gain = (looks + markup) * _CAPACITY_UNITS
         return F.array(gain.cast("int"), block["parent"], block["grandparent"])
 
     @F.arrow_udf("array<boolean>")

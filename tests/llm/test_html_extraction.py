@@ -64,6 +64,16 @@ def test_the_frame_goes_even_within_the_article(spark):
     assert extracted(spark, pages) == [f"{FIRST}\nEnd"] * len(pages)
 
 
+def test_looks_and_smoothness_can_overrule_markup(spark):
+    long = " ".join([SECOND] * 9)
+    middles = MENU, f"<p class=social>{long}</p>"
+    pages = [f"<article><p>{FIRST}</p>{middle}<p>{SECOND}</p></article>" for middle in middles]
+    assert extracted(spark, pages)[0] == f"{FIRST}\n{SECOND}"
+    # A classifier trained on just these pages would learn that long paragraphs are boilerplate.
+    texts = extracted(spark, pages, classifier=BlockClassifier())
+    assert texts == [f"{FIRST}\n{SECOND}", f"{FIRST}\n{long}\n{SECOND}"]
+
+
 def test_smoothness_keeps_a_short_line_between_paragraphs(spark):
     alone = CutCosts(adjacent=0, same_parent=0, same_grandparent=0)
     assert extracted(spark, [UNMARKED_PAGE], costs=alone) == [f"{FIRST}\n{SECOND}"]
