@@ -22,7 +22,8 @@ from stockwire.operators.staging import stage_result
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a language model of the trusted ones rejects."""
-    return drop_low_quality(docs, trusted_documents(spark, sf_dir))
+    # Near copies take about as much disk as two parts do, so more parts would only cost time.
+    return drop_low_quality(docs, trusted_documents(spark, sf_dir), parts=2)
 
 
 def dedup_exact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

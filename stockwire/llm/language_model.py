@@ -3,18 +3,23 @@
 Interpolation is written as a product, `P(w | u v) = U * b(w) * g(v) * b(v w) * g(u v) * b(u v w)`,
 where `U` is the probability of an unknown word, `g` the mass that a context leaves to the lower
 order and `b` the boost of an n-gram that was seen. So every trusted word, bigram and trigram has
-one factor, `b * g`, which is filed under its 64-bit hash, and all others have the factor 1. Scoring
-is one join of the texts' n-grams with that table. Nothing that grows with the words is broadcast.
+one factor, `b * g`, and all others have the factor 1.
+
+The factors of `u v`, `u v w` and a rare `v` lie in the same shard, so scoring is a join of one row
+per token with that table. Only a fixed number of frequent words and their factors are broadcast.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stockwire.llm.documents import identified, text_of
 from stockwire.llm.parcels import (
@@ -22,33 +27,49 @@ from stockwire.llm.parcels import (
     by_shard,
     deal,
     gather,
+    pack,
     shard_count,
     shard_of,
     totals,
     unpack,
 )
 from stockwire.llm.tallies import cells_of, summed_cells
-from stockwire.llm.vocabulary import tokens_of
+from stockwire.llm.vocabulary import (
+    END,
+    NGRAMS,
+    NO_WORD,
+    RANKS,
+    deal_ngrams,
+    gather_ngrams,
+    is_rare,
+    packing_order,
+    ranked_words,
+    shortener,
+    tokens_of,
+)
 from stockwire.llm.words import (
+    distinct,
     expand,
     mix,
     places_in,
     places_in_ascending,
     run_starts,
     text_slices,
-    within_one_text,
 )
-from stockwire.operators.staging import stage
+from stockwire.operators.lookups import has_small_sources
+from stockwire.operators.staging import stage, stage_parts
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 6 << 20
+_JOINED_BYTES = 2 << 20
 _PIECE_ROWS = 1 << 17
+# Into how many parts large inputs are cut. One part's shuffle is on disk at a time.
+PARTS = 6
 # Log probabilities are added as whole multiples of this, so that their order does not matter.
 _LOG_UNIT = 2.0**-16
 # What to take off counts of 0, 1, 2, and 3 or more where there is too little text to estimate it.
 _USUAL_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 _LOAD_SAMPLE = 0.02
-# The key under which a text posts how many of its tokens are predicted.
-_LENGTH = 0
+_MODEL = f"{PARCELS}, words int, start long"
 
 
 class Smoothing(NamedTuple):
@@ -86,85 +107,147 @@ class _WordFigures(NamedTuple):
         return cls(*columns[:4], *np.split(columns[4:], 2))
 
 
+class _Shard(NamedTuple):
+    """A shard of the model. A cost is the negative logarithm of a factor.
+
+    Attributes:
+        rare: Its rare words in ascending order, which numbers them from `RANKS` on.
+        bigrams: The ascending `_pair` of v and u for each `u v`, and the costs. A word alone
+            follows `NO_WORD`.
+        trigrams: The same of the place of `u v` and w for each `u v w`.
+    """
+
+    rare: np.ndarray
+    bigrams: tuple[np.ndarray, np.ndarray]
+    trigrams: tuple[np.ndarray, np.ndarray]
+
+    @classmethod
+    def of(cls, pieces: pa.Table) -> "_Shard":
+        pieces = pieces.sort_by("start")
+        rare, *longer = (pieces.filter(pc.equal(pieces["words"], words)) for words in (1, 2, 3))
+        tables = (gather(parcels, 3) for parcels in longer)
+        return cls(gather(rare, 1)[0], *((_pair(*rows[:2]), rows[2].copy()) for rows in tables))
+
+    def pieces(self, shard: int) -> pa.Table:
+        longer = ([keys >> 32, keys & 0xFFFFFFFF, costs] for keys, costs in self[1:])
+        rows = [
+            (shard, pack([column[start:][:_PIECE_ROWS] for column in columns]), words, start)
+            for words, columns in enumerate([[self.rare], *longer], 1)
+            for start in range(0, len(columns[0]), _PIECE_ROWS)
+        ]
+        columns = map(pa.array, zip(*rows), (pa.int32(), pa.binary(), pa.int32(), pa.int64()))
+        return pa.table(list(columns), ["shard", "parcel", "words", "start"])
+
+    def costs(self, tokens: np.ndarray) -> np.ndarray:
+        """For the columns (u, v, w), the costs of `u v w`, `u v` and a rare `v` together."""
+        firsts, middles, lasts = _numbered(self.rare, tokens)
+        contexts, costs = _look_up(*self.bigrams, _pair(middles, firsts))
+        seen, rare = np.flatnonzero(contexts >= 0), np.flatnonzero(middles >= RANKS)
+        costs[seen] += _look_up(*self.trigrams, _pair(contexts[seen], lasts[seen]))[1]
+        costs[rare] += _look_up(*self.bigrams, _pair(middles[rare], NO_WORD))[1]
+        return costs
+
+
 @dataclass(frozen=True)
 class KneserNey:
-    """A trained model. The parcels of `costs` hold (n-gram, negative logarithm of its factor)."""
+    """A trained model: the pieces of each `_Shard`, and the frequent words with their own costs."""
 
     shards: int
     costs: DataFrame
     smoothing: Smoothing
+    ranked: Broadcast
+    ranked_costs: Broadcast
 
     @classmethod
-    def train(cls, trusted: DataFrame) -> "KneserNey":
+    def train(cls, trusted: DataFrame, parts: int = PARTS) -> "KneserNey":
         """Count all words and trigrams of every `text`. Without any, no text is surprising."""
-        shards = shard_count(trusted)
+        spark, shards = trusted.sparkSession, shard_count(trusted)
+        texts = trusted.select(text_of().alias("text"))
+        parts = 1 if has_small_sources(texts) else parts
+        ranked = smoothing = ranked_costs = None
 
         def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in text_slices(batches, _BLOCK_BYTES):
-                tokens, rows = tokens_of(block["text"])
-                at = np.flatnonzero(within_one_text(rows, 3))
-                found = np.array([tokens[at + 1], tokens[at + 2], tokens[at], np.ones_like(at)])
-                counted = _counted(found)
-                yield deal(_home(_key(*counted[:2]), shards), *counted)
-
-        by_ending = trusted.select(text_of().alias("text")).mapInArrow(count_blocks, PARCELS)
-        figures = stage(_word_figures(by_ending, shards))
-        smoothing = _smoothing(figures)
-        return cls(shards, stage(_costs(by_ending, figures, smoothing, shards)), smoothing)
-
-    def perplexities(self, docs: DataFrame) -> DataFrame:
+            for _, (firsts, middles, lasts) in _windows(batches, ranked.value):
+                at = np.flatnonzero(middles != END)
+                counted = _counted_block(middles[at], lasts[at], firsts[at])
+                yield deal_ngrams(_home(*counted[:2], shards), *counted)
+
+        def weigh_endings() -> Iterator[DataFrame]:
+            nonlocal ranked, smoothing, ranked_costs
+            ranked = spark.sparkContext.broadcast(ranked_words(texts))
+            by_ending = stage(texts.mapInArrow(count_blocks, NGRAMS))
+            figures = stage(_word_figures(by_ending, shards))
+            smoothing = _smoothing(figures)
+            ranked_costs = spark.sparkContext.broadcast(_ranked_costs(figures, smoothing))
+            sides = (_parts(side, F.col("shard"), parts) for side in (by_ending, figures))
+            for part in zip(*sides):
+                yield _lower_orders(*part, smoothing, shards)
+
+        def weigh_contexts() -> Iterator[DataFrame]:
+            for part in _parts(stage_parts(spark, weigh_endings), F.col("shard"), parts):
+                yield _all_orders(part, smoothing)
+
+        costs = stage_parts(spark, weigh_contexts)
+        return cls(shards, costs, smoothing, ranked, ranked_costs)
+
+    def perplexities(self, docs: DataFrame, parts: int = PARTS) -> DataFrame:
         """One row per `doc_id` with `n_tokens`, which counts the text's end, and `perplexity`.
 
         Repeated rows add up their tokens and leave the perplexity as it is. Rows without an id are
         not scored.
         """
-        unknown, shards = self.smoothing.unknown, self.shards
         lanes = self._lanes(docs)
+        parts = _parts(identified(docs), F.hash("doc_id"), 1 if has_small_sources(docs) else parts)
+        scored = (self._scored(part, lanes, -(-self.shards // len(parts))) for part in parts)
+        return stage_parts(docs.sparkSession, lambda: scored)
+
+    def _scored(self, docs: DataFrame, lanes: np.ndarray, adders: int) -> DataFrame:
+        unknown, shards = self.smoothing.unknown, self.shards
+        ranked, ranked_costs = self.ranked, self.ranked_costs
         first_lanes = np.cumsum(lanes) - lanes
 
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for keys, ids, times in _postings(batches):
-                homes = _home(keys, shards)
-                lane = first_lanes[homes] + shard_of(ids, lanes[homes])
-                parcels = deal(lane, keys, ids - (first_id := ids.min()), times)
-                yield parcels.append_column("first_id", pa.repeat(first_id, len(parcels)))
+            blocks = (block.sort_by("doc_id") for block in text_slices(batches, _BLOCK_BYTES))
+            for block, tokens in _windows(blocks, ranked.value):
+                ids, homes = block["doc_id"].to_numpy(), _home(*tokens[:2], shards)
+                ids = np.repeat(ids, np.diff(np.flatnonzero(tokens[1] == END), prepend=-1))
+                lane, hot = first_lanes[homes], np.flatnonzero((lanes > 1)[homes])
+                lane[hot] += shard_of(ids[hot], lanes[homes[hot]])
+                yield deal_ngrams(lane, ids, *tokens, first=1)
 
         def join(model: pa.Table, postings: pa.Table) -> pa.Table:
-            (known, costs), sums = totals(*gather(model, 2)), [np.empty((3, 0), np.int64)]
-            # A further, last entry for what was never seen.
-            costs = np.r_[costs, 0]
-            for parcel, first_id in zip(postings["parcel"], postings["first_id"].to_pylist()):
-                keys, ids, times = unpack(parcel.as_py())
-                cost = costs[places_in_ascending(known, keys)]
-                sums.append(totals(ids + first_id, cost * times, (keys == _LENGTH) * times))
+            shard, sums = _Shard.of(model), [np.empty((3, 0), np.int64)]
+            sizes = pc.binary_length(postings["parcel"]).to_numpy()
+            firsts = run_starts(np.cumsum(sizes) // _JOINED_BYTES)
+            for first, count in zip(firsts, np.diff(firsts, append=len(sizes))):
+                rows = gather_ngrams(postings.slice(first, count), 4, first=1)
+                ids, middles, starts = rows[0], rows[2], run_starts(rows[0])
+                own = ranked_costs.value[np.where(is_rare(middles), NO_WORD, middles)]
+                added = shard.costs(rows[1:]) + own, middles != END
+                sums.append([ids[starts], *(np.add.reduceat(part, starts) for part in added)])
             ids, costs, tokens = totals(*np.concatenate(sums, axis=1))
-            return pa.table(deal(shard_of(ids, shards), ids, costs, tokens))
+            return pa.table(deal(shard_of(ids, adders), ids, costs, tokens))
 
         def add_up(parcels: pa.Table) -> pa.Table:
             ids, costs, tokens = totals(*gather(parcels, 3))
             perplexity = np.exp(costs * _LOG_UNIT / tokens) / unknown
             return pa.table({"doc_id": ids, "n_tokens": tokens, "perplexity": perplexity})
 
-        def copy_to_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                homes = batch["shard"].to_numpy()
-                for lane in range(lanes[homes].max()):
-                    moved = pa.array(first_lanes[homes] + lane, pa.int32())
-                    yield batch.set_column(0, "shard", moved).filter(lanes[homes] > lane)
-
-        postings = identified(docs).mapInArrow(post, f"{PARCELS}, first_id long")
-        costs = self.costs.mapInArrow(copy_to_lanes, PARCELS)
+        bounds = f"array({', '.join(map(str, [*first_lanes, lanes.sum()]))})"
+        own_lanes = F.expr(f"sequence({bounds}[shard], {bounds}[shard + 1] - 1)")
+        costs = self.costs.withColumn("shard", F.explode(own_lanes))
+        postings = docs.mapInArrow(post, NGRAMS)
         costs, postings = (by_shard(side, int(lanes.sum())) for side in (costs, postings))
-        sums = costs.cogroup(postings).applyInArrow(join, PARCELS)
-        return by_shard(sums).applyInArrow(add_up, "doc_id long, n_tokens long, perplexity double")
+        sums = by_shard(costs.cogroup(postings).applyInArrow(join, PARCELS), adders)
+        return sums.applyInArrow(add_up, "doc_id long, n_tokens long, perplexity double")
 
     def _lanes(self, docs: DataFrame) -> np.ndarray:
         """Over how many tasks to spread each shard's join, judged by a sample of the documents."""
-        shards = self.shards
+        shards, ranked = self.shards, self.ranked
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for keys, _, _ in _postings(batches):
-                yield cells_of(np.bincount(_home(keys, shards)))
+            for _, tokens in _windows(batches, ranked.value):
+                yield cells_of(np.bincount(_home(*tokens[:2], shards)))
 
         loads = summed_cells(identified(docs).sample(_LOAD_SAMPLE, seed=0), measure, shards)
         return np.maximum(np.rint(loads / max(loads.mean(), 1)), 1).astype(np.int64)
@@ -191,23 +274,58 @@ def _key(*tokens: np.ndarray) -> np.ndarray:
     return reduce(_longer, tokens, 0)
 
 
-def _home(keys: np.ndarray, shards: int) -> np.ndarray:
-    """A shard is a range of hashes, so that the keys in a parcel are close and pack well."""
-    return ((keys >> 33) + (1 << 30)) * shards >> 31
+def _home(firsts: np.ndarray, seconds: np.ndarray, shards: int) -> np.ndarray:
+    """The shards of bigrams. One that ends in a rare word lies where that word does."""
+    return shard_of(np.where(is_rare(seconds), NO_WORD, firsts) * RANKS + seconds, shards)
+
+
+def _parts(rows: DataFrame, number: Column, count: int) -> list[DataFrame]:
+    """All rows, split by the remainder of a number into so many parts."""
+    return [rows.where(F.pmod(number, count) == part) for part in range(count)]
+
+
+def _numbered(rare: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Tokens with the rare ones numbered by their place among a shard's, or -1 if it lacks them."""
+    at, numbers = np.flatnonzero(is_rare(tokens)), tokens.copy()
+    places = places_in_ascending(rare, numbers.take(at))
+    numbers.put(at, np.where(places < 0, -1, places + RANKS))
+    return numbers
+
+
+def _pair(highs: np.ndarray, lows: np.ndarray | int) -> np.ndarray:
+    """Two numbers as one, which is negative if either is."""
+    return highs << 32 | lows
+
+
+def _look_up(known: np.ndarray, costs: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each key's place among the known ones and its cost, or -1 and 0."""
+    order, places = np.argsort(keys), np.empty_like(keys)
+    places[order] = places_in_ascending(known, keys[order])
+    return places, np.where(places < 0, 0, costs[places] if len(costs) else 0)
 
 
 def _cost(factors: np.ndarray) -> np.ndarray:
     return np.rint(-np.log(factors) / _LOG_UNIT).astype(np.int64)
 
 
-def _counted(trigrams: np.ndarray) -> np.ndarray:
-    """Add up the columns (v, w, u, count) of trigrams `u v w`, and order them to pack well."""
+def _counted(trigrams: Sequence[np.ndarray]) -> np.ndarray:
+    """Add up the columns (v, w, u, count) of trigrams `u v w`."""
     middles, lasts, firsts, counts = trigrams
     order = np.argsort(keys := _key(firsts, middles, lasts))
     starts = run_starts(keys[order])
     kept, counts = order[starts], np.add.reduceat(counts[order], starts)
-    order = np.argsort(middles[kept] + (lasts[kept] >> 32))
-    return np.vstack([trigrams[:3].take(kept[order], axis=1), counts[order]])
+    return np.array([middles[kept], lasts[kept], firsts[kept], counts])
+
+
+def _counted_block(middles: np.ndarray, lasts: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Like `_counted` for single trigrams, in packing order. Three ranks sort as one integer."""
+    rare = is_rare(middles | lasts | firsts)
+    keys = (middles * RANKS + lasts) * RANKS + firsts
+    keys, counts = np.unique(keys[~rare], return_counts=True)
+    ranked = [keys // RANKS**2, keys // RANKS & RANKS - 1, keys & RANKS - 1, counts]
+    others = _counted([middles[rare], lasts[rare], firsts[rare], np.ones(rare.sum(), np.int64)])
+    counted = np.hstack([ranked, others.take(packing_order(*others[:2]), axis=1)])
+    return counted.take(packing_order(*counted[:2], kind="stable"), axis=1)
 
 
 def _endings(middles: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -218,34 +336,25 @@ def _endings(middles: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, ...]:
     return ending, middles[example], lasts[example], seen
 
 
-def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """For each block: the keys of n-grams, a document that has each, and how often."""
+def _windows(batches: Iterable[pa.RecordBatch], ranked: np.ndarray) -> Iterator[tuple]:
+    """Each block, with the columns (u, v, w) for every `u v` in it. `NO_WORD` follows the end."""
+    shorten = shortener(ranked)
+
+    def windows(part: pa.RecordBatch) -> list[np.ndarray]:
+        tokens = np.r_[shorten(tokens_of(part["text"])[0]), NO_WORD]
+        inside = tokens[:-2] != END
+        firsts, middles, lasts = (tokens[at:][: len(inside)][inside] for at in range(3))
+        return [firsts, middles, np.where(middles == END, NO_WORD, lasts)]
+
     for block in text_slices(batches, _BLOCK_BYTES):
-        tokens, rows = tokens_of(block["text"])
-        words = _key(tokens)
-        bigrams = _longer(words[:-1], tokens[1:])
-        trigrams = _longer(bigrams[:-1], tokens[2:])
-        two, three = (within_one_text(rows, width) for width in (2, 3))
-        lengths = np.bincount(rows) - 2
-        keys = np.r_[words[1:][two], bigrams[two], trigrams[three]]
-        rows = np.r_[rows[1:][two], rows[1:][two], rows[2:][three]]
-        # Leading bits and place in one integer sort fast, and only packing depends on the order.
-        places = (1 << len(keys).bit_length()) - 1
-        order = np.sort(keys & ~places | np.arange(len(keys))) & places
-        starts = run_starts(keys := keys[order], rows := rows[order])
-        ids = block["doc_id"].to_numpy()
-        yield (
-            np.r_[keys[starts], np.full(len(ids), _LENGTH)],
-            np.r_[ids[rows[starts]], ids],
-            np.r_[np.diff(starts, append=len(keys)), lengths],
-        )
+        yield block, [np.concatenate(parts) for parts in zip(*map(windows, text_slices([block])))]
 
 
 def _word_figures(by_ending: DataFrame, shards: int) -> DataFrame:
     """Parcels of `_WordFigures`. Each shard sends in its part and is sent back the totals."""
 
     def tally(parcels: pa.Table) -> pa.Table:
-        middles, lasts, _, counts = _counted(gather(parcels, 4))
+        middles, lasts, _, counts = _counted(gather_ngrams(parcels, 4))
         ending, middles, lasts, continuations = _endings(middles, lasts)
         words, numbers = np.unique(np.r_[middles, lasts], return_inverse=True)
         (middle, last), size = np.split(numbers, 2), len(words)
@@ -288,42 +397,72 @@ def _smoothing(figures: DataFrame) -> Smoothing:
     return Smoothing(*discounts, int(bigrams.sum()), float(left / (words.sum() + 1)))
 
 
-def _costs(
+def _weigh_words(known: _WordFigures, smoothing: Smoothing) -> tuple[np.ndarray, ...]:
+    """For each word: `P(w)`, what is taken off its bigrams, `g(w)`, and the cost of its factor."""
+    own = known.precedents - smoothing.word_discounts[np.minimum(known.precedents, 3)]
+    unigram = own / smoothing.bigrams + smoothing.unknown
+    discounted = smoothing.bigram_discounts[[1, 2, 3, 3, 3]] @ known.bigrams
+    backoff = np.divide(discounted, known.seen, out=np.ones(len(own)), where=known.seen > 0)
+    return unigram, discounted, backoff, _cost(unigram * backoff / smoothing.unknown)
+
+
+def _ranked_costs(figures: DataFrame, smoothing: Smoothing) -> np.ndarray:
+    """The cost of `b(w) * g(w)` for each rank."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        costs = np.zeros(RANKS, np.int64)
+        for parcel in (parcel for batch in batches for parcel in batch["parcel"]):
+            known = _WordFigures.of(unpack(parcel.as_py()))
+            ranked = (known.is_home == 1) & ~is_rare(known.words)
+            costs[known.words[ranked]] = _weigh_words(known, smoothing)[-1][ranked]
+        yield cells_of(costs)
+
+    return summed_cells(figures, weigh, RANKS).astype(np.int32)
+
+
+def _lower_orders(
     by_ending: DataFrame, figures: DataFrame, smoothing: Smoothing, shards: int
 ) -> DataFrame:
-    """The model's table. Lower orders are worked out by `v w`, then trigrams by `u v`."""
+    """Parcels of (v, u, w, count, cost of `P(w | v)`), worked out by `v w` and addressed by `u v`.
+
+    Rows with the count 0 lack w and have the cost of `b(u v)`, or without u of `b(v) * g(v)`.
+    """
 
-    def weigh_bigrams(
-        answers: pa.Table, middles: np.ndarray, lasts: np.ndarray, continuations: np.ndarray
-    ) -> tuple[np.ndarray, ...]:
-        """The costs of `P(w | v)`, and the keys and costs of `b(w) * g(w)` and `b(v w)`."""
+    def weigh(parcels: pa.Table, answers: pa.Table) -> pa.Table:
         known = _WordFigures.of(gather(answers, _WordFigures.WIDTH))
-        own = known.precedents - smoothing.word_discounts[np.minimum(known.precedents, 3)]
-        unigram = own / smoothing.bigrams + smoothing.unknown
-        discounted = smoothing.bigram_discounts[[1, 2, 3, 3, 3]] @ known.bigrams
-        backoff = np.divide(discounted, known.seen, out=np.ones(len(own)), where=known.seen > 0)
-        middle, last = np.split(places_in(known.words, np.r_[middles, lasts]), 2)
+        unigram, discounted, backoff, word_costs = _weigh_words(known, smoothing)
+        home = (known.is_home == 1) & is_rare(known.words)
+        middles, lasts, firsts, counts = _counted(gather_ngrams(parcels, 4))
+        ending, *bigrams, continuations = _endings(middles, lasts)
+        middle, last = np.split(places_in(known.words, np.concatenate(bigrams)), 2)
         left = continuations - smoothing.bigram_discounts[np.minimum(continuations, 3)]
         boosts = 1 + left / (discounted[middle] * unigram[last])
-        home = known.is_home == 1
-        return (
-            _cost(unigram[last] * backoff[middle] * boosts),
-            np.r_[_key(known.words[home]), _key(middles, lasts)],
-            _cost(np.r_[(unigram * backoff)[home] / smoothing.unknown, boosts]),
+        shorter = _cost(unigram[last] * backoff[middle] * boosts)
+        return pa.Table.from_batches(
+            [
+                by_context(known.words[home], NO_WORD, NO_WORD, 0, word_costs[home]),
+                by_context(*bigrams[::-1], NO_WORD, 0, _cost(boosts)),
+                by_context(middles, firsts, lasts, counts, shorter[ending]),
+            ]
         )
 
-    def lower_orders(parcels: pa.Table, answers: pa.Table) -> pa.Table:
-        """Rows (`u v`, w, count, cost of `P(w | v)`), and (key, 0, 0, cost) of other factors."""
-        middles, lasts, firsts, counts = _counted(gather(parcels, 4))
-        ending, *bigrams = _endings(middles, lasts)
-        shorter, keys, costs = weigh_bigrams(answers, *bigrams)
-        factors = by_key(keys, *np.zeros((2, len(keys)), np.int8), costs)
-        trigrams = by_key(_key(firsts, middles), lasts, counts, shorter[ending])
-        return pa.concat_tables([factors, trigrams])
-
-    def all_orders(parcels: pa.Table) -> pa.Table:
-        keys, lasts, counts, costs = gather(parcels, 4)
-        contexts, context = np.unique(keys, return_inverse=True)
+    def by_context(*columns: np.ndarray | int) -> pa.RecordBatch:
+        columns = np.broadcast_arrays(*columns)
+        order = packing_order(*columns[:2])
+        middles, firsts, *others = (column[order] for column in columns)
+        return deal_ngrams(_home(firsts, middles, shards), middles, firsts, *others)
+
+    return by_shard(by_ending).cogroup(by_shard(figures)).applyInArrow(weigh, NGRAMS)
+
+
+def _all_orders(lower_orders: DataFrame, smoothing: Smoothing) -> DataFrame:
+    """The pieces of the model's shards."""
+
+    def weigh(parcels: pa.Table) -> pa.Table:
+        tokens, (counts, costs) = np.split(gather_ngrams(parcels, 5), [3])
+        rare = distinct(tokens[is_rare(tokens)])
+        middles, firsts, lasts = _numbered(rare, tokens)
+        contexts, context = np.unique(_pair(middles, firsts), return_inverse=True)
         discounts = smoothing.trigram_discounts[np.minimum(counts, 3)]
         seen, discounted = (np.bincount(context, values) for values in (counts, discounts))
         own = _cost(np.divide(discounted, seen, out=np.ones(len(seen)), where=seen > 0))
@@ -331,15 +470,8 @@ def _costs(
         at = np.flatnonzero(counts)
         left_to_shorter = discounted[context[at]] * np.exp(-costs[at] * _LOG_UNIT)
         boosts = _cost(1 + (counts[at] - discounts[at]) / left_to_shorter)
-        return by_key(np.r_[contexts, _longer(keys[at], lasts[at])], np.r_[own, boosts])
-
-    def by_key(keys: np.ndarray, *columns: np.ndarray) -> pa.Table:
-        """Parcels in ascending order of their keys, in pieces that bound the memory needed."""
-        pieces = np.array_split(np.argsort(keys), len(keys) // _PIECE_ROWS + 1)
-        return pa.Table.from_batches(
-            deal(_home(keys[at], shards), keys[at], *(column[at] for column in columns))
-            for at in pieces
-        )
+        order = np.argsort(keys := _pair(context[at], lasts[at]))
+        shard = _Shard(rare, (contexts, own), (keys[order], boosts[order]))
+        return shard.pieces(parcels["shard"][0].as_py())
 
-    lower = by_shard(by_ending).cogroup(by_shard(figures)).applyInArrow(lower_orders, PARCELS)
-    return by_shard(lower).applyInArrow(all_orders, PARCELS)
+    return by_shard(lower_orders).applyInArrow(weigh, _MODEL)

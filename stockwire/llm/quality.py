@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwire.llm.documents import text_of, without
-from stockwire.llm.language_model import KneserNey
+from stockwire.llm.language_model import PARTS, KneserNey
 from stockwire.llm.minhash import least_shingles
 from stockwire.llm.words import text_slices
 from stockwire.operators.lookups import summary_lookup
@@ -38,7 +38,7 @@ class QualityRule:
 
 
 def quality_scores(
-    docs: DataFrame, trusted: DataFrame, rule: QualityRule = QualityRule()
+    docs: DataFrame, trusted: DataFrame, rule: QualityRule = QualityRule(), parts: int = PARTS
 ) -> DataFrame:
     """Score documents, which have a `lang`, with a Kneser-Ney model of every trusted `text`.
 
@@ -49,11 +49,14 @@ def quality_scores(
     Documents without a language have a limit of their own. A text without any token is rejected and
     sets no limit. Without trusted text, all others are kept. Repeated rows are one document, rows
     without an id are not listed, and no rows give no rows.
+
+    A large corpus is worked off in `parts`. Fewer are faster and need more disk; the result is the
+    same.
     """
 
     def compute() -> DataFrame:
-        model = KneserNey.train(trusted)
-        scores = model.perplexities(docs).join(_kinship(docs), "doc_id")
+        model = KneserNey.train(trusted, parts)
+        scores = model.perplexities(docs, parts).join(_kinship(docs), "doc_id")
         scores = stage(scores.withColumn("n_tokens", F.expr("n_tokens div n_rows - 1")))
         has_tokens = F.col("n_tokens") > 0
         limits = summary_lookup(_limits(scores.where(has_tokens), rule))
@@ -67,10 +70,10 @@ def quality_scores(
 
 
 def drop_low_quality(
-    docs: DataFrame, trusted: DataFrame, rule: QualityRule = QualityRule()
+    docs: DataFrame, trusted: DataFrame, rule: QualityRule = QualityRule(), parts: int = PARTS
 ) -> DataFrame:
     """The rows that `quality_scores` does not reject, with all their columns."""
-    return without(docs, quality_scores(docs, trusted, rule).where("NOT kept"))
+    return without(docs, quality_scores(docs, trusted, rule, parts).where("NOT kept"))
 
 
 def _kinship(docs: DataFrame) -> DataFrame:

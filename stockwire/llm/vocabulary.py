@@ -1,11 +1,24 @@
-"""The open vocabulary of the language model: every word is the token of its 64-bit hash."""
+"""The open vocabulary of the language model: every word is the token of its 64-bit hash.
+
+Hashes do not compress, so the most frequent words go by their rank instead. That changes only how
+many bytes a word takes: all others, the *rare* ones, keep their hash and are modelled alike.
+"""
+
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from stockwire.llm.parcels import PARCELS, by_shard, deal, gather, shard_count, shard_of, totals
+from stockwire.llm.words import Texts, expand, mix, run_starts, text_slices
 
-from stockwire.llm.words import Texts, expand, mix, run_starts
+NO_WORD, START, END, _RARE = range(4)
+RANKS = 1 << 19
+NGRAMS = f"{PARCELS}, rare binary"
 
-START, END = 1, 2
+_SLOTS = 1 << 22
+_COUNTED_BYTES = 4 << 20
 
 
 def tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -25,3 +38,70 @@ def tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     tokens[np.arange(len(inner)) + 3 * owners + 2] = inner
     tokens[np.cumsum(sizes) - 1] = END
     return tokens, np.repeat(np.arange(len(sizes)), sizes)
+
+
+def ranked_words(texts: DataFrame) -> np.ndarray:
+    """The tokens that get a rank: the reserved ones, then the frequent words of every `text`."""
+    shards = shard_count(texts)
+    most = (RANKS - _RARE - 1) // shards
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_slices(batches, _COUNTED_BYTES):
+            tokens = np.concatenate([tokens_of(part["text"])[0] for part in text_slices([block])])
+            words, counts = np.unique(tokens[is_rare(tokens)], return_counts=True)
+            yield deal(shard_of(words, shards), words, counts)
+
+    def most_frequent(parcels: pa.Table) -> pa.Table:
+        words, counts = totals(*gather(parcels, 2))
+        top = np.argsort(-counts)[:most]
+        return pa.table({"word": words[top], "count": counts[top]})
+
+    counted = by_shard(texts.mapInArrow(count, PARCELS))
+    found = counted.applyInArrow(most_frequent, "word long, count long").toArrow()
+    return np.r_[: _RARE + 1, found["word"].to_numpy()[np.argsort(-found["count"].to_numpy())]]
+
+
+def shortener(ranked: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that replaces tokens by their ranks. Of those that share a slot, only one is."""
+    slots = np.full(_SLOTS, len(ranked) - 1, np.int32)
+    np.minimum.at(slots, ranked & _SLOTS - 1, np.arange(len(ranked), dtype=np.int32))
+
+    def shorten(tokens: np.ndarray) -> np.ndarray:
+        ranks = slots.take(tokens & _SLOTS - 1)
+        return np.where(ranked.take(ranks) == tokens, ranks, tokens)
+
+    return shorten
+
+
+def is_rare(tokens: np.ndarray) -> np.ndarray:
+    """Whether each token is a hash instead of a rank."""
+    return tokens.view(np.uint64) >= RANKS
+
+
+def packing_order(firsts: np.ndarray, seconds: np.ndarray, kind: str | None = None) -> np.ndarray:
+    """The order in which rows that begin with these two tokens make the smallest parcels."""
+    firsts, seconds = (np.where(is_rare(tokens), _RARE, tokens) for tokens in (firsts, seconds))
+    return np.argsort(firsts * RANKS + seconds, kind=kind)
+
+
+def deal_ngrams(shards: np.ndarray, *columns: np.ndarray, first: int = 0) -> pa.RecordBatch:
+    """Like `deal` where three columns, from `first` on, are tokens. Rare ones travel apart."""
+    before, tokens, after = columns[:first], columns[first : first + 3], columns[first + 3 :]
+    tokens = np.column_stack(tokens)
+    places = np.flatnonzero(is_rare(tokens))
+    places = places[np.argsort(shards[places // 3], kind="stable")]
+    rare = tokens.take(places)
+    tokens = tokens.astype(np.int32)
+    tokens.put(places, _RARE)
+    parcels = deal(shards, *before, *tokens.T, *after)
+    ends = np.searchsorted(shards[places // 3], parcels["shard"].to_numpy(), "right")
+    apart = [hashes.tobytes() for hashes in np.split(rare, ends)[:-1]]
+    return parcels.append_column("rare", pa.array(apart, pa.binary()))
+
+
+def gather_ngrams(parcels: pa.Table, width: int, first: int = 0) -> np.ndarray:
+    """The `width` columns of all rows in some parcels of `deal_ngrams`."""
+    columns = gather(parcels, width)
+    tokens = columns[first : first + 3].T
+    tokens[tokens == _RARE] = np.frombuffer(b"".join(parcels["rare"].to_pylist()), np.int64)
+    return columns

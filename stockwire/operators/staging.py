@@ -2,15 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwire.session import configured
 from stockwire.sources import files
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+# Spark would otherwise keep a shuffle's files until the driver happens to collect garbage.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -51,6 +54,15 @@ def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataF
         return _stored(compute(), folder)
 
 
+def stage_parts(spark: SparkSession, compute: Callable[[], Iterable[DataFrame]]) -> DataFrame:
+    """Like `stage_result` for one or more parts, of which one at a time has shuffles on disk."""
+    folder = scratch_folder(spark, "result")
+    with scratch_scope(), configured(spark, _FREE_SHUFFLES):
+        for part in compute():
+            part.write.mode("append").parquet(folder)
+    return spark.read.schema(part.schema).parquet(folder)
+
+
 def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

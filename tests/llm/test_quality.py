@@ -9,12 +9,17 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from stockwire.llm import language_model
 from stockwire.llm.documents import among
 from stockwire.llm.language_model import KneserNey, discounts_from
 from stockwire.llm.quality import QualityRule, drop_low_quality, quality_scores
 from stockwire.llm.queries import read_table, trusted_documents
 from stockwire.llm.vocabulary import END, START, tokens_of
+from stockwire.operators.lookups import BROADCAST_LIMIT
+from stockwire.operators.staging import stage
+from stockwire.session import configured
 from tests.llm.corpus import by_id, documents, prose, table
+from tests.support import shuffled_bytes
 
 WITH_LANGUAGE = "doc_id long, text string, lang string"
 LANGUAGES = ["de", "en", "es", "fr"]
@@ -77,6 +82,23 @@ def test_sharded_perplexities_equal_the_textbook_s(spark, monkeypatch):
     assert by_id(found, "perplexity") == pytest.approx(expected, rel=1e-4)
 
 
+def test_ranks_and_parts_change_no_perplexity(spark, monkeypatch):
+    texts = [zipf_text(seed) for seed in range(60)]
+    docs, trusted = (documents(spark, enumerate(some, -9)) for some in (texts, texts[:40]))
+    expected = dict(enumerate(map(Textbook(texts[:40]).perplexity, texts), -9))
+    ranked_words = language_model.ranked_words
+    monkeypatch.setattr(language_model, "ranked_words", lambda rows: ranked_words(rows)[:9])
+    with configured(spark, {BROADCAST_LIMIT: "0"}):
+        found = KneserNey.train(trusted, parts=2).perplexities(docs, parts=2)
+    assert by_id(found, "perplexity") == pytest.approx(expected, rel=1e-4)
+
+
+def test_scoring_shuffles_few_bytes_a_token(spark):
+    docs = stage(documents(spark, {at: prose(at, 1000, 3000) for at in range(300)}))
+    model = KneserNey.train(docs.where("doc_id < 20"))
+    assert shuffled_bytes(spark, lambda: model.perplexities(docs).collect()) < 9 * 300 * 1000
+
+
 def test_held_out_documents_are_judged_like_their_labels(spark, sample):
     docs, labels = (read_table(spark, sample, name) for name in ("documents", "labels"))
     scores = quality_scores(docs, among(docs, labels.where("quality = 1 AND doc_id % 2 = 0")))

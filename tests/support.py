@@ -1,6 +1,6 @@
 """Writing source tables, and comparing results with their SQL definitions."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stockwire.definitions import sql_definition
 from stockwire.functions.amounts import AMOUNT
@@ -96,6 +96,19 @@ def assert_same(result: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
         )
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many bytes of shuffle files some work writes in a local session."""
+    context = spark.sparkContext._jsc.sc()
+
+    def written() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = written()
+    work()
+    return written() - before
+
+
 @contextmanager
 def stopping_before_note(subject: str) -> Iterator[None]:
     """Stop a job as it is about to note a step: the step's files exist, but nothing says so."""

@@ -1,6 +1,7 @@
 """The building blocks, against plain Python versions of them."""
 
 import random
+import time
 from collections import Counter
 from itertools import accumulate, combinations, groupby
 from pathlib import Path
@@ -14,7 +15,7 @@ from stockwire.operators.cooccurrence import frequent_pairs
 from stockwire.operators.lookups import BROADCAST_LIMIT, lookup
 from stockwire.operators.numbering import number_rows
 from stockwire.operators.running import HOT_GROUP_ROWS, SlicedWindow
-from stockwire.operators.staging import SHARED_FOLDER, scratch_scope, stage
+from stockwire.operators.staging import SHARED_FOLDER, scratch_scope, stage, stage_parts
 from stockwire.session import configured
 from tests.support import AS_ON_A_CLUSTER, rows_of
 
@@ -149,3 +150,21 @@ def test_steps_side_by_side_all_end_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1 / 0, lambda: done.append(spark.range(5).count()))
     assert done == [5]
+
+
+def test_a_staged_part_frees_its_shuffle_before_the_next_begins(spark):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {name for name in disk.getAllFiles().mkString("|").split("|") if "shuffle_" in name}
+
+    def parts():
+        before = shuffle_files()
+        for first in (0, 50):
+            yield spark.range(first, first + 50).repartition(3)
+            deadline = time.monotonic() + 5
+            while shuffle_files() - before and time.monotonic() < deadline:
+                time.sleep(0.05)
+            assert not shuffle_files() - before
+
+    assert sorted(row.id for row in stage_parts(spark, parts).collect()) == list(range(100))
