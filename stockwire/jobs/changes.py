@@ -84,7 +84,7 @@ def _versions(states: DataFrame, key: list[str]) -> DataFrame:
 def _merge_outcomes(run: Run, tables: Tables, log: ChangeLog) -> DataFrame:
     def changed_rows(rows: DataFrame, name: str) -> DataFrame:
         whole = F.struct(*SOURCE_TABLES[log.table]).alias(name)
-        return rows.join(log.changed_keys(tables), log.key, "semi").select(*log.key, whole)
+        return log.changed_rows(tables, rows).select(*log.key, whole)
 
     outcome = (
         F.when(~known("before"), F.when(known("after"), "inserted").otherwise("absent"))

@@ -14,12 +14,12 @@ def sieve(rows: DataFrame, keys: DataFrame) -> DataFrame:
     `SIEVE_WORDS` 64-bit words, which is broadcast however many they are. Neighbouring ids share a
     word, so recent ids from a sequence take one bit each.
     """
-    words = int(rows.sparkSession.conf.get(SIEVE_WORDS, str(_DEFAULT_WORDS)))
-    number, *scope = keys.columns
-    word = F.pmod(F.xxhash64(word_of(number), *scope), F.lit(words))
-    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit_of(number)).alias("_bits"))
-    is_listed = (word == F.col("_word")) & has_bit("_bits", number)
-    return rows.join(F.broadcast(bitmap), is_listed, "semi")
+    return _sifted(rows, keys, "semi")
+
+
+def sieved_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that `sieve` drops. None of them has one of the keys."""
+    return _sifted(rows, keys, "anti")
 
 
 def word_of(number: str) -> Column:
@@ -35,3 +35,14 @@ def bit_of(number: str) -> Column:
 def has_bit(word: str, number: str) -> Column:
     """Whether an id's bit is set in its word."""
     return F.col(word).bitwiseAND(bit_of(number)) != 0
+
+
+def _sifted(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    words = int(rows.sparkSession.conf.get(SIEVE_WORDS, str(_DEFAULT_WORDS)))
+    number, *scope = keys.columns
+    word = F.pmod(F.xxhash64(word_of(number), *scope), F.lit(words))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit_of(number)).alias("_bits"))
+    # Spark adds this filter only for a semi join. With it, both kinds share one broadcast.
+    bitmap = bitmap.where("_bits IS NOT NULL AND _word IS NOT NULL")
+    is_listed = (word == F.col("_word")) & has_bit("_bits", number)
+    return rows.join(F.broadcast(bitmap), is_listed, how)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwire.functions.bills import source_family
-from stockwire.operators.lookups import lookup, summary_lookup
+from stockwire.operators.lookups import has_small_sources, lookup, summary_lookup
+from stockwire.operators.sieve import sieve, sieved_out
 from stockwire.sources.tables import Tables
 
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -28,10 +29,19 @@ class ChangeLog(NamedTuple):
         """A lookup of the rows that any change names."""
         return lookup(tables[self.log].select(self.key))
 
+    def changed_rows(self, tables: Tables, rows: DataFrame) -> DataFrame:
+        """Those of some rows that any change names. Hardly any others are shuffled."""
+        keys = self.changed_keys(tables)
+        return (rows if has_small_sources(keys) else sieve(rows, keys)).join(keys, self.key, "semi")
+
     def current(self, tables: Tables) -> DataFrame:
-        """The table after all changes. With a small log, the stored rows are not shuffled."""
-        stored = tables[self.table]
-        unchanged = stored.join(self.changed_keys(tables), self.key, "anti")
+        """The table after all changes. Hardly any rows without a change are shuffled."""
+        stored, keys = tables[self.table], self.changed_keys(tables)
+        if has_small_sources(keys):
+            unchanged = stored.join(keys, self.key, "anti")
+        else:
+            unchanged = sieve(stored, keys).join(keys, self.key, "anti")
+            unchanged = unchanged.unionByName(sieved_out(stored, keys))
         changed = self.last_changes(tables[self.log]).where("NOT deleted")
         return unchanged.select(stored.columns).union(changed.select(stored.columns))
 

@@ -8,8 +8,9 @@ from stockwire import audits, jobs
 from stockwire.jobs.changes import CURRENT
 from stockwire.jobs.corrections import CORRECTIONS, WITHHELD_CORRECTIONS
 from stockwire.sinks.runs import Target
+from stockwire.sources.tables import open_tables
 from tests.builders import NOON, Pharmacy
-from tests.support import rows_of
+from tests.support import rows_of, shuffled_bytes
 
 
 def day(number: int) -> datetime:
@@ -112,3 +113,22 @@ def test_each_finding_of_the_reconciliation(spark, source, shop):
         *[(doubled, "differs", 1, 2), (unmarked, "unmarked", 1, 1), (not_due, "not_due", 0, 1)],
         *[(99, "no_movement", 0, 1), (None, "no_movement", 0, 2)],
     ]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_large_log_leaves_untouched_rows_unshuffled(spark, source, shop):
+    for _ in range(50_000):
+        shop.movement()
+    shop.change("movements", 7, on=1, status=2)
+    shop.change("movements", 70, on=1, deleted=True)
+    tables, merged, outcomes = open_tables(spark, source(shop)), Target(spark), []
+
+    def merge():
+        found = jobs.source_change_merge(spark, tables, merged.folder)
+        outcomes.extend(rows_of(found, "id", "outcome"))
+
+    whole_table = shuffled_bytes(spark, tables.movements.repartition("id").toArrow)
+    assert shuffled_bytes(spark, merge) < whole_table / 10
+    assert outcomes == [(7, "updated"), (70, "deleted")]
+    expected = [(at, 2 if at == 7 else 1) for at in range(1, 50_001) if at != 70]
+    assert rows_of(merged.read(CURRENT["movements"]), "id", "status") == expected
