@@ -44,12 +44,15 @@ def still_open(tables: Tables, settings: Settings, bitmaps: DataFrame) -> Tables
 
 
 def narrow_to_eligible(tables: Tables, settings: Settings) -> Tables:
-    """The tables with just the eligible movements, and the lines, bills and lots of those."""
+    """The tables with just the eligible movements, and the lines, bills and lots of those.
+
+    A report takes its dates from the bills, so the movements may come without their own.
+    """
     if all(has_small_sources(tables[name]) for name in ("bill_lines", "bill_docs", "lots")):
         return tables
     stored_names = {"movement_id": "id", "store_id": "create_dept_id"}
     waiting = eligible(tables, settings).withColumnsRenamed(stored_names)
-    movements = stage(waiting.select(tables.movements.columns))
+    movements = stage(waiting.select(tables.movements.columns).drop("busi_date", "created_at"))
     sources = movements.select("source_id", "tenant", source_family())
     lines = stage(sieve(tables.bill_lines, sources.toDF("id", "tenant", "family")))
     narrowed = narrow_to_lines(tables.replace(movements=movements, bill_lines=lines))

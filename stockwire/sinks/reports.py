@@ -18,7 +18,10 @@ from stockwire.vocabulary import BillType, Outcome
 OPENING_ROWS = Table("opening_rows", {"id": "string", **OPENING_COLUMNS})
 # The partition `outcome=reported` is the movement table; any other is a quarantine for that reason.
 MOVEMENT_ROWS = Table(
-    "movement_rows", {"id": "string", **SALE_COLUMNS, "outcome": "string"}, ("outcome",)
+    "movement_rows",
+    {"id": "string", **SALE_COLUMNS, "outcome": "string"},
+    ("outcome",),
+    few_partitions=True,
 )
 FLAG_CHANGES = Table(
     "flag_changes", {"tenant": "string", "movement_id": "bigint", "reported": "boolean"}

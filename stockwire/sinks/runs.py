@@ -17,21 +17,27 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwire.operators.staging import scratch_folder, scratch_scope
+from stockwire.session import configured
 from stockwire.sources import files
 from stockwire.sources.schemas import Columns, conform, ddl, no_rows
 
 _STARTED = "started"
 _FINISHED = "finished"
 _PAGE_RUNS = 20
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 
 @dataclass(frozen=True)
 class Table:
-    """A target table's folder name, its declared columns and those that it is partitioned by."""
+    """A target table's folder name, its declared columns and those that it is partitioned by.
+
+    With `few_partitions`, a task keeps a file open for each, and so need not sort its rows.
+    """
 
     name: str
     columns: Columns
     partition_by: tuple[str, ...] = ()
+    few_partitions: bool = False
 
 
 class Target:
@@ -151,7 +157,8 @@ class Run:
             return
         attempt = uuid.uuid4().hex
         path = self.target.path(table, self.number, attempt)
-        conform(rows, table.columns).write.partitionBy(list(table.partition_by)).parquet(path)
+        with configured(rows.sparkSession, _OPEN_FILES if table.few_partitions else {}):
+            conform(rows, table.columns).write.partitionBy(list(table.partition_by)).parquet(path)
         self.note(table.name, attempt)
 
     def read(self, table: Table) -> DataFrame:

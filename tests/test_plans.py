@@ -143,6 +143,20 @@ def test_second_upload_shuffles_only_what_its_open_movements_need(spark, tables,
     assert line_sums <= tables.movements.where(has_opening_marker()).count()
 
 
+def test_report_rows_are_written_without_being_sorted(spark, target):
+    outcome = "IF(id % 2 = 0, 'reported', 'bad_amount') AS outcome"
+    rows = spark.range(6).selectExpr("id AS busi_doc_id", outcome)
+    layout = no_rows(spark, MOVEMENT_ROWS.columns)
+    with Target(spark, target).run() as run:
+        run.write(MOVEMENT_ROWS, rows.unionByName(layout, allowMissingColumns=True))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    write = spark._jsparkSession.sharedState().statusStore().executionsList().last()
+    plan = write.physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    written = rows_of(run.read(MOVEMENT_ROWS), "busi_doc_id", "outcome")
+    assert written == list(enumerate(["reported", "bad_amount"] * 3))
+
+
 def test_many_marks_leave_the_same_movements_open_without_shuffling_them(spark, tables, plan_of):
     changes = tables.movements.where("id % 3 > 0").selectExpr(
         "tenant", "id AS movement_id", "id % 50 > 0 AS reported", "1 AS run_no"
