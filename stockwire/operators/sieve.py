@@ -14,12 +14,17 @@ def sieve(rows: DataFrame, keys: DataFrame) -> DataFrame:
     `SIEVE_WORDS` 64-bit words, which is broadcast however many they are. Neighbouring ids share a
     word, so recent ids from a sequence take one bit each.
     """
-    return _sifted(rows, keys, "semi")
+    return _sifted(rows, keys.columns, _bitmaps(keys), "semi")
 
 
 def sieved_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Exactly the rows that `sieve` drops. None of them has one of the keys."""
-    return _sifted(rows, keys, "anti")
+    return _sifted(rows, keys.columns, _bitmaps(keys), "anti")
+
+
+def sieve_by_bitmaps(rows: DataFrame, key: list[str], bitmaps: DataFrame) -> DataFrame:
+    """Like `sieve` where the ids, the first column of `key`, are given as `word` and `bits`."""
+    return _sifted(rows, key, bitmaps, "semi")
 
 
 def word_of(number: str) -> Column:
@@ -37,12 +42,16 @@ def has_bit(word: str, number: str) -> Column:
     return F.col(word).bitwiseAND(bit_of(number)) != 0
 
 
-def _sifted(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    words = int(rows.sparkSession.conf.get(SIEVE_WORDS, str(_DEFAULT_WORDS)))
+def _bitmaps(keys: DataFrame) -> DataFrame:
     number, *scope = keys.columns
-    word = F.pmod(F.xxhash64(word_of(number), *scope), F.lit(words))
-    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit_of(number)).alias("_bits"))
-    # Spark adds this filter only for a semi join. With it, both kinds share one broadcast.
-    bitmap = bitmap.where("_bits IS NOT NULL AND _word IS NOT NULL")
-    is_listed = (word == F.col("_word")) & has_bit("_bits", number)
-    return rows.join(F.broadcast(bitmap), is_listed, how)
+    return keys.select(word_of(number).alias("word"), bit_of(number).alias("bits"), *scope)
+
+
+def _sifted(rows: DataFrame, key: list[str], bitmaps: DataFrame, how: str) -> DataFrame:
+    words = int(rows.sparkSession.conf.get(SIEVE_WORDS, str(_DEFAULT_WORDS)))
+    number, *scope = key
+    listed, own = (F.pmod(F.xxhash64(word, *scope), words) for word in ("word", word_of(number)))
+    folded = bitmaps.groupBy(listed.alias("_word")).agg(F.bit_or("bits").alias("_bits"))
+    # Spark adds this filter only for a semi join. With it, both kinds can share one broadcast.
+    folded = folded.where("_bits IS NOT NULL AND _word IS NOT NULL")
+    return rows.join(F.broadcast(folded), (own == F.col("_word")) & has_bit("_bits", number), how)

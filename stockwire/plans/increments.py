@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockwire.functions.bills import source_family
 from stockwire.functions.predicates import all_of, has_opening_marker, is_open
 from stockwire.operators.lookups import has_small_sources, summary_lookup
-from stockwire.operators.sieve import bit_of, has_bit, sieve, word_of
+from stockwire.operators.sieve import bit_of, has_bit, sieve, sieve_by_bitmaps, word_of
 from stockwire.operators.staging import stage
 from stockwire.plans.eligibility import eligible, requirements, screened
 from stockwire.plans.ledger import apply_flags, as_unreported
@@ -37,8 +37,10 @@ def still_open(tables: Tables, settings: Settings, bitmaps: DataFrame) -> Tables
         .selectExpr("word", "tenant", "coalesce(now_open, open) AS bits")
         .where("bits != 0")
     )
-    movements = tables.movements.withColumn("word", word_of("id"))
-    movements = movements.join(summary_lookup(waiting), ["word", "tenant"])
+    waiting, movements = summary_lookup(waiting), tables.movements
+    if not has_small_sources(waiting):
+        movements = sieve_by_bitmaps(movements, ["id", "tenant"], waiting)
+    movements = movements.withColumn("word", word_of("id")).join(waiting, ["word", "tenant"])
     movements = movements.where(has_bit("bits", "id")).select(tables.movements.columns)
     return tables.replace(movements=as_unreported(movements))
 

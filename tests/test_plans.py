@@ -170,6 +170,23 @@ def test_many_marks_leave_the_same_movements_open_without_shuffling_them(spark,
     assert found == expected != []
 
 
+def test_reopened_movements_too_many_to_broadcast_leave_the_others_unshuffled(spark, source):
+    shop = Pharmacy()
+    for _ in range(2000):
+        shop.movement(yb_complete_flag=True)
+    tables = open_tables(spark, source(shop))
+    reopened = tables.movements.where("id % 50 = 0").selectExpr(
+        "tenant", "id AS movement_id", "false AS reported", "1 AS run_no"
+    )
+    bitmaps = flag_bitmaps(no_rows(spark, FLAGS.snapshots.columns), reopened)
+    with configured(spark, LARGE_FACTS | {BROADCAST_LIMIT: "0"}):
+        waiting = still_open(tables, DEFAULTS, bitmaps).movements
+        assert [rows for names, rows in shuffled_rows(waiting) if "come_from" in names] == [40]
+        with configured(spark, {SIEVE_WORDS: "1"}):
+            crowded = still_open(tables, DEFAULTS, bitmaps).movements
+    assert rows_of(waiting, "id") == rows_of(crowded, "id") == rows_of(reopened, "movement_id")
+
+
 def test_replaced_runs_of_a_ledger_are_pruned(spark, source, plan_of):
     ledger = Target(spark)
     shop = Pharmacy()
