@@ -9,9 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockwire.functions.amounts import TOTAL
 from stockwire.functions.predicates import known
+from stockwire.operators.lookups import lookup
 from stockwire.operators.staging import stage
+from stockwire.operators.unions import union_all
 from stockwire.plans.ledger import MOVEMENT
-from stockwire.sinks.runs import Run
+from stockwire.sinks.runs import Run, Table, Target
 from stockwire.sinks.upserts import KeyedTable
 from stockwire.stock.balances import SHELF, in_and_out, stock_movements
 from stockwire.streaming.batches import UNTIL_CAUGHT_UP, StreamOptions, start_runs
@@ -21,6 +23,15 @@ STOCK_BALANCES = KeyedTable(
     keys={"tenant": "string", "store_id": "bigint", "goods_id": "bigint"},
     values={"lines": "bigint", "qty_in": TOTAL, "qty_out": TOTAL, "balance": TOTAL},
 )
+_HEADER = {"store_id": "bigint", "goods_id": "bigint", "inout_flag": "int"}
+_QUANTITY = {"lines": "bigint", "goods_qty": TOTAL}
+# What each batch brought of both streams, for the partners that arrive later.
+STOCK_ARRIVALS = Table(
+    "stock_arrivals",
+    {"tenant": "string", "movement_id": "bigint", **_HEADER, **_QUANTITY, "kind": "string"},
+    ("kind",),
+    few_partitions=True,
+)
 
 
 def start_stock_balances(
@@ -31,18 +42,22 @@ def start_stock_balances(
 ) -> StreamingQuery:
     """Keep `STOCK_BALANCES`. A line counts as soon as both it and its movement have arrived.
 
-    Either may come any time before the other, so the join has no watermark and keeps the few
-    columns that it needs of both.
+    Either may come any time before the other, so the few columns that are needed of both are kept
+    in `STOCK_ARRIVALS`. Each batch scans that table, and only a large batch shuffles it.
     """
-    headers = stock_movements(movements).select(*SHELF, "movement_id", "inout_flag")
-    matched = headers.join(_sum_within_tasks(movement_lines), MOVEMENT)
-    return start_runs(STOCK_BALANCES.name, matched, target, _add_to_balances, options)
+    stored = Target(movements.sparkSession, target)
+    if stored.latest_run_of(STOCK_BALANCES.changes) and not stored.latest_run_of(STOCK_ARRIVALS):
+        raise ValueError(f"{target} has balances in an older layout; start in a new folder")
+    headers = stock_movements(movements).selectExpr(*MOVEMENT, *_HEADER, "'header' AS kind")
+    lines = _sum_within_tasks(movement_lines).withColumn("kind", F.lit("line"))
+    arrivals = union_all([headers, lines])
+    return start_runs(STOCK_BALANCES.name, arrivals, target, _add_to_balances, options)
 
 
 def _sum_within_tasks(lines: DataFrame) -> DataFrame:
     """Merge a movement's lines before the shuffle, so that a huge one does not swamp one task.
 
-    Spark allows no aggregation ahead of a stream join, so each Arrow batch is summed by itself.
+    An aggregation of the stream would keep state, so each Arrow batch is summed by itself.
     """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +73,21 @@ def _sum_within_tasks(lines: DataFrame) -> DataFrame:
     return narrow.mapInArrow(merge, narrow.schema.simpleString())
 
 
-def _add_to_balances(run: Run, matched: DataFrame) -> None:
+def _new_matches(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The pairs of a movement and its lines of which at least one has just arrived."""
+
+    def sides(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+        headers = arrivals.where("kind = 'header'").select(*MOVEMENT, *_HEADER)
+        return headers, arrivals.where("kind = 'line'").select(*MOVEMENT, *_QUANTITY)
+
+    (headers, lines), (earlier_headers, earlier_lines) = sides(new), sides(earlier)
+    of_new_lines = earlier_headers.union(headers).join(lookup(lines), MOVEMENT)
+    return of_new_lines.unionByName(earlier_lines.join(lookup(headers), MOVEMENT))
+
+
+def _add_to_balances(run: Run, arrivals: DataFrame) -> None:
+    run.write(STOCK_ARRIVALS, arrivals)
+    matched = _new_matches(run.read(STOCK_ARRIVALS), run.target.read(STOCK_ARRIVALS))
     changes = stage(matched.groupBy(*SHELF).agg(F.sum("lines").alias("lines"), *in_and_out()))
     touched = STOCK_BALANCES.read(run.target).join(changes, SHELF, "semi")
     balances = (

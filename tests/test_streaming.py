@@ -140,6 +140,31 @@ def test_lines_count_whether_they_come_before_or_after_their_movement(rough_ride
     assert rows_of(streaming.STOCK_BALANCES.read(target)) == [("north", 1, 1, 5, 9, 3.5, 5.5)]
 
 
+def test_balances_match_late_partners_without_state_per_row(spark, tmp_path, target):
+    shop, names = Pharmacy(), ("movements", "movement_lines")
+    early, late = (shop.movement(inout_flag=flag) for flag in (1, 2))
+    for movement, quantity in [(late, 1), (early, 20), (late, 300), (early, 4000)]:
+        shop.add("movement_lines", doc_id=movement, goods_qty=quantity)
+    movements, lines = (shop[name] for name in names)
+    for batch, arrived in enumerate([(movements[:1], lines[:2]), (movements[1:], lines[2:])]):
+        for name, rows in zip(names, arrived):
+            write_rows(tmp_path / name / f"{batch}.parquet", SOURCE_TABLES[name], rows)
+        streams = (read_stream(spark, name, str(tmp_path / name)) for name in names)
+        query = streaming.start_stock_balances(*streams, target)
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+    balances = streaming.STOCK_BALANCES.read(Target(spark, target))
+    assert rows_of(balances) == [("north", 1, 1, 4, 4020, 301, 3719)]
+
+
+def test_balances_without_their_arrivals_are_not_continued(spark, tmp_path, target):
+    with Target(spark, target).run() as run:
+        run.note(streaming.STOCK_BALANCES.changes.name, "earlier")
+    streams = [read_stream(spark, name, str(tmp_path)) for name in ("movements", "movement_lines")]
+    with pytest.raises(ValueError, match="older layout"):
+        streaming.start_stock_balances(*streams, target)
+
+
 def test_late_refund_corrects_its_hour(rough_ride):
     shop = Pharmacy()
     next_year = NOON + timedelta(days=365)
