@@ -20,7 +20,7 @@ from stockwire.llm.parcels import PARCELS, deal_rows, shard_count, unpack_rows
 from stockwire.llm.pieces import TOKEN_ID, PieceModel
 from stockwire.llm.word_breaks import WordBreaks
 from stockwire.llm.words import Texts, distinct, text_slices
-from stockwire.operators.staging import stage_result
+from stockwire.operators.staging import compacted, stage_result
 
 _RARE_WORDS_PER_SHARD = 200_000
 
@@ -66,7 +66,7 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = 1 << 20) -
     asked = docs.select(shard, "text").mapInArrow(ask, "shard int, word string")
     packed = docs.select(shard, F.struct("*").alias("row")).mapInArrow(pack, PARCELS)
     schema = StructType(list(docs.schema)).add("token_ids", ArrayType(IntegerType()))
-    return (
+    return compacted(
         asked.join(rare.drop("count"), "word")
         .unionByName(packed, allowMissingColumns=True)
         .repartitionById(shards, "shard")

@@ -12,6 +12,7 @@ from stockwire.llm.lattice import segment_words
 from stockwire.llm.pieces import load_model
 from stockwire.llm.queries import document_tokens, read_table
 from stockwire.llm.tokenization import decode, encode
+from stockwire.operators.staging import stage
 from tests.llm.corpus import by_id, documents, plan_of, prose
 
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
@@ -64,6 +65,13 @@ def test_odd_texts_with_few_or_no_words_broadcast(spark, broadcast_words):
     assert_like_the_package(spark, texts, load_model(), broadcast_words=broadcast_words)
 
 
+def test_a_small_corpus_is_not_written_as_one_file_per_shard(spark, tmp_path):
+    docs = stage(documents(spark, {doc_id: prose(doc_id, 5) for doc_id in range(100)}))
+    encode(docs, load_model()).write.parquet(folder := str(tmp_path / "tokens"))
+    written = spark.read.parquet(folder)
+    assert (written.count(), len(written.inputFiles())) == (100, 1)
+
+
 def test_the_words_of_a_text_do_not_depend_on_the_rows_beside_it():
     def words_of(texts: list[str]) -> list[str]:
         words, uses, _ = breaks.split(pa.array(texts))

@@ -15,7 +15,13 @@ from stockwire.operators.cooccurrence import frequent_pairs
 from stockwire.operators.lookups import BROADCAST_LIMIT, lookup
 from stockwire.operators.numbering import number_rows
 from stockwire.operators.running import HOT_GROUP_ROWS, SlicedWindow
-from stockwire.operators.staging import SHARED_FOLDER, scratch_scope, stage, stage_parts
+from stockwire.operators.staging import (
+    SHARED_FOLDER,
+    scratch_scope,
+    stage,
+    stage_parts,
+    stage_result,
+)
 from stockwire.session import configured
 from tests.support import AS_ON_A_CLUSTER, rows_of
 
@@ -168,3 +174,21 @@ def test_a_staged_part_frees_its_shuffle_before_the_next_begins(spark):
             assert not shuffle_files() - before
 
     assert sorted(row.id for row in stage_parts(spark, parts).collect()) == list(range(100))
+
+
+def test_a_small_table_is_staged_as_one_file_however_many_tasks_compute_it(spark):
+    with configured(spark, {**AS_ON_A_CLUSTER, "spark.sql.shuffle.partitions": "40"}):
+        rows = spark.range(2000).repartition("id").withColumn("task", F.spark_partition_id())
+        tables = stage(rows), stage_result(spark, lambda: rows), stage_parts(spark, lambda: [rows])
+    for staged in tables:
+        ids, tasks = zip(*staged.collect())
+        assert sorted(ids) == list(range(2000))
+        assert set(tasks) == set(range(40))
+        assert len(staged.inputFiles()) == 1
+
+
+@pytest.mark.parametrize(("count", "files"), [(1_200_000, 3), (2_400_000, 16)])
+def test_staged_files_grow_with_the_sources_until_each_task_writes_its_own(spark, count, files):
+    with configured(spark, {**AS_ON_A_CLUSTER, "spark.sql.shuffle.partitions": "16"}):
+        staged = stage(spark.range(count, numPartitions=16))
+    assert (staged.count(), len(staged.inputFiles())) == (count, files)
