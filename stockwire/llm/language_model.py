@@ -9,7 +9,8 @@ The factors of `u v`, `u v w` and a rare `v` lie in the same shard, so scoring i
 per token with that table. Only a fixed number of frequent words and their factors are broadcast.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwire.llm.documents import identified, text_of
@@ -51,14 +52,15 @@ from stockwire.llm.words import (
     distinct,
     expand,
     mix,
-    places_in,
     places_in_ascending,
     run_starts,
     text_slices,
 )
 from stockwire.operators.lookups import has_small_sources
 from stockwire.operators.staging import stage, stage_parts
+from stockwire.session import configured, unless_set
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BLOCK_BYTES = 6 << 20
 _JOINED_BYTES = 2 << 20
 _PIECE_ROWS = 1 << 17
@@ -82,6 +84,22 @@ class Smoothing(NamedTuple):
     unknown: float
 
 
+class _Windows(NamedTuple):
+    """Some rows, and (u, v, w) for every `u v` in their texts. `NO_WORD` follows the end."""
+
+    rows: pa.RecordBatch
+    firsts: np.ndarray
+    middles: np.ndarray
+    lasts: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch, shorten: Callable[[np.ndarray], np.ndarray]) -> "_Windows":
+        tokens = np.r_[shorten(tokens_of(rows["text"])[0]), NO_WORD]
+        inside = tokens[:-2] != END
+        firsts, middles, lasts = (tokens[at:][: len(inside)][inside] for at in range(3))
+        return cls(rows, firsts, middles, np.where(middles == END, NO_WORD, lasts))
+
+
 class _WordFigures(NamedTuple):
     """What is known of the words that a shard's bigrams have.
 
@@ -166,16 +184,14 @@ class KneserNey:
         parts = 1 if has_small_sources(texts) else parts
         ranked = smoothing = ranked_costs = None
 
-        def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, (firsts, middles, lasts) in _windows(batches, ranked.value):
-                at = np.flatnonzero(middles != END)
-                counted = _counted_block(middles[at], lasts[at], firsts[at])
-                yield deal_ngrams(_home(*counted[:2], shards), *counted)
+        def count(slices: Iterator[_Windows]) -> pa.RecordBatch:
+            counted = _counted_block(slices)
+            return deal_ngrams(_home(*counted[:2], shards), *counted)
 
         def weigh_endings() -> Iterator[DataFrame]:
             nonlocal ranked, smoothing, ranked_costs
             ranked = spark.sparkContext.broadcast(ranked_words(texts))
-            by_ending = stage(texts.mapInArrow(count_blocks, NGRAMS))
+            by_ending = stage(texts.mapInArrow(_per_block(count, ranked), NGRAMS))
             figures = stage(_word_figures(by_ending, shards))
             smoothing = _smoothing(figures)
             ranked_costs = spark.sparkContext.broadcast(_ranked_costs(figures, smoothing))
@@ -187,7 +203,8 @@ class KneserNey:
             for part in _parts(stage_parts(spark, weigh_endings), F.col("shard"), parts):
                 yield _all_orders(part, smoothing)
 
-        costs = stage_parts(spark, weigh_contexts)
+        with batches_of_one_block(spark):
+            costs = stage_parts(spark, weigh_contexts)
         return cls(shards, costs, smoothing, ranked, ranked_costs)
 
     def perplexities(self, docs: DataFrame, parts: int = PARTS) -> DataFrame:
@@ -196,24 +213,27 @@ class KneserNey:
         Repeated rows add up their tokens and leave the perplexity as it is. Rows without an id are
         not scored.
         """
-        lanes = self._lanes(docs)
         parts = _parts(identified(docs), F.hash("doc_id"), 1 if has_small_sources(docs) else parts)
-        scored = (self._scored(part, lanes, -(-self.shards // len(parts))) for part in parts)
-        return stage_parts(docs.sparkSession, lambda: scored)
+        with batches_of_one_block(docs.sparkSession):
+            lanes = self._lanes(docs)
+            scored = (self._scored(part, lanes, -(-self.shards // len(parts))) for part in parts)
+            return stage_parts(docs.sparkSession, lambda: scored)
 
     def _scored(self, docs: DataFrame, lanes: np.ndarray, adders: int) -> DataFrame:
         unknown, shards = self.smoothing.unknown, self.shards
         ranked, ranked_costs = self.ranked, self.ranked_costs
         first_lanes = np.cumsum(lanes) - lanes
 
-        def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = (block.sort_by("doc_id") for block in text_slices(batches, _BLOCK_BYTES))
-            for block, tokens in _windows(blocks, ranked.value):
-                ids, homes = block["doc_id"].to_numpy(), _home(*tokens[:2], shards)
-                ids = np.repeat(ids, np.diff(np.flatnonzero(tokens[1] == END), prepend=-1))
-                lane, hot = first_lanes[homes], np.flatnonzero((lanes > 1)[homes])
-                lane[hot] += shard_of(ids[hot], lanes[homes[hot]])
-                yield deal_ngrams(lane, ids, *tokens, first=1)
+        def address(windows: _Windows) -> list[np.ndarray]:
+            rows, *tokens = windows
+            ids, homes = rows["doc_id"].to_numpy(), _home(*tokens[:2], shards)
+            ids = np.repeat(ids, np.diff(np.flatnonzero(tokens[1] == END), prepend=-1))
+            lane, hot = first_lanes[homes], np.flatnonzero((lanes > 1)[homes])
+            lane[hot] += shard_of(ids[hot], lanes[homes[hot]])
+            return [lane.astype(np.int32), ids, *tokens]
+
+        def post(slices: Iterator[_Windows]) -> pa.RecordBatch:
+            return deal_ngrams(*_joined(map(address, slices)), first=1)
 
         def join(model: pa.Table, postings: pa.Table) -> pa.Table:
             shard, sums = _Shard.of(model), [np.empty((3, 0), np.int64)]
@@ -236,7 +256,7 @@ class KneserNey:
         bounds = f"array({', '.join(map(str, [*first_lanes, lanes.sum()]))})"
         own_lanes = F.expr(f"sequence({bounds}[shard], {bounds}[shard + 1] - 1)")
         costs = self.costs.withColumn("shard", F.explode(own_lanes))
-        postings = docs.mapInArrow(post, NGRAMS)
+        postings = docs.mapInArrow(_per_block(post, ranked, ordered_by="doc_id"), NGRAMS)
         costs, postings = (by_shard(side, int(lanes.sum())) for side in (costs, postings))
         sums = by_shard(costs.cogroup(postings).applyInArrow(join, PARCELS), adders)
         return sums.applyInArrow(add_up, "doc_id long, n_tokens long, perplexity double")
@@ -245,14 +265,23 @@ class KneserNey:
         """Over how many tasks to spread each shard's join, judged by a sample of the documents."""
         shards, ranked = self.shards, self.ranked
 
-        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, tokens in _windows(batches, ranked.value):
-                yield cells_of(np.bincount(_home(*tokens[:2], shards)))
+        def measure(slices: Iterator[_Windows]) -> pa.RecordBatch:
+            homes = (_home(windows.firsts, windows.middles, shards) for windows in slices)
+            return cells_of(sum(np.bincount(some, minlength=shards) for some in homes))
 
-        loads = summed_cells(identified(docs).sample(_LOAD_SAMPLE, seed=0), measure, shards)
+        sample = identified(docs).sample(_LOAD_SAMPLE, seed=0)
+        loads = summed_cells(sample, _per_block(measure, ranked), shards)
         return np.maximum(np.rint(loads / max(loads.mean(), 1)), 1).astype(np.int64)
 
 
+def batches_of_one_block(spark: SparkSession) -> AbstractContextManager[None]:
+    """While this lasts, Python gets a block at a time, unless the session sets a size of its own.
+
+    By default a batch has up to 64 MB. It lies twice outside the JVM's heap and once in the worker.
+    """
+    return configured(spark, unless_set(spark, {_BATCH_BYTES: str(_BLOCK_BYTES)}))
+
+
 def discounts_from(counts_of_counts: np.ndarray) -> np.ndarray:
     """What to take off counts of 0, 1, 2, and 3 or more, given how often 1 to 4 occur."""
     often = counts_of_counts[:4].astype(float)
@@ -308,24 +337,52 @@ def _cost(factors: np.ndarray) -> np.ndarray:
     return np.rint(-np.log(factors) / _LOG_UNIT).astype(np.int64)
 
 
-def _counted(trigrams: Sequence[np.ndarray]) -> np.ndarray:
+def _joined(parts: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
+    """The columns of several parts laid end to end. Each column's parts are let go at once."""
+    columns = list(zip(*parts))
+    return [np.concatenate(columns.pop(0)) for _ in range(len(columns))]
+
+
+def _reorder(columns: Iterable[np.ndarray], order: np.ndarray) -> None:
+    """Put the rows of some columns into an order, in place."""
+    for column in columns:
+        column[:] = column[order]
+
+
+def _counted(trigrams: Sequence[np.ndarray]) -> list[np.ndarray]:
     """Add up the columns (v, w, u, count) of trigrams `u v w`."""
     middles, lasts, firsts, counts = trigrams
-    order = np.argsort(keys := _key(firsts, middles, lasts))
-    starts = run_starts(keys[order])
-    kept, counts = order[starts], np.add.reduceat(counts[order], starts)
-    return np.array([middles[kept], lasts[kept], firsts[kept], counts])
+    order, starts = _runs(_key(firsts, middles, lasts))
+    order, counts = order[starts], np.add.reduceat(counts[order], starts)
+    return [middles[order], lasts[order], firsts[order], counts]
+
 
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending order of some keys, and the place in it at which each different key starts."""
+    order = np.argsort(keys)
+    return order, run_starts(keys[order])
 
-def _counted_block(middles: np.ndarray, lasts: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+
+def _counted_block(slices: Iterable[_Windows]) -> list[np.ndarray]:
     """Like `_counted` for single trigrams, in packing order. Three ranks sort as one integer."""
-    rare = is_rare(middles | lasts | firsts)
-    keys = (middles * RANKS + lasts) * RANKS + firsts
-    keys, counts = np.unique(keys[~rare], return_counts=True)
-    ranked = [keys // RANKS**2, keys // RANKS & RANKS - 1, keys & RANKS - 1, counts]
-    others = _counted([middles[rare], lasts[rare], firsts[rare], np.ones(rare.sum(), np.int64)])
-    counted = np.hstack([ranked, others.take(packing_order(*others[:2]), axis=1)])
-    return counted.take(packing_order(*counted[:2], kind="stable"), axis=1)
+
+    def split(windows: _Windows) -> list[np.ndarray]:
+        _, firsts, middles, lasts = windows
+        whole, rare = middles != END, is_rare(middles | lasts | firsts)
+        keys, at = (middles * RANKS + lasts) * RANKS + firsts, np.flatnonzero(whole & rare)
+        return [keys[whole & ~rare], middles[at], lasts[at], firsts[at]]
+
+    def count() -> Iterator[list[np.ndarray]]:
+        keys, *others = _joined(map(split, slices))
+        others = _counted([*others, np.ones_like(others[0])])
+        _reorder(others, packing_order(*others[:2]))
+        keys, counts = np.unique(keys, return_counts=True)
+        yield [keys // RANKS**2, keys // RANKS & RANKS - 1, keys & RANKS - 1, counts]
+        yield others
+
+    counted = _joined(count())
+    _reorder(counted, packing_order(*counted[:2], kind="stable"))
+    return counted
 
 
 def _endings(middles: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -336,18 +393,20 @@ def _endings(middles: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, ...]:
     return ending, middles[example], lasts[example], seen
 
 
-def _windows(batches: Iterable[pa.RecordBatch], ranked: np.ndarray) -> Iterator[tuple]:
-    """Each block, with the columns (u, v, w) for every `u v` in it. `NO_WORD` follows the end."""
-    shorten = shortener(ranked)
+def _per_block(
+    work: Callable[[Iterator[_Windows]], pa.RecordBatch],
+    ranked: Broadcast,
+    ordered_by: str | None = None,
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that gives each block to `work` in small slices, and keeps no array of it after."""
 
-    def windows(part: pa.RecordBatch) -> list[np.ndarray]:
-        tokens = np.r_[shorten(tokens_of(part["text"])[0]), NO_WORD]
-        inside = tokens[:-2] != END
-        firsts, middles, lasts = (tokens[at:][: len(inside)][inside] for at in range(3))
-        return [firsts, middles, np.where(middles == END, NO_WORD, lasts)]
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shorten = shortener(ranked.value)
+        for block in text_slices(batches, _BLOCK_BYTES):
+            slices = text_slices([block.sort_by(ordered_by) if ordered_by else block])
+            yield work(_Windows.of(rows, shorten) for rows in slices)
 
-    for block in text_slices(batches, _BLOCK_BYTES):
-        yield block, [np.concatenate(parts) for parts in zip(*map(windows, text_slices([block])))]
+    return task
 
 
 def _word_figures(by_ending: DataFrame, shards: int) -> DataFrame:
@@ -429,28 +488,33 @@ def _lower_orders(
     """
 
     def weigh(parcels: pa.Table, answers: pa.Table) -> pa.Table:
-        known = _WordFigures.of(gather(answers, _WordFigures.WIDTH))
-        unigram, discounted, backoff, word_costs = _weigh_words(known, smoothing)
-        home = (known.is_home == 1) & is_rare(known.words)
         middles, lasts, firsts, counts = _counted(gather_ngrams(parcels, 4))
+        words, bigrams, shorter = weigh_lower(middles, lasts, answers)
+        trigrams = middles, firsts, lasts, counts, shorter
+        return pa.Table.from_batches([by_context(*rows) for rows in (words, bigrams, trigrams)])
+
+    def weigh_lower(middles: np.ndarray, lasts: np.ndarray, answers: pa.Table) -> tuple:
         ending, *bigrams, continuations = _endings(middles, lasts)
-        middle, last = np.split(places_in(known.words, np.concatenate(bigrams)), 2)
+        weighed = map(weigh_answer, answers["parcel"])
+        words, home, unigram, discounted, backoff, word_costs = _joined(weighed)
+        order = np.argsort(words)
+        middle, last = (order[places_in_ascending(words[order], tokens)] for tokens in bigrams)
         left = continuations - smoothing.bigram_discounts[np.minimum(continuations, 3)]
         boosts = 1 + left / (discounted[middle] * unigram[last])
         shorter = _cost(unigram[last] * backoff[middle] * boosts)
-        return pa.Table.from_batches(
-            [
-                by_context(known.words[home], NO_WORD, NO_WORD, 0, word_costs[home]),
-                by_context(*bigrams[::-1], NO_WORD, 0, _cost(boosts)),
-                by_context(middles, firsts, lasts, counts, shorter[ending]),
-            ]
-        )
+        rare = words[home], NO_WORD, NO_WORD, 0, word_costs[home]
+        return rare, (*bigrams[::-1], NO_WORD, 0, _cost(boosts)), shorter[ending]
+
+    def weigh_answer(parcel: pa.Scalar) -> list[np.ndarray]:
+        known = _WordFigures.of(unpack(parcel.as_py()))
+        home = (known.is_home == 1) & is_rare(known.words)
+        return [known.words.copy(), home, *_weigh_words(known, smoothing)]
 
     def by_context(*columns: np.ndarray | int) -> pa.RecordBatch:
         columns = np.broadcast_arrays(*columns)
-        order = packing_order(*columns[:2])
-        middles, firsts, *others = (column[order] for column in columns)
-        return deal_ngrams(_home(firsts, middles, shards), middles, firsts, *others)
+        middles, firsts = columns[:2]
+        order = packing_order(middles, firsts)
+        return deal_ngrams(_home(firsts, middles, shards), *columns, order=order)
 
     return by_shard(by_ending).cogroup(by_shard(figures)).applyInArrow(weigh, NGRAMS)
 
@@ -458,20 +522,30 @@ def _lower_orders(
 def _all_orders(lower_orders: DataFrame, smoothing: Smoothing) -> DataFrame:
     """The pieces of the model's shards."""
 
-    def weigh(parcels: pa.Table) -> pa.Table:
-        tokens, (counts, costs) = np.split(gather_ngrams(parcels, 5), [3])
+    def opened(parcels: pa.Table) -> tuple[np.ndarray, ...]:
+        tokens, figures = np.split(gather_ngrams(parcels, 5), [3])
         rare = distinct(tokens[is_rare(tokens)])
-        middles, firsts, lasts = _numbered(rare, tokens)
-        contexts, context = np.unique(_pair(middles, firsts), return_inverse=True)
+        for column in tokens:
+            column[:] = _numbered(rare, column)
+        # A view would keep all five columns alive.
+        return rare, _pair(*tokens[:2]), tokens[2].astype(np.uint32), *figures.copy()
+
+    def weigh(parcels: pa.Table) -> _Shard:
+        rare, contexts, lasts, counts, costs = opened(parcels)
+        contexts, context = np.unique(contexts, return_inverse=True)
         discounts = smoothing.trigram_discounts[np.minimum(counts, 3)]
         seen, discounted = (np.bincount(context, values) for values in (counts, discounts))
         own = _cost(np.divide(discounted, seen, out=np.ones(len(seen)), where=seen > 0))
         own[context[counts == 0]] += costs[counts == 0]
         at = np.flatnonzero(counts)
-        left_to_shorter = discounted[context[at]] * np.exp(-costs[at] * _LOG_UNIT)
-        boosts = _cost(1 + (counts[at] - discounts[at]) / left_to_shorter)
-        order = np.argsort(keys := _pair(context[at], lasts[at]))
-        shard = _Shard(rare, (contexts, own), (keys[order], boosts[order]))
-        return shard.pieces(parcels["shard"][0].as_py())
+        context, lasts, costs = context[at], lasts[at], costs[at]
+        counts, discounts = counts[at], discounts[at]
+        left_to_shorter = discounted[context] * np.exp(-costs * _LOG_UNIT)
+        boosts = _cost(1 + (counts - discounts) / left_to_shorter)
+        order = np.argsort(keys := _pair(context, lasts))
+        return _Shard(rare, (contexts, own), (keys[order], boosts[order]))
+
+    def cut(parcels: pa.Table) -> pa.Table:
+        return weigh(parcels).pieces(parcels["shard"][0].as_py())
 
-    return by_shard(lower_orders).applyInArrow(weigh, _MODEL)
+    return by_shard(lower_orders).applyInArrow(cut, _MODEL)

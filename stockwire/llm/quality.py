@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwire.llm.documents import text_of, without
-from stockwire.llm.language_model import PARTS, KneserNey
+from stockwire.llm.language_model import PARTS, KneserNey, batches_of_one_block
 from stockwire.llm.minhash import least_shingles
 from stockwire.llm.words import text_slices
 from stockwire.operators.lookups import summary_lookup
@@ -66,7 +66,8 @@ def quality_scores(
             "doc_id", "lang", "n_tokens", "perplexity", "perplexity_limit", kept.alias("kept")
         )
 
-    return stage_result(docs.sparkSession, compute)
+    with batches_of_one_block(docs.sparkSession):
+        return stage_result(docs.sparkSession, compute)
 
 
 def drop_low_quality(

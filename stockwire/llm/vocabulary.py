@@ -10,7 +10,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stockwire.llm.parcels import PARCELS, by_shard, deal, gather, shard_count, shard_of, totals
+from stockwire.llm.parcels import (
+    PARCELS,
+    by_shard,
+    deal,
+    gather,
+    pack,
+    shard_count,
+    shard_of,
+    totals,
+)
 from stockwire.llm.words import Texts, expand, mix, run_starts, text_slices
 
 NO_WORD, START, END, _RARE = range(4)
@@ -84,19 +93,29 @@ def packing_order(firsts: np.ndarray, seconds: np.ndarray, kind: str | None = No
     return np.argsort(firsts * RANKS + seconds, kind=kind)
 
 
-def deal_ngrams(shards: np.ndarray, *columns: np.ndarray, first: int = 0) -> pa.RecordBatch:
-    """Like `deal` where three columns, from `first` on, are tokens. Rare ones travel apart."""
-    before, tokens, after = columns[:first], columns[first : first + 3], columns[first + 3 :]
-    tokens = np.column_stack(tokens)
-    places = np.flatnonzero(is_rare(tokens))
-    places = places[np.argsort(shards[places // 3], kind="stable")]
-    rare = tokens.take(places)
-    tokens = tokens.astype(np.int32)
-    tokens.put(places, _RARE)
-    parcels = deal(shards, *before, *tokens.T, *after)
-    ends = np.searchsorted(shards[places // 3], parcels["shard"].to_numpy(), "right")
-    apart = [hashes.tobytes() for hashes in np.split(rare, ends)[:-1]]
-    return parcels.append_column("rare", pa.array(apart, pa.binary()))
+def deal_ngrams(
+    shards: np.ndarray, *columns: np.ndarray, first: int = 0, order: np.ndarray | None = None
+) -> pa.RecordBatch:
+    """Like `deal` where three columns, from `first` on, are tokens. Rare ones travel apart.
+
+    Rows are taken in `order`, if there is one. Only one shard's rows are copied at a time.
+    """
+    sizes = np.bincount(shards)
+    shards = shards.astype(np.min_scalar_type(len(sizes)))
+    if order is None:
+        order = np.argsort(shards, kind="stable")
+    else:
+        order = order[np.argsort(shards[order], kind="stable")]
+    filled, parcels, apart = np.flatnonzero(sizes), [], []
+    for members in np.split(order, np.cumsum(sizes[filled]))[:-1]:
+        own = [column[members] for column in columns]
+        tokens = np.column_stack(own[first : first + 3])
+        places = np.flatnonzero(is_rare(tokens))
+        apart.append(tokens.take(places).tobytes())
+        tokens.put(places, _RARE)
+        parcels.append(pack([*own[:first], *tokens.T, *own[first + 3 :]]))
+    parcels, apart = (pa.array(values, pa.binary()) for values in (parcels, apart))
+    return pa.record_batch({"shard": filled.astype(np.int32), "parcel": parcels, "rare": apart})
 
 
 def gather_ngrams(parcels: pa.Table, width: int, first: int = 0) -> np.ndarray:

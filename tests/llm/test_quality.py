@@ -3,11 +3,13 @@
 import math
 import random
 import string
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 
 from stockwire.llm import language_model
 from stockwire.llm.documents import among
@@ -99,6 +101,40 @@ def test_scoring_shuffles_few_bytes_a_token(spark):
     assert shuffled_bytes(spark, lambda: model.perplexities(docs).collect()) < 9 * 300 * 1000
 
 
+@pytest.fixture(scope="module")
+def task_peaks(spark):
+    """Per task that judges a partition of 14 MB: its largest batch and most bytes allocated."""
+    rows = [(at, prose(at, 1000), "en") for at in range(2500)]
+    docs = stage(table(spark, rows, WITH_LANGUAGE)).coalesce(1)
+    peaks = spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+    map_in_arrow = type(docs).mapInArrow
+
+    def traced(frame, work, schema):
+        def task(batches):
+            sizes = [0]
+            tracemalloc.start()
+            try:
+                yield from work(sizes.append(batch.nbytes) or batch for batch in batches)
+                peaks.add([(max(sizes), tracemalloc.get_traced_memory()[1])])
+            finally:
+                tracemalloc.stop()
+
+        return map_in_arrow(frame, task, schema)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(docs), "mapInArrow", traced)
+        assert quality_scores(docs, docs).where("kept AND n_tokens = 1000").count() == len(rows)
+    return peaks.value
+
+
+def test_a_large_partition_reaches_python_in_small_batches(task_peaks):
+    assert max(batch for batch, _ in task_peaks) < 7 << 20
+
+
+def test_a_task_holds_few_copies_of_a_block_s_tokens(task_peaks):
+    assert max(allocated for _, allocated in task_peaks) < 90 << 20
+
+
 def test_held_out_documents_are_judged_like_their_labels(spark, sample):
     docs, labels = (read_table(spark, sample, name) for name in ("documents", "labels"))
     scores = quality_scores(docs, among(docs, labels.where("quality = 1 AND doc_id % 2 = 0")))
